@@ -32,7 +32,8 @@ def sample_chart_points(events: DataFrame, points: int = 100, seed: int = 0) ->
 
     `weight` is the size of the stratum. The draw is a hash, so it ignores the order of the input.
     """
-    numbered = order_events(events).with_position("step_no").with_size("size").rows
+    ordered = order_events(events).with_position("step_no")
+    numbered = ordered.with_totals([], {"size": F.count("*")}).rows
     scaled = (F.col("step_no") - 1) * F.least("size", F.lit(points))
     stratum = F.call_function("div", scaled, F.col("size")).cast("int").alias("stratum")
     lot = F.xxhash64(F.lit(seed), *arrival_order(events))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
+from kerf.functions.clock import total_seconds
 from kerf.functions.kinematics import norm
 from kerf.functions.labels import is_named
-from kerf.functions.numeric import exact_sum, ratio
+from kerf.functions.numeric import ratio
+from kerf.operators.runs import Measure
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE, MACHINE_DAY
@@ -19,27 +21,25 @@ def is_measured() -> Column:
     return F.isnotnull("dx") & F.isnotnull("dy")
 
 
-def path_measures() -> dict[str, Column]:
+def path_measures() -> dict[str, Measure]:
     """Measures for `Timeline`: the number, length, seconds and bounding box of measured steps."""
-
-    def measured(value: Column) -> Column:
-        return F.when(is_measured(), value)
-
-    return {
-        "path_steps": F.count_if(is_measured()),
-        "path_mm": F.sum(norm("dx", "dy")),
-        "path_s": exact_sum(measured(F.col("dt")), 6),
-        "x_low": F.min(measured(F.least("x_start", "x_end"))),
-        "x_high": F.max(measured(F.greatest("x_start", "x_end"))),
-        "y_low": F.min(measured(F.least("y_start", "y_end"))),
-        "y_high": F.max(measured(F.greatest("y_start", "y_end"))),
+    measured = is_measured()
+    measures = {
+        "path_steps": Measure(F.sum, measured.cast("long")),
+        "path_mm": Measure(F.sum, norm("dx", "dy")),
+        "path_s": Measure(total_seconds, F.when(measured, F.col("dt"))),
     }
+    for axis in "xy":
+        ends = (f"{axis}_start", f"{axis}_end")
+        measures[f"{axis}_low"] = Measure(F.min, F.when(measured, F.least(*ends)))
+        measures[f"{axis}_high"] = Measure(F.max, F.when(measured, F.greatest(*ends)))
+    return measures
 
 
 def cycle_geometry(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The length travelled in each cycle's passes, the speed along it and the extent covered."""
-    passes = Timeline.of(log, rules, path_measures()).passes.where(F.col("path_steps") > 0)
-    seconds = exact_sum("path_s", 6)
+    passes = Timeline.of(log, rules, path_measures()).unnamed.passes.where(F.col("path_steps") > 0)
+    seconds = total_seconds("path_s")
     return passes.groupBy(*MACHINE_DAY, "cycle_id").agg(
         F.sum("path_steps").alias("steps"),
         F.sum("path_mm").alias("path_mm"),
@@ -53,7 +53,7 @@ def cycle_geometry(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def feed_override_effect(timeline: Timeline) -> DataFrame:
     """The real cutting speed of each program at each feed override, also relative to 100%."""
     usable = is_measured() & (F.col("dt") > 0) & F.isnotnull("feed_override")
-    seconds = exact_sum("dt", 6)
+    seconds = total_seconds("dt")
     speeds = materialize(
         timeline.pass_steps.where(usable & is_named("program", timeline.rules))
         .groupBy("program", "feed_override")
@@ -75,7 +75,7 @@ def position_heatmap(steps: DataFrame, cell_mm: float = 100, rules: Rules = DEFA
     """Each machine's events, active days and moving seconds per square cell of its bed."""
     on_bed = (F.abs("x") <= rules.bed_limit_mm) & (F.abs("y") <= rules.bed_limit_mm)
     cell = [F.floor(F.col(axis) / cell_mm).cast("int").alias(f"cell_{axis}") for axis in "xy"]
-    moving_s = exact_sum(F.when(~F.col("stopped"), F.col("dt")), 6)
+    moving_s = total_seconds(F.when(~F.col("stopped"), F.col("dt")))
     daily = steps.where(on_bed).groupBy(*MACHINE_DAY, *cell)
     return (
         daily.agg(F.count("*").alias("events"), moving_s.alias("moving_s"))
@@ -83,6 +83,6 @@ def position_heatmap(steps: DataFrame, cell_mm: float = 100, rules: Rules = DEFA
         .agg(
             F.sum("events").alias("events"),
             F.count("*").alias("active_days"),
-            exact_sum("moving_s", 6).alias("moving_s"),
+            total_seconds("moving_s").alias("moving_s"),
         )
     )

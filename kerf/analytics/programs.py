@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerf.analytics.trimming import TRIMMED, trim_histograms
 from kerf.distributed.scratch import materialize
 from kerf.distributed.sequences import Sequences
-from kerf.functions.clock import elapsed_seconds
+from kerf.functions.clock import elapsed_seconds, total_seconds
 from kerf.functions.labels import is_named
 from kerf.functions.numeric import exact_sum, ratio, to_units
 from kerf.rules import DEFAULT_RULES, Rules
@@ -92,7 +92,7 @@ def program_changeovers(passes: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         .groupBy("site_id", "from_program", "to_program")
         .agg(
             F.count("*").alias("changeovers"),
-            exact_sum("seconds", 6).alias("total_s"),
+            total_seconds("seconds").alias("total_s"),
             F.min("seconds").alias("min_s"),
             F.max("seconds").alias("max_s"),
         )

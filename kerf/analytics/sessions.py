@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerf.distributed.scratch import materialize
 from kerf.distributed.skew import lookup_join
 from kerf.functions.clock import elapsed_seconds
-from kerf.operators.events import kept_events, order_events
+from kerf.operators.events import kept_events
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE, MACHINE_DAY
@@ -33,4 +33,4 @@ def session_timeline(
         *MACHINE_HOUR, F.count_if("starts").over(history).alias("session_no")
     )
     numbered = lookup_join(events, materialize(sessions), MACHINE_HOUR, "inner")
-    return Timeline(order_events(numbered, SESSION), rules)
+    return Timeline(numbered, rules, keys=SESSION)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerf.functions.clock import week_start
-from kerf.functions.numeric import exact_sum, ratio
+from kerf.functions.clock import total_seconds, week_start
+from kerf.functions.numeric import ratio
 from kerf.operators.cycles import is_closed_stop
+from kerf.operators.runs import Measure
 from kerf.operators.steps import is_gap
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
@@ -33,10 +34,11 @@ def longest_stops(segments: DataFrame, top: int = 5) -> DataFrame:
 def stop_causes(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Split each machine's stopped time by cause: gap, jump, short_move or no_net_motion."""
     gap = is_gap(rules.max_gap_s)
-    measures = {"was_stopped": F.bool_or("stopped")}
+    measures = {"was_stopped": Measure(F.bool_or, F.col("stopped"))}
     for part, belongs in (("gap", gap), ("other", ~gap)):
         dt = F.when(belongs, F.col("dt"))
-        measures |= {f"{part}_steps": F.count(dt), f"{part}_s": exact_sum(dt, 6)}
+        measures[f"{part}_steps"] = Measure(F.sum, dt.isNotNull().cast("long"))
+        measures[f"{part}_s"] = Measure(total_seconds, dt)
 
     other_cause = (
         F.when(F.col("was_stopped"), "jump")
@@ -47,10 +49,10 @@ def stop_causes(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     machine_seconds = F.sum("seconds").over(Window.partitionBy(*MACHINE))
     return (
         Timeline.of(log, rules, measures)
-        .rated_runs.where("stopped")
+        .unnamed.rated_runs.where("stopped")
         .select(*MACHINE, parts.alias("cause", "steps", "seconds"))
         .where(F.col("steps") > 0)
         .groupBy(*MACHINE, "cause")
-        .agg(F.sum("steps").alias("steps"), exact_sum("seconds", 6).alias("seconds"))
+        .agg(F.sum("steps").alias("steps"), total_seconds("seconds").alias("seconds"))
         .withColumn("share", ratio("seconds", machine_seconds))
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
 from kerf.distributed.sequences import Sequences
-from kerf.functions.clock import exact_seconds, week_start
-from kerf.functions.numeric import exact_total, ratio, to_units
+from kerf.functions.clock import elapsed_seconds, total_seconds, week_start
+from kerf.functions.numeric import ratio, to_units
 from kerf.operators.cycles import summed_totals
 from kerf.operators.events import is_service_user, with_report_date
 from kerf.operators.schedule import listed_machines
@@ -32,9 +32,9 @@ def hourly_activity(segments: DataFrame) -> DataFrame:
     hour = F.make_dt_interval(hours=F.lit(1))
     hours = F.sequence(F.hour("start_ts"), F.hour("end_ts"))
     hour_ts = F.col("report_date").cast("timestamp_ntz") + F.make_dt_interval(hours="hour")
-    seconds = exact_seconds(F.greatest("start_ts", "hour_ts"), F.least("end_ts", F.col("hour_ts") + hour))
+    seconds = elapsed_seconds(F.greatest("start_ts", "hour_ts"), F.least("end_ts", F.col("hour_ts") + hour))
     in_state = [
-        exact_total(F.when(F.col("state") == state, F.col("seconds"))).alias(name)
+        total_seconds(F.when(F.col("state") == state, F.col("seconds"))).alias(name)
         for name, state in (("motion_s", MOVING), ("stopped_s", STOPPED))
     ]
     return (
@@ -116,8 +116,8 @@ def site_concurrency(passes: DataFrame) -> DataFrame:
     return (
         Sequences.of(changes, SITE_DAY, ["ts"])
         .with_running_sum("moving", "change")
-        .with_next("until", "ts")
-        .rows.where(F.isnotnull("until"))
+        .with_next("next", ["ts"])
+        .rows.where(F.isnotnull("next"))
         .groupBy(*SITE_DAY, F.col("moving").cast("int").alias("machines_moving"))
-        .agg(exact_total(exact_seconds("ts", "until")).alias("seconds"), F.min("ts").alias("first_ts"))
+        .agg(total_seconds(elapsed_seconds("ts", "next.ts")).alias("seconds"), F.min("ts").alias("first_ts"))
     )

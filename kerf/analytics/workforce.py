@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
-from kerf.functions.clock import exact_seconds, second_of_day, week_start
+from kerf.functions.clock import elapsed_seconds, second_of_day, total_seconds, week_start
 from kerf.functions.kinematics import is_pass
-from kerf.functions.numeric import exact_sum, exact_total, ratio
+from kerf.functions.numeric import exact_sum, ratio
 from kerf.operators.cycles import minutes_in
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY, MOVING, SITE_DAY, STOPPED
@@ -50,7 +50,7 @@ def operator_overlaps(passes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         *shift, F.explode(F.sequence(first_slot, last_slot)).alias("slot"), span.alias("earlier")
     )
     earlier, later = F.col("earlier"), F.col("later")
-    shared = exact_seconds(later["start_ts"], F.least(earlier["end_ts"], later["end_ts"]))
+    shared = elapsed_seconds(later["start_ts"], F.least(earlier["end_ts"], later["end_ts"]))
     return (
         starting.join(running, [*shift, "slot"])
         .where((earlier < later) & (later["start_ts"] < earlier["end_ts"]))
@@ -61,7 +61,7 @@ def operator_overlaps(passes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         )
         .agg(
             F.count("*").alias("pass_pairs"),
-            exact_total(shared).alias("overlap_s"),
+            total_seconds(shared).alias("overlap_s"),
             F.min(later["start_ts"]).alias("first_ts"),
         )
     )

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
 from kerf.distributed.skew import find_hot_groups, salted_join
-from kerf.functions.numeric import column
 
 _SLICE = "_slice"
+_PLACE = "_place"
 _CARRY = "_carry"
 
 
@@ -31,7 +31,8 @@ class Sequences:
         keys: The columns that name a group. They are never null.
         order: The columns that order a group's rows, without ties.
         whole: The rows of ordinary groups.
-        sliced: The rows of oversized groups with their slice number, if there are any.
+        sliced: The rows of oversized groups, if there are any. Each also has the number of its
+            slice, and a place that rises with the order.
     """
 
     keys: tuple[str, ...]
@@ -54,14 +55,16 @@ class Sequences:
     def single(cls, rows: DataFrame, order: Sequence[str]) -> Sequences:
         """Treat a whole table as one sequence, which is always sliced."""
         rows = rows.withColumn("_all", F.lit(0))
-        return cls(("_all",), tuple(order), rows.where(F.lit(False)), _cut_into_slices(rows, order))
+        hot = find_hot_groups(rows, ["_all"])
+        sliced = _cut_into_slices(rows, order, hot.parts if hot else 1)
+        return cls(("_all",), tuple(order), rows.where(F.lit(False)), sliced)
 
     @property
     def rows(self) -> DataFrame:
         """All rows as one table."""
         if self.sliced is None:
             return self.whole
-        return self.whole.unionByName(self.sliced.drop(_SLICE))
+        return self.whole.unionByName(self.sliced.drop(_SLICE, _PLACE))
 
     def transform(self, function: Callable[..., DataFrame], *args) -> Sequences:
         """Apply a row-by-row step that keeps the columns it does not know."""
@@ -72,6 +75,10 @@ class Sequences:
         """Add or replace columns that depend on one row alone."""
         return self.transform(lambda rows: rows.withColumns(columns))
 
+    def drop(self, *names: str) -> Sequences:
+        """Remove columns."""
+        return self.transform(lambda rows: rows.drop(*names))
+
     def split_by(self, *names: str) -> Sequences:
         """Divide each group further by some columns."""
         return replace(self, keys=(*self.keys, *names))
@@ -82,122 +89,143 @@ class Sequences:
             name,
             local=lambda window: F.row_number().over(window).cast("long"),
             summary=F.count("*"),
-            carry=lambda counts, slices: F.sum(counts).over(_before(slices)),
+            carry=_sum_before,
             combine=_add,
         )
 
-    def with_size(self, name: str) -> Sequences:
-        """Give each row the number of rows in its group."""
-        return self._scan(
-            name,
-            local=lambda window: F.count("*").over(_everything(window)),
-            summary=F.count("*"),
-            carry=lambda counts, slices: F.sum(counts).over(_everything(slices)),
-            combine=lambda _, total: total,
-        )
+    def with_running_count(self, name: str, flag: str) -> Sequences:
+        """Count the flagged rows up to and including each row."""
+        return self._running(name, F.count_if(flag), _sum_before, _add)
 
-    def with_running_sum(self, name: str, value: Column | str) -> Sequences:
+    def with_running_sum(self, name: str, value: str) -> Sequences:
         """Add up a value that is never null, up to and including each row."""
-        return self._running(name, value, F.sum, _add)
+        return self._running(name, F.sum(value), _sum_before, _add)
 
-    def with_running_max(self, name: str, value: Column | str) -> Sequences:
+    def with_running_max(self, name: str, value: str) -> Sequences:
         """The greatest value up to and including each row."""
-        return self._running(name, value, F.max, F.greatest)
+        return self._running(name, F.max(value), _max_before, F.greatest)
 
-    def with_next(self, name: str, value: Column | str) -> Sequences:
-        """The value of the following row; null for a group's last."""
-        return self._neighbour(name, value, F.lead, F.min_by)
+    def with_next(self, name: str, columns: Sequence[str]) -> Sequences:
+        """A struct with some columns of the following row; null for a group's last."""
+        return self._neighbour(name, columns, F.lead, F.min_by)
 
-    def with_previous(self, name: str, value: Column | str, distance: int = 1) -> Sequences:
+    def with_previous(self, name: str, value: str, distance: int = 1) -> Sequences:
         """The value `distance` rows earlier; null where the group has no such row."""
-        shifted = self._neighbour(name, value, F.lag, F.max_by)
-        return shifted if distance == 1 else shifted.with_previous(name, name, distance - 1)
+        whole = self.whole.withColumn(name, F.lag(value, distance).over(self._window()))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        # A slice may be shorter than the distance, so there the value moves one row at a time.
+        shifted = self.with_columns(**{name: F.col(value)})
+        for _ in range(distance):
+            boxed = shifted._neighbour(name, [name], F.lag, F.max_by)
+            shifted = boxed.with_columns(**{name: F.col(name)[name]})
+        return replace(shifted, whole=whole)
 
     def with_stretch_id(self, name: str, value: str) -> Sequences:
         """Number, from 1, the stretches of consecutive rows that agree in a non-null column."""
+        starts = ~F.col(name).eqNullSafe(F.col(value))
+        flagged = self.with_previous(name, value).with_columns(**{name: starts})
+        return flagged._stored().with_running_count(name, name)
 
-        def numbered(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            starts = ~F.lag(value).over(window).eqNullSafe(F.col(value))
-            flagged = rows.withColumn(name, starts.cast("long"))
-            return flagged.withColumn(name, F.sum(name).over(_so_far(window)))
+    def with_stretch_key(self, name: str, flag: str, position: str) -> Sequences:
+        """A number that, together with a flag, identifies each stretch of rows with equal flags.
 
-        whole = numbered(self.whole, self._window())
-        if self.sliced is None:
-            return replace(self, whole=whole)
+        It is the count of earlier rows with the other flag. That takes one window where
+        `with_stretch_id` takes two, but needs a `position` that numbers the rows without holes.
+        """
+        counted = self.with_running_count(name, flag)
+        return counted.with_columns(**{name: _stretch_key(flag, F.col(position), F.col(name))})
 
-        def earlier_stretches(summary: Column, slices: WindowSpec) -> Column:
-            continues = F.lag(summary["last"]).over(slices).eqNullSafe(summary["first"])
-            started = summary["stretches"] - continues.cast("long")
-            return F.sum(started).over(_so_far(slices)) - summary["stretches"]
+    def with_totals(self, by: Sequence[str], aggregates: dict[str, Column]) -> Sequences:
+        """Give each row aggregates over the rows of its group that agree with it in `by`."""
+        return self._totals(by, aggregates, Window.partitionBy(*self.keys, *by))
 
-        summary = F.struct(
-            F.min_by(value, name).alias("first"),
-            F.max_by(value, name).alias("last"),
-            F.max(name).alias("stretches"),
-        )
-        local = materialize(numbered(self.sliced, self._window(_SLICE)))
-        sliced = self._with_carry(local, summary, earlier_stretches)
-        sliced = sliced.withColumn(name, F.col(name) + F.col(_CARRY)).drop(_CARRY)
-        return replace(self, whole=whole, sliced=sliced)
+    def with_stretch_totals(self, stretch_id: str, aggregates: dict[str, Column]) -> Sequences:
+        """`with_totals` by a number that rises with the order; later windows reuse its sort."""
+        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+        window = self._window(stretch_id).rowsBetween(*everything)
+        totalled = self._totals([stretch_id], aggregates, window)
+        return replace(totalled, order=(stretch_id, *self.order))
 
     def collapse(
-        self, by: Sequence[str], aggregates: dict[str, Column], order: Sequence[str] | None = None
+        self, by: Sequence[str], aggregates: dict[str, Column], order: Sequence[str]
     ) -> Sequences:
         """Aggregate each group's rows by some columns; a new row stands where its first one stood.
 
-        `order` names the columns that express that order afterwards, and defaults to `by`.
+        `order` names the columns that express that order afterwards. Once no group is oversized any
+        more, all continue as ordinary ones.
         """
-        named = _named(aggregates)
-        whole = self.whole.groupBy(*self.keys, *by).agg(*named)
-        sliced = None
-        if self.sliced is not None:
-            grouped = self.sliced.groupBy(*self.keys, *by)
-            sliced = materialize(grouped.agg(*named, F.min(_SLICE).alias(_SLICE)))
-        return Sequences(self.keys, tuple(order or by), whole, sliced)
-
-    def with_stretch_totals(self, stretch: str, aggregates: dict[str, Column]) -> Sequences:
-        """Give each row aggregates over its stretch, whose number rises with the order."""
-        window = _everything(self._window(stretch))
-        whole = self.whole.withColumns({name: value.over(window) for name, value in aggregates.items()})
-        sliced = None
+        whole = self.whole.groupBy(*self.keys, *by).agg(*_named(aggregates))
+        if self.sliced is None:
+            return Sequences(self.keys, tuple(order), whole)
+        first = {name: F.min(name) for name in (_SLICE, _PLACE)}
+        sliced = materialize(self.sliced.groupBy(*self.keys, *by).agg(*_named(aggregates | first)))
+        collapsed = Sequences(self.keys, tuple(order), whole, sliced)
+        if find_hot_groups(sliced, self.keys):
+            return collapsed
+        return replace(collapsed, whole=collapsed.rows.repartition(*self.keys), sliced=None)
+
+    def collapse_stretches(
+        self, name: str, flag: str, position: str, by: Sequence[str], aggregates: dict[str, Column]
+    ) -> Sequences:
+        """`with_stretch_key`, then `collapse` by that key, the flag and `by`.
+
+        The aggregates must yield `position` and accept their own results. Each slice can then be
+        collapsed on its own and its keys corrected afterwards, so its rows are read only once.
+        """
+        by = [name, flag, *by]
+        keyed = replace(self, sliced=None).with_stretch_key(name, flag, position)
         if self.sliced is not None:
-            spanned = F.sequence(F.min(_SLICE), F.max(_SLICE)).alias(_SLICE)
-            totals = self.sliced.groupBy(*self.keys, stretch).agg(*_named(aggregates), spanned)
-            per_slice = totals.withColumn(_SLICE, F.explode(_SLICE))
-            sliced = self.sliced.drop(*aggregates).join(per_slice, [*self.keys, stretch, _SLICE])
-        # The order is the same as before, but stated so that later windows reuse this one's sort.
-        return Sequences(self.keys, (stretch, *self.order), whole, sliced)
-
-    def join(self, collapsed: Sequences, by: str, columns: Sequence[str]) -> Sequences:
-        """Add columns from a collapsed form of the same groups, which has one row per `by`."""
+            flagged = F.count_if(flag).over(_so_far(self._window(_SLICE)))
+            bookkeeping = {_PLACE: F.min(_PLACE), "_flagged": F.count_if(flag)}
+            pieces = materialize(
+                self.sliced.withColumn(name, _stretch_key(flag, F.col(position), flagged))
+                .groupBy(*self.keys, _SLICE, *by)
+                .agg(*_named(aggregates | bookkeeping))
+            )
+            correction = _stretch_key(flag, F.lit(0), F.coalesce(_CARRY, F.lit(0)))
+            carried = self._with_carry(pieces, F.sum("_flagged"), _sum_before)
+            keyed = replace(keyed, sliced=carried.withColumn(name, F.col(name) + correction))
+        return keyed.collapse(by, aggregates, [position])
+
+    def join(self, lookup: DataFrame, by: str) -> Sequences:
+        """Add the columns of a table that has one row per group and value of `by`."""
         key = [*self.keys, by]
-        whole = self.whole.join(collapsed.whole.select(*key, *columns), key)
-        sliced = None
-        if self.sliced is not None:
-            sliced = salted_join(self.sliced, collapsed.sliced.select(*key, *columns), key, "inner")
-        return replace(self, whole=whole, sliced=sliced)
+        if self.sliced is None:
+            return replace(self, whole=self.whole.join(lookup, key))
+        lookup = materialize(lookup)
+        sliced = salted_join(materialize(self.sliced), lookup, key, "inner")
+        return replace(self, whole=self.whole.join(lookup, key), sliced=sliced)
 
-    def _running(
-        self, name: str, value: Column | str, aggregate: Callable, combine: Callable
+    def _stored(self) -> Sequences:
+        return self if self.sliced is None else replace(self, sliced=materialize(self.sliced))
+
+    def _totals(
+        self, by: Sequence[str], aggregates: dict[str, Column], window: WindowSpec
     ) -> Sequences:
-        return self._scan(
-            name,
-            local=lambda window: aggregate(value).over(_so_far(window)),
-            summary=aggregate(value),
-            carry=lambda totals, slices: aggregate(totals).over(_before(slices)),
-            combine=combine,
-        )
+        windowed = {name: value.over(window) for name, value in aggregates.items()}
+        whole = self.whole.withColumns(windowed)
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        # The totals are copied to the slices that need them, so the join stays divided by slice.
+        rows = self.sliced.withColumn("_by", F.struct(*self.keys, *by))
+        totals = rows.groupBy("_by").agg(*_named(aggregates), F.collect_set(_SLICE).alias(_SLICE))
+        per_slice = totals.withColumn(_SLICE, F.explode(_SLICE))
+        sliced = rows.drop(*aggregates).join(per_slice, ["_by", _SLICE]).drop("_by")
+        return replace(self, whole=whole, sliced=sliced)
+
+    def _running(self, name: str, total: Column, carry: Callable, combine: Callable) -> Sequences:
+        return self._scan(name, lambda window: total.over(_so_far(window)), total, carry, combine)
 
     def _neighbour(
-        self, name: str, value: Column | str, shift: Callable, edge: Callable
+        self, name: str, columns: Sequence[str], shift: Callable, edge: Callable
     ) -> Sequences:
-        at_edge = shift(F.lit(True)).over(self._window(_SLICE)).isNull()
         return self._scan(
             name,
-            local=lambda window: shift(value).over(window),
-            summary=edge(column(value), F.struct(*self.order)),
+            local=lambda window: shift(F.struct(*columns)).over(window),
+            summary=F.struct(*(edge(column, _PLACE).alias(column) for column in columns)),
             carry=lambda edges, slices: shift(edges).over(slices),
-            combine=lambda local, carried: F.when(at_edge, carried).otherwise(local),
+            combine=F.coalesce,
         )
 
     def _scan(
@@ -223,17 +251,26 @@ class Sequences:
         slice_key = [*self.keys, _SLICE]
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         summaries = rows.groupBy(*slice_key).agg(summary.alias(_CARRY))
-        return rows.join(summaries.withColumn(_CARRY, carry(F.col(_CARRY), slices)), slice_key)
+        carries = materialize(summaries.withColumn(_CARRY, carry(F.col(_CARRY), slices)))
+        return rows.join(carries, slice_key)
 
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> DataFrame:
-    """Range-partition rows and store them, which fixes the boundaries for all later readers."""
-    count = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
-    ranged = rows.repartitionByRange(count, *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+def _cut_into_slices(rows: DataFrame, order: Sequence[str], at_least: int) -> DataFrame:
+    """Range-partition rows and store them, which fixes slices and places for all later readers.
+
+    There are several slices per core, because later shuffles deal them out by hash.
+    """
+    count = max(at_least, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    ranged = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    numbers = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(numbers))
+
+
+def _stretch_key(flag: str, position: Column, flagged_so_far: Column) -> Column:
+    return F.when(F.col(flag), position - flagged_so_far).otherwise(flagged_so_far)
 
 
 def _named(aggregates: dict[str, Column]) -> list[Column]:
@@ -244,13 +281,13 @@ def _add(local: Column, carried: Column) -> Column:
     return local + F.coalesce(carried, F.lit(0))
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(summary: Column, slices: WindowSpec) -> Column:
+    return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _max_before(summary: Column, slices: WindowSpec) -> Column:
+    return F.max(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _everything(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

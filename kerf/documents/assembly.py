@@ -94,6 +94,8 @@ def _placed_drawings(report: Report, entries: DataFrame) -> DataFrame:
     active = entries.where("has_activity")
     detail_title = F.col("detail_title_row")
     means = [number_label(f"avg_{name}_min") for name in ("duration", "motion", "stopped")]
+    program_no, segment_id = F.col("program_no"), F.col("segment_id")
+    program_cells = [F.col("label"), F.col("cycles"), *means]
     detail_cells = [
         *map(F.col, ("cycle_no", "start_hm", "end_hm")),
         number_label("duration_min"),
@@ -107,18 +109,16 @@ def _placed_drawings(report: Report, entries: DataFrame) -> DataFrame:
         in_row(active, CHART_TITLE_ROW, _title(wording.CHART_TITLE)),
         of_entries(chart_marks(report)).withColumn("page", F.col("first_page")),
         in_row(active, PROGRAMS_TITLE_ROW, _title(wording.PROGRAMS_TITLE)),
-        in_row(active, PROGRAMS_TITLE_ROW + 1, _header(wording.PROGRAMS_HEADER, PROGRAM_WIDTHS)),
         in_row(
             of_entries(number_programs(report.programs)),
-            PROGRAMS_TITLE_ROW + 1 + F.col("program_no"),
-            _table_row([F.col("label"), F.col("cycles"), *means], PROGRAM_WIDTHS),
+            PROGRAMS_TITLE_ROW + 1 + program_no,
+            _table_row(program_no, program_cells, wording.PROGRAMS_HEADER, PROGRAM_WIDTHS),
         ),
         in_row(active, detail_title, _title(wording.DETAIL_TITLE)),
-        in_row(active, detail_title + 1, _header(wording.DETAIL_HEADER, DETAIL_WIDTHS)),
         in_row(
             of_entries(report.detail),
-            detail_title + 1 + F.col("segment_id"),
-            _table_row(detail_cells, DETAIL_WIDTHS),
+            detail_title + 1 + segment_id,
+            _table_row(segment_id, detail_cells, wording.DETAIL_HEADER, DETAIL_WIDTHS),
         ),
     ]
     columns = [*SITE_DAY, "report_name", "report_pages", "page", "layer", "drawing"]
@@ -132,7 +132,7 @@ def _baseline() -> Column:
 def _cover() -> Column:
     return draw.together(
         draw.text(wording.TITLE, 100, 560, 24, colour=draw.NAVY, bold=True),
-        draw.line(100, 545, PAGE_WIDTH - 100, 545, draw.NAVY),
+        draw.line((100, 545), (PAGE_WIDTH - 100, 545), colour=draw.NAVY),
         draw.text(F.format_string(wording.REPORTED_DAY, "date_label"), 100, 515, 13),
         draw.text(F.format_string(wording.GENERATED_ON, "generated_label"), 100, 495, 13),
     )
@@ -152,17 +152,25 @@ def _title(title: str) -> Column:
 
 
 def _header(titles: Sequence[str], widths: Sequence[int]) -> Column:
-    band = draw.box(MARGIN, _baseline() - 4, sum(widths), ROW_HEIGHT, draw.NAVY)
-    return draw.together(band, *_cells(titles, widths, colour=draw.WHITE, bold=True))
+    above = _baseline() + ROW_HEIGHT
+    band = draw.box(MARGIN, above - 4, sum(widths), ROW_HEIGHT, draw.NAVY)
+    return draw.together(band, *_cells(titles, widths, above, colour=draw.WHITE, bold=True))
 
 
-def _table_row(values: Sequence[Column], widths: Sequence[int]) -> Column:
-    rule = _baseline() - 4
-    return draw.together(*_cells(values, widths), draw.line(MARGIN, rule, MARGIN + sum(widths), rule))
+def _table_row(
+    number: Column, values: Sequence[Column], titles: Sequence[str], widths: Sequence[int]
+) -> Column:
+    """A table's row. The first of a table or of a page also draws the header above itself."""
+    below = _baseline() - 4
+    rule = draw.line((MARGIN, below), (MARGIN + sum(widths), below))
+    tops_page = F.pmod("row", F.lit(ROWS_PER_PAGE)) == 0
+    header = F.when((number == 1) | tops_page, _header(titles, widths))
+    return draw.together(header, *_cells(values, widths, _baseline()), rule)
 
 
-def _cells(values: Sequence[Column | str], widths: Sequence[int], **style) -> list[Column]:
-    baseline = _baseline()
+def _cells(
+    values: Sequence[Column | str], widths: Sequence[int], baseline: Column, **style
+) -> list[Column]:
     lefts = accumulate(widths[:-1], initial=MARGIN + 3)
     return [
         draw.text(value, left, baseline, width=width - 4, **style)

@@ -26,7 +26,7 @@ POSITION_LIMIT_MM = 4500
 VELOCITY_LIMIT = 30
 
 # The time axis is a whole number of grid steps of this many seconds.
-TIME_STEP_S = 300
+TIME_STEP_S = 60
 
 
 def chart_marks(report: Report) -> DataFrame:
@@ -83,12 +83,13 @@ def _across(second: Column) -> Column:
 def _mark() -> Column:
     kind, left, right, height = map(F.col, ("series", "left", "right", "height"))
     zero = BOTTOM + HEIGHT / 2
-    pulse = f"{draw.RED} RG 0.5 w [] 0 d %.1f {zero} m %.1f %.1f l %.1f %.1f l %.1f {zero} l S"
+    pulse = ((left, zero), (left, height), (right, height), (right, zero))
+    marker = ((left, BOTTOM), (left, BOTTOM + HEIGHT))
     return (
-        F.when(kind == "x", draw.box(left - 0.6, height - 0.6, 1.2, 1.2, draw.BLUE))
-        .when(kind == "y", draw.box(left - 0.6, height - 0.6, 1.2, 1.2, draw.ORANGE))
-        .when(kind == "turn", draw.line(left, BOTTOM, left, BOTTOM + HEIGHT, draw.GREEN, dashed=True))
-        .otherwise(draw.command(pulse, left, left, height, right, height, right))
+        F.when(kind == "x", draw.box(left, height, 1.2, -1.2, draw.BLUE))
+        .when(kind == "y", draw.box(left, height, 1.2, -1.2, draw.ORANGE))
+        .when(kind == "turn", draw.line(*marker, colour=draw.GREEN, dashed=True))
+        .otherwise(draw.line(*pulse, colour=draw.RED))
     )
 
 
@@ -105,8 +106,8 @@ def _frame() -> Column:
             for limit in (POSITION_LIMIT_MM, VELOCITY_LIMIT)
         )
         return draw.together(
-            draw.line(x, BOTTOM, x, top),
-            draw.line(LEFT, y, right, y),
+            draw.line((x, BOTTOM), (x, top)),
+            draw.line((LEFT, y), (right, y)),
             draw.text(clock, x - 9, BOTTOM - 12, 7),
             draw.text(position, LEFT - 24, y - 2, 7),
             draw.text(velocity, right + 5, y - 2, 7),

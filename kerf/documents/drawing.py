@@ -18,13 +18,13 @@ CHARACTER_WIDTH = 0.58
 Value = Column | float | str
 
 
-def command(template: str, *values: Value) -> Column:
-    """Fill numbers into a template that has one `%.1f` for each."""
-    return F.format_string(template, *(F.lit(value).cast("double") for value in values))
+def command(*words: Value) -> Column:
+    """Join operands and operators. Numbers are whole points, which are also quick to print."""
+    return F.concat_ws(" ", *(F.lit(word) if isinstance(word, str) else _whole(word) for word in words))
 
 
 def text(
-    value: Value,
+    value: Column | str,
     x: Value,
     y: Value,
     size: float = 8,
@@ -32,25 +32,33 @@ def text(
     colour: str = BLACK,
     bold: bool = False,
 ) -> Column:
-    """A line of text. One that is longer than `width` is condensed, never cut; null prints nothing."""
+    """A line of text, condensed and never cut if it is longer than `width`. Null prints nothing."""
     content = F.coalesce(F.lit(value).cast("string"), F.lit(""))
-    scale = F.least(F.lit(100.0), F.try_divide(F.lit(100 * width / size / CHARACTER_WIDTH), F.length(content)))
-    escaped = F.regexp_replace(F.regexp_replace(content, r"\p{Cntrl}", " "), r"[\\()]", r"\\$0")
-    template = f"BT /{'Bold' if bold else 'Plain'} {size} Tf {colour} rg %.2f Tz %s %s Td (%s) Tj ET"
-    return F.format_string(template, scale, F.lit(x).cast("int"), F.lit(y).cast("int"), escaped)
+    capacity = width / size / CHARACTER_WIDTH
+    scale = F.ceil(100 * capacity / F.greatest(F.length(content), F.lit(capacity)))
+    for special in "\\()":
+        content = F.replace(content, F.lit(special), F.lit("\\" + special))
+    font = f"/{'Bold' if bold else 'Plain'} {size} Tf"
+    start = command(f"BT {font} {colour} rg", scale, "Tz", x, y, "Td (")
+    return F.concat(start, content, F.lit(") Tj ET"))
 
 
-def line(x1: Value, y1: Value, x2: Value, y2: Value, colour: str = GREY, dashed: bool = False) -> Column:
-    """A thin straight line."""
+def line(*points: tuple[Value, Value], colour: str = GREY, dashed: bool = False) -> Column:
+    """A thin line through two or more points."""
+    first, *others = points
     style = f"{colour} RG 0.4 w [{'2 2' if dashed else ''}] 0 d"
-    return command(f"{style} %.1f %.1f m %.1f %.1f l S", x1, y1, x2, y2)
+    return command(style, *first, "m", *(word for point in others for word in (*point, "l")), "S")
 
 
 def box(x: Value, y: Value, width: float, height: float, colour: str) -> Column:
     """A filled rectangle."""
-    return command(f"{colour} rg %.1f %.1f {width} {height} re f", x, y)
+    return command(f"{colour} rg", x, y, f"{width} {height} re f")
 
 
 def together(*commands: Column) -> Column:
-    """Several commands as one; nulls are left out."""
+    """Several commands, or arrays of them, as one; nulls are left out."""
     return F.concat_ws("\n", *commands)
+
+
+def _whole(number: Column | float) -> Column:
+    return F.lit(number).cast("int").cast("string")

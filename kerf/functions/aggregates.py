@@ -14,12 +14,3 @@ def first_known(value: Column | str, order: Column | str) -> Column:
 def last_known(value: Column | str, order: Column | str) -> Column:
     """The last value that is not null."""
     return F.max_by(value, F.when(F.isnotnull(value), column(order)))
-
-
-def resolve_program(program: Column | str, order: Column | str, no_program: str) -> Column:
-    """The first row's program or, if none was loaded yet, the most frequent one.
-
-    The placeholder takes part in the vote, nulls do not, and the smallest name wins a tie.
-    """
-    first = F.min_by(program, order)
-    return F.when(first == no_program, F.mode(program, deterministic=True)).otherwise(first)

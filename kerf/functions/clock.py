@@ -7,7 +7,7 @@ the session's zone and shift those that fall in a daylight-saving gap, so they a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerf.functions.numeric import column, round_scaled
+from kerf.functions.numeric import column, exact_sum, round_scaled
 
 EVENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 CONTROL_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
@@ -51,14 +51,14 @@ def floor_time(ts: Column | str, minutes: int) -> Column:
     return event_date(ts).cast("timestamp_ntz") + F.make_dt_interval(mins=start)
 
 
-def exact_seconds(start: Column | str, end: Column | str) -> Column:
-    """Seconds between two times, as a decimal that adds up without error."""
-    return (column(end) - column(start)).cast("decimal(18,6)")
-
-
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Fractional seconds between two times."""
-    return exact_seconds(start, end).cast("double")
+    return (column(end) - column(start)).cast("decimal(18,6)").cast("double")
+
+
+def total_seconds(seconds: Column | str) -> Column:
+    """Aggregate: the sum of fractional seconds, exact to the microsecond; 0 without any."""
+    return exact_sum(seconds, 6)
 
 
 def second_of_day(ts: Column | str) -> Column:

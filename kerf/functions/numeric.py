@@ -45,14 +45,11 @@ def to_units(value: Column | str, decimals: int) -> Column:
 def exact_sum(value: Column | str, decimals: int) -> Column:
     """Aggregate: the sum of values of `decimals` decimals, 0 if there are none.
 
-    Whole numbers are added, so the result is the same however the rows are partitioned.
+    Whole numbers of the last digit are added, so the result does not depend on how the rows are
+    partitioned. As doubles they are exact up to 2^53 and, unlike integers, cannot overflow.
     """
-    return F.coalesce(F.sum(to_units(value, decimals)), F.lit(0)) / 10.0**decimals
-
-
-def exact_total(value: Column | str) -> Column:
-    """Aggregate: the sum of a decimal column as a double, 0 if there are no values."""
-    return F.coalesce(F.sum(value).cast("double"), F.lit(0.0))
+    scale = 10.0**decimals
+    return F.coalesce(F.sum(F.rint(column(value) * scale)), F.lit(0.0)) / scale
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -50,6 +50,7 @@ class DailyRun:
         store: The report tables and the outbox.
         progress: The days reported so far.
         failures: Why a site was left out, once per reason, file and sync.
+        failed_sites: How many sites the latest run left out.
     """
 
     def __init__(
@@ -63,6 +64,7 @@ class DailyRun:
         self.store = ReportStore(spark, output)
         self.progress = Progress(spark, f"{state}/progress")
         self.failures = Table(spark, f"{state}/failures", FAILURES, ("reason",))
+        self.failed_sites = 0
         self._rules = rules
         self._documents = f"{output}/documents" if documents else None
 
@@ -76,12 +78,14 @@ class DailyRun:
     ) -> None:
         """Report what is pending according to the saved progress. `attempt` goes into the ledger."""
         days = self.pending_days(settings, marks, rejected_files)
-        if not days:
-            logger.info("No report is pending")
-            return
-        logger.info("Reporting %s to %s", days.dates[0], days.dates[-1])
+        if days:
+            self.report(log, days, settings, attempt)
+
+    def report(self, log: DataFrame, days: Scope, settings: DataFrame, attempt: int = 1) -> None:
+        """Publish some pending days and then save their progress."""
         self.publish(log, days, machine_roster(settings))
         self.progress.commit(days.rows, settings, attempt)
+        logger.info("Reports, messages and progress are saved")
 
     def pending_days(
         self, settings: DataFrame, marks: DataFrame, rejected_files: DataFrame | None = None
@@ -95,8 +99,14 @@ class DailyRun:
             rejected = rejected_files.select("site_id", "file_id", F.lit(REJECTED_FILE).alias("reason"))
             failures = failures.unionByName(rejected.join(control, "site_id", "left"))
             control = control.join(rejected, "site_id", "left_anti")
-        self.failures.append_new(failures, self.failures.schema.names)
-        return Scope.of(pending_dates(control), SITE_DAY)
+        failures = materialize(failures.select(*self.failures.schema.names))
+        self.failed_sites = failures.select("site_id").distinct().count()
+        if self.failed_sites:
+            logger.warning("%d sites are left out; see %s", self.failed_sites, self.failures.path)
+            self.failures.append_new(failures, failures.columns)
+        days = Scope.of(pending_dates(control), SITE_DAY)
+        logger.info("Reports are pending for %d dates", len(days.dates))
+        return days
 
     def publish(self, log: DataFrame, days: Scope, roster: DataFrame) -> None:
         """Write the days' reports and then their messages, so no message lacks its attachment."""

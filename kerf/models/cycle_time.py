@@ -11,6 +11,7 @@ from kerf.distributed.scratch import materialize
 from kerf.distributed.skew import lookup_join
 from kerf.models.holdout import is_test_day, latest_day
 from kerf.operators.cycles import cycle_summary, production_cycles
+from kerf.operators.runs import Measure
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE, MACHINE_DAY
@@ -44,6 +45,7 @@ class CycleTimeModel:
         rows = _with_feed_class(cycles).withColumn("residual", F.log("motion_min"))
         median = F.percentile_approx("residual", 0.5)
         log_typical = rows.agg(median).first()[0]
+        rows = rows.withColumn("residual", F.col("residual") - F.lit(log_typical))
         tables = []
         for keys, caution in FACTORS:
             effect = median * F.count("*") / (F.count("*") + caution)
@@ -61,8 +63,9 @@ class CycleTimeModel:
 
 def backtest_cycle_times(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Learn from all but the last seven days, and predict those days' production cycles."""
-    timeline = Timeline.of(log, rules, {"feed_override": F.min_by("feed_override", "step_no")})
-    first_feed = F.min_by("feed_override", "segment_id").alias("feed_override")
+    opening = Measure(F.min, F.struct("step_no", "feed_override"))
+    timeline = Timeline.of(log, rules, {"opening": opening})
+    first_feed = F.min("opening")["feed_override"].alias("feed_override")
     all_cycles = materialize(cycle_summary(timeline.segments, first_feed))
     tested = is_test_day(latest_day(all_cycles))
     cycles = production_cycles(all_cycles, rules)

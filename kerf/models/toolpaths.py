@@ -8,6 +8,7 @@ from kerf.distributed.scratch import materialize
 from kerf.distributed.skew import lookup_join
 from kerf.functions.kinematics import norm
 from kerf.functions.labels import is_named
+from kerf.operators.runs import Measure
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY
@@ -27,7 +28,8 @@ MIN_SPREAD_OF_LENGTH = 0.02
 
 def pass_shapes(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each named pass's bounding box, long side first, and its travel beyond the straight line."""
-    net = {f"net_{axis}": F.sum(F.when(is_measured(), F.col(f"d{axis}"))) for axis in "xy"}
+    measured = is_measured()
+    net = {f"net_{axis}": Measure(F.sum, F.when(measured, F.col(f"d{axis}"))) for axis in "xy"}
     passes = Timeline.of(log, rules, path_measures() | net).passes
     width, height = (F.col(f"{axis}_high") - F.col(f"{axis}_low") for axis in "xy")
     sizes = (F.greatest(width, height), F.least(width, height), F.col("path_mm") - norm("net_x", "net_y"))

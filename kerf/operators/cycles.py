@@ -23,12 +23,9 @@ from kerf.schema import HOURS, MACHINE_DAY, MINUTES, MOVING, STOPPED
 
 def direction_reversals(segments: Sequences, lag: int) -> Sequences:
     """Flag the segments that travel against the one `lag` places earlier."""
-    opposed = (F.col("direction") * F.col("earlier_direction")).eqNullSafe(-1)
-    return (
-        segments.with_columns(direction=direction("vel"))
-        .with_previous("earlier_direction", "direction", lag)
-        .with_columns(dir_change=opposed)
-    )
+    opposed = (direction("vel") * direction("earlier_vel")).eqNullSafe(-1)
+    compared = segments.with_previous("earlier_vel", "vel", lag)
+    return compared.with_columns(direction=direction("vel"), dir_change=opposed)
 
 
 def assign_cycles(segments: Sequences, rules: Rules = DEFAULT_RULES) -> Sequences:
@@ -38,7 +35,7 @@ def assign_cycles(segments: Sequences, rules: Rules = DEFAULT_RULES) -> Sequence
     """
     return (
         direction_reversals(segments, rules.reversal_lag)
-        .with_running_sum("cycle_id", F.col("dir_change").cast("long"))
+        .with_running_count("cycle_id", "dir_change")
         .with_columns(
             duration_min=duration_minutes("start_ts", "end_ts"), state=state_name(is_still("vel"))
         )

@@ -57,6 +57,12 @@ def order_events(events: DataFrame, keys: tuple[str, ...] = MACHINE_DAY) -> Sequ
     return Sequences.of(events, keys, ["ts", *arrival_order(events)])
 
 
+def drop_repeats(events: Sequences) -> Sequences:
+    """Keep only the copy with the least `seq` of every event."""
+    content = [name for name in EVENT_IDENTITY if name not in events.keys]
+    return events.collapse(content, {"seq": F.min("seq")}, order=["ts", "seq"])
+
+
 def filter_report_date(rows: DataFrame, day: datetime.date) -> DataFrame:
     """Keep one calendar day."""
     return with_report_date(rows).where(F.col("report_date") == day)

@@ -1,56 +1,71 @@
 """Runs and segments: stretches of equal status, before and after false moves are demoted.
 
 The two collapses cannot be one, because only a whole run shows whether a move was long enough and
-got anywhere.
+got anywhere. Thresholds may be columns, so that one job can apply several rule sets.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.distributed.sequences import Sequences
-from kerf.functions.aggregates import first_known, last_known, resolve_program
+from kerf.functions.aggregates import first_known, last_known
 from kerf.functions.clock import elapsed_seconds
-from kerf.functions.kinematics import exceeds, is_still, signed_speed, state_name
-from kerf.operators.steps import mask_stopped_positions, measure_travel, zero_coordinates
+from kerf.functions.kinematics import exceeds, is_still, signed_speed
+from kerf.operators.steps import (
+    assign_run_ids,
+    mask_stopped_positions,
+    measure_travel,
+    zero_coordinates,
+)
 from kerf.rules import DEFAULT_RULES, Rules
-from kerf.schema import COORDINATES
+from kerf.schema import COORDINATES, NAMES, SPAN, TRAVEL
+
+STRETCH = ("stretch", "stopped")
+
+# Each coordinate is accompanied by the position of the row that it was read from.
+KNOWN_AT = {f"{name}_at": name for name in COORDINATES}
+
+
+class Measure(NamedTuple):
+    """A value of each step, and the aggregate that turns it into one for a run or segment.
+
+    The aggregate is also applied to its own results, as suits a sum, a minimum or a maximum.
+    """
+
+    aggregate: Callable[[Column], Column]
+    value: Column
 
 
 def stretch_ends(order: str) -> dict[str, Column]:
-    """Aggregates: when and where a stretch of steps or runs starts and ends."""
+    """Aggregates: when and where a stretch of steps starts and ends."""
     return {
         "start_ts": F.min("start_ts"),
         "end_ts": F.max("end_ts"),
-        "x_start": first_known("x_start", order),
-        "y_start": first_known("y_start", order),
-        "x_end": last_known("x_end", order),
-        "y_end": last_known("y_end", order),
-    }
-
-
-def stretch_names(order: str, rules: Rules) -> dict[str, Column]:
-    """Aggregates: the program and operator that a stretch of steps or runs is booked to."""
-    return {
-        "program": resolve_program("program", order, rules.no_program),
-        "user_name": first_known("user_name", order),
+        **{name: first_known(name, order) for name in ("x_start", "y_start")},
+        **{name: last_known(name, order) for name in ("x_end", "y_end")},
     }
 
 
 def collapse_runs(
-    steps: Sequences, rules: Rules = DEFAULT_RULES, measures: Mapping[str, Column] | None = None
+    steps: Sequences, rules: Rules = DEFAULT_RULES, measures: Mapping[str, Measure] | None = None
 ) -> Sequences:
-    """One row per run. `measures` are further aggregates over its steps."""
-    aggregates = {
-        "steps": F.count("*"),
-        "is_last": F.bool_or(F.isnull("end_ts")),
-        "stopped": F.bool_or("stopped"),
-        **stretch_ends("step_no"),
-        **stretch_names("step_no", rules),
-        **(measures or {}),
-    }
-    return steps.collapse(["run_id"], aggregates).with_columns(status=state_name("stopped"))
+    """One row per run of steps, with its ends, its number of `events` and any `measures`."""
+    measures = measures or {}
+    values = {name: measure.value for name, measure in measures.items()}
+    counted = steps.with_columns(
+        events=F.lit(1), is_last=F.isnull("end_ts"), **_known_at("step_no"), **values
+    )
+    names = _names_in(steps)
+    aggregates = _stretch_aggregates("step_no", measures)
+    runs = counted.collapse_stretches(*STRETCH, "step_no", names, aggregates)
+    if names:
+        # So far a run has one row per program and operator in it, and each step has one vote.
+        voted = resolve_names(runs, "step_no", F.col("events"), rules.no_program)
+        runs = voted.collapse([*STRETCH, *names], aggregates, ["step_no"])
+    return runs.drop("stretch", *KNOWN_AT)
 
 
 def mask_short_runs(runs: DataFrame, min_run_s: Column | float) -> DataFrame:
@@ -72,50 +87,106 @@ def zero_overspeed(runs: DataFrame, max_axis_speed: Column | float) -> DataFrame
 def demote_still_runs(runs: DataFrame) -> DataFrame:
     """Give each run its signed velocity, and make stops of those that got nowhere."""
     rated = runs.withColumn("vel", signed_speed("x_vel", "y_vel"))
-    stopped = F.col("stopped") | is_still("vel")
-    return rated.withColumns({"stopped": stopped, "status": state_name(stopped)})
+    return rated.withColumn("stopped", F.col("stopped") | is_still("vel"))
 
 
 def rate_runs(
-    runs: Sequences, min_run_s: Column | float, max_axis_speed: Column | float
-) -> Sequences:
-    """Correct each run's status by its net velocity, and number the segments that result."""
+    runs: DataFrame, min_run_s: Column | float, max_axis_speed: Column | float
+) -> DataFrame:
+    """Work out each run's net velocity, and correct its status by it."""
     return (
         runs.transform(mask_short_runs, min_run_s)
         .transform(measure_travel)
         .transform(zero_overspeed, max_axis_speed)
         .transform(demote_still_runs)
         .transform(mask_stopped_positions)
-        .with_stretch_id("segment_id", "stopped")
     )
 
 
+def assign_segment_ids(rated: Sequences) -> Sequences:
+    """Give each rated run the number of its segment."""
+    return rated.with_stretch_id("segment_id", "stopped")
+
+
 def rate_steps(steps: Sequences, rules: Rules = DEFAULT_RULES) -> Sequences:
-    """Give each step the `vel`, `segment_id`, number of `steps` and `first_step_no` of its run.
+    """Give each step its run's `run_id`, `vel`, `segment_id`, `steps` and `first_step_no`.
 
     The run is rated on its own rows, which is cheaper than collapsing it and joining it back.
     """
+    own = {name: f"own_{name}" for name in (*SPAN, *COORDINATES, *TRAVEL, "stopped")}
     run = {"steps": F.count("*"), "first_step_no": F.min("step_no"), **stretch_ends("step_no")}
-    own = ["start_ts", "end_ts", *COORDINATES, "dt", "dx", "dy", "x_vel", "y_vel", "stopped", "status"]
-    as_runs = steps.with_columns(**{f"own_{name}": F.col(name) for name in own})
-    rated = rate_runs(as_runs.with_stretch_totals("run_id", run), rules.min_run_s, rules.max_axis_speed)
-    restored = {f"own_{name}": name for name in own}
-    return rated.transform(lambda rows: rows.drop(*own).withColumnsRenamed(restored))
+    rated = (
+        assign_run_ids(steps)
+        .with_columns(**{copy: F.col(name) for name, copy in own.items()})
+        .with_stretch_totals("run_id", run)
+        .transform(rate_runs, rules.min_run_s, rules.max_axis_speed)
+    )
+    restored = {copy: name for name, copy in own.items()}
+    return assign_segment_ids(rated).transform(
+        lambda rows: rows.drop(*own).withColumnsRenamed(restored)
+    )
 
 
 def merge_segments(
-    runs: Sequences, rules: Rules = DEFAULT_RULES, measures: Iterable[str] = ()
+    runs: Sequences, rules: Rules = DEFAULT_RULES, measures: Mapping[str, Measure] | None = None
 ) -> Sequences:
-    """One row per segment, which takes the named `measures` from its first run.
+    """One numbered row per segment of rated runs that have a `run_id`.
 
-    Moving runs are never neighbours, so a moving segment is exactly one run.
+    A segment's velocity is the mean of its runs' known ones. Moving runs are never neighbours and
+    stopped ones have velocity 0, so the maximum is that mean.
     """
+    measures = {"vel": Measure(F.max, F.col("vel")), **(measures or {})}
+    names = _names_in(runs)
+    keyed = runs.with_stretch_key(*STRETCH, "run_id")
+    if names:
+        keyed = resolve_names(keyed, "run_id", F.lit(1), rules.no_program)
+    return (
+        keyed.with_columns(**_known_at("run_id"))
+        .collapse([*STRETCH, *names], _stretch_aggregates("run_id", measures), ["run_id"])
+        .drop(*STRETCH, *KNOWN_AT)
+        .with_position("segment_id")
+    )
+
+
+def resolve_names(rows: Sequences, position: str, votes: Column, no_program: str) -> Sequences:
+    """Give all rows of a stretch its first known operator and its program.
+
+    That is the first row's program or, if none was loaded yet, the one with the most votes. The
+    placeholder takes part in the vote, null does not, and the smallest name wins a tie. Settled
+    names can serve as grouping keys, and Spark compiles only aggregates that hold no text.
+    """
+    candidates = {
+        "first_program": F.min_by("program", position),
+        "top_program": first_known("program", F.struct(-F.col("votes"), "program")),
+        "user_name": first_known("user_name", position),
+    }
+    first = F.col("first_program")
+    return (
+        rows.with_totals([*STRETCH, "program"], {"votes": F.sum(votes)})
+        .with_totals(STRETCH, candidates)
+        .with_columns(program=F.when(first == no_program, F.col("top_program")).otherwise(first))
+    )
+
+
+def _names_in(rows: Sequences) -> tuple[str, ...]:
+    return NAMES if "program" in rows.whole.columns else ()
+
+
+def _known_at(position: str) -> dict[str, Column]:
+    return {at: F.when(F.isnotnull(name), F.col(position)) for at, name in KNOWN_AT.items()}
+
+
+def _stretch_aggregates(position: str, measures: Mapping[str, Measure]) -> dict[str, Column]:
+    """The aggregates of a run or segment. They can be applied to their own results."""
     aggregates = {
-        "events": F.sum("steps"),
+        position: F.min(position),
+        "start_ts": F.min("start_ts"),
+        "end_ts": F.max("end_ts"),
+        "events": F.sum("events"),
         "is_last": F.bool_or("is_last"),
-        "vel": F.avg("vel"),
-        **stretch_ends("run_id"),
-        **stretch_names("run_id", rules),
-        **{name: F.min_by(name, "run_id") for name in measures},
+        **{name: measure.aggregate(F.col(name)) for name, measure in measures.items()},
     }
-    return runs.collapse(["segment_id"], aggregates)
+    for at, name in KNOWN_AT.items():
+        pick, bound = (F.min_by, F.min) if name.endswith("start") else (F.max_by, F.max)
+        aggregates |= {name: pick(name, at), at: bound(at)}
+    return aggregates

@@ -1,7 +1,4 @@
-"""Steps: the way from each event to the next, classed as moving or stopped.
-
-Thresholds may be columns, so that one job can apply several rule sets.
-"""
+"""Steps: the way from each event to the next, classed as moving or stopped."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +15,7 @@ def pair_events(events: Sequences) -> Sequences:
 
     The raw positions stay in `x`, `y`, `next_x` and `next_y`.
     """
-    paired = events.with_position("step_no").with_next("next", F.struct("ts", "x", "y"))
+    paired = events.with_next("next", ["ts", "x", "y"]).with_position("step_no")
     return paired.transform(step_ends).transform(measure_travel)
 
 
@@ -48,12 +45,12 @@ def measure_travel(rows: DataFrame) -> DataFrame:
     )
 
 
-def is_gap(max_gap_s: Column | float) -> Column:
+def is_gap(max_gap_s: float) -> Column:
     """Whether a step is a silence: a machine logs nothing while it stands."""
     return exceeds("dt", max_gap_s)
 
 
-def is_jump(max_axis_speed: Column | float) -> Column:
+def is_jump(max_axis_speed: float) -> Column:
     """Whether a step is too fast to be travel, as when an operator resets the coordinates."""
     return exceeds("x_vel", max_axis_speed) | exceeds("y_vel", max_axis_speed)
 
@@ -70,13 +67,22 @@ def mask_stopped_positions(rows: DataFrame) -> DataFrame:
     return zero_coordinates(rows, F.col("stopped"))
 
 
-def assign_run_ids(steps: Sequences) -> Sequences:
-    """Number the stretches of equal status, and take the coordinates from the stopped ones."""
-    return steps.with_stretch_id("run_id", "stopped").transform(mask_stopped_positions)
+def classify_steps(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Flag gaps and jumps as `stopped`. A step without an end counts as moving."""
+    stopped = is_gap(rules.max_gap_s) | is_jump(rules.max_axis_speed)
+    return mask_stopped_positions(steps.withColumn("stopped", stopped))
+
+
+def with_status(rows: DataFrame) -> DataFrame:
+    """Put the `stopped` flag of steps or runs into words."""
+    return rows.withColumn("status", state_name("stopped"))
 
 
 def motion_steps(events: Sequences, rules: Rules = DEFAULT_RULES) -> Sequences:
-    """One classified step per event, with the number of the run that it belongs to."""
-    stopped = is_gap(rules.max_gap_s) | is_jump(rules.max_axis_speed)
-    classified = pair_events(events).with_columns(stopped=stopped)
-    return assign_run_ids(classified).with_columns(status=state_name("stopped"))
+    """One measured and classified step per event."""
+    return pair_events(events).transform(classify_steps, rules)
+
+
+def assign_run_ids(steps: Sequences) -> Sequences:
+    """Give each step the number of its run."""
+    return steps.with_stretch_id("run_id", "stopped")

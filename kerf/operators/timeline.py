@@ -3,52 +3,69 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from kerf.distributed.sequences import Sequences
 from kerf.functions.aggregates import first_known
 from kerf.functions.kinematics import is_pass
 from kerf.operators.cycles import assign_cycles, cycle_summary, machine_totals, production_cycles
-from kerf.operators.events import kept_events, order_events
-from kerf.operators.runs import collapse_runs, merge_segments, rate_runs, rate_steps
-from kerf.operators.steps import motion_steps
+from kerf.operators.events import drop_repeats, kept_events, order_events
+from kerf.operators.runs import (
+    Measure,
+    assign_segment_ids,
+    collapse_runs,
+    merge_segments,
+    rate_runs,
+    rate_steps,
+)
+from kerf.operators.steps import assign_run_ids, motion_steps, with_status
 from kerf.rules import DEFAULT_RULES, Rules
+from kerf.schema import MACHINE_DAY, NAMES
 
 
+@dataclass(frozen=True)
 class Timeline:
     """Events, steps, runs, segments, cycles and totals of every machine-day in a log.
 
     All stages of an ordinary machine-day share one shuffle. Tables carry every column that is known
     at their stage; Spark does not compute those that are left unselected.
 
-    Args:
-        events: Kept events in order.
+    The first table that is asked for runs one counting job, to find oversized machine-days.
+
+    Attributes:
+        events: The kept events.
         rules: Thresholds of the analysis.
-        measures: Further aggregates over each run's steps, by name. Segments take those of their
-            first run, which spares a join back to the steps.
+        measures: Further values of the steps, by name, to aggregate for every run and segment.
+            This spares a join back to the steps.
+        keys: The unit of analysis. No step or cycle reaches from one unit into the next.
+        named: Whether runs and segments get a program and an operator.
+        repeats: Whether repeated events count, as they do in the reports.
     """
 
-    def __init__(
-        self,
-        events: Sequences,
-        rules: Rules = DEFAULT_RULES,
-        measures: Mapping[str, Column] | None = None,
-    ) -> None:
-        self.rules = rules
-        self._events = events
-        self._measures = measures or {}
+    events: DataFrame
+    rules: Rules = DEFAULT_RULES
+    measures: Mapping[str, Measure] | None = None
+    keys: tuple[str, ...] = MACHINE_DAY
+    named: bool = True
+    repeats: bool = True
 
     @classmethod
     def of(
         cls,
         log: DataFrame,
         rules: Rules = DEFAULT_RULES,
-        measures: Mapping[str, Column] | None = None,
+        measures: Mapping[str, Measure] | None = None,
     ) -> Timeline:
-        """Analyse a raw log. This runs one counting job, to find oversized machine-days."""
-        return cls(order_events(kept_events(log, rules)), rules, measures)
+        """Analyse a raw log."""
+        return cls(kept_events(log, rules), rules, measures)
+
+    @cached_property
+    def unnamed(self) -> Timeline:
+        """The same analysis without programs and operators, which is markedly cheaper."""
+        return replace(self, named=False) if self.named else self
 
     @property
     def positions(self) -> DataFrame:
@@ -57,18 +74,19 @@ class Timeline:
 
     @property
     def steps(self) -> DataFrame:
-        """The way from each event to the next."""
-        return self._steps.rows
+        """The way from each event to the next, with its status and `run_id`."""
+        return with_status(assign_run_ids(self._steps).rows)
 
     @property
     def runs(self) -> DataFrame:
         """Stretches of steps with equal status."""
-        return self._runs.rows
+        runs = self._runs.with_position("run_id").rows
+        return with_status(runs).withColumnRenamed("events", "steps")
 
     @property
     def rated_runs(self) -> DataFrame:
         """Runs with their net velocity, corrected status and `segment_id`."""
-        return self._rated_runs.rows
+        return with_status(assign_segment_ids(self._rated_runs).rows)
 
     @property
     def segments(self) -> DataFrame:
@@ -93,7 +111,7 @@ class Timeline:
     @property
     def totals(self) -> DataFrame:
         """The headline figures of each machine-day."""
-        return machine_totals(self.segments, self._events.keys)
+        return machine_totals(self.unnamed.segments, self.keys)
 
     @property
     def pass_steps(self) -> DataFrame:
@@ -104,9 +122,16 @@ class Timeline:
     def tagged_events(self) -> DataFrame:
         """The kept events with the run, segment and cycle that each starts a step of."""
         program = {"cycle_program": first_known("program", "segment_id")}
-        segments = self._segments.with_stretch_totals("cycle_id", program)
-        steps = rate_steps(self._steps, self.rules)
-        return steps.join(segments, "segment_id", ["cycle_id", "state", "cycle_program"]).rows
+        segments = self._segments.with_stretch_totals("cycle_id", program).rows
+        tags = segments.select(*self.keys, "segment_id", "cycle_id", "state", "cycle_program")
+        return rate_steps(self._steps, self.rules).join(tags, "segment_id").rows
+
+    @cached_property
+    def _events(self) -> Sequences:
+        unused = () if self.named else NAMES
+        if self.repeats:
+            return order_events(self.events.drop(*unused), self.keys)
+        return drop_repeats(order_events(self.events, self.keys)).drop(*unused)
 
     @cached_property
     def _steps(self) -> Sequences:
@@ -114,13 +139,14 @@ class Timeline:
 
     @cached_property
     def _runs(self) -> Sequences:
-        return collapse_runs(self._steps, self.rules, self._measures)
+        return collapse_runs(self._steps, self.rules, self.measures)
 
     @cached_property
     def _rated_runs(self) -> Sequences:
-        return rate_runs(self._runs, self.rules.min_run_s, self.rules.max_axis_speed)
+        rated = self._runs.transform(rate_runs, self.rules.min_run_s, self.rules.max_axis_speed)
+        return rated.with_position("run_id")
 
     @cached_property
     def _segments(self) -> Sequences:
-        merged = merge_segments(self._rated_runs, self.rules, self._measures)
+        merged = merge_segments(self._rated_runs, self.rules, self.measures)
         return assign_cycles(merged, self.rules)

@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerf.operators import cycles, report
 from kerf.operators.timeline import Timeline
-from kerf.schema import COORDINATES, HEADLINE_FIGURES, MACHINE_DAY
+from kerf.schema import COORDINATES, HEADLINE_FIGURES, MACHINE_DAY, NAMES, SPAN, TRAVEL
 from kerf.sources.inputs import Inputs
 
-SPAN = ("start_ts", "end_ts")
-NAMES = ("program", "user_name")
-TRAVEL = ("dt", "dx", "dy", "x_vel", "y_vel")
 SEGMENT_COLUMNS = (*MACHINE_DAY, "segment_id", *SPAN, *COORDINATES, "vel", *NAMES)
 
 
@@ -39,7 +36,7 @@ def status_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_velocities(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's signed net velocity, with short and fruitless moves demoted to stops."""
-    return load_timeline(spark, folder).rated_runs.select(
+    return load_timeline(spark, folder).unnamed.rated_runs.select(
         *MACHINE_DAY, "run_id", *TRAVEL, "vel", "status", *COORDINATES, "segment_id"
     )
 
@@ -78,12 +75,12 @@ def cycle_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def turning_points(spark: SparkSession, folder: str) -> DataFrame:
     """The moments at which a machine reversed direction."""
-    return report.turning_points(load_timeline(spark, folder).segments)
+    return report.turning_points(load_timeline(spark, folder).unnamed.segments)
 
 
 def velocity_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's signed velocity and the time until which it holds."""
-    return report.velocity_steps(load_timeline(spark, folder).segments)
+    return report.velocity_steps(load_timeline(spark, folder).unnamed.segments)
 
 
 def events_with_cycles(spark: SparkSession, folder: str) -> DataFrame:

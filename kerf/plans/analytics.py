@@ -19,7 +19,7 @@ def fleet_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's moving and stopped seconds in every clock hour."""
-    return utilization.hourly_activity(load_timeline(spark, folder).segments)
+    return utilization.hourly_activity(load_timeline(spark, folder).unnamed.segments)
 
 
 def utilization_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def idle_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     """How long each site ran with none, one, two or more machines cutting at once."""
-    return utilization.site_concurrency(load_timeline(spark, folder).passes)
+    return utilization.site_concurrency(load_timeline(spark, folder).unnamed.passes)
 
 
 def work_session_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +129,7 @@ def approx_step_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_stop_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and long stops per week, by site and for the fleet, from stored daily summaries."""
     summaries = sketches.StopSummaries(spark, scratch_folder(spark, "stops"))
-    summaries.update(load_timeline(spark, folder).segments)
+    summaries.update(load_timeline(spark, folder).unnamed.segments)
     return summaries.weekly_quantiles()
 
 

@@ -33,7 +33,7 @@ def infer_missing_program(spark: SparkSession, folder: str) -> DataFrame:
 
 def long_stop_risk(spark: SparkSession, folder: str) -> DataFrame:
     """For each stop of the last seven days: the chance at its start that it lasts five minutes."""
-    return stop_risk.backtest_stop_risk(load_timeline(spark, folder).segments)
+    return stop_risk.backtest_stop_risk(load_timeline(spark, folder).unnamed.segments)
 
 
 def machine_day_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,10 @@ from kerf.functions.kinematics import exceeds
 from kerf.operators.cycles import assign_cycles, machine_totals, summed_totals
 from kerf.operators.events import kept_events, order_events
 from kerf.operators.runs import collapse_runs, merge_segments, rate_runs, stretch_ends
-from kerf.operators.steps import assign_run_ids, is_gap, is_jump, pair_events
+from kerf.operators.steps import is_gap, is_jump, mask_stopped_positions, pair_events
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
-from kerf.schema import EVENT_IDENTITY, MACHINE_DAY
+from kerf.schema import MACHINE_DAY, NAMES
 
 THRESHOLDS = ("max_gap_s", "max_axis_speed", "min_run_s")
 
@@ -52,11 +52,9 @@ def repeated_rows_impact(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
     A repeat is a step of no length and unknown velocity, which can split a stop and hide a reversal.
     """
-    events = order_events(kept_events(log, rules))
-    content = [name for name in EVENT_IDENTITY if name not in MACHINE_DAY]
-    originals = events.collapse(content, {"seq": F.min("seq")}, order=events.order)
+    events = kept_events(log, rules)
     figures = ["segments", "motion_min", "cycles"]
-    clean = Timeline(originals, rules).totals.select(
+    clean = Timeline(events, rules, repeats=False).totals.select(
         *MACHINE_DAY, *(F.col(name).alias(f"clean_{name}") for name in [*figures, "events"])
     )
     return (
@@ -81,7 +79,7 @@ def threshold_sensitivity(
     trials = list(dict.fromkeys(trials))
     verdicts = F.array(*(is_gap(gap) | is_jump(speed) for gap, speed, _ in trials))
     pieces = (
-        pair_events(order_events(kept_events(log, rules)))
+        pair_events(order_events(kept_events(log, rules).drop(*NAMES)))
         .with_columns(verdicts=verdicts)
         .with_stretch_id("piece", "verdicts")
         .collapse(["piece", "verdicts"], stretch_ends("step_no"), order=["piece"])
@@ -90,15 +88,18 @@ def threshold_sensitivity(
         name: F.get(F.lit(list(values)), "trial")
         for name, values in zip(THRESHOLDS, zip(*trials, strict=True), strict=True)
     }
-    unnamed = F.lit(None).cast("string")
+    per_trial = F.posexplode("verdicts").alias("trial", "stopped")
     steps = (
-        pieces.transform(lambda rows: rows.select("*", F.posexplode("verdicts").alias("trial", "stopped")))
-        .with_columns(step_no=F.col("piece"), program=unnamed, user_name=unnamed)
+        pieces.transform(lambda rows: rows.select("*", per_trial, F.col("piece").alias("step_no")))
+        .transform(mask_stopped_positions)
         .split_by("trial")
     )
-    runs = collapse_runs(assign_run_ids(steps), rules)
-    rated = rate_runs(runs, thresholds["min_run_s"], thresholds["max_axis_speed"])
-    segments = assign_cycles(merge_segments(rated, rules), rules)
+    runs = (
+        collapse_runs(steps, rules)
+        .transform(rate_runs, thresholds["min_run_s"], thresholds["max_axis_speed"])
+        .with_position("run_id")
+    )
+    segments = assign_cycles(merge_segments(runs, rules), rules)
     return (
         machine_totals(segments.rows, segments.keys)
         .groupBy("trial", "site_id")

@@ -3,6 +3,7 @@
 Files are read in splits, so a file of any size is shared among tasks.
 """
 
+import codecs
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from kerf.sources.csv_log import FILE, events_of, parse_lines, with_layout
 
 LANDED_PATH = r"/(\d{4}-\d\d-\d\d)/(-?\d+)_(-?\d+)_([^/]*)\z"
+MARK_BYTES = len(codecs.BOM_UTF8)
 READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -99,6 +101,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("file_bytes"),
         "value",
     )
 
@@ -124,32 +127,46 @@ def _numbered_lines(text: DataFrame, identity: list[Column]) -> DataFrame:
     The text reader has already removed a byte-order mark. Its rows come in file order within a
     split, which is all that `read_order` is used for.
     """
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    lines = text.select(
-        "path", "split", line.alias("line"), F.monotonically_increasing_id().alias("read_order")
+    text = text.withColumn("read_order", F.monotonically_increasing_id())
+    in_split = Window.partitionBy("path", "split").orderBy("read_order")
+    line_no = F.col("earlier_lines") + F.col("place")
+    line = _without_line_end(F.col("value"), line_no)
+    return (
+        text.withColumn("place", F.row_number().over(in_split))
+        .join(_describe_splits(text, identity), ["path", "split"])
+        .select(*FILE, "deliveries", "layout", line_no.alias("line_no"), line.alias("line"))
+    )
+
+
+def _describe_splits(text: DataFrame, identity: list[Column]) -> DataFrame:
+    """One row per split of the first copy of each file, with what its lines need to know."""
+    splits = text.groupBy("path", "split", "file_bytes").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("value") + 1).alias("line_bytes"),
+        F.min_by("value", "read_order").alias("first_line"),
     )
-    in_file = Window.partitionBy("file_id", "path").orderBy("split")
     copies = Window.partitionBy("file_id")
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.min_by("line", "read_order").alias("first_line"))
-        .select("*", *identity)
-        .withColumns(
-            {
-                "header": F.first("first_line").over(in_file),
-                "earlier_lines": F.sum("lines").over(in_file) - F.col("lines"),
-                "deliveries": F.count_if(F.col("split") == 0).over(copies),
-                "first_copy": F.min("path").over(copies),
-            }
-        )
+    file = Window.partitionBy("file_id", "path")
+    in_order = file.orderBy("split")
+    # A file without a last line feed is one byte short, whether or not it has a byte-order mark.
+    lacks_end = (F.col("file_bytes") - F.sum("line_bytes").over(file)).isin(-1, MARK_BYTES - 1)
+    facts = {
+        "header": F.first("first_line").over(in_order),
+        "earlier_lines": F.sum("lines").over(in_order) - F.col("lines"),
+        "open_line": F.when(lacks_end, F.sum("lines").over(file)),
+        "deliveries": F.count_if(F.col("split") == 0).over(copies),
+        "first_copy": F.min("path").over(copies),
+    }
+    return (
+        splits.select("*", *identity)
+        .withColumns(facts)
         .where(F.col("path") == F.col("first_copy"))
+        .withColumn("header", _without_line_end(F.col("header"), F.lit(1)))
         .transform(with_layout)
     )
-    in_split = Window.partitionBy("path", "split").orderBy("read_order")
-    line_no = F.col("earlier_lines") + F.col("place")
-    return (
-        lines.withColumn("place", F.row_number().over(in_split))
-        .join(splits, ["path", "split"])
-        .select(*FILE, "deliveries", "layout", line_no.alias("line_no"), "line")
-    )
+
+
+def _without_line_end(value: Column, line_no: Column) -> Column:
+    """Remove a carriage return that preceded a line feed; any other is part of the line."""
+    was_crlf = value.endswith("\r") & ~line_no.eqNullSafe(F.col("open_line"))
+    return F.when(was_crlf, F.left(value, F.length(value) - 1)).otherwise(value)

@@ -13,6 +13,9 @@ from kerf.distributed.scope import Scope
 
 SITES_PER_SHARD = 1000
 
+# Turned off, so that a write without new rows changes no file.
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def site_shard() -> Column:
     """A partition value for tables without a date, so that an update rewrites only some sites."""
@@ -95,7 +98,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
         balanced = self._conform(rows).hint("rebalance", *self.partition_by)
-        return balanced.write.partitionBy(*self.partition_by)
+        return balanced.write.partitionBy(*self.partition_by).option(SUCCESS_MARKER, "false")
 
     def _existing_folders(self, values: Iterable) -> list[str]:
         found = self.partition_values().intersection(map(str, values))
