@@ -1,17 +1,36 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerf.distributed.paths import make_temporary_folder
+from kerf.distributed.paths import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    return make_temporary_folder(spark, _shared_root(spark), f"kerf-{purpose}")
+    """A new, empty folder that all executors can reach.
+
+    It lasts until the end of the surrounding `short_lived_scratch` block, or of the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark), f"kerf-{purpose}")
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a block at its end, so a long-lived job gathers none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -33,11 +33,9 @@ def chart_marks(report: Report) -> DataFrame:
     """The `drawing` commands of each machine-day's chart, with the `layer` that orders them."""
     second = second_of_day("start_ts")
     series = [
-        report.positions.select(
-            *MACHINE_DAY,
-            second_of_day("ts").alias("second"),
-            F.stack(F.lit(2), F.lit("x"), "x", F.lit("y"), "y").alias("series", "value"),
-        ).where(F.isnotnull("value")),
+        report.positions.withColumn("second", second_of_day("ts"))
+        .unpivot([*MACHINE_DAY, "second"], ["x", "y"], "series", "value")
+        .where(F.isnotnull("value")),
         report.turning_points.select(*MACHINE_DAY, second.alias("second"), F.lit("turn").alias("series")),
         report.velocity.where(F.isnotnull("vel")).select(
             *MACHINE_DAY,

@@ -3,7 +3,7 @@
 import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby, starmap
 from operator import itemgetter
 
 import pandas as pd
@@ -25,12 +25,15 @@ SAVED_FILES = (
 
 def save_pages(batches: Iterator[pd.DataFrame], root_uri: str) -> Iterator[pd.DataFrame]:
     """Write rows of `FILE_COLUMNS` and page content, sorted by file and page, as `SAVED_FILES`."""
-    rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-    for file, pages in groupby(rows, key=lambda row: row[:-1]):
+
+    def save(file: tuple, pages: Iterable[tuple]) -> tuple:
         site_id, day, _, name, _ = file
         path = f"{site_id}/{day}/{name}"
-        size = write_named_file(root_uri, path, encode(map(itemgetter(-1), pages)))
-        yield pd.DataFrame([(*file, path, size)])
+        return *file, path, write_named_file(root_uri, path, encode(map(itemgetter(-1), pages)))
+
+    rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+    saved = starmap(save, groupby(rows, key=lambda row: row[:-1]))
+    return (pd.DataFrame(files) for files in batched(saved, 1000))
 
 
 def encode(pages: Iterable[str]) -> Iterator[bytes]:

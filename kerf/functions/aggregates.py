@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerf.functions.numeric import column
+from kerf.functions.columns import column
 
 
 def first_known(value: Column | str, order: Column | str) -> Column:

@@ -7,7 +7,8 @@ the session's zone and shift those that fall in a daylight-saving gap, so they a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerf.functions.numeric import column, exact_sum, round_scaled
+from kerf.functions.columns import column
+from kerf.functions.numeric import exact_sum, round_scaled
 
 EVENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 CONTROL_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"

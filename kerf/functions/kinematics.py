@@ -5,7 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerf.functions.numeric import column, round_scaled
+from kerf.functions.columns import column
+from kerf.functions.numeric import round_scaled
 from kerf.schema import MOVING, STOPPED
 
 

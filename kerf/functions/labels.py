@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerf import wording
-from kerf.functions.numeric import column
+from kerf.functions.columns import column
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import HOURS, MINUTES
 

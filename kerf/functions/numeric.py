@@ -10,10 +10,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
+from kerf.functions.columns import column
 
 
 def finite(value: Column | str) -> Column:

@@ -1,9 +1,10 @@
 """Forecasting each machine's moving minutes."""
 
 import datetime
+import math
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
@@ -12,43 +13,64 @@ from kerf.models.holdout import TEST_DAYS, latest_day
 from kerf.schema import MACHINE, MACHINE_DAY
 
 MINUTES_PER_DAY = 1440
+WEEKDAYS = range(7)
 
 # How many weeks of a machine's own record weigh as much as the fleet's weekly rhythm.
-RHYTHM_WEEKS = 3
+RHYTHM_WEEKS = 12
+# How much of its weekly pattern is disregarded for a machine that works as if by the toss of a coin.
+MAX_DAMPING = 0.75
 
 
 def forecast_motion(history: DataFrame, start: datetime.date, days: int = TEST_DAYS) -> DataFrame:
     """Forecast `days` dates from `start` on, given the machine totals of the dates before it.
 
-    A forecast is the machine's mean on the days it worked, times the chance that it works on that
-    weekday. The chance blends its own record with the fleet's rhythm, which is applied as a power of
-    the machine's overall attendance: one that never rests is not expected to rest on Sunday either.
+    A machine's mean week is shared among the weekdays by its chance of working on each. The more
+    erratic the machine, the closer every day stays to the plain daily mean.
     """
     weekday = F.weekday("report_date")
     machines = materialize(
         history.groupBy(*MACHINE).agg(
             F.min("report_date").alias("first_day"),
             F.count("*").alias("days_worked"),
-            (exact_sum("motion_min", 2) / F.count("*")).alias("usual_min"),
-            F.array(*(F.count_if(weekday == day) for day in range(7))).alias("worked"),
+            exact_sum("motion_min", 2).alias("total_min"),
+            F.array(*(F.count_if(weekday == day) for day in WEEKDAYS)).alias("worked"),
         )
     )
-    first_day, *fleet_worked = machines.agg(
-        F.min("first_day"), *(F.coalesce(F.avg(F.get("worked", day)), F.lit(0.0)) for day in range(7))
-    ).first()
-    span = (start - first_day).days if first_day else 0
-    occurrences = Counter((start - datetime.timedelta(back + 1)).weekday() for back in range(span))
-
-    seen = F.get(F.lit([occurrences[day] for day in range(7)]), weekday)
-    fleet_overall = F.try_divide(F.lit(sum(fleet_worked)), F.lit(span))
-    fleet_that_day = F.coalesce(F.try_divide(F.get(F.lit(fleet_worked), weekday), seen), fleet_overall)
-    exponent = F.log(clamp(fleet_that_day, 0.001, 0.999)) / F.log(clamp(fleet_overall, 0.001, 0.999))
-    expected = F.pow(F.try_divide("days_worked", F.lit(span)), exponent)
-    chance = (F.get("worked", weekday) + RHYTHM_WEEKS * expected) / (seen + RHYTHM_WEEKS)
+    fleet = [F.coalesce(F.avg(F.get("worked", day)), F.lit(0.0)) for day in WEEKDAYS]
+    first_day, *fleet_worked = machines.agg(F.min("first_day"), *fleet).first()
+    span = (start - first_day).days if first_day else 1
+    seen = Counter((start - datetime.timedelta(back + 1)).weekday() for back in range(span))
 
+    chances = [F.get("chances", day) for day in WEEKDAYS]
+    randomness = sum(4 * chance * (1 - chance) for chance in chances) / 7
+    pattern = 7 * F.get("chances", weekday) / sum(chances) - 1
+    forecast = F.col("total_min") / span * (1 + (1 - MAX_DAMPING * randomness) * pattern)
     dates = F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))
-    forecast = clamp(chance * F.col("usual_min"), 0.0, MINUTES_PER_DAY).alias("forecast_min")
-    return machines.withColumn("report_date", F.explode(dates)).select(*MACHINE_DAY, forecast)
+    return (
+        machines.withColumn("chances", _chances_of_working(fleet_worked, seen))
+        .withColumn("report_date", F.explode(dates))
+        .select(*MACHINE_DAY, clamp(forecast, 0.0, MINUTES_PER_DAY).alias("forecast_min"))
+    )
+
+
+def _chances_of_working(fleet_worked: list[float], seen: Counter) -> Column:
+    """For each weekday, a blend of the machine's own record with the fleet's rhythm.
+
+    The rhythm is applied as a power of the machine's overall attendance, so a machine that never
+    rests is not expected to rest on Sunday either.
+    """
+
+    def log_share(share: float) -> float:
+        return math.log(min(max(share, 0.001), 0.999))
+
+    attendance = F.col("days_worked") / seen.total()
+    overall = log_share(sum(fleet_worked) / seen.total())
+    chances = []
+    for day in WEEKDAYS:
+        power = log_share(fleet_worked[day] / seen[day]) / overall if seen[day] else 1.0
+        expected = RHYTHM_WEEKS * F.pow(attendance, power)
+        chances.append((F.get("worked", day) + expected) / (seen[day] + RHYTHM_WEEKS))
+    return F.array(*chances)
 
 
 def backtest_motion(totals: DataFrame, days: int = TEST_DAYS) -> DataFrame:

@@ -27,7 +27,7 @@ def first_sync_after(day: Column) -> Column:
 def with_closing_date(days: DataFrame, marks: DataFrame) -> DataFrame:
     """Add `closed_on`, null while the day is open, to summaries that name a site and a day."""
     return (
-        days.join(sync_calendars(marks), "site_id", "left")
+        lookup_join(days, sync_calendars(marks), ["site_id"], "left")
         .withColumn("closed_on", first_sync_after(F.col("report_date")))
         .drop("sync_dates")
     )

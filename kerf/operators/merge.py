@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerf.distributed.skew import salted_join
-from kerf.operators.events import event_identity
+from kerf.distributed.scratch import materialize
+from kerf.distributed.skew import lookup_join
+from kerf.operators.events import EVENT_KEY, with_event_key
 
 
 def new_events(delivered: DataFrame, known: DataFrame) -> DataFrame:
     """The delivered events that are neither `known` nor in an earlier delivered file.
 
-    Repeats within one file are the machine's own and all stay. Both inputs are reduced to one row
-    per event before they are shuffled, however many copies there are.
+    Repeats within one file are the machine's own and all stay. Copies merge before the shuffle, and
+    only the few events that come from more than one source are joined back.
     """
-    event = event_identity().alias("event")
-    sightings = delivered.select(event, "synced_on", "file_id").unionByName(
-        known.select(event), allowMissingColumns=True
+    keyed = with_event_key(delivered)
+    sightings = keyed.select(*EVENT_KEY, "synced_on", "file_id").unionByName(
+        with_event_key(known).select(*EVENT_KEY), allowMissingColumns=True
     )
     # A known event has no file, and nulls sort first, so it comes before every delivery.
-    first_files = (
-        sightings.groupBy("event")
-        .agg(F.min(F.struct("synced_on", "file_id"))["file_id"].alias("file_id"))
-        .where(F.isnotnull("file_id"))
+    source = F.struct("synced_on", "file_id")
+    resent = (
+        sightings.groupBy(*EVENT_KEY)
+        .agg(F.min(source).alias("first"), F.max(source).alias("last"))
+        .where(F.col("first") != F.col("last"))
     )
-    keyed = delivered.select("*", event)
-    return salted_join(keyed, first_files, ["event", "file_id"], "left_semi").drop("event")
+    compared = lookup_join(keyed, materialize(resent.drop("last")), EVENT_KEY, "left")
+    return compared.where(F.isnull("first") | (F.col("first") == source)).select(*delivered.columns)

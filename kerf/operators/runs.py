@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerf.distributed.sequences import Sequences
 from kerf.functions.aggregates import first_known, last_known
 from kerf.functions.clock import elapsed_seconds
+from kerf.functions.columns import computed_once
 from kerf.functions.kinematics import exceeds, is_still, signed_speed
 from kerf.operators.steps import (
     assign_run_ids,
@@ -86,7 +87,7 @@ def zero_overspeed(runs: DataFrame, max_axis_speed: Column | float) -> DataFrame
 
 def demote_still_runs(runs: DataFrame) -> DataFrame:
     """Give each run its signed velocity, and make stops of those that got nowhere."""
-    rated = runs.withColumn("vel", signed_speed("x_vel", "y_vel"))
+    rated = runs.withColumn("vel", computed_once(signed_speed("x_vel", "y_vel")))
     return rated.withColumn("stopped", F.col("stopped") | is_still("vel"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerf.analytics import charts, geometry, programs, sketches, stops, utilization, workforce
+from kerf.analytics import charts, geometry, maintenance, programs, sketches, stops, utilization, workforce
 from kerf.analytics.sessions import SESSION, session_timeline
 from kerf.distributed.scratch import scratch_folder
 from kerf.operators.events import kept_events
@@ -56,6 +56,21 @@ def stop_causes(spark: SparkSession, folder: str) -> DataFrame:
     return stops.stop_causes(Inputs(spark, folder).machine_log)
 
 
+def machine_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's weekly interruptions, the running time between them and the time to resume."""
+    return maintenance.machine_reliability(load_timeline(spark, folder).unnamed.segments)
+
+
+def axis_odometer(spark: SparkSession, folder: str) -> DataFrame:
+    """The distance that each axis of each machine has travelled, per day and in total."""
+    return maintenance.axis_odometer(load_timeline(spark, folder).steps)
+
+
+def machine_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each machine-day that went into cutting at the programs' standard pace."""
+    return maintenance.machine_effectiveness(load_timeline(spark, folder).cycles)
+
+
 def program_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet-wide cycle times of each program, ranked by the cutting time that it takes."""
     return programs.program_benchmarks(load_timeline(spark, folder).production_cycles)

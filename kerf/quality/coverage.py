@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerf.distributed.skew import lookup_join
 from kerf.functions.numeric import ratio
 from kerf.operators.events import is_service_user, with_report_date
 from kerf.operators.lateness import is_late, with_closing_date
@@ -29,9 +30,9 @@ def report_coverage(
         .otherwise("reportable")
     )
     site_rows = F.sum("row_count").over(Window.partitionBy("site_id"))
+    report_days = settings.select("site_id", "report_days")
     return (
-        with_closing_date(counts, marks)
-        .join(settings.select("site_id", "report_days"), "site_id", "left")
+        lookup_join(with_closing_date(counts, marks), report_days, ["site_id"], "left")
         .join(listed_machines(machine_roster(settings)), list(MACHINE), "left")
         .select("site_id", outcome.alias("outcome"), "count")
         .groupBy("site_id", "outcome")

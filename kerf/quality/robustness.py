@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerf.functions.columns import computed_once
 from kerf.functions.kinematics import exceeds
 from kerf.operators.cycles import assign_cycles, machine_totals, summed_totals
 from kerf.operators.events import kept_events, order_events
@@ -31,7 +32,9 @@ THRESHOLD_TRIALS = (
 def coordinate_resets(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The steps that are too fast to be travel, with their raw positions and the axis at fault."""
     fast_x, fast_y = (exceeds(name, rules.max_axis_speed) for name in ("x_vel", "y_vel"))
-    return steps.where(fast_x | fast_y).select(
+    axis = F.when(fast_x & fast_y, "both").when(fast_x, "x").when(fast_y, "y")
+    jumps = steps.withColumn("axis", computed_once(axis)).where(F.isnotnull("axis"))
+    return jumps.select(
         *MACHINE_DAY,
         "step_no",
         "start_ts",
@@ -42,7 +45,7 @@ def coordinate_resets(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         F.col("y").alias("from_y"),
         F.col("next_x").alias("to_x"),
         F.col("next_y").alias("to_y"),
-        F.when(fast_x & fast_y, "both").when(fast_x, "x").otherwise("y").alias("axis"),
+        "axis",
         (F.col("next_x").eqNullSafe(0.0) & F.col("next_y").eqNullSafe(0.0)).alias("to_origin"),
     )
 

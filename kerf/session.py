@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # The jobs share many stages. These let them share the compiled code too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.functions.clock import parse_event_time
+from kerf.functions.columns import computed_once
 
 FILE = ("file_id", "site_id", "synced_on", "file_name")
 
@@ -120,15 +121,14 @@ def parse_lines(lines: DataFrame, time_format: str | None = None) -> DataFrame:
         .when(F.isnull("ts"), "undated")
         .otherwise("event")
     )
-    # A generator keeps later filters above it. Pushed down, they would split each line again for
-    # every field that they mention.
-    outcome = F.inline(F.array(F.struct(kind.alias("kind"), "reason", *HEADERS)))
+    outcome = computed_once(F.struct(kind.alias("kind"), "reason", *HEADERS))
     return (
         lines.withColumn("fields", split_fields(line))
         .withColumn("text", F.struct(*map(field, HEADERS)))
         .withColumns(values)
         .withColumn("reason", reason)
-        .select(*FILE, "deliveries", layout["missing"].alias("missing"), "line_no", "line", outcome)
+        .withColumn("outcome", outcome)
+        .select(*FILE, "deliveries", "layout.missing", "line_no", "line", "outcome.*")
         .withColumn("line", F.when(F.isnotnull("reason"), line))
     )
 

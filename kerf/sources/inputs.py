@@ -16,7 +16,7 @@ class Inputs:
 
     @property
     def machine_log(self) -> DataFrame:
-        """The events loaded so far."""
+        """The events loaded so far. With `report_date=` subfolders, jobs read only their days."""
         return self._read("machine_log", schema.MACHINE_LOG)
 
     @property

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerf.distributed.execution import run_together
 from kerf.distributed.scope import Scope
+from kerf.distributed.scratch import short_lived_scratch
 from kerf.operators.events import kept_events
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY, MACHINE_LOG
@@ -47,7 +48,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            source.writeStream.foreachBatch(self.process)
+            source.writeStream.foreachBatch(short_lived_scratch()(self.process))
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.execution import run_together
 from kerf.distributed.scope import Scope
-from kerf.operators.events import event_identity, with_finite_numbers, with_report_date
+from kerf.operators.events import EVENT_KEY, with_event_key, with_finite_numbers, with_report_date
 from kerf.schema import EVENT_IDENTITY, SITE_DAY
 from kerf.sources.table import Table
 from kerf.streaming.base import StreamJob, journal
@@ -36,9 +36,8 @@ class DistinctEvents(StreamJob):
         distinct = events.groupBy(*EVENT_IDENTITY, "report_date").agg(
             F.min("seq").alias("seq"), F.min_by("synced_on", "seq").alias("synced_on")
         )
-        event = event_identity().alias("event")
-        known = received.inside(earlier).select(event)
-        new = distinct.select("*", event).join(known, "event", "left_anti")
+        known = with_event_key(received.inside(earlier))
+        new = with_event_key(distinct).join(known, list(EVENT_KEY), "left_anti")
         run_together(
             self.spark,
             [

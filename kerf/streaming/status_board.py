@@ -72,22 +72,24 @@ class StatusBoard(StreamJob):
 
 
 def _summarize(events: DataFrame, batch_id: int) -> DataFrame:
-    """The board rows of one batch alone."""
-    latest_values = [
-        F.max(F.when(F.isnotnull(name), F.struct("ts", "seq", F.col(name).alias("value")))).alias(name)
-        for name in TRACKED
-    ]
-    values = events.groupBy(*MACHINE).agg(F.count("*").alias("events"), *latest_values)
+    """The board rows of one batch alone.
 
-    # Spark applies a rank limit before the shuffle, so each task sends on two rows per machine.
-    newest_first = Window.partitionBy(*MACHINE).orderBy(F.desc("ts"), F.desc("seq"))
-    recent = (
-        events.withColumn("age", F.row_number().over(newest_first))
+    All that the board needs is among the two newest events with each pattern of missing values.
+    Spark applies that rank limit before the shuffle, so each task sends on a few rows per machine.
+    """
+    alike = Window.partitionBy(*MACHINE, *(F.isnull(name) for name in TRACKED))
+    age = F.row_number().over(alike.orderBy(F.desc("ts"), F.desc("seq")))
+    stamped = {name: F.struct("ts", "seq", F.col(name).alias("value")) for name in TRACKED}
+    latest = (
+        events.withColumn("age", age)
         .where(F.col("age") <= 2)
         .groupBy(*MACHINE)
-        .agg(F.collect_list(F.struct("ts", "seq", "x", "y")).alias("recent"))
+        .agg(
+            _latest_two(F.collect_list(F.struct("ts", "seq", "x", "y"))).alias("recent"),
+            *(F.max(F.when(F.isnotnull(name), stamped[name])).alias(name) for name in TRACKED),
+        )
     )
-    summary = values.join(recent, list(MACHINE))
+    summary = events.groupBy(*MACHINE).agg(F.count("*").alias("events")).join(latest, list(MACHINE))
     return summary.withColumns({"batch_id": F.lit(batch_id), "shard": site_shard()})
 
 

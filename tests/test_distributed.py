@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kerf import Inputs, Timeline
 from kerf.distributed.components import label_components
 from kerf.distributed.execution import run_together
+from kerf.distributed.paths import path_exists
 from kerf.distributed.scope import Scope
-from kerf.distributed.scratch import CHECKPOINT_SETTING, materialize
+from kerf.distributed.scratch import CHECKPOINT_SETTING, materialize, short_lived_scratch
 from kerf.distributed.sequences import Sequences
 from kerf.distributed.skew import BROADCAST_SETTING, TASK_ROWS_SETTING, lookup_join
 from kerf.operators.events import kept_events, order_events
@@ -176,6 +177,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_scratch():
+        [brief] = run_together(spark, [lambda: materialize(spark.range(1))])
+        assert brief.count() == 1
+    assert not any(path_exists(spark, file) for file in brief.inputFiles())
+    assert lasting.count() == materialize(spark.range(1)).count() == 1
+
+
 def test_a_failed_action_is_raised_after_the_others_have_finished(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
