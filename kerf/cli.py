@@ -63,7 +63,8 @@ def plant(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def reissue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild each site's last reported day from all events known by now."""
-    inputs, job = Inputs(spark, args.input), DailyRun(spark, args.output, args.state)
+    inputs = Inputs(spark, args.input)
+    job = DailyRun(spark, args.output, args.state, documents=not args.no_documents)
     settings = job.progress.advance(inputs.site_settings)
     reissue_last_report(job.store, stored_log(inputs, args.state).read(), settings, args.rules)
 
@@ -127,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = {
         daily: ("--input", "--output", "--state", "--landing", "--no-documents", "--attempt"),
         plant: ("source", "--settings", "--sync-file", "--output", "--state", "--time-format"),
-        reissue: ("--input", "--output", "--state"),
+        reissue: ("--input", "--output", "--state", "--no-documents"),
         backfill: ("--input", "--output", "--day", "--machine"),
         restate: ("--input", "--output"),
         stage: ("source", "--output", "--time-format"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.scope import Scope
 from kerf.distributed.scratch import materialize
-from kerf.documents.assembly import save_documents
 from kerf.jobs.intake import StoredLog
 from kerf.jobs.progress import Progress
 from kerf.jobs.reports import ReportStore
@@ -61,12 +60,11 @@ class DailyRun:
         rules: Rules = DEFAULT_RULES,
         documents: bool = False,
     ) -> None:
-        self.store = ReportStore(spark, output)
+        self.store = ReportStore(spark, output, documents)
         self.progress = Progress(spark, f"{state}/progress")
         self.failures = Table(spark, f"{state}/failures", FAILURES, ("reason",))
         self.failed_sites = 0
         self._rules = rules
-        self._documents = f"{output}/documents" if documents else None
 
     def run(
         self,
@@ -112,10 +110,7 @@ class DailyRun:
         """Write the days' reports and then their messages, so no message lacks its attachment."""
         logged_days = materialize(mark_logged_days(log, days))
         timeline = report_timeline(log, days, roster, self._rules)
-        report = daily_report(timeline, logged_days, roster)
-        self.store.write(report, days)
-        if self._documents:
-            save_documents(report, self._documents)
+        self.store.write(daily_report(timeline, logged_days, roster), days)
         self.store.queue_messages(logged_days, days)
 
     def active_machines(self) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.execution import run_together
 from kerf.distributed.scope import Scope
+from kerf.documents.assembly import save_documents
 from kerf.operators.outbox import notification_outbox
 from kerf.operators.report import Report, daily_report, mark_logged_days, report_timeline
-from kerf.operators.schedule import machine_roster, with_last_report
+from kerf.operators.schedule import last_reported_days, machine_roster
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY_FIELDS, SITE_DAY, TOTALS_FIELDS
 from kerf.sources.table import Table
@@ -41,18 +42,22 @@ OUTBOX = (
 class ReportStore:
     """The tables under an output folder. Writing a site-day replaces it and leaves all others.
 
+    Args:
+        documents: Whether to also save each report as a PDF file.
+
     Attributes:
         sections: The table of each section of `Report`, by name.
         outbox: One message per site and reported day.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, documents: bool = False) -> None:
         self.spark = spark
         self.sections = {
             name: Table(spark, f"{root}/{name}", f"{MACHINE_DAY_FIELDS}, {columns}")
             for name, columns in SECTIONS.items()
         }
         self.outbox = Table(spark, f"{root}/outbox", OUTBOX)
+        self._documents = f"{root}/documents" if documents else None
 
     def write(self, report: Report, days: Scope, sections: Iterable[str] = SECTIONS) -> None:
         """Store the report of some site-days."""
@@ -60,6 +65,8 @@ class ReportStore:
             self.spark,
             [partial(self.sections[name].replace, getattr(report, name), days) for name in sections],
         )
+        if self._documents:
+            save_documents(report, self._documents)
 
     def rebuild(
         self,
@@ -106,7 +113,6 @@ def reissue_last_report(
     That day is the likeliest to have been reported before its last events arrived. Progress and
     messages stay as they are.
     """
-    last_days = with_last_report(settings).select("site_id", F.col("last_report").alias("report_date"))
-    days = Scope.of(last_days.where(F.isnotnull("report_date")), SITE_DAY)
+    days = Scope.of(last_reported_days(settings), SITE_DAY)
     store.rebuild(log, days, machine_roster(settings), rules, sections)
     return days

@@ -15,9 +15,9 @@ from kerf.schema import MACHINE, MACHINE_DAY
 MINUTES_PER_DAY = 1440
 WEEKDAYS = range(7)
 
-# How many weeks of a machine's own record weigh as much as the fleet's weekly rhythm.
-RHYTHM_WEEKS = 12
-# How much of its weekly pattern is disregarded for a machine that works as if by the toss of a coin.
+# For a machine that works as if by the toss of a coin: how many weeks of its own record the fleet's
+# weekly rhythm is worth, and how much of the resulting pattern is disregarded.
+MAX_RHYTHM_WEEKS = 30
 MAX_DAMPING = 0.75
 
 
@@ -42,9 +42,8 @@ def forecast_motion(history: DataFrame, start: datetime.date, days: int = TEST_D
     seen = Counter((start - datetime.timedelta(back + 1)).weekday() for back in range(span))
 
     chances = [F.get("chances", day) for day in WEEKDAYS]
-    randomness = sum(4 * chance * (1 - chance) for chance in chances) / 7
     pattern = 7 * F.get("chances", weekday) / sum(chances) - 1
-    forecast = F.col("total_min") / span * (1 + (1 - MAX_DAMPING * randomness) * pattern)
+    forecast = F.col("total_min") / span * (1 + (1 - MAX_DAMPING * _randomness(chances)) * pattern)
     dates = F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))
     return (
         machines.withColumn("chances", _chances_of_working(fleet_worked, seen))
@@ -65,14 +64,21 @@ def _chances_of_working(fleet_worked: list[float], seen: Counter) -> Column:
 
     attendance = F.col("days_worked") / seen.total()
     overall = log_share(sum(fleet_worked) / seen.total())
+    record = [F.get("worked", day) / weeks for day, weeks in seen.items()]
+    rhythm_weeks = 1 + (MAX_RHYTHM_WEEKS - 1) * _randomness(record)
     chances = []
     for day in WEEKDAYS:
         power = log_share(fleet_worked[day] / seen[day]) / overall if seen[day] else 1.0
-        expected = RHYTHM_WEEKS * F.pow(attendance, power)
-        chances.append((F.get("worked", day) + expected) / (seen[day] + RHYTHM_WEEKS))
+        expected = rhythm_weeks * F.pow(attendance, power)
+        chances.append((F.get("worked", day) + expected) / (seen[day] + rhythm_weeks))
     return F.array(*chances)
 
 
+def _randomness(chances: list[Column]) -> Column:
+    """From 0, if every outcome is certain, to 1, if all are even."""
+    return sum(4 * chance * (1 - chance) for chance in chances) / len(chances)
+
+
 def backtest_motion(totals: DataFrame, days: int = TEST_DAYS) -> DataFrame:
     """Forecast the last complete days from those before them, next to what really happened.
 

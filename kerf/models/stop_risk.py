@@ -1,7 +1,7 @@
 """Predicting, at the moment a machine stops, whether the stop will be a long one."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +14,15 @@ from kerf.schema import MACHINE, MACHINE_DAY
 
 # How many stops it takes for a machine's or a day's own share of long stops to count by half.
 PRIOR_STOPS = 10
+# The size of weight that is expected before seeing data. A small fleet's weights stay near zero.
+PRIOR_WEIGHT = 0.05
 
 
 def backtest_stop_risk(segments: DataFrame, long_min: float = 5) -> DataFrame:
     """Learn from all but the last seven days, and give each of those days' stops its `risk`.
 
-    A logistic regression weighs the machine's record against the stops that it has already had that
-    day. Nothing after a stop's start enters its risk.
+    The risk starts from the machine's own record, and a logistic regression adjusts it for the stops
+    that the machine has already had that day. Nothing after a stop's start enters its risk.
     """
     segments = materialize(
         segments.select(*MACHINE_DAY, "segment_id", "state", "start_ts", "end_ts", "duration_min")
@@ -31,14 +33,19 @@ def backtest_stop_risk(segments: DataFrame, long_min: float = 5) -> DataFrame:
             "training": ~is_test_day(latest_day(segments)),
         }
     )
-    overall = stops.where("training").agg(F.avg("label")).first()[0]
+    examples, overall = stops.where("training").agg(F.count("*"), F.avg("label")).first()
     if overall in (None, 0, 1):
         scored = stops.withColumn("risk", F.lit(overall).cast("double"))
     else:
         described = materialize(_with_features(stops, overall))
         described = described.withColumn("features", array_to_vector("features"))
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(described.where("training"))
-        scored = model.transform(described).withColumn("risk", vector_to_array("probability")[1])
+        regression = GeneralizedLinearRegression(
+            family="binomial",
+            offsetCol="habit_odds",
+            predictionCol="risk",
+            regParam=1 / (PRIOR_WEIGHT**2 * examples * overall * (1 - overall)),
+        )
+        scored = regression.fit(described.where("training")).transform(described)
     is_long = F.col("label").cast("boolean").alias("is_long")
     return scored.where(~F.col("training")).select(*MACHINE_DAY, "segment_id", "start_ts", is_long, "risk")
 
@@ -53,13 +60,13 @@ def _with_features(stops: DataFrame, overall: float) -> DataFrame:
     habit = F.col("habit")
     today = _blend(F.col("long_so_far") - F.col("label"), F.col("stop_no") - 1, habit)
     features = F.array(
-        _log_odds(habit),
         _log_odds(today) - _log_odds(habit),
         F.isnull("previous_min").cast("double"),
         F.log1p(F.coalesce("previous_min", F.lit(0.0))),
     )
     habits = materialize(_machine_habits(stops, overall))
-    return lookup_join(in_day.rows, habits, MACHINE_DAY, "inner").withColumn("features", features)
+    described = lookup_join(in_day.rows, habits, MACHINE_DAY, "inner")
+    return described.withColumns({"habit_odds": _log_odds(habit), "features": features})
 
 
 def _machine_habits(stops: DataFrame, overall: float) -> DataFrame:

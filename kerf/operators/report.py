@@ -92,14 +92,14 @@ def fleet_report(totals: DataFrame, days: DataFrame, roster: DataFrame) -> DataF
 
 
 def report_headlines(fleet: DataFrame) -> DataFrame:
-    """Add the printed texts to `fleet_report`. The sync dates the report, so reruns are equal."""
+    """Add the printed texts to `fleet_report`."""
     active = F.col("has_activity")
     return fleet.withColumns(
         {
             "summary": F.when(active, summary_text()).otherwise(wording.IDLE_MACHINE),
             "chart_name": F.when(active, chart_name("machine", "report_date")),
             "date_label": date_label("report_date"),
-            "generated_label": date_label("last_sync"),
+            "generated_label": date_label("generated_on"),
         }
     )
 

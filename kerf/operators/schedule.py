@@ -66,7 +66,8 @@ def is_report_day(day: Column | str) -> Column:
 def pending_dates(control: DataFrame) -> DataFrame:
     """The days that each site has yet to report, with what their messages need to know.
 
-    The day of the last sync is still incomplete, and so never pending.
+    The day of the last sync is still incomplete, and so never pending. It serves as the reports'
+    generation date, so that a repeated run gives the same documents.
     """
     days = F.sequence(F.date_add("last_report", 1), F.date_sub("last_sync", 1))
     has_roster = F.coalesce(F.exists("machine_names", F.isnotnull), F.lit(False))
@@ -80,8 +81,22 @@ def pending_dates(control: DataFrame) -> DataFrame:
             "report_date",
             F.weekday("report_date").alias("weekday"),
             report_name("report_file_base_name", "report_date").alias("report_name"),
-            "last_sync",
+            F.col("last_sync").alias("generated_on"),
             "has_roster",
             "mail",
         )
     )
+
+
+def last_reported_days(settings: DataFrame) -> DataFrame:
+    """Each site's last reported day, if readable, described for a report that is generated today."""
+    return (
+        with_last_report(settings)
+        .where(F.isnotnull("last_report"))
+        .select(
+            "site_id",
+            F.col("last_report").alias("report_date"),
+            report_name("report_file_base_name", "last_report").alias("report_name"),
+            F.current_date().alias("generated_on"),
+        )
+    )

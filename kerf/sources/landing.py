@@ -58,7 +58,11 @@ class LandingFolder:
         listing = self._listing()
         filled = listing.select(*_identity("path"))
         empty = self._all_files(listing).join(filled, "file_id", "left_anti")
-        headers = empty.groupBy(*FILE).agg(F.count("*").alias("deliveries"))
+        headers = (
+            empty.groupBy("file_id")
+            .agg(F.min(F.struct(*FILE)).alias("first_copy"), F.count("*").alias("deliveries"))
+            .select("first_copy.*", "deliveries")
+        )
         return with_layout(headers.withColumn("header", F.lit(""))).withColumns(
             {"line_no": F.lit(1).cast("long"), "line": F.lit("")}
         )

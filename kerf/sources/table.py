@@ -72,16 +72,20 @@ class Table:
         self.write_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def replace(self, rows: DataFrame, scope: Scope) -> None:
-        """Make `rows` all that the table holds within `scope`. Only its dates are rewritten."""
+        """Make `rows` all that the table holds within `scope`.
+
+        If it holds nothing there yet, the rows are appended, so a site that catches up does not
+        rewrite the other sites' days. Otherwise the scope's dates are rewritten, and no others.
+        """
         if self.partition_by != scope.keys[-1:]:
             raise ValueError(f"{self.path} is not partitioned by {scope.keys[-1]} alone")
         if not scope:
             return
         folders = self._existing_folders(scope.dates)
-        if not folders:
-            self.write_partitions(rows)
-            return
         stored = self._read_folders(folders)
+        if not folders or scope.inside(stored.select(*scope.keys)).count() == 0:
+            self._writer(rows).mode("append").parquet(self.path)
+            return
         old_files = set(stored.inputFiles())
         self.write_partitions(scope.outside(stored).unionByName(self._conform(rows)))
 

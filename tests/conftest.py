@@ -81,17 +81,15 @@ def crash(monkeypatch):
 
     @contextmanager
     def simulate(before_writing: Table):
-        def guarded(write):
-            def maybe_write(table, *args):
-                if table.path == before_writing.path:
-                    raise ConnectionError("made-up failure")
-                write(table, *args)
+        open_writer = Table._writer
 
-            return maybe_write
+        def open_or_die(table, rows):
+            if table.path == before_writing.path:
+                raise ConnectionError("made-up failure")
+            return open_writer(table, rows)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
-            for method in ("write_partitions", "append_new"):
-                patch.setattr(Table, method, guarded(getattr(Table, method)))
+            patch.setattr(Table, "_writer", open_or_die)
             yield
 
     return simulate

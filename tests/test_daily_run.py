@@ -164,11 +164,28 @@ def test_one_plant_from_the_command_line(spark, tmp_path):
     assert tuples(programs, "report_date", "label", "cycles") == [(DAY, "tap", 2)]
 
 
+def test_reissue_renews_the_last_document_but_not_progress_or_messages(spark, tmp_path):
+    tables = {"site_settings": [site()], "sync_marks": [mark(day(1))]}
+    write_inputs(tmp_path / "input", machine_log=events(PASS), **tables)
+    folders = [f"--{name}={tmp_path / name}" for name in ("input", "output", "state")]
+    assert main(["daily", *folders]) == 0
+    document = tmp_path / f"output/documents/1/{DAY}/reporte_(02-01-2025).pdf"
+    first_issue = document.read_bytes()
+    kept = file_listing(tmp_path / "state"), file_listing(tmp_path / "output/outbox")
+
+    write_inputs(tmp_path / "input", machine_log=events(PASS + RETURN), **tables)
+    assert main(["reissue", *folders]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/output/totals"), "cycles") == [(2,)]
+    assert document.read_bytes() != first_issue
+    assert kept == (file_listing(tmp_path / "state"), file_listing(tmp_path / "output/outbox"))
+
+
 @pytest.mark.parametrize(
     ("command", "table", "rows"),
     [
         ("query machine_roster --input {input} --save {output}/roster", "roster", 5),
         ("backfill --input {input} --output {output} --day 2025-01-02 --machine M", "segments", 4),
+        ("watch totals {input}/machine_log.* --input {input} --output {output}", "current", 3),
         ("stage {landing} --output {output}", "events", 5),
     ],
 )

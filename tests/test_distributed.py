@@ -15,12 +15,10 @@ from kerf.distributed.scope import Scope
 from kerf.distributed.scratch import CHECKPOINT_SETTING, materialize, short_lived_scratch
 from kerf.distributed.sequences import Sequences
 from kerf.distributed.skew import BROADCAST_SETTING, TASK_ROWS_SETTING, lookup_join
-from kerf.operators.events import kept_events, order_events
+from kerf.operators.events import kept_events, order_events, restrict_to_days, with_report_date
 from kerf.plans.catalog import QUERIES
 from kerf.schema import SITE_DAY
-from kerf.sources.table import Table
 from tests.support import (
-    DAY,
     PASS,
     RETURN,
     assert_matches,
@@ -154,12 +152,13 @@ def test_totals_read_only_the_columns_and_rows_they_need(spark, fleet, plan_of):
     assert re.search(r"PushedFilters: .*IsNotNull\(machine\)", plan)
 
 
-def test_a_scope_prunes_the_partitions_of_a_table(spark, plan_of, tmp_path):
-    days = spark.range(3).select(F.col("id").alias("site_id"), F.lit(DAY).alias("report_date"))
-    table = Table(spark, str(tmp_path), "site_id bigint, report_date date")
-    table.write_partitions(days)
-    plan = plan_of(Scope.of(days, SITE_DAY).inside(table.read()))
-    assert re.search(f"PartitionFilters: .*>= {DAY}", plan)
+def test_a_log_stored_by_day_is_read_only_for_the_days_in_scope(spark, fleet, plan_of, tmp_path):
+    flat = with_report_date(Inputs(spark, fleet).machine_log)
+    flat.write.partitionBy("report_date").parquet(f"{tmp_path}/machine_log.parquet")
+    days = Scope.touched_by(flat.where("report_date = '2025-03-04'"), SITE_DAY)
+    selected = restrict_to_days(Inputs(spark, str(tmp_path)).machine_log, days)
+    assert re.search("PartitionFilters: .*>= 2025-03-04", plan_of(selected))
+    assert tuples(selected, "seq") == tuples(restrict_to_days(flat, days), "seq")
 
 
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):

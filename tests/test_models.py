@@ -160,6 +160,14 @@ def test_stop_risk_does_not_see_the_future(spark, fleet):
     assert same[both.segment_id <= 4].all() and not same.all()
 
 
+@pytest.mark.parametrize(("pauses", "risk"), [([], None), ([20], 0), ([400], 1), ([20, 400], 0.5)])
+def test_stop_risk_with_hardly_any_history(spark, pauses, risk):
+    rows = [row for n, pause in enumerate(pauses) for row in events([(0, 0), (pause, 0)], day(n))]
+    rows += events([(0, 0), (60, 0)], day(30), machine="new")
+    segments = Timeline.of(frame(spark, "machine_log", rows)).unnamed.segments
+    assert tuples(stop_risk.backtest_stop_risk(segments), "risk") == [(pytest.approx(risk, abs=1e-4),)]
+
+
 def test_clusters_are_tighter_than_quartiles_of_operating_time(spark, larger_fleet, day_features):
     clustered = to_pandas(models.machine_day_clusters(spark, larger_fleet))
     found = held_out(clustered, day_features.rename(columns={name: f"_{name}" for name in FEATURES}))

@@ -49,6 +49,16 @@ def test_replace_touches_only_its_scope_and_leaves_nothing_stale(spark, tmp_path
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
+def test_a_new_site_day_does_not_rewrite_other_sites(spark, tmp_path):
+    table = Table(spark, str(tmp_path), NOTES)
+    table.write_partitions(spark.createDataFrame([(2, DAY, "other site")], NOTES))
+    before = file_listing(tmp_path)
+    rows = spark.createDataFrame([(1, DAY, "catching up")], NOTES)
+    table.replace(rows, Scope.touched_by(rows, SITE_DAY))
+    assert before.items() < file_listing(tmp_path).items()
+    assert table.read().count() == 2
+
+
 def test_append_new_stores_each_key_once(spark, tmp_path):
     table = Table(spark, str(tmp_path / "notes"), NOTES)
     assert table.read().isEmpty()
