@@ -53,7 +53,7 @@ class Scope:
         """The rows of a table that belong to the scope. The date range reaches the scan."""
         if not self:
             return table.where(F.lit(False))
-        in_range = F.col(self.keys[-1]).between(self.dates[0], self.dates[-1])
+        in_range = F.col(self.keys[-1]).between(str(self.dates[0]), str(self.dates[-1]))
         return self._join(table.where(in_range), "left_semi")
 
     def outside(self, table: DataFrame) -> DataFrame:

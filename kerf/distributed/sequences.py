@@ -210,7 +210,7 @@ class Sequences:
         # The totals are copied to the slices that need them, so the join stays divided by slice.
         rows = self.sliced.withColumn("_by", F.struct(*self.keys, *by))
         totals = rows.groupBy("_by").agg(*_named(aggregates), F.collect_set(_SLICE).alias(_SLICE))
-        per_slice = totals.withColumn(_SLICE, F.explode(_SLICE))
+        per_slice = materialize(totals.withColumn(_SLICE, F.explode(_SLICE)))
         sliced = rows.drop(*aggregates).join(per_slice, ["_by", _SLICE]).drop("_by")
         return replace(self, whole=whole, sliced=sliced)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
 from kerf.distributed.skew import lookup_join
+from kerf.functions.numeric import round_scaled
 from kerf.models.holdout import is_test_day, latest_day
 from kerf.operators.cycles import cycle_summary, production_cycles
 from kerf.operators.runs import Measure
@@ -42,10 +43,11 @@ class CycleTimeModel:
     @classmethod
     def fit(cls, cycles: DataFrame) -> CycleTimeModel:
         """Learn from production cycles that have the `feed_override` of their first event."""
-        rows = _with_feed_class(cycles).withColumn("residual", F.log("motion_min"))
-        median = F.percentile_approx("residual", 0.5)
-        log_typical = rows.agg(median).first()[0]
-        rows = rows.withColumn("residual", F.col("residual") - F.lit(log_typical))
+        log_typical = cycles.agg(F.log(F.median("motion_min"))).first()[0]
+        residual = F.log("motion_min") - F.lit(log_typical)
+        rows = _with_feed_class(cycles).withColumn("residual", residual)
+        # An exact median keeps one count per distinct value, and rounding bounds their number.
+        median = F.median(round_scaled("residual", 3))
         tables = []
         for keys, caution in FACTORS:
             effect = median * F.count("*") / (F.count("*") + caution)

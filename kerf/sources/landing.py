@@ -17,13 +17,6 @@ MARK_BYTES = len(codecs.BOM_UTF8)
 READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
-def landing_path() -> Column:
-    """Where a delivered file belongs within a landing folder."""
-    name = F.regexp_replace("file_name", r"[^\w.-]", "_")
-    day = F.col("synced_on").cast("string")
-    return F.format_string("%s/%d_%d_%s", day, "site_id", "file_id", name)
-
-
 @dataclass(frozen=True)
 class LandingFolder:
     """A folder in which syncs put their files as `<sync date>/<site id>_<file id>_<name>`.
@@ -54,9 +47,12 @@ class LandingFolder:
         return self._all_files(self._listing())
 
     def lines_of_empty_files(self) -> DataFrame:
-        """An empty header for each file of zero bytes, which Spark lists but never reads."""
+        """An empty header for each file without text, which gives Spark's reader no row."""
         listing = self._listing()
-        filled = listing.select(*_identity("path"))
+        # Only files of the length of a bare byte-order mark are opened.
+        mark_sized = F.col("length") == MARK_BYTES
+        other_text = listing.where(mark_sized & (F.col("content") != codecs.BOM_UTF8))
+        filled = listing.where(~mark_sized).unionByName(other_text).select(*_identity("path"))
         empty = self._all_files(listing).join(filled, "file_id", "left_anti")
         headers = (
             empty.groupBy("file_id")

@@ -25,7 +25,7 @@ class FileIntake(StreamJob):
     def catch_up(self, folder: LandingFolder) -> None:
         """Load all files that have landed since the last run, then stop.
 
-        Files of zero bytes never show in a stream, so their verdicts are added afterwards.
+        Files without text never show in a stream, so their verdicts are added afterwards.
         """
         self.drain(folder.stream())
         empty = folder.lines_of_empty_files()

@@ -108,6 +108,8 @@ def odd_files() -> list[dict]:
         (102, 18, "\n".join([HEADER, *faulty])),
         (103, 20, ""),
         (104, 18, f"\n{HEADER}\n"),
+        (104, 19, "\ufeff"),
+        (104, 20, "a\nb"),
         (-1, 18, f"DATE_TIME,G-CODE,x_pos,Y_POS, USER,MACHINE\n{time},A,1,1,u,M\n"),
     ]
     files = [

@@ -2,8 +2,9 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -144,6 +145,22 @@ def land(folder: Path, file: dict) -> Path:
     return path
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_queries(request, queries: Mapping, spark: SparkSession, folder: str) -> dict[str, Future]:
     """For a fixture: run, side by side, the queries that its selected tests take as `name`."""
     users = [test for test in request.session.items if request.fixturename in test.fixturenames]
@@ -191,9 +208,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_agree, row, other)), f"{row} != {other}"
 
 
-def assert_matches(actual: DataFrame, folder: str, name: str) -> None:
+def assert_matches(actual: DataFrame | pa.Table, folder: str, name: str) -> None:
     """Compare a result with the same columns of one of the library's SQL statements."""
-    assert_same_rows(actual, run_sql(folder, f"FROM ${{{name}}}").select(actual.columns))
+    assert_same_rows(actual, run_sql(folder, f"FROM ${{{name}}}").select(actual.schema.names))
 
 
 def file_listing(folder: Path) -> dict[Path, int]:

@@ -23,7 +23,9 @@ from tests.support import (
     RETURN,
     assert_matches,
     assert_same_rows,
+    configured,
     events,
+    run_queries,
     tuples,
     write_inputs,
 )
@@ -94,6 +96,13 @@ def test_stretches_collapse_across_slices(sequences, groups):
     assert found == [(*key, total) for key, total in expected.items()]
 
 
+@pytest.fixture(scope="module")
+def cramped_results(request, spark, fleet):
+    """Query results from a session in which many groups are oversized and nothing is broadcast."""
+    with configured(spark, {TASK_ROWS_SETTING: 90, BROADCAST_SETTING: 0}):
+        return run_queries(request, QUERIES, spark, fleet)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -105,11 +114,12 @@ def test_stretches_collapse_across_slices(sequences, groups):
         "site_concurrency",
         "log_quality_profile",
         "report_order",
+        "report_coverage",
+        "merge_new_files",
     ],
 )
-def test_queries_are_unchanged_when_nothing_fits(spark, fleet, configure, name):
-    configure({TASK_ROWS_SETTING: 90, BROADCAST_SETTING: 0})
-    assert_matches(QUERIES[name](spark, fleet), fleet, name)
+def test_queries_are_unchanged_when_nothing_fits(fleet, cramped_results, name):
+    assert_matches(cramped_results[name].result(), fleet, name)
 
 
 def test_copies_of_one_event_are_spread_over_slices(spark, configure, tmp_path):
