@@ -26,6 +26,9 @@ from kerf.streaming.closed_days import ClosedDays
 from kerf.streaming.distinct_events import DistinctEvents
 from kerf.streaming.status_board import StatusBoard
 
+# The exit status of a run that finished but left out a site, as opposed to one that broke off.
+SITES_LEFT_OUT = 3
+
 LIVE_TABLES = ("totals", "segments", "windows", "status", "alerts", "closed-days", "distinct")
 
 OPTIONS = {
@@ -39,6 +42,7 @@ OPTIONS = {
     "--settings": {"required": True, "help": "JSON file with the plant's settings"},
     "--sync-file": {"required": True, "help": "text file with the date of the last sync"},
     "--day": {"type": datetime.date.fromisoformat, "help": "only this pending day"},
+    "--since": {"type": datetime.date.fromisoformat, "help": "only deliveries from this date on"},
     "--machine": {"help": "only the machines of this name"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--save": {"help": "write the result as Parquet to this new folder instead of showing it"},
@@ -49,16 +53,17 @@ OPTIONS = {
 
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Take in new files and report all sites' pending days. Exits with 1 if a site was left out."""
+    """Take in new files and report all sites' pending days. Exits with 3 if a site was left out."""
     folders = (args.input, args.output, args.state, args.landing)
     job = run_daily_report(spark, *folders, args.rules, not args.no_documents, args.attempt)
-    return int(job.failed_sites > 0)
+    return SITES_LEFT_OUT if job.failed_sites else 0
 
 
 def plant(spark: SparkSession, args: argparse.Namespace) -> int:
     """Report one plant's pending days from its CSV log."""
     paths = (args.source, args.settings, args.sync_file, args.output, args.state)
-    return int(run_plant_report(spark, *paths, args.rules, args.time_format).failed_sites > 0)
+    job = run_plant_report(spark, *paths, args.rules, args.time_format)
+    return SITES_LEFT_OUT if job.failed_sites else 0
 
 
 def reissue(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,7 +75,7 @@ def reissue(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the steps and segments of the pending days."""
+    """Store the steps, segments and totals of the pending days."""
     inputs = Inputs(spark, args.input)
     days = pending_dates(control_dates(inputs.site_settings, inputs.sync_marks))
     roster = machine_roster(inputs.site_settings)
@@ -82,7 +87,7 @@ def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Correct the stored segments and totals of machine-days with late events."""
     inputs = Inputs(spark, args.input)
     store = ActivityStore(spark, args.output, args.rules)
-    store.restate_late_days(inputs.machine_log, inputs.sync_marks)
+    store.restate_late_days(inputs.machine_log, inputs.sync_marks, args.since)
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
         plant: ("source", "--settings", "--sync-file", "--output", "--state", "--time-format"),
         reissue: ("--input", "--output", "--state", "--no-documents"),
         backfill: ("--input", "--output", "--day", "--machine"),
-        restate: ("--input", "--output"),
+        restate: ("--input", "--output", "--since"),
         stage: ("source", "--output", "--time-format"),
         watch: ("table", "source", "--input", "--output", "--every"),
         query: ("name", "--input", "--save"),

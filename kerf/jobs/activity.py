@@ -34,15 +34,21 @@ from kerf.sources.table import Table
 class ActivityStore:
     """The intermediate tables of the analysis, by day, for work that goes beyond the report.
 
+    Args:
+        keep_steps: Whether to store the steps too. They are as many as the events.
+
     Attributes:
-        steps: Classified steps. Only `backfill` writes them, as they are as large as the log.
+        steps: Classified steps.
         segments: Segments with their cycles.
-        totals: The headline figures of each machine-day, written by `refresh`.
+        totals: The headline figures of each machine-day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, keep_steps: bool = True
+    ) -> None:
         self.spark = spark
         self.rules = rules
+        self._keep_steps = keep_steps
         self.steps = Table(spark, f"{root}/steps", STEPS)
         self.segments = Table(spark, f"{root}/segments", SEGMENTS)
         self.totals = Table(spark, f"{root}/machine_totals", f"{MACHINE_DAY_FIELDS}, {TOTALS_FIELDS}")
@@ -55,7 +61,7 @@ class ActivityStore:
         day: datetime.date | None = None,
         machine: str | None = None,
     ) -> None:
-        """Store the steps and segments of the listed machines on some site-days, in one plan.
+        """Store the analysis of the listed machines on some site-days, in one plan.
 
         `day` and `machine` narrow the run, and only what is run again is replaced.
         """
@@ -66,26 +72,19 @@ class ActivityStore:
             days, keys = days.withColumn("machine", F.lit(machine)), MACHINE_DAY
             log = filter_machine(log, machine)
         scope = Scope.of(days, keys)
-        timeline = report_timeline(log, scope, roster, self.rules)
-        run_together(
-            self.spark,
-            [
-                partial(self.steps.replace, timeline.steps, scope),
-                partial(self.segments.replace, timeline.segments, scope),
-            ],
-        )
+        self._replace(report_timeline(log, scope, roster, self.rules), scope)
 
     def refresh(self, log: DataFrame, scope: Scope) -> None:
-        """Analyse the site-days or machine-days of `scope` anew; replace their segments and totals."""
-        timeline = Timeline.of(restrict_to_days(log, scope), self.rules)
-        self.segments.replace(timeline.segments, scope)
-        segments = scope.inside(self.segments.read_partitions(scope.dates))
-        self.totals.replace(machine_totals(segments), scope)
+        """Analyse the site-days or machine-days of `scope` anew, whether listed or not."""
+        self._replace(Timeline.of(restrict_to_days(log, scope), self.rules), scope)
 
-    def restate_late_days(self, log: DataFrame, marks: DataFrame) -> DataFrame:
+    def restate_late_days(
+        self, log: DataFrame, marks: DataFrame, since: datetime.date | None = None
+    ) -> DataFrame:
         """Refresh just the machine-days that received events after their day had closed.
 
-        Returns all stored totals with the `action` taken (kept, inserted or updated) and the
+        With `since`, only deliveries from that date on are searched for late events. Returns all
+        stored totals with the `action` taken (kept, inserted or updated) and the
         `previous_motion_min` and `previous_cycles` that they had before.
         """
         key = list(MACHINE_DAY)
@@ -94,7 +93,8 @@ class ActivityStore:
             F.col("motion_min").alias("previous_motion_min"),
             F.col("cycles").alias("previous_cycles"),
         )
-        late = late_machine_days(kept_events(log, self.rules), marks).select(*key)
+        recent = log if since is None else log.where(F.col("synced_on") >= since)
+        late = late_machine_days(kept_events(recent, self.rules), marks).select(*key)
         action = F.when(F.isnull("previous_cycles"), "inserted").otherwise("updated")
         scope = Scope.of(late.join(before, key, "left").withColumn("action", action), key)
         self.refresh(log, scope)
@@ -107,3 +107,14 @@ class ActivityStore:
         outcome = self.totals.read().join(scope.rows, key, "left")
         explained = outcome.withColumns(previous).fillna({"action": "kept"})
         return explained.select(*key, "action", *MINUTES, "cycles", *previous)
+
+    def _replace(self, timeline: Timeline, scope: Scope) -> None:
+        def write_segments_and_totals(segments: DataFrame) -> None:
+            self.segments.replace(segments, scope)
+            stored = scope.inside(self.segments.read_partitions(scope.dates))
+            self.totals.replace(machine_totals(stored), scope)
+
+        writes = [partial(write_segments_and_totals, timeline.segments)]
+        if self._keep_steps:
+            writes.append(partial(self.steps.replace, timeline.steps, scope))
+        run_together(self.spark, writes)

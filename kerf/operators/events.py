@@ -17,8 +17,6 @@ from kerf.schema import EVENT_IDENTITY, MACHINE, MACHINE_DAY, READINGS
 # precede rows added from files.
 TIE_BREAKERS = ("file_id", "line_no", "seq")
 
-EVENT_KEY = ("event_hash", "event")
-
 
 def arrival_order(log: DataFrame) -> list[str]:
     """The columns of a log that tell its rows apart and say which came first."""
@@ -83,13 +81,3 @@ def restrict_to_roster(log: DataFrame, roster: DataFrame) -> DataFrame:
 def restrict_to_days(log: DataFrame, days: Scope) -> DataFrame:
     """Keep the events of some site-days or machine-days."""
     return days.inside(with_report_date(log))
-
-
-def with_event_key(log: DataFrame) -> DataFrame:
-    """Add the columns of `EVENT_KEY`, which are equal exactly for copies of one event.
-
-    Nulls inside the struct compare as equal. Its hash goes first only to make sorting cheap.
-    """
-    numbers = {name: (finite(name) + 0.0).alias(name) for name in READINGS}
-    event = F.struct(*(numbers.get(name, name) for name in EVENT_IDENTITY))
-    return log.withColumns({"event_hash": F.xxhash64(event), "event": event})

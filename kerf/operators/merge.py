@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
 from kerf.distributed.skew import lookup_join
-from kerf.operators.events import EVENT_KEY, with_event_key
+from kerf.functions.numeric import finite
+from kerf.schema import EVENT_IDENTITY, READINGS
+
+EVENT_KEY = ("event_hash", "event")
 
 
 def new_events(delivered: DataFrame, known: DataFrame) -> DataFrame:
@@ -14,9 +17,9 @@ def new_events(delivered: DataFrame, known: DataFrame) -> DataFrame:
     Repeats within one file are the machine's own and all stay. Copies merge before the shuffle, and
     only the few events that come from more than one source are joined back.
     """
-    keyed = with_event_key(delivered)
+    keyed = _with_event_key(delivered)
     sightings = keyed.select(*EVENT_KEY, "synced_on", "file_id").unionByName(
-        with_event_key(known).select(*EVENT_KEY), allowMissingColumns=True
+        _with_event_key(known).select(*EVENT_KEY), allowMissingColumns=True
     )
     # A known event has no file, and nulls sort first, so it comes before every delivery.
     source = F.struct("synced_on", "file_id")
@@ -27,3 +30,13 @@ def new_events(delivered: DataFrame, known: DataFrame) -> DataFrame:
     )
     compared = lookup_join(keyed, materialize(resent.drop("last")), EVENT_KEY, "left")
     return compared.where(F.isnull("first") | (F.col("first") == source)).select(*delivered.columns)
+
+
+def _with_event_key(log: DataFrame) -> DataFrame:
+    """Add the columns of `EVENT_KEY`, which are equal exactly for copies of one event.
+
+    Nulls inside the struct compare as equal. Its hash goes first only to make sorting cheap.
+    """
+    numbers = {name: (finite(name) + 0.0).alias(name) for name in READINGS}
+    event = F.struct(*(numbers.get(name, name) for name in EVENT_IDENTITY))
+    return log.withColumns({"event_hash": F.xxhash64(event), "event": event})

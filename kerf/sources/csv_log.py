@@ -68,13 +68,14 @@ def delivered_lines(log_files: DataFrame) -> DataFrame:
     file over many tasks.
     """
     lines = F.col("lines")
-    text = F.regexp_replace("content", r"\A\uFEFF", "")
+    text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    header = F.regexp_replace(lines[0], r"\A\uFEFF", "")
     starts = F.sequence(F.lit(1), F.size(lines), F.lit(LINES_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_CHUNK))
     line_no = F.col("chunk_no").cast("long") * LINES_PER_CHUNK + F.col("offset") + 1
     return (
-        log_files.select(*FILE, F.split(text, r"\r?\n").alias("lines"))
-        .select(*FILE, lines[0].alias("header"), F.posexplode(chunks).alias("chunk_no", "chunk"))
+        log_files.select(*FILE, F.split(text, "\n").alias("lines"))
+        .select(*FILE, header.alias("header"), F.posexplode(chunks).alias("chunk_no", "chunk"))
         .groupBy(*FILE, "header", "chunk_no")
         .agg(F.first("chunk").alias("chunk"), F.count("*").alias("deliveries"))
         .transform(with_layout)

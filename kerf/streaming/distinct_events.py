@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.execution import run_together
 from kerf.distributed.scope import Scope
-from kerf.operators.events import EVENT_KEY, with_event_key, with_finite_numbers, with_report_date
+from kerf.operators.events import with_finite_numbers, with_report_date
 from kerf.schema import EVENT_IDENTITY, SITE_DAY
 from kerf.sources.table import Table
 from kerf.streaming.base import StreamJob, journal
@@ -32,12 +32,18 @@ class DistinctEvents(StreamJob):
         received = Scope.of(events.groupBy(*SITE_DAY).agg(F.count("*").alias("received")), SITE_DAY)
         earlier = self.clean.read_partitions(received.dates).where(F.col("batch_id") < batch_id)
 
-        # Copies merge before the shuffle, which leaves one row per event on both sides of the join.
-        distinct = events.groupBy(*EVENT_IDENTITY, "report_date").agg(
-            F.min("seq").alias("seq"), F.min_by("synced_on", "seq").alias("synced_on")
+        # One aggregate finds copies both within the batch and of stored events, mostly map-side.
+        known = received.inside(earlier)
+        new = (
+            events.unionByName(known, allowMissingColumns=True)
+            .groupBy(*EVENT_IDENTITY, "report_date")
+            .agg(
+                F.min("seq").alias("seq"),
+                F.min_by("synced_on", "seq").alias("synced_on"),
+                F.count("batch_id").alias("stored"),
+            )
+            .where(F.col("stored") == 0)
         )
-        known = with_event_key(received.inside(earlier))
-        new = with_event_key(distinct).join(known, list(EVENT_KEY), "left_anti")
         run_together(
             self.spark,
             [

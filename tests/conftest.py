@@ -9,7 +9,7 @@ import pytest
 from kerf import build_session
 from kerf.sources.table import Table
 from tests.odd_sites import write_with_odd_sites
-from tests.support import write_inputs
+from tests.support import configured, write_inputs
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 

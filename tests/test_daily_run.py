@@ -6,7 +6,7 @@ import json
 import pytest
 
 from kerf import Inputs
-from kerf.cli import main
+from kerf.cli import SITES_LEFT_OUT, main
 from kerf.jobs.daily import DailyRun, run_daily_report
 from kerf.jobs.progress import Progress
 from kerf.operators.schedule import control_dates, pending_dates
@@ -154,7 +154,7 @@ def test_one_plant_from_the_command_line(spark, tmp_path):
         *(f"--sync-file={tmp_path}/sync.txt", f"--rules={tmp_path}/rules.json"),
         *(f"--output={tmp_path}/output", f"--state={tmp_path}/state"),
     ]
-    assert main(command) == 1
+    assert main(command) == SITES_LEFT_OUT
     assert not (tmp_path / "output").exists()
 
     (tmp_path / "sync.txt").write_text(f"{day(1)}\n")

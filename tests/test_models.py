@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerf import Timeline
+from kerf.distributed.execution import run_together
 from kerf.distributed.scratch import materialize
 from kerf.models import cycle_time, day_profiles, forecast, program_inference, stop_risk, toolpaths
 from kerf.plans import models
 from kerf.plans.activity import load_timeline
+from kerf.plans.catalog import queries_of
 from kerf.schema import MACHINE_DAY
 from tests.support import NO_PROGRAM, PASS, day, events, frame, sql_frame, tuples
 
@@ -34,6 +36,13 @@ def straight_pass(start: float, seconds: int, length: float, sway: float = 0) ->
     return [(start + n, length * n / seconds, sway * (n & 1)) for n in range(seconds + 1)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, larger_fleet) -> dict[str, pd.DataFrame]:
+    queries = queries_of(models)
+    runs = [lambda query=query: to_pandas(query(spark, larger_fleet)) for query in queries.values()]
+    return dict(zip(queries, run_together(spark, runs), strict=True))
+
+
 @pytest.fixture(scope="module")
 def cycles(larger_fleet):
     return sql_frame(larger_fleet, f"SELECT *, {TESTED} FROM ${{production_cycles}}")
@@ -54,8 +63,8 @@ def day_features(totals):
     )
 
 
-def test_cycle_times_beat_the_programs_median(spark, larger_fleet, cycles):
-    found = held_out(to_pandas(models.cycle_time_model(spark, larger_fleet)), cycles[cycles.tested])
+def test_cycle_times_beat_the_programs_median(results, cycles):
+    found = held_out(results["cycle_time_model"], cycles[cycles.tested])
     training = cycles[~cycles.tested]
     medians = found.program.map(training.groupby("program").motion_min.median())
     guess = medians.fillna(training.motion_min.median())
@@ -74,8 +83,8 @@ def test_cycle_times_come_from_training_days_alone(spark):
         assert tuples(predicted, "motion_min", "predicted_min") == [(0.2, expected), (1, expected)]
 
 
-def test_forecast_is_as_good_as_the_machines_mean(spark, larger_fleet, totals):
-    found = to_pandas(models.motion_forecast(spark, larger_fleet))
+def test_forecast_is_as_good_as_the_machines_mean(results, totals):
+    found = results["motion_forecast"]
     start = totals.report_date.max() - pd.Timedelta(days=7)
     history = totals[totals.report_date < start]
     means = history.groupby(MACHINE).motion_min.sum() / (start - totals.report_date.min()).days
@@ -98,8 +107,8 @@ def test_forecast_learns_who_rests_at_weekends(spark):
         assert minutes == pytest.approx(100 if works else 0, abs=5)
 
 
-def test_inferred_programs_beat_the_machines_favourite(spark, larger_fleet, cycles):
-    found = to_pandas(models.infer_missing_program(spark, larger_fleet))
+def test_inferred_programs_beat_the_machines_favourite(results, larger_fleet, cycles):
+    found = results["infer_missing_program"]
     training = cycles[~cycles.tested]
     favourite = training.groupby(MACHINE).program.agg(lambda names: names.mode()[0])
     tested = held_out(found[found.role == "test"], cycles[cycles.tested])
@@ -128,13 +137,13 @@ def test_an_unnamed_cycle_is_recognized_by_its_length(spark):
     ]
 
 
-def test_stop_risk_ranks_as_well_as_the_machines_record(spark, larger_fleet):
+def test_stop_risk_ranks_as_well_as_the_machines_record(results, larger_fleet):
     stops = sql_frame(
         larger_fleet,
         f"SELECT *, duration_min >= 5 AS is_long, {TESTED} FROM ${{cycled_segments}} "
         "WHERE state = 'DETENIDO' AND end_ts IS NOT NULL",
     )
-    found = held_out(to_pandas(models.long_stop_risk(spark, larger_fleet)), stops[stops.tested])
+    found = held_out(results["long_stop_risk"], stops[stops.tested])
     training = stops[~stops.tested]
     record = found.join(training.groupby(MACHINE).is_long.mean().rename("share"), on=MACHINE).share
 
@@ -168,8 +177,8 @@ def test_stop_risk_with_hardly_any_history(spark, pauses, risk):
     assert tuples(stop_risk.backtest_stop_risk(segments), "risk") == [(pytest.approx(risk, abs=1e-4),)]
 
 
-def test_clusters_are_tighter_than_quartiles_of_operating_time(spark, larger_fleet, day_features):
-    clustered = to_pandas(models.machine_day_clusters(spark, larger_fleet))
+def test_clusters_are_tighter_than_quartiles_of_operating_time(results, day_features):
+    clustered = results["machine_day_clusters"]
     found = held_out(clustered, day_features.rename(columns={name: f"_{name}" for name in FEATURES}))
     found = found.sort_values(["operation_min", *MACHINE_DAY])
     points = found[FEATURES].to_numpy()
@@ -187,12 +196,12 @@ def test_clusters_are_tighter_than_quartiles_of_operating_time(spark, larger_fle
     assert distances(labels)[rows, labels].sum() <= distances(quartiles)[rows, quartiles].sum()
 
 
-def test_unusual_days_equal_the_matrix_formula(spark, larger_fleet, day_features):
+def test_unusual_days_equal_the_matrix_formula(results, day_features):
     days = day_features[day_features.groupby(MACHINE).cycles.transform("size") >= 5]
     residuals = (days[FEATURES] - days.groupby(MACHINE)[FEATURES].transform("mean")).to_numpy()
     inverse = np.linalg.inv(residuals.T @ residuals / len(days))
     days = days.assign(expected=((residuals @ inverse) * residuals).sum(1))
-    found = held_out(to_pandas(models.unusual_machine_days(spark, larger_fleet)), days)
+    found = held_out(results["unusual_machine_days"], days)
     np.testing.assert_allclose(found.score, found.expected, atol=1e-8)
     assert found.unusual.equals(found.expected > 11.345)
 
@@ -204,7 +213,7 @@ def test_identical_days_are_neither_unusual_nor_told_apart(spark):
     assert tuples(day_profiles.cluster_days(totals), "cluster_id") == [(0,)] * 6
 
 
-def test_pace_factors_equal_the_dense_ridge_solution(spark, larger_fleet, cycles):
+def test_pace_factors_equal_the_dense_ridge_solution(results, cycles):
     pairs = cycles.groupby([*MACHINE, "program"]).motion_min.agg(["size", "median"]).reset_index()
     pairs = pairs[pairs["size"] >= 3]
     machines = pairs.groupby(MACHINE)
@@ -215,7 +224,7 @@ def test_pace_factors_equal_the_dense_ridge_solution(spark, larger_fleet, cycles
     expected = machines.size().rename("programs").reset_index()
     expected["expected"] = np.exp(effects[: len(expected)])
 
-    found = held_out(to_pandas(models.machine_pace_factors(spark, larger_fleet)), expected)
+    found = held_out(results["machine_pace_factors"], expected)
     np.testing.assert_allclose(found.pace_factor, found.expected, rtol=1e-8)
 
 

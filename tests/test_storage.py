@@ -148,6 +148,8 @@ def test_late_events_restate_only_their_machine_days(spark, tmp_path):
     store.restate_late_days(log, marks)
     assert tuples(store.totals.read()) == totals
     assert tuples(store.segments.read(), "segment_id", "vel") == [(1, 10)] * 3
+    assert store.steps.read().count() == 15
+    assert tuples(store.restate_late_days(log, marks, since=day(4)), "action") == [("kept",)] * 3
 
 
 def test_reissue_rebuilds_each_sites_own_last_day(spark, tmp_path):
