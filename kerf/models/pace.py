@@ -57,8 +57,8 @@ def _solve(equations: DataFrame, small: bool, tolerance: float, max_iterations:
     """Preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989).
 
     That form needs a single pass per iteration. All vectors are columns of a table with one row per
-    machine, and only three numbers per iteration leave the cluster. The matrix exceeds its diagonal
-    dominance by at least 1, so the largest residual bounds the largest error.
+    machine, and only three numbers per iteration leave the cluster. The matrix is diagonally dominant
+    by a margin of at least 1, so the largest residual bounds the largest error.
     """
     residual, effect = F.col("residual"), F.col("effect")
     trial = residual / (F.size("programs") + 1)

@@ -54,8 +54,8 @@ def toolpath_anomalies(shapes: DataFrame, limit: float = 3.0, min_peers: int = 8
     """Score each pass by how many interquartile ranges its worst measure lies beyond the quartiles.
 
     A pass above `limit` is `anomalous`, and its `finding` says how: cut_short suggests an aborted
-    cut, off_line a slipping axis, and overrun the wrong file. A program with fewer than `min_peers`
-    passes has no usual shape yet, and its passes have no score.
+    or interrupted cut, off_line a slipping axis, and overrun the wrong file. A program with fewer than
+    `min_peers` passes has no usual shape yet, and its passes have no score.
     """
     shapes = materialize(shapes)
     compared = lookup_join(shapes, materialize(learn_shapes(shapes)), ["program"], "inner")
