@@ -20,8 +20,8 @@ from kerf.rules import DEFAULT_RULES, Rules
 from kerf.session import build_session
 from kerf.sources.inputs import Inputs
 from kerf.sources.landing import LandingFolder
+from kerf.sources.streams import log_stream
 from kerf.streaming import views
-from kerf.streaming.base import log_stream
 from kerf.streaming.closed_days import ClosedDays
 from kerf.streaming.distinct_events import DistinctEvents
 from kerf.streaming.status_board import StatusBoard

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerf.sources.csv_log import FILE, events_of, parse_lines, with_layout
+from kerf.sources.streams import file_stream
 
 LANDED_PATH = r"/(\d{4}-\d\d-\d\d)/(-?\d+)_(-?\d+)_([^/]*)\z"
 MARK_BYTES = len(codecs.BOM_UTF8)
@@ -35,12 +36,8 @@ class LandingFolder:
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The text of new files as a stream; `landed_lines` turns each batch into lines."""
-        reader = self.spark.readStream.schema("value string").options(**READ_OPTIONS)
-        # Copied files keep their old modification time, and must not be skipped for it.
-        reader = reader.option("maxFileAge", "36500d")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return _with_origin(reader.text(self.path))
+        reader = file_stream(self.spark, "value string", max_files_per_batch)
+        return _with_origin(reader.options(**READ_OPTIONS).text(self.path))
 
     def files(self) -> DataFrame:
         """One row per file that is in the folder now."""

@@ -15,14 +15,6 @@ from kerf.schema import MACHINE_DAY, MACHINE_LOG
 from kerf.sources.table import Table
 
 
-def log_stream(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The events in a folder that receives Parquet files of the log, as a stream."""
-    reader = spark.readStream.schema(MACHINE_LOG).option("recursiveFileLookup", "true")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
-
-
 def journal(spark: SparkSession, path: str, columns: str = MACHINE_LOG) -> Table:
     """A table to which every batch adds its rows, stored by day and batch."""
     columns = f"{columns}, report_date date, batch_id bigint"

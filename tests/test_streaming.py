@@ -1,5 +1,6 @@
 """The live tables equal their batch counterparts, wherever batches end and jobs restart."""
 
+import os
 import random
 from itertools import count
 
@@ -9,7 +10,7 @@ import pytest
 from kerf.jobs.intake import StoredLog
 from kerf.operators.schedule import machine_roster
 from kerf.sources.landing import LandingFolder
-from kerf.streaming.base import log_stream
+from kerf.sources.streams import log_stream
 from kerf.streaming.closed_days import ClosedDays
 from kerf.streaming.distinct_events import DistinctEvents
 from kerf.streaming.intake import FileIntake
@@ -126,6 +127,16 @@ def test_copies_are_dropped_however_late_they_come(spark, root, feed):
     assert tuples(job.balance()) == [(1, DAY, 6, 3, 3)]
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(spark, root, feed, tmp_path):
+    job = DistinctEvents(spark, root)
+    feed(job, events(PASS))
+    backlog = tmp_path / "arrivals" / "backlog.parquet"
+    pq.write_table(arrow_table("machine_log", events(RETURN)), backlog)
+    os.utime(backlog, (10**9, 10**9))
+    feed(job)
+    assert tuples(job.balance()) == [(1, DAY, 10, 10, 0)]
+
+
 def test_a_day_is_issued_once_after_its_closing_delivery(spark, root, feed):
     job = ClosedDays(spark, root, frame(spark, "sync_marks", [mark(day(1)), mark(day(2))]))
     figures = ("site_id", "report_date", "closed_on", "events", "cycles")
