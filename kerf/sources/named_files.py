@@ -11,12 +11,17 @@ from kerf.distributed.execution import send_with_tasks
 send_with_tasks(__name__)
 
 
+def open_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system behind one of Spark's URIs, and the path within it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def write_named_file(root_uri: str, relative_path: str, parts: Iterable[bytes]) -> int:
     """Stream `parts` into a file on shared storage, and return its size.
 
     The file gets its name only when it is complete, so a lost or repeated task does no harm.
     """
-    file_system, root = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+    file_system, root = open_location(root_uri)
     path = posixpath.join(root, relative_path)
     folder = posixpath.dirname(path)
     unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}")
