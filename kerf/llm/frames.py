@@ -1,10 +1,14 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import scratch_folder
-from kerf.distributed.skew import lookup_join
+from kerf.distributed.skew import fits_broadcast, lookup_join
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -28,6 +32,39 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table, measured while it was written. It is false if it is empty.
+
+    Attributes:
+        rows: The table.
+        count: Its number of rows.
+        small: Whether it fits a broadcast.
+    """
+
+    rows: DataFrame
+    count: int
+    small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Store and measure rows, in one job."""
+        measured, small = Observation(), fits_broadcast(rows.sparkSession, rows.columns)
+        stored = store(rows.observe(measured, F.count(F.lit(1)).alias("count"), small.alias("small")))
+        return cls(stored, **measured.get)
+
+    def __bool__(self) -> bool:
+        return self.count > 0
+
+    def named(self, *columns: str) -> Lookup:
+        """The same table with other column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
+
+    def join_to(self, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        """Join by broadcast if the table is small, else by a shuffle that salts the hot keys."""
+        return lookup_join(facts, self.rows, keys, how, self.small)
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes. Null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -52,17 +89,15 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
 def deal_tiles(members: DataFrame, group: str, weight: Column, capacity: int) -> DataFrame:
     """Arrange for each group's `is_probe` members to meet all its members, in tiles of bounded size.
 
-    Both sets are hashed into blocks whose weights add up to about `capacity`, and every pair of
+    Both sets are hashed by `key` into blocks whose weights add up to about `capacity`, and every pair of
     blocks is one `tile`. A member is returned once per tile and side, with `is_probe` now telling
     the side. An ordinary group is a single tile; a huge one is spread over many tasks.
     """
-    blocks = store(
-        members.groupBy(group).agg(
-            F.ceil(F.sum(F.when(F.col("is_probe"), weight)) / capacity).alias("across"),
-            F.ceil(F.sum(weight) / capacity).alias("down"),
-        ).where(F.col("across") > 0)
-    )
     across, down = F.col("across"), F.col("down")
+    sizes = members.groupBy(group).agg(
+        F.ceil(F.sum(F.when(F.col("is_probe"), weight)) / capacity).alias("across"),
+        F.ceil(F.sum(weight) / capacity).alias("down"),
+    )
 
     def places(count: Column, first: Column, step: Column, is_probe: bool) -> Column:
         return F.transform(
@@ -74,7 +109,7 @@ def deal_tiles(members: DataFrame, group: str, weight: Column, capacity: int) ->
     as_probe = places(down, F.pmod(F.xxhash64("key"), across) * down, F.lit(1), True)
     both = F.when(F.col("is_probe"), F.concat(as_probe, as_member)).otherwise(as_member)
     carried = [name for name in members.columns if name != "is_probe"]
-    return lookup_join(members, blocks, [group], "inner").select(*carried, F.inline(both))
+    return Lookup.of(sizes.where(across > 0)).join_to(members, group).select(*carried, F.inline(both))
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:

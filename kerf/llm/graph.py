@@ -9,13 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerf.distributed.skew import lookup_join
-from kerf.llm.frames import store
+from kerf.llm.frames import Lookup
 
 TASK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Lookup:
     """For each `key` at an end of an `a`-`b` edge, its `component`: one key that stands for them all.
 
     In each pass, tasks solve their own share of the edges in memory and offer every node the
@@ -23,23 +22,18 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     name, and edges that become loops go. A fresh hash per pass shrinks any graph by a constant
     factor on average. Edges are dealt by both their ends, so a node of huge degree is no burden.
     """
-    edges = store(edges.select("a", "b").where(F.col("a") != F.col("b")))
-    names = None
+    key_type = edges.schema["a"].dataType.simpleString()
+    remaining, names = _without_loops(edges), None
     for seed in count():
-        if not (size := edges.count()):
-            break
-        ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
-        key_type = edges.schema["a"].dataType.simpleString()
-        offers = ranked.repartition(-(-size // task_edges), "a", "b").mapInArrow(
-            _offers, f"key {key_type}, component {key_type}, rank long"
-        )
+        if not remaining:
+            return names or remaining.named("key", "component")
+        ranks = (F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab")
+        shares = remaining.rows.repartition(-(-remaining.count // task_edges), "a", "b").select("*", *ranks)
+        offers = shares.mapInArrow(_offers, f"key {key_type}, component {key_type}, rank long")
         best = F.min(F.struct("rank", "component"))["component"].alias("component")
-        renaming = store(offers.groupBy("key").agg(best))
-        names = renaming if names is None else store(_rename(names, "component", renaming))
-        renamed = _rename(_rename(edges, "a", renaming), "b", renaming).where(F.col("a") != F.col("b"))
-        ordered = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = store(ordered.distinct())
-    return edges.toDF("key", "component") if names is None else names
+        renaming = Lookup.of(offers.groupBy("key").agg(best))
+        names = Lookup.of(_rename(names.rows, "component", renaming)) if names else renaming
+        remaining = _without_loops(_rename(_rename(remaining.rows, "a", renaming), "b", renaming))
 
 
 def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -70,6 +64,11 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"key": keys, "component": keys.take(root), "rank": node_ranks[root]})
 
 
-def _rename(rows: DataFrame, name: str, renaming: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, renaming.toDF(name, "renamed"), [name], "left")
+def _rename(rows: DataFrame, name: str, renaming: Lookup) -> DataFrame:
+    joined = renaming.named(name, "renamed").join_to(rows, name, how="left")
     return joined.withColumn(name, F.coalesce("renamed", name)).select(*rows.columns)
+
+
+def _without_loops(edges: DataFrame) -> Lookup:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return Lookup.of(ordered.where(F.col("a") != F.col("b")).distinct())

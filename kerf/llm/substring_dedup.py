@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.paths import to_uri
 from kerf.distributed.scratch import scratch_folder
-from kerf.distributed.skew import lookup_join
 from kerf.llm.arrays import changes, expand_ranges, flat_bytes, offsets_of, scramble, small_batches
-from kerf.llm.frames import store, text_key, unwrap, utf8, wrap
+from kerf.llm.frames import Lookup, store, text_key, unwrap, utf8, wrap
 from kerf.llm.induced_sort import sorted_suffixes
 from kerf.llm.spill import SpillArea, sort_by_position
 
@@ -69,7 +68,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = S
         raise ValueError("min_bytes must be positive")
     rows = wrap(docs, key=text_key("text"), data=utf8("text"))
     starts = _repeated_starts(rows.select("key", "data", F.lit(1).alias("copies")), min_bytes, sharding)
-    found = lookup_join(rows, store(_covered_spans(starts, min_bytes)), ["key"], "left")
+    found = Lookup.of(_covered_spans(starts, min_bytes)).join_to(rows, "key", how="left")
     affected = F.when(F.col("spans").isNotNull(), F.col("data"))
     return unwrap(
         found,
@@ -83,14 +82,14 @@ def _repeated_starts(texts: DataFrame, length: int, sharding: Sharding) -> DataF
     cut = partial(_cut_pieces, length=length, anchor_length=max(1, round(length * sharding.anchor_share)))
     pieces = store(texts.mapInArrow(cut, PIECES))
     shared = pieces.groupBy("anchor").agg(((F.sum("copies") > 1) | F.max("periodic")).alias("recurs"))
-    pieces = store(lookup_join(pieces, store(shared.where("recurs").drop("recurs")), ["anchor"], "left_semi"))
+    pieces = store(Lookup.of(shared.where("recurs").drop("recurs")).join_to(pieces, "anchor"))
     distinct = store(
         pieces.groupBy("anchor", "piece", "size", "periodic")
         .agg(F.least(F.sum("copies"), F.lit(2)).alias("copies"), F.min(F.struct("key", "start")).alias("at"))
         .select("anchor", "piece", "size", "periodic", F.col("copies").cast("int"), "at.*")
     )
     rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"))
-    distinct = lookup_join(distinct, store(rivals.where(F.col("rivals") > 1)), ["anchor"], "left")
+    distinct = Lookup.of(rivals.where(F.col("rivals") > 1)).join_to(distinct, "anchor", how="left")
     alone = F.col("rivals").isNull() & ~F.col("periodic")
     crowded = F.coalesce("rivals", F.lit(1)) > sharding.max_anchor_pieces
     ranges = _sort_shards(texts, distinct.where(~alone & ~crowded), length, sharding)
@@ -119,7 +118,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of some pieces, each taken from one text that holds it."""
     request = F.struct("anchor", "piece", "copies", "start", "size")
     requests = store(wanted.groupBy("key").agg(F.collect_list(request).alias("requests")))
-    sources = lookup_join(texts.select("key", "data"), requests.select("key"), ["key"], "left_semi")
+    sources = Lookup.of(requests.select("key")).join_to(texts.select("key", "data"), "key")
     asked = sources.dropDuplicates(["key"]).join(requests, "key")
     return asked.mapInArrow(_extract, "anchor long, piece binary, copies int, data binary")
 

@@ -2,8 +2,11 @@
 
 import random
 from collections.abc import Sequence
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +41,19 @@ def groups_of(size: int, links: Sequence[tuple[int, int]]) -> list[int]:
         if low != high:
             least = [low if value == high else value for value in least]
     return least
+
+
+def write_table(folder: Path, name: str, **columns: Sequence | pa.Array) -> str:
+    """Write an input table, with extra columns that no query may trip over."""
+    table = pa.table(columns)
+    for clash in CLASHING:
+        table = table.append_column(clash, pa.array(["mine"] * len(table), pa.string()))
+    pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def run_sql(folder: Path | str, statement: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
+        return connection.sql(statement).to_arrow_table()
