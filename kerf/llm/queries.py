@@ -1,16 +1,35 @@
 """Ready-made queries that apply each corpus operator to a whole table of an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerf.distributed.scratch import scratch_folder
+from kerf.llm import warc
+from kerf.llm.embedding_dedup import embedding_groups
 from kerf.llm.frames import utf8
+from kerf.llm.html_text import extract_text
+from kerf.llm.line_dedup import dedup_lines
+from kerf.llm.minhash import MinHash, near_duplicate_groups
+from kerf.llm.mixing import Temperature, mix, with_topic_and_size
+from kerf.llm.packing import pack_documents
 from kerf.llm.substring_dedup import remove_repeats
+from kerf.llm.top_k import top_k
+from kerf.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from kerf.llm.vectors import quantize
+
+TOKENIZER = "byte_bpe_50k.json"
+# Topics keep their natural shares, while large languages and sources give way to small ones.
+MIX_TARGETS = {"topic": Temperature(1.0), "lang": Temperature(1.5), "source": Temperature(2.0)}
+MIX_KEEP_SHARE = 0.7
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how much lies in repeated 400-byte strings, and a digest of what is left."""
     size = F.octet_length(utf8("text")).cast("long")
-    return remove_repeats(_table(spark, sf_dir, "documents"), min_bytes=400).select(
+    return remove_repeats(read_table(spark, sf_dir, "documents"), min_bytes=400).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.octet_length("remainder")).alias("n_removed"),
@@ -19,5 +38,82 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(read_table(spark, sf_dir, "pages")).select("page_id", "url", "text")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that are within two edits of an earlier line."""
+    shortened = dedup_lines(read_table(spark, sf_dir, "documents"))
+    return shortened.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("embedding"))
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, and its group."""
+    return embedding_groups(read_table(spark, sf_dir, "embeddings"), threshold=0.9)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group, where links need 85% of three-word shingles in common."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), MinHash(shingle_words=3, percent=85))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being in the balanced mix, and whether it is."""
+    mixed = balanced_mix(read_table(spark, sf_dir, "documents"))
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out from the model."""
+    scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, then read the archives back and list each page's verified record."""
+    pages, now = read_table(spark, sf_dir, "pages"), datetime.datetime.now(datetime.UTC)
+    index = warc.resolve_revisits(warc.read_archives(warc.write_archives(pages, scratch_folder(spark, "warc"), now)))
+    if damaged := index.where(F.isnotnull("error")).first():
+        raise OSError(f"{damaged.error} at byte {damaged.offset} of {damaged.file}")
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    return index.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the tables of an input folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer's definition, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model of a folder's labelled documents, without the fifth of them that is held out."""
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def balanced_mix(docs: DataFrame) -> DataFrame:
+    """Calibrate and draw documents to `MIX_TARGETS`, with topics found by keyword."""
+    return mix(with_topic_and_size(docs), MIX_TARGETS, MIX_KEEP_SHARE)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
