@@ -1,45 +1,105 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Working with folders on any file system that Spark can read."""
 
+import posixpath
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+class Folder:
+    """A folder, and the entries under it by their relative paths."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._new_path(path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-def list_names(spark: SparkSession, folder: str) -> set[str]:
-    """The names of a folder's direct entries; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return set()
-    return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+    @property
+    def uri(self) -> str:
+        """The folder's full URI, by which other libraries find the same place as Spark."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def exists(self, path: str = ".") -> bool:
+        """Whether a file or folder exists."""
+        return self._files.exists(self._at(path))
 
-def to_uri(spark: SparkSession, path: str) -> str:
-    """A path as a full URI, so that other libraries find the same place as Spark."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    def names(self, path: str = ".") -> set[str]:
+        """The names of a folder's direct entries; none if the folder does not exist."""
+        if not self.exists(path):
+            return set()
+        return {entry.getPath().getName() for entry in self._files.listStatus(self._at(path))}
+
+    def files(self, path: str) -> Iterator[str]:
+        """The paths of all files under a folder."""
+        for entry in self._files.listStatus(self._at(path)):
+            child = f"{path}/{entry.getPath().getName()}"
+            yield from self.files(child) if entry.isDirectory() else [child]
+
+    def make(self, path: str = ".") -> None:
+        """Make a folder and its parents."""
+        self._files.mkdirs(self._at(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not in use."""
+        if not self.exists(parent := posixpath.dirname(target) or "."):
+            self.make(parent)
+        if not self._files.rename(self._at(source), self._at(target)):
+            raise OSError(f"Could not move {source} to {target} in {self.uri}")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file, which gets its name only when it is complete."""
+        stream = self._files.create(self._at(f"{path}.unfinished"))
+        stream.write(text.encode())
+        stream.close()
+        self.move(f"{path}.unfinished", path)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._at(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def delete(self, path: str) -> None:
+        """Delete a file or folder. Callers use this only for what they made in the same run."""
+        self._files.delete(self._at(path), True)
+
+    def _at(self, path: str):
+        return self._new_path(self._root, path)
 
 
-class TemporaryFolder:
+class TemporaryFolder(Folder):
     """A folder with a new, unique name. It goes on `remove`, or else when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
-        self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        self.path = unused_path(parent, prefix)
+        super().__init__(spark, self.path)
+        self.make()
+        self._files.deleteOnExit(self._root)
 
     def remove(self) -> None:
         """Delete the folder that this object made."""
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
+        self.delete(".")
+        self._files.cancelDeleteOnExit(self._root)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def unused_path(parent: str, prefix: str) -> str:
+    """A path in a folder that nothing has used before."""
+    return f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    return Folder(spark, path).exists()
+
+
+def list_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names of a folder's direct entries; none if the folder does not exist."""
+    return Folder(spark, folder).names()
+
+
+def to_uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI."""
+    return Folder(spark, path).uri

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerf.distributed.scratch import materialize
+from kerf.distributed.scratch import measure
 from kerf.distributed.skew import fits_broadcast, lookup_join
 
 
@@ -23,23 +23,23 @@ class Scope:
     Attributes:
         rows: One row per key, with any further columns that describe it.
         keys: The key columns, of which the last is the date.
-        dates: The distinct dates in ascending order; the calendar bounds their number.
+        first, last: The earliest and the latest date, if there is a key.
         small: Whether the keys fit a broadcast.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
-    dates: tuple[datetime.date, ...]
+    first: datetime.date | None
+    last: datetime.date | None
     small: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Scope:
         """Fix a table that has one row per key."""
-        stored = materialize(rows)
-        dates, small = stored.agg(
-            F.collect_set(keys[-1]), fits_broadcast(rows.sparkSession, keys)
-        ).first()
-        return cls(stored, tuple(keys), tuple(sorted(dates)), small)
+        span = {name: end(keys[-1]).cast("string") for name, end in (("first", F.min), ("last", F.max))}
+        stored, found = measure(rows, span | {"small": fits_broadcast(rows.sparkSession, keys)})
+        first, last = (found[name] and datetime.date.fromisoformat(found[name]) for name in span)
+        return cls(stored, tuple(keys), first, last, found["small"])
 
     @classmethod
     def touched_by(cls, rows: DataFrame, keys: Sequence[str]) -> Scope:
@@ -47,13 +47,13 @@ class Scope:
         return cls.of(rows.select(*keys).distinct(), keys)
 
     def __bool__(self) -> bool:
-        return bool(self.dates)
+        return self.first is not None
 
     def inside(self, table: DataFrame) -> DataFrame:
         """The rows of a table that belong to the scope. The date range reaches the scan."""
         if not self:
             return table.where(F.lit(False))
-        in_range = F.col(self.keys[-1]).between(str(self.dates[0]), str(self.dates[-1]))
+        in_range = F.col(self.keys[-1]).between(str(self.first), str(self.last))
         return self._join(table.where(in_range), "left_semi")
 
     def outside(self, table: DataFrame) -> DataFrame:

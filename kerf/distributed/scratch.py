@@ -1,13 +1,13 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from kerf.distributed.paths import TemporaryFolder
+from kerf.distributed.paths import TemporaryFolder, unused_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,6 +25,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder, for files that must outlive the application."""
+    return unused_path(_shared_root(spark), f"kerf-{purpose}")
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Remove the scratch folders made in a block at its end, so a long-lived job gathers none."""
@@ -45,6 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measure(
+    rows: DataFrame, aggregates: dict[str, Column], store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, dict]:
+    """Store rows, and have the same job compute some aggregates over them all."""
+    observation = Observation()
+    named = (value.alias(name) for name, value in aggregates.items())
+    return store(rows.observe(observation, *named)), observation.get
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

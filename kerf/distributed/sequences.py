@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import find_hot_groups, salted_join
+from kerf.distributed.skew import find_hot_groups, max_group_rows, salted_join
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -41,9 +41,15 @@ class Sequences:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Group and order rows. They are counted first, so they should be cheap to read twice."""
-        hot = find_hot_groups(rows, keys)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], largest: int | None = None
+    ) -> Sequences:
+        """Group and order rows. They are counted first, so they should be cheap to read twice.
+
+        The count is spared if `largest`, a known bound on the groups' sizes, is small enough.
+        """
+        all_fit = largest is not None and largest <= max_group_rows(rows.sparkSession)
+        hot = None if all_fit else find_hot_groups(rows, keys)
         sliced = None
         if hot is not None:
             oversized = rows.join(hot.groups, list(keys), "left_semi")

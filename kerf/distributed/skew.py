@@ -1,20 +1,20 @@
 """Finding oversized groups, and joins that stay balanced in their presence."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerf.distributed.scratch import materialize, measure
+
 TASK_ROWS_SETTING = "spark.kerf.maxGroupRows"
 BROADCAST_SETTING = "spark.kerf.maxBroadcastBytes"
 DEFAULT_TASK_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Bounds the list of oversized groups, which is broadcast. The largest come first, so a group that
-# misses the list holds under 0.001% of the input. It is processed in full, like an ordinary group.
-MAX_HOT_GROUPS = 100_000
-
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given."""
@@ -26,7 +26,8 @@ class HotGroups:
     """The groups that are too large for one task.
 
     Attributes:
-        groups: Their keys, with the number of `_parts` that each needs. Marked for broadcast.
+        groups: Their keys, with the number of `_parts` that each needs. The table is stored, and
+            marked for broadcast if it measured small.
         parts: The number of parts of all groups together.
     """
 
@@ -41,11 +42,11 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_group_rows(spark)).alias("_parts"))
-    hot = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).take(MAX_HOT_GROUPS)
-    if not hot:
+    totals = {"parts": F.sum("_parts"), "small": fits_broadcast(spark, sizes.columns)}
+    groups, found = measure(sizes.where(F.col("_parts") > 1), totals)
+    if not found["parts"]:
         return None
-    groups = F.broadcast(spark.createDataFrame(hot, sizes.schema))
-    return HotGroups(groups, sum(group["_parts"] for group in hot))
+    return HotGroups(F.broadcast(groups) if found["small"] else groups, found["parts"])
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -88,3 +89,42 @@ def lookup_join(
     if small:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table, measured while it was written, for any number of joins. False if empty.
+
+    Attributes:
+        rows: The table.
+        count: Its number of rows.
+        small: Whether it fits a broadcast.
+    """
+
+    rows: DataFrame
+    count: int
+    small: bool
+
+    _store = staticmethod(materialize)
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Store and measure rows."""
+        sizes = {"count": F.count(F.lit(1)), "small": fits_broadcast(rows.sparkSession, rows.columns)}
+        stored, found = measure(rows, sizes, cls._store)
+        return cls(stored, **found)
+
+    def __bool__(self) -> bool:
+        return self.count > 0
+
+    def named(self, *columns: str) -> Lookup:
+        """The same table with other column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
+
+    def part(self, *columns: str, where: Column | str = "true") -> Lookup:
+        """Some columns and rows of the table. The measures then are upper bounds."""
+        return replace(self, rows=self.rows.where(where).select(*columns))
+
+    def join_to(self, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        """`lookup_join` with this table."""
+        return lookup_join(facts, self.rows, keys, how, self.small)

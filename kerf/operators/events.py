@@ -52,9 +52,11 @@ def kept_events(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return with_report_date(with_finite_numbers(exclude_users(placed, rules)))
 
 
-def order_events(events: DataFrame, keys: tuple[str, ...] = MACHINE_DAY) -> Sequences:
+def order_events(
+    events: DataFrame, keys: tuple[str, ...] = MACHINE_DAY, largest: int | None = None
+) -> Sequences:
     """Put each machine-day's events in time order; `keys` can name another unit of analysis."""
-    return Sequences.of(events, keys, ["ts", *arrival_order(events)])
+    return Sequences.of(events, keys, ["ts", *arrival_order(events)], largest)
 
 
 def drop_repeats(events: Sequences) -> Sequences:

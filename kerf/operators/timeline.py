@@ -43,6 +43,7 @@ class Timeline:
         keys: The unit of analysis. No step or cycle reaches from one unit into the next.
         named: Whether runs and segments get a program and an operator.
         repeats: Whether repeated events count, as they do in the reports.
+        largest: A bound on the events of one unit, if it is known. It may spare the counting job.
     """
 
     events: DataFrame
@@ -51,6 +52,7 @@ class Timeline:
     keys: tuple[str, ...] = MACHINE_DAY
     named: bool = True
     repeats: bool = True
+    largest: int | None = None
 
     @classmethod
     def of(
@@ -116,7 +118,12 @@ class Timeline:
     @property
     def pass_steps(self) -> DataFrame:
         """The steps that are part of a pass, with its `segment_id`."""
-        return rate_steps(self._steps, self.rules).rows.where(is_pass())
+        return self.ordered_pass_steps.rows
+
+    @property
+    def ordered_pass_steps(self) -> Sequences:
+        """The same steps in their order, for further windows."""
+        return rate_steps(self._steps, self.rules).transform(lambda steps: steps.where(is_pass()))
 
     @property
     def tagged_events(self) -> DataFrame:
@@ -130,8 +137,8 @@ class Timeline:
     def _events(self) -> Sequences:
         unused = () if self.named else NAMES
         if self.repeats:
-            return order_events(self.events.drop(*unused), self.keys)
-        return drop_repeats(order_events(self.events, self.keys)).drop(*unused)
+            return order_events(self.events.drop(*unused), self.keys, self.largest)
+        return drop_repeats(order_events(self.events, self.keys, self.largest)).drop(*unused)
 
     @cached_property
     def _steps(self) -> Sequences:
