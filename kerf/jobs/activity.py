@@ -111,8 +111,7 @@ class ActivityStore:
     def _replace(self, timeline: Timeline, scope: Scope) -> None:
         def write_segments_and_totals(segments: DataFrame) -> None:
             self.segments.replace(segments, scope)
-            stored = scope.inside(self.segments.read_partitions(scope.dates))
-            self.totals.replace(machine_totals(stored), scope)
+            self.totals.replace(machine_totals(self.segments.read_inside(scope)), scope)
 
         writes = [partial(write_segments_and_totals, timeline.segments)]
         if self._keep_steps:

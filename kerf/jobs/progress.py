@@ -7,9 +7,9 @@ from kerf import wording
 from kerf.functions.labels import date_label
 from kerf.operators.schedule import with_last_report
 from kerf.schema import SITE_DAY, SITE_SETTINGS
-from kerf.sources.table import Table, site_shard
+from kerf.sources.table import SITE_BUCKET, Table
 
-LEDGER = "site_id bigint, report_date date, attempt int, shard bigint"
+LEDGER = "site_id bigint, report_date date, attempt int, log_batch bigint"
 
 
 class Progress:
@@ -21,8 +21,8 @@ class Progress:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.ledger = Table(spark, f"{root}/ledger", LEDGER, ("shard",))
-        self.settings = Table(spark, f"{root}/settings", f"{SITE_SETTINGS}, shard bigint", ("shard",))
+        self.ledger = Table(spark, f"{root}/ledger", LEDGER, (SITE_BUCKET,))
+        self.settings = Table(spark, f"{root}/settings", SITE_SETTINGS, (SITE_BUCKET,))
 
     def last_reported(self) -> DataFrame:
         """Each site's `last_committed` day and its number of `days_committed`."""
@@ -32,6 +32,8 @@ class Progress:
 
     def advance(self, settings: DataFrame) -> DataFrame:
         """Move each site's `last_report_date` up to the ledger. It never moves back."""
+        if not self.ledger.exists():
+            return settings
         committed = F.col("last_committed")
         behind = F.coalesce(F.col("last_report") < committed, committed.isNotNull())
         text = F.when(behind, date_label(committed, wording.ISO_DATE))
@@ -42,8 +44,11 @@ class Progress:
             .select(*settings.columns)
         )
 
-    def commit(self, days: DataFrame, settings: DataFrame, attempt: int = 1) -> None:
-        """Record site-days as reported, each once, and bring the stored settings up to date."""
-        entries = days.withColumns({"attempt": F.lit(attempt), "shard": site_shard()})
+    def commit(self, days: DataFrame, settings: DataFrame, attempt: int = 1, log_batch: int = 0) -> None:
+        """Record site-days as reported, each once, and bring the stored settings up to date.
+
+        `log_batch` is the last batch of the stored log that the reports have seen.
+        """
+        entries = days.withColumns({"attempt": F.lit(attempt), "log_batch": F.lit(log_batch)})
         self.ledger.append_new(entries, SITE_DAY)
-        self.settings.write_partitions(self.advance(settings).withColumn("shard", site_shard()))
+        self.settings.write_partitions(self.advance(settings))

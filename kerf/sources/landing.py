@@ -6,7 +6,6 @@ Files are read in splits, so a file of any size is shared among tasks.
 import codecs
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +63,11 @@ class LandingFolder:
         return self.spark.read.format("binaryFile").options(**READ_OPTIONS).load(self.path)
 
     def _all_files(self, listing: DataFrame) -> DataFrame:
-        paths = pa.table({"path": pa.array(listing.inputFiles(), pa.string())})
-        return self.spark.createDataFrame(paths).select(*_identity("path"))
+        """Files of no length give no row, so they are taken from Spark's own index, inside the JVM."""
+        jvm, session = self.spark._jvm, self.spark._jsparkSession
+        indexed = jvm.java.util.Arrays.asList(listing._jdf.inputFiles())
+        paths = session.createDataset(indexed, jvm.org.apache.spark.sql.Encoders.STRING())
+        return DataFrame(paths.toDF(), self.spark).select(*_identity("value"))
 
 
 def landed_lines(text: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Output tables: plain partitioned Parquet folders, written so that a retry never doubles rows."""
+"""Output tables: plain partitioned Parquet folders, in which every write counts wholly or not at all."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -8,109 +8,207 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerf.distributed.paths import list_names, path_exists
+from kerf.distributed.paths import Folder
 from kerf.distributed.scope import Scope
+from kerf.distributed.scratch import materialize
+from kerf.sources.publishing import Change
 
-SITES_PER_SHARD = 1000
+# A partition level by a hash of `site_id`, so that a change to some sites leaves the others' files.
+SITE_BUCKET = "site_bucket"
+BUCKETS_SETTING = "spark.kerf.siteBuckets"
+MAX_DEFAULT_BUCKETS = 256
+BUCKETS_FILE = "_site_buckets"
 
-# Turned off, so that a write without new rows changes no file.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+SMALL_FILE_BYTES = 4 << 20
 SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def site_shard() -> Column:
-    """A partition value for tables without a date, so that an update rewrites only some sites."""
-    return F.floor(F.col("site_id") / SITES_PER_SHARD)
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a declared schema and one writer at a time.
 
     Attributes:
         path: The folder.
-        columns: The schema in DDL, partition columns included. Other columns are not written.
-        partition_by: The partition columns.
+        columns: The schema in DDL. Other columns are not written.
+        partition_by: The partition levels: columns of the schema, and `SITE_BUCKET`.
     """
 
     spark: SparkSession
     path: str
     columns: str
-    partition_by: tuple[str, ...] = ("report_date",)
+    partition_by: tuple[str, ...] = ("report_date", SITE_BUCKET)
 
     @cached_property
     def schema(self) -> StructType:
         """The declared schema."""
         return StructType.fromDDL(self.columns)
 
+    def exists(self) -> bool:
+        """Whether the table has been written to."""
+        return self._folder.exists()
+
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
-        return self._read_folders([self.path] if path_exists(self.spark, self.path) else [])
+        return self._scan().select(*self.schema.names)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that some rows belong in. No other file is opened."""
+        return self._scan(self._partitions_near(rows)).select(*self.schema.names)
 
-    def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows with these values of the first partition column, without listing the others."""
-        return self._read_folders(self._existing_folders(values))
+    def read_inside(self, scope: Scope) -> DataFrame:
+        """The stored rows of a scope."""
+        return scope.inside(self.read_near(scope.rows))
 
-    def partition_values(self) -> set[str]:
-        """The stored values of the first partition column, as text."""
-        prefix = f"{self.partition_by[0]}="
-        names = list_names(self.spark, self.path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self._publish(self._stage(rows), [])
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys are not stored yet; null keys count as equal."""
-        key = F.struct(*keys).alias("_key")
-        new = rows.select("*", key).join(self.read().select(key), "_key", "left_anti")
-        self._writer(new).mode("append").parquet(self.path)
+        """Add the rows whose keys are not in their partitions yet; null keys count as equal."""
+        if self.exists():
+            rows, key = materialize(self._conform(rows)), F.struct(*keys).alias("_key")
+            rows = rows.select("*", key).join(self.read_near(rows).select(key), "_key", "left_anti")
+        self.append(rows)
 
     def write_partitions(self, rows: DataFrame) -> None:
         """Write rows in place of the partitions that they fall in, and keep all others."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        change = self._stage(rows)
+        self._publish(change, self._partitions_under(change.path))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch to a table partitioned by `batch_id`. A repeated batch replaces itself."""
         self.write_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows`, which should be cheap to read twice, the whole table, unless they are already."""
+        rows = self._conform(rows)
+        if self.exists():
+            stored = self.read()
+            if stored.exceptAll(rows).union(rows.exceptAll(stored)).isEmpty():
+                return
+        self._publish(self._stage(rows), self._partitions_under("."))
+
     def replace(self, rows: DataFrame, scope: Scope) -> None:
         """Make `rows` all that the table holds within `scope`.
 
-        If it holds nothing there yet, the rows are appended, so a site that catches up does not
-        rewrite the other sites' days. Otherwise the scope's dates are rewritten, and no others.
+        Only the partitions that hold rows of the scope are rewritten. Elsewhere rows are appended,
+        so a site that catches up does not rewrite the other sites' days.
         """
-        if self.partition_by != scope.keys[-1:]:
-            raise ValueError(f"{self.path} is not partitioned by {scope.keys[-1]} alone")
         if not scope:
             return
-        folders = self._existing_folders(scope.dates)
-        stored = self._read_folders(folders)
-        if not folders or scope.inside(stored.select(*scope.keys)).count() == 0:
-            self._writer(rows).mode("append").parquet(self.path)
-            return
-        old_files = set(stored.inputFiles())
-        self.write_partitions(scope.outside(stored).unionByName(self._conform(rows)))
+        stale = self._partitions_near(scope.rows)
+        if stale := stale and _values(scope.inside(self._scan(stale)), self._partition_path()):
+            rows = scope.outside(self._conform(self._scan(stale))).union(self._conform(rows))
+        self._publish(self._stage(rows), stale)
 
-        # A date that is left without rows is not written above, so it still has its old files.
-        still_there = old_files.intersection(self._read_folders(folders).inputFiles())
-        emptied = {file.split("/")[-2] for file in still_there}
-        for name in emptied:
-            nothing = self._read_folders([]).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+    def compact(self, near: DataFrame | None = None, min_files: int = 2) -> int:
+        """Rewrite the partitions that consist of small files, and return how many there were.
+
+        With `near`, only the partitions that those rows belong in are looked at.
+        """
+        sizes = self.file_sizes(near)
+        small = (F.col("files") >= min_files) & (F.col("bytes") < F.col("files") * SMALL_FILE_BYTES)
+        if crowded := _values(sizes.where(small), self._partition_path()):
+            self._publish(self._stage(self._scan(crowded)), crowded)
+        else:
+            self._settle()
+        return len(crowded)
+
+    def file_sizes(self, near: DataFrame | None = None) -> DataFrame:
+        """Each partition's number of `files` and their `bytes`. No column is read for this."""
+        rows = self._scan(None if near is None else self._partitions_near(near))
+        files = rows.select(*self.partition_by, "_file", "_bytes").distinct()
+        return files.groupBy(*self.partition_by).agg(F.count("*").alias("files"), F.sum("_bytes").alias("bytes"))
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
+    def _buckets(self) -> int:
+        """The number of site buckets, which is fixed when the table is first written."""
+        if not self._folder.exists(BUCKETS_FILE):
+            by_scale = min(MAX_DEFAULT_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 32)
+            self._folder.write_text(BUCKETS_FILE, self.spark.conf.get(BUCKETS_SETTING, str(by_scale or 1)))
+        return int(self._folder.read_text(BUCKETS_FILE))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if SITE_BUCKET not in self.partition_by:
+            return rows
+        return rows.withColumn(SITE_BUCKET, F.pmod(F.xxhash64(F.col("site_id").cast("long")), self._buckets))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
-        balanced = self._conform(rows).hint("rebalance", *self.partition_by)
-        return balanced.write.partitionBy(*self.partition_by).option(SUCCESS_MARKER, "false")
-
-    def _existing_folders(self, values: Iterable) -> list[str]:
-        found = self.partition_values().intersection(map(str, values))
-        return [f"{self.path}/{self.partition_by[0]}={value}" for value in sorted(found)]
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).where(F.lit(False)).select(*nulls)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return rows.hint("rebalance", *self.partition_by).write
+
+    def _stage(self, rows: DataFrame) -> Change:
+        """Write rows aside. They may come from a change that a crash left, so that is settled after."""
+        change = Change.begin(self._folder)
+        writer = self._writer(self._with_bucket(self._conform(rows))).option(SUCCESS_MARKER, "false")
+        writer.parquet(f"{self.path}/{change.path}", partitionBy=list(self.partition_by))
+        self._settle(apart_from=change)
+        return change
+
+    def _publish(self, change: Change, replaced: Iterable[str]) -> None:
+        change.commit(filter(self._folder.exists, replaced))
+        change.settle()
+
+    def _settle(self, apart_from: Change | None = None) -> None:
+        for change in Change.all_of(self._folder):
+            if change != apart_from:
+                change.settle()
+
+    def _partition_path(self) -> Column:
+        """The folder of a row's partition."""
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in self.partition_by)
+        return F.concat_ws("/", *(F.concat(F.lit(f"{n}="), v) for n, v in zip(self.partition_by, values)))
+
+    def _subfolders(self, folder: str) -> set[str]:
+        return {name for name in self._folder.names(folder) if "=" in name}
+
+    def _partitions_under(self, root: str) -> list[str]:
+        paths = self._subfolders(root)
+        for _ in self.partition_by[1:]:
+            paths = {f"{path}/{name}" for path in paths for name in self._subfolders(f"{root}/{path}")}
+        return sorted(paths)
+
+    def _partitions_near(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows belong in, as far as their top folders exist."""
+        tops = self._subfolders(".").union(*(self._subfolders(change.path) for change in self._unsettled()))
+        if not tops:
+            return []
+        path = self._partition_path()
+        return _values(self._with_bucket(rows).where(F.substring_index(path, "/", 1).isin(tops)), path)
+
+    def _unsettled(self) -> list[Change]:
+        return [change for change in Change.all_of(self._folder) if change.committed]
+
+    def _scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some or all partitions, with their files, as of the last commit."""
+        rows = self._scan_under(".", partitions)
+        for change in self._unsettled():
+            current = rows.where(~self._partition_path().isin(change.superseded()))
+            rows = current.unionByName(self._scan_under(change.path, partitions))
+        return rows
+
+    def _scan_under(self, root: str, partitions: Sequence[str] | None) -> DataFrame:
+        columns = self.columns + (f", {SITE_BUCKET} int" if SITE_BUCKET in self.partition_by else "")
+        tops = self._subfolders(root)
+        wanted = tops if partitions is None else tops & {path.split("/")[0] for path in partitions}
+        if not wanted:
+            fields = StructType.fromDDL(f"{columns}, _file string, _bytes bigint")
+            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        base = f"{self.path}/{root}".removesuffix("/.")
+        folders = [base] if wanted == tops else [f"{base}/{name}" for name in sorted(wanted)]
+        rows = self.spark.read.schema(columns).option("basePath", base).parquet(*folders)
+        rows = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_size AS _bytes")
+        return rows if partitions is None else rows.where(self._partition_path().isin(partitions))
+
+
+def _values(rows: DataFrame, value: Column) -> list[str]:
+    return sorted(row[0] for row in rows.select(value).distinct().collect())

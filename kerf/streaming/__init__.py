@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as deliveries arrive.
 
 Sites deliver events days late and none may be dropped, so no watermark could ever release state.
-The jobs therefore keep their memory in tables stored by day, and a batch reads only the days that it
-touches. Every batch can be repeated without changing the result.
+The jobs therefore keep their memory in tables stored by day and site bucket, and a batch reads only
+the partitions that it touches. Every batch can be repeated without changing the result.
 """

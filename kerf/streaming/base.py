@@ -1,12 +1,12 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerf.distributed.execution import run_together
 from kerf.distributed.scope import Scope
 from kerf.distributed.scratch import short_lived_scratch
 from kerf.operators.events import kept_events
@@ -14,11 +14,28 @@ from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY, MACHINE_LOG
 from kerf.sources.table import Table
 
+COMPACT_SETTING = "spark.kerf.compactEveryBatches"
+DEFAULT_COMPACT_EVERY = 8
 
-def journal(spark: SparkSession, path: str, columns: str = MACHINE_LOG) -> Table:
-    """A table to which every batch adds its rows, stored by day and batch."""
-    columns = f"{columns}, report_date date, batch_id bigint"
-    return Table(spark, path, columns, ("report_date", "batch_id"))
+
+class Journal(Table):
+    """A table, by day and site bucket, to which every batch of a stream adds its rows."""
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, columns: str = MACHINE_LOG) -> "Journal":
+        """A journal of rows with some columns, their `report_date` and their `batch_id`."""
+        return cls(spark, path, f"{columns}, report_date date, batch_id bigint")
+
+    def record(self, rows: DataFrame, batch_id: int, touched: Scope) -> None:
+        """Add a batch's rows, which lie in `touched`. A repeated batch replaces itself.
+
+        Every few batches, the small files of the partitions in use are merged.
+        """
+        stamp = {"batch_id": F.lit(batch_id).cast("long")}
+        own = replace(touched, rows=touched.rows.withColumns(stamp), keys=("batch_id", *touched.keys))
+        self.replace(rows.withColumns(stamp), own)
+        if (batch_id + 1) % int(self.spark.conf.get(COMPACT_SETTING, str(DEFAULT_COMPACT_EVERY))) == 0:
+            self.compact(touched.rows)
 
 
 class StreamJob(ABC):
@@ -69,7 +86,7 @@ class LiveView(StreamJob):
         super().__init__(spark, root)
         self.rules = rules
         self.table = Table(spark, f"{root}/current", self.columns)
-        self._journal = journal(spark, f"{root}/journal", self.journal_columns)
+        self._journal = Journal.at(spark, f"{root}/journal", self.journal_columns)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         """What to remember of a batch."""
@@ -81,13 +98,6 @@ class LiveView(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch)
-        touched, _ = run_together(
-            self.spark,
-            [
-                partial(Scope.touched_by, rows, self.keys),
-                partial(self._journal.write_batch, rows, batch_id),
-            ],
-        )
-        if touched:
-            so_far = touched.inside(self._journal.read_partitions(touched.dates))
-            self.table.replace(self.derive(so_far), touched)
+        if touched := Scope.touched_by(rows, self.keys):
+            self._journal.record(rows, batch_id, touched)
+            self.table.replace(self.derive(self._journal.read_inside(touched)), touched)

@@ -13,12 +13,11 @@ from kerf.operators.lateness import mark_late_events, with_closing_date
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY, MACHINE_DAY_FIELDS, MACHINE_LOG, TOTALS_FIELDS
-from kerf.sources.table import Table
-from kerf.streaming.base import StreamJob, journal
+from kerf.sources.table import SITE_BUCKET, Table
+from kerf.streaming.base import Journal, StreamJob
 
 CLOSED_DAYS = f"{MACHINE_DAY_FIELDS}, closed_on date, events bigint, {TOTALS_FIELDS}"
 LATE_ROWS = f"{MACHINE_LOG}, report_date date, closed_on date, batch_id bigint"
-SEEN_DAYS = f"{MACHINE_DAY_FIELDS}, batch_id bigint"
 
 
 class ClosedDays(StreamJob):
@@ -26,6 +25,7 @@ class ClosedDays(StreamJob):
 
     The stream must come in order of `synced_on`. A batch may end in the middle of a delivery, so a
     day is issued only when a later delivery than its closing one has been seen, or by `close`.
+    A list of the open machine-days spares each batch a look at those that are issued already.
 
     Attributes:
         totals: The issued machine-days.
@@ -38,21 +38,22 @@ class ClosedDays(StreamJob):
         super().__init__(spark, root)
         self.totals = Table(spark, f"{root}/totals", CLOSED_DAYS)
         self.late_rows = Table(spark, f"{root}/late_rows", LATE_ROWS, ("batch_id",))
-        self._seen_days = Table(spark, f"{root}/seen_days", SEEN_DAYS, ("batch_id",))
-        self._journal = journal(spark, f"{root}/journal")
+        self._open_days = Table(spark, f"{root}/open_days", MACHINE_DAY_FIELDS, (SITE_BUCKET,))
+        self._journal = Journal.at(spark, f"{root}/journal")
         self._marks = marks
         self._rules = rules
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         marked = mark_late_events(batch, self._marks)
         timely = kept_events(marked.where(~F.col("late")), self._rules)
+        touched = Scope.touched_by(timely, MACHINE_DAY)
         newest, *_ = run_together(
             self.spark,
             [
                 batch.agg(F.max("synced_on").alias("synced_on")).first,
                 partial(self.late_rows.write_batch, marked.where("late"), batch_id),
-                partial(self._journal.write_batch, timely, batch_id),
-                partial(self._seen_days.write_batch, timely.select(*MACHINE_DAY).distinct(), batch_id),
+                partial(self._journal.record, timely, batch_id, touched),
+                partial(self._open_days.append_new, touched.rows, MACHINE_DAY),
             ],
         )
         if newest["synced_on"] is not None:
@@ -64,11 +65,9 @@ class ClosedDays(StreamJob):
         Call it without a date once every delivery that has a mark has been read.
         """
         key = list(MACHINE_DAY)
-        seen = self._seen_days.read().select(*key).distinct()
-        waiting = with_closing_date(seen.join(self.totals.read(), key, "left_anti"), self._marks)
+        waiting = with_closing_date(self._open_days.read(), self._marks)
         closed = F.isnotnull("closed_on") if before is None else F.col("closed_on") < before
-        due = Scope.of(waiting.where(closed), key)
-        if due:
-            events = due.inside(self._journal.read_partitions(due.dates))
-            totals = Timeline.of(events, self._rules).totals
+        if due := Scope.of(waiting.where(closed), key):
+            totals = Timeline.of(self._journal.read_inside(due), self._rules).totals
             self.totals.append_new(totals.join(due.rows, key), key)
+            self._open_days.replace(due.rows.where(F.lit(False)), due)

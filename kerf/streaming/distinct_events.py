@@ -10,7 +10,7 @@ from kerf.distributed.scope import Scope
 from kerf.operators.events import with_finite_numbers, with_report_date
 from kerf.schema import EVENT_IDENTITY, SITE_DAY
 from kerf.sources.table import Table
-from kerf.streaming.base import StreamJob, journal
+from kerf.streaming.base import Journal, StreamJob
 
 RECEIPTS = "site_id bigint, report_date date, received bigint, batch_id bigint"
 
@@ -24,16 +24,15 @@ class DistinctEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.clean = journal(spark, f"{root}/clean")
+        self.clean = Journal.at(spark, f"{root}/clean")
         self._receipts = Table(spark, f"{root}/receipts", RECEIPTS, ("batch_id",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = with_report_date(with_finite_numbers(batch.where(F.isnotnull("ts"))))
         received = Scope.of(events.groupBy(*SITE_DAY).agg(F.count("*").alias("received")), SITE_DAY)
-        earlier = self.clean.read_partitions(received.dates).where(F.col("batch_id") < batch_id)
+        known = self.clean.read_inside(received).where(F.col("batch_id") < batch_id)
 
         # One aggregate finds copies both within the batch and of stored events, mostly map-side.
-        known = received.inside(earlier)
         new = (
             events.unionByName(known, allowMissingColumns=True)
             .groupBy(*EVENT_IDENTITY, "report_date")
@@ -47,7 +46,7 @@ class DistinctEvents(StreamJob):
         run_together(
             self.spark,
             [
-                partial(self.clean.write_batch, new, batch_id),
+                partial(self.clean.record, new, batch_id, received),
                 partial(self._receipts.write_batch, received.rows, batch_id),
             ],
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from kerf.jobs.intake import StoredLog
 from kerf.sources.landing import LandingFolder, landed_lines
+from kerf.sources.time_formats import TimeFormats
 from kerf.streaming.base import StreamJob
 
 
@@ -14,7 +15,7 @@ class FileIntake(StreamJob):
     delivery under another name loads a file twice.
     """
 
-    def __init__(self, log: StoredLog, time_format: str | None = None) -> None:
+    def __init__(self, log: StoredLog, time_format: TimeFormats | str | None = None) -> None:
         super().__init__(log.spark, log.root)
         self._log = log
         self._time_format = time_format

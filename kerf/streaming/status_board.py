@@ -10,14 +10,14 @@ from kerf.operators.events import kept_events
 from kerf.operators.steps import is_gap, is_jump, measure_travel
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE
-from kerf.sources.table import Table, site_shard
+from kerf.sources.table import SITE_BUCKET, Table
 from kerf.streaming.base import StreamJob
 
 TRACKED = {"x": "double", "y": "double", "program": "string", "user_name": "string"}
 STAMP = "ts: timestamp_ntz, seq: bigint"
 BOARD = ", ".join(
     [
-        "site_id bigint, machine string, events bigint, batch_id bigint, shard bigint",
+        "site_id bigint, machine string, events bigint, batch_id bigint",
         f"recent array<struct<{STAMP}, x: double, y: double>>",
         *(f"{name} struct<{STAMP}, value: {kind}>" for name, kind in TRACKED.items()),
     ]
@@ -33,17 +33,16 @@ class StatusBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, root)
-        self._table = Table(spark, f"{root}/board", BOARD, ("shard",))
+        self._table = Table(spark, f"{root}/board", BOARD, (SITE_BUCKET,))
         self._rules = rules
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         news = materialize(_summarize(kept_events(batch, self._rules), batch_id))
-        shards = news.agg(F.collect_set("shard")).first()[0]
-        stored = self._table.read_partitions(shards)
+        stored = self._table.read_near(news)
         applied = stored.where(F.col("batch_id") >= batch_id)
         both = stored.unionByName(news.join(applied, list(MACHINE), "left_anti"))
         self._table.write_partitions(
-            both.groupBy(*MACHINE, "shard").agg(
+            both.groupBy(*MACHINE).agg(
                 F.sum("events").alias("events"),
                 _latest_two(F.flatten(F.collect_list("recent"))).alias("recent"),
                 *(F.max(name).alias(name) for name in ("batch_id", *TRACKED)),
@@ -90,7 +89,7 @@ def _summarize(events: DataFrame, batch_id: int) -> DataFrame:
         )
     )
     summary = events.groupBy(*MACHINE).agg(F.count("*").alias("events")).join(latest, list(MACHINE))
-    return summary.withColumns({"batch_id": F.lit(batch_id), "shard": site_shard()})
+    return summary.withColumn("batch_id", F.lit(batch_id))
 
 
 def _latest_two(events: Column) -> Column:

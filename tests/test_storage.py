@@ -1,8 +1,11 @@
 """Output tables, and the jobs that load and correct them."""
 
+from itertools import count
+
 import pytest
 from pyspark.sql import functions as F
 
+from kerf.distributed.paths import Folder
 from kerf.distributed.scope import Scope
 from kerf.jobs.activity import ActivityStore
 from kerf.jobs.intake import StoredLog, WorkingCopy, accepted_events
@@ -10,8 +13,9 @@ from kerf.jobs.reports import ReportStore, reissue_last_report
 from kerf.operators.events import kept_events
 from kerf.operators.schedule import machine_roster
 from kerf.schema import SITE_DAY
+from kerf.sources import publishing
 from kerf.sources.csv_log import delivered_lines
-from kerf.sources.table import Table
+from kerf.sources.table import BUCKETS_SETTING, Table
 from tests.support import (
     DAY,
     PASS,
@@ -59,6 +63,51 @@ def test_a_new_site_day_does_not_rewrite_other_sites(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_a_crash_at_any_rename_loses_no_row(spark, tmp_path, monkeypatch):
+    old = [(1, DAY, "old"), (1, day(1), "old"), (2, DAY, "other site")]
+    new = [(1, DAY, "new"), (1, day(2), "new")]
+    before, rows = (spark.createDataFrame(some, NOTES) for some in (old, new))
+    scope, move = Scope.touched_by(before.union(rows).where("site_id = 1"), SITE_DAY), Folder.move
+    for fatal in count():
+        table, moves = Table(spark, str(tmp_path / str(fatal)), NOTES), count()
+        table.append(before)
+
+        def move_or_die(*arguments):
+            if next(moves) == fatal:
+                raise ConnectionError("made-up failure")
+            move(*arguments)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "move", move_or_die)
+            try:
+                table.replace(rows, scope)
+                break
+            except ConnectionError:
+                expected = [*new, old[2]] if fatal else old
+        assert tuples(table.read()) == expected
+        table.append(rows.limit(0))
+        assert tuples(spark.read.parquet(table.path), *before.columns) == expected
+    assert fatal > 4
+
+
+def test_compaction_merges_small_files_and_deletes_only_its_own(spark, tmp_path, monkeypatch, configure):
+    configure({BUCKETS_SETTING: 2})
+    table = Table(spark, str(tmp_path), NOTES)
+    table.append(spark.createDataFrame([(1, DAY, "a"), (1, None, "a"), (1, day(1), "alone")], NOTES))
+    monkeypatch.setattr(publishing, "_own_writes", set())
+    table.append(spark.createDataFrame([(1, DAY, "a"), (1, None, None)], NOTES))
+    rows, untouched = tuples(table.read()), file_listing(tmp_path / f"report_date={day(1)}")
+
+    assert table.compact() == 2
+    assert tuples(table.read()) == rows
+    assert tuples(table.file_sizes(), "report_date", "files") == [(DAY, 1), (day(1), 1), (None, 1)]
+    assert file_listing(tmp_path / f"report_date={day(1)}") == untouched
+    assert len(list((tmp_path / publishing.REPLACED).rglob("*.parquet"))) == 2
+    stored = file_listing(tmp_path)
+    assert table.compact() == 0
+    assert file_listing(tmp_path) == stored
+
+
 def test_append_new_stores_each_key_once(spark, tmp_path):
     table = Table(spark, str(tmp_path / "notes"), NOTES)
     assert table.read().isEmpty()

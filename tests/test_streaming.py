@@ -7,10 +7,13 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from kerf.cli import main
 from kerf.jobs.intake import StoredLog
 from kerf.operators.schedule import machine_roster
 from kerf.sources.landing import LandingFolder
 from kerf.sources.streams import log_stream
+from kerf.sources.table import BUCKETS_SETTING
+from kerf.streaming.base import COMPACT_SETTING
 from kerf.streaming.closed_days import ClosedDays
 from kerf.streaming.distinct_events import DistinctEvents
 from kerf.streaming.intake import FileIntake
@@ -26,12 +29,14 @@ from tests.support import (
     at,
     day,
     events,
+    file_listing,
     frame,
     land,
     mark,
     read_input,
     site,
     tuples,
+    write_inputs,
 )
 
 MIDNIGHT = 16 * 3600
@@ -80,6 +85,18 @@ def test_late_events_merge_segments_and_leave_none_behind(spark, root, feed):
     assert tuples(job.table.read(), *columns) == [("M", 1, 10), ("N", 1, 10)]
 
 
+def test_a_late_event_rewrites_one_bucket_and_its_journal_is_compacted(spark, root, feed, configure, tmp_path):
+    configure({BUCKETS_SETTING: 4, COMPACT_SETTING: 2})
+    feed(LiveTotals(spark, root), [row for n in range(20) for row in events(PASS, site_id=n)])
+    before = file_listing(tmp_path / "job")
+    feed(job := LiveTotals(spark, root), events([(15, 150)], site_id=7))
+
+    for table in ("current", "journal"):
+        files = set((tmp_path / "job" / table).rglob("*.parquet"))
+        assert (len(files), len(files - before.keys())) == (4, 1)
+    assert tuples(job.table.read(), "site_id", "events") == [(n, 5 + (n == 7)) for n in range(20)]
+
+
 def test_late_events_shorten_and_then_withdraw_an_alert(spark, root, feed):
     job = StopAlerts(spark, root, machine_roster(frame(spark, "site_settings", [site()])))
     silence = [(0, 0), (1500, 0)]
@@ -154,6 +171,24 @@ def test_a_day_is_issued_once_after_its_closing_delivery(spark, root, feed):
     assert tuples(job.totals.read(), *figures) == issued
 
 
+def test_issued_days_are_not_read_again_and_the_command_line_closes_the_last(spark, root, feed, tmp_path):
+    marks = [mark(day(n)) for n in (1, 2, 3)]
+    job = ClosedDays(spark, root, frame(spark, "sync_marks", marks))
+    feed(job, events(PASS) + events(PASS, day(1)))
+    issued = {path: path.read_bytes() for path in tmp_path.glob(f"job/*/report_date={DAY}/*/*.parquet")}
+    assert len(issued) == 2
+    # The issued day's files are corrupted on purpose, so that any read of them fails.
+    for path in issued:
+        path.write_bytes(b"unreadable")
+
+    feed(job, events(PASS, day(2)))
+    folder = write_inputs(tmp_path / "input", sync_marks=marks)
+    assert main(["watch", "closed-days", f"{tmp_path}/arrivals", f"--input={folder}", f"--output={root}", "--close"]) == 0
+    for path, content in issued.items():
+        path.write_bytes(content)
+    assert tuples(job.totals.read(), "report_date") == [(DAY,), (day(1),), (day(2),)]
+
+
 def test_each_landed_file_is_loaded_once(spark, fleet, root, crash, tmp_path):
     files = read_input(fleet, "log_files")
     folder = LandingFolder(spark, str(tmp_path / "landing"))
@@ -167,6 +202,6 @@ def test_each_landed_file_is_loaded_once(spark, fleet, root, crash, tmp_path):
     FileIntake(log).catch_up(folder)
 
     assert_matches(log.read().drop("seq", "report_date"), fleet, "read_event_log")
-    quarantined = log.quarantine.read().drop("synced_on", "batch_id")
+    quarantined = log.bad_lines().drop("synced_on", "batch_id")
     assert_matches(quarantined, fleet, "quarantine_bad_lines")
-    assert_matches(log.verdicts.read().select("file_id", "accepted"), fleet, "validate_log_files")
+    assert_matches(log.files().select("file_id", "accepted"), fleet, "validate_log_files")
