@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from kerf import wording
 from kerf.distributed.paths import to_uri
 from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import lookup_join
+from kerf.distributed.skew import Lookup
 from kerf.documents import drawing as draw
 from kerf.documents.chart import chart_marks
-from kerf.documents.pdf import FILE_COLUMNS, PAGE_HEIGHT, PAGE_WIDTH, SAVED_FILES, save_pages
+from kerf.documents.pdf import FILE_COLUMNS, PAGE_HEIGHT, PAGE_WIDTH, SAVED_FILES, compressed, save_pages
 from kerf.functions.labels import date_label, number_label
 from kerf.operators.report import Report, number_programs, report_headlines, report_outline
 from kerf.schema import MACHINE_DAY, SITE_DAY
@@ -35,30 +35,34 @@ PROGRAMS_TITLE_ROW = 30
 PROGRAM_WIDTHS = (195, 40, 95, 100, 95)
 DETAIL_WIDTHS = (42, 34, 34, 66, 64, 115, 170)
 
-# One task writes a file, so a longer report continues in further files.
-PAGES_PER_VOLUME = 2000
+MAX_NAME_BYTES = 255
 
 
-def save_documents(report: Report, folder: str, pages_per_volume: int = PAGES_PER_VOLUME) -> DataFrame:
-    """Write every report as `<folder>/<site id>/<day>/<report name>`, and list the files written."""
+def save_documents(report: Report, folder: str) -> DataFrame:
+    """Write every report as one file, `<folder>/<site id>/<day>/<report name>`, and list the files.
+
+    Pages are drawn and compressed in parallel; the task that writes a file only streams their
+    bytes. The list has each file's URI, and its real name in case the report's could not be used.
+    """
     root_uri = to_uri(report.totals.sparkSession, folder)
-    entries = materialize(_paginate(report))
-    page = F.col("page")
-    volume = F.floor(page / pages_per_volume)
-    pages = F.least(F.col("report_pages") - volume * pages_per_volume, F.lit(pages_per_volume))
-    footer = draw.text(F.format_string("%d / %d", page + 1, "report_pages"), PAGE_WIDTH / 2 - 10, 24)
+    entries = Lookup.of(_paginate(report))
+    footer = draw.text(F.format_string("%d / %d", F.col("page") + 1, "report_pages"), PAGE_WIDTH / 2 - 10, 24)
     layers = F.sort_array(F.collect_list(F.struct("layer", "drawing")))
     saved = (
         _placed_drawings(report, entries)
         .groupBy(*SITE_DAY, "report_name", "report_pages", "page")
         .agg(draw.together(layers["drawing"], footer).alias("content"))
-        .withColumns({"volume": volume + 1, "file_name": _file_name(volume + 1), "pages": pages})
-        .repartition(*SITE_DAY, "volume")
+        .withColumns({"saved_name": _file_name(root_uri), "content": compressed(F.col("content"))})
+        .withColumnRenamed("report_pages", "pages")
+        .repartition(*SITE_DAY)
         .sortWithinPartitions(*SITE_DAY, "page")
         .select(*FILE_COLUMNS, "content")
         .mapInPandas(lambda batches: save_pages(batches, root_uri), SAVED_FILES)
     )
-    return materialize(saved)
+    contents = entries.rows.groupBy(*SITE_DAY).agg(
+        F.count("*").alias("machines"), F.sum("segments").alias("detail_rows")
+    )
+    return materialize(saved).join(contents, list(SITE_DAY))
 
 
 def _paginate(report: Report) -> DataFrame:
@@ -74,17 +78,19 @@ def _paginate(report: Report) -> DataFrame:
         "date_label",
         "generated_label",
         "report_name",
+        "segments",
         detail_title_row.alias("detail_title_row"),
         (F.sum(length).over(roster.orderBy("position")) - length + 1).alias("first_page"),
         (F.sum(length).over(roster) + 1).alias("report_pages"),
     )
 
 
-def _placed_drawings(report: Report, entries: DataFrame) -> DataFrame:
+def _placed_drawings(report: Report, paginated: Lookup) -> DataFrame:
     """Everything that is drawn, with its report, `page` and `layer`."""
+    entries = paginated.rows
 
     def of_entries(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, entries.drop("summary"), MACHINE_DAY, "inner")
+        return paginated.join_to(rows, *MACHINE_DAY)
 
     def in_row(rows: DataFrame, row: Column | int, drawing: Column) -> DataFrame:
         page = F.col("first_page") + F.floor(F.col("row") / ROWS_PER_PAGE)
@@ -178,9 +184,10 @@ def _cells(
     ]
 
 
-def _file_name(volume: Column) -> Column:
-    """The report's name, made safe as a file name. Later volumes carry their number in front."""
+def _file_name(root_uri: str) -> Column:
+    """The report's name, as far as the file system can hold it."""
     fallback = F.format_string(wording.UNNAMED_REPORT, date_label("report_date", wording.FILE_DATE))
-    safe = F.regexp_replace("report_name", r"[/\\:\p{Cntrl}]|\A\.", "_")
-    name = F.when(F.octet_length(safe).between(1, 240), safe).otherwise(fallback)
-    return F.when(volume == 1, name).otherwise(F.format_string("%d_%s", volume, name))
+    forbidden = r"[/\x00]" if root_uri.startswith("file:") else r"[/\\:\p{Cntrl}]"
+    safe = F.regexp_replace("report_name", forbidden, "_")
+    usable = F.octet_length(safe).between(1, MAX_NAME_BYTES) & ~safe.isin(".", "..")
+    return F.when(usable, safe).otherwise(fallback)

@@ -14,6 +14,8 @@ RED = "0.8 0.2 0.2"
 
 # A generous mean width of a character, as a share of the font size.
 CHARACTER_WIDTH = 0.58
+# Characters that are likely to be printed as their code, and so need more room.
+BEYOND_LATIN = r"[^\x00-\xFF\p{Mn}]"
 
 Value = Column | float | str
 
@@ -35,7 +37,8 @@ def text(
     """A line of text, condensed and never cut if it is longer than `width`. Null prints nothing."""
     content = F.coalesce(F.lit(value).cast("string"), F.lit(""))
     capacity = width / size / CHARACTER_WIDTH
-    scale = F.ceil(100 * capacity / F.greatest(F.length(content), F.lit(capacity)))
+    printed = F.length(F.regexp_replace(content, BEYOND_LATIN, "<U+0000>"))
+    scale = F.ceil(100 * capacity / F.greatest(printed, F.lit(capacity)))
     for special in "\\()":
         content = F.replace(content, F.lit(special), F.lit("\\" + special))
     font = f"/{'Bold' if bold else 'Plain'} {size} Tf"

@@ -1,46 +1,88 @@
 """The PDF container around finished pages. It runs inside tasks and holds one page at a time."""
 
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby, starmap
 from operator import itemgetter
+from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from kerf.distributed.execution import send_with_tasks
-from kerf.sources.named_files import write_named_file
+from kerf.sources.named_files import open_location, write_named_file
 
 send_with_tasks(__name__)
 
 PAGE_WIDTH, PAGE_HEIGHT = 595, 842
 FONTS = {"Plain": "Helvetica", "Bold": "Helvetica-Bold"}
 
-FILE_COLUMNS = ("site_id", "report_date", "volume", "file_name", "pages")
+HEADER = b"%PDF-1.4\n"
+
+# The built-in fonts cover Western European text.
+ENCODING = "cp1252"
+UNPRINTABLE = re.compile(f"[^{re.escape(bytes(range(256)).decode(ENCODING, 'ignore'))}]")
+
+FILE_COLUMNS = ("site_id", "report_date", "saved_name", "pages")
 SAVED_FILES = (
-    "site_id bigint, report_date date, volume bigint, file_name string, pages bigint, "
-    "path string, bytes bigint"
+    "site_id bigint, report_date date, saved_name string, pages bigint, "
+    "document_uri string, document_bytes bigint"
 )
 
 
+def compressed(content: Column) -> Column:
+    """A page's commands as they stand in the file. Characters that the fonts lack print as <U+2300>."""
+
+    def compress(page: str) -> bytes:
+        composed = unicodedata.normalize("NFC", page)
+        return zlib.compress(UNPRINTABLE.sub(lambda char: f"<U+{ord(char[0]):04X}>", composed).encode(ENCODING))
+
+    @F.arrow_udf("binary")
+    def compress_all(pages: pa.Array) -> pa.Array:
+        return pa.array([compress(page.as_py()) for page in pages], pa.binary())
+
+    return compress_all(content)
+
+
+def is_pdf(uri: Column) -> Column:
+    """Whether a PDF file lies at a URI; false for null."""
+
+    def found(uri: str) -> bool:
+        file_system, path = open_location(uri)
+        if not file_system.get_file_info(path).is_file:
+            return False
+        with file_system.open_input_file(path) as file:
+            return file.read(5) == HEADER[:5]
+
+    @F.arrow_udf("boolean")
+    def all_found(uris: pa.Array) -> pa.Array:
+        return pa.array([uri is not None and found(uri) for uri in uris.to_pylist()], pa.bool_())
+
+    return all_found(uri)
+
+
 def save_pages(batches: Iterator[pd.DataFrame], root_uri: str) -> Iterator[pd.DataFrame]:
-    """Write rows of `FILE_COLUMNS` and page content, sorted by file and page, as `SAVED_FILES`."""
+    """Write rows of `FILE_COLUMNS` and a `compressed` page, sorted by file and page, as `SAVED_FILES`."""
 
     def save(file: tuple, pages: Iterable[tuple]) -> tuple:
-        site_id, day, _, name, _ = file
+        site_id, day, name, _ = file
         path = f"{site_id}/{day}/{name}"
-        return *file, path, write_named_file(root_uri, path, encode(map(itemgetter(-1), pages)))
+        size = write_named_file(root_uri, path, encode(map(itemgetter(-1), pages)))
+        return *file, f"{root_uri.rstrip('/')}/{quote(path, safe='/(),')}", size
 
     rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
     saved = starmap(save, groupby(rows, key=lambda row: row[:-1]))
     return (pd.DataFrame(files) for files in batched(saved, 1000))
 
 
-def encode(pages: Iterable[str]) -> Iterator[bytes]:
+def encode(pages: Iterable[bytes]) -> Iterator[bytes]:
     """The bytes of a PDF file: its numbered objects, then the table of where each begins."""
-    header = b"%PDF-1.4\n"
-    yield header
-    position, offsets = len(header), {}
+    yield HEADER
+    position, offsets = len(HEADER), {}
     for number, body in _objects(pages):
         part = b"%d 0 obj\n%b\nendobj\n" % (number, body)
         offsets[number] = position
@@ -52,13 +94,11 @@ def encode(pages: Iterable[str]) -> Iterator[bytes]:
     yield b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (size, position)
 
 
-def _objects(pages: Iterable[str]) -> Iterator[tuple[int, bytes]]:
+def _objects(pages: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
     yield 1, b"<< /Type /Catalog /Pages 2 0 R >>"
     kids = []
-    for index, content in enumerate(pages):
+    for index, data in enumerate(pages):
         number = 3 + 2 * index
-        # The built-in fonts cover Western European text; any other character prints as "?".
-        data = zlib.compress(unicodedata.normalize("NFC", content).encode("cp1252", "replace"))
         yield number, b"<< /Length %d /Filter /FlateDecode >>\nstream\n%b\nendstream" % (len(data), data)
         yield number + 1, b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % number
         kids.append(f"{number + 1} 0 R")

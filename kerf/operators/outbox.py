@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from kerf import wording
 from kerf.functions.labels import date_label, recipient_list
-from kerf.schema import SITE_DAY
 
 
 def notification_outbox(days: DataFrame) -> DataFrame:
-    """One message per pending day: the report as attachment, or a notice that nothing moved.
+    """Add each pending day's message: the report as attachment, or a notice that nothing moved.
 
     `days` are pending days as `mark_logged_days` returns them.
     """
@@ -17,7 +16,7 @@ def notification_outbox(days: DataFrame) -> DataFrame:
     day = date_label("report_date", wording.FILE_DATE)
     notice = f"{wording.IDLE_DAY}\n{wording.SIGNATURE}"
     return days.select(
-        *SITE_DAY,
+        "*",
         has_report.alias("has_report"),
         F.format_string(wording.SUBJECT, day).alias("subject"),
         F.when(has_report, wording.SIGNATURE).otherwise(notice).alias("body"),

@@ -3,6 +3,7 @@
 import re
 import zlib
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -11,10 +12,16 @@ from kerf.documents import chart, drawing
 from kerf.documents.assembly import save_documents
 from kerf.operators.report import daily_report, mark_logged_days, report_timeline
 from kerf.operators.schedule import control_dates, machine_roster, pending_dates
+from kerf.plans import reports
 from kerf.schema import SITE_DAY
-from tests.support import DAY, PASS, RETURN, day, events, frame, mark, site, tuples
+from tests.support import DAY, PASS, RETURN, assert_same_rows, day, events, frame, mark, run_sql, site, tuples
 
-ODD_PROGRAM = "Ñ (a\\b) %s " + "long " * 60 + "\u4e00"
+ODD_PROGRAM = "Ñ (a\\b) %s " + "long " * 60 + "\u4e00 ⌀ 😀"
+AWKWARD_NAME = ".a: 50% #1?".ljust(255, "n")
+
+
+def path_of(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
 
 
 def read_pages(path: Path) -> list[str]:
@@ -42,41 +49,60 @@ def text_rows(page: str) -> list[tuple[str, ...]]:
 
 @pytest.fixture(scope="module")
 def saved(spark, tmp_path_factory):
-    """A report of seven pages in volumes of four, and two reports with unusable names."""
+    """A report of seven pages, three with unusable names, and one with an awkward name."""
     shift = [(150 * n + second, x) for n in range(40) for second, x in PASS + RETURN]
     rows = [
         *events(shift),
         *events([*PASS, (13, 1e12, None)], machine="N", program=ODD_PROGRAM, user_name=None),
         *events(PASS, site_id=2),
-        *events([(0, 0)], site_id=3),
+        *(row for n in (3, 4, 5) for row in events([(0, 0)], site_id=n)),
     ]
     sites = [
         site(1, machine_names=["N", "idle", "M"]),
         site(2, report_file_base_name="../../date.pdf"),
         site(3, report_file_base_name=None),
+        site(4, report_file_base_name="n" * 256),
+        site(5, report_file_base_name=AWKWARD_NAME),
     ]
     log, settings = frame(spark, "machine_log", rows), frame(spark, "site_settings", sites)
-    marks = frame(spark, "sync_marks", [mark(day(2), n) for n in (1, 2, 3)])
+    marks = frame(spark, "sync_marks", [mark(day(2), n) for n in range(1, 6)])
     days = Scope.of(pending_dates(control_dates(settings, marks)), SITE_DAY)
     roster = machine_roster(settings)
     report = daily_report(report_timeline(log, days, roster), mark_logged_days(log, days), roster)
     folder = tmp_path_factory.mktemp("documents") / "año 2025"
-    files = tuples(save_documents(report, str(folder), 4), "site_id", "volume", "path", "pages")
-    pages = [page for n, _, path, _ in files if n == 1 for page in read_pages(folder / path)]
+    listed = tuples(save_documents(report, str(folder)), "site_id", "saved_name", "document_uri", "pages")
+    files = [(site_id, name, path_of(uri), pages) for site_id, name, uri, pages in listed]
+    pages = read_pages(files[0][2])
     return report, folder, files, pages
 
 
 def test_files_get_safe_names_and_days_without_events_get_none(saved):
     _, folder, files, _ = saved
-    assert [file[2:] for file in files] == [
-        (f"1/{DAY}/reporte_(02-01-2025).pdf", 4),
-        (f"1/{DAY}/2_reporte_(02-01-2025).pdf", 3),
-        (f"2/{DAY}/_._.._02-01-2025.pdf", 2),
-        (f"3/{DAY}/reporte_02-01-2025.pdf", 2),
+    assert [(name, pages) for _, name, _, pages in files] == [
+        ("reporte_(02-01-2025).pdf", 7),
+        (".._.._02-01-2025.pdf", 2),
+        ("reporte_02-01-2025.pdf", 2),
+        ("reporte_02-01-2025.pdf", 2),
+        (AWKWARD_NAME, 2),
     ]
-    on_disk = {path for path in folder.parent.rglob("*") if path.is_file()}
-    assert on_disk == {folder / path for _, _, path, _ in files}
-    assert all(len(read_pages(folder / path)) == pages for _, _, path, pages in files)
+    on_disk = sorted(path for path in folder.parent.rglob("*") if path.is_file())
+    assert on_disk == [file[2] for file in files] == [folder / f"{n}/{DAY}/{name}" for n, name, *_ in files]
+    assert all(len(read_pages(path)) == pages for _, _, path, pages in files)
+
+
+def test_every_message_with_a_report_links_to_its_own_file(spark, fleet):
+    links = reports.outbox_documents(spark, fleet).toArrow()
+    expected = """
+        SELECT site_id, report_date, has_report, attachment, has_report AS document_found,
+               count(*) FILTER (section = 'totals') AS machines,
+               count(*) FILTER (section = 'detail') AS detail_rows
+        FROM ${notification_outbox} o LEFT JOIN ${report_order} r USING (site_id, report_date)
+        GROUP BY ALL
+    """
+    assert_same_rows(links.drop(["document_uri", "saved_name", "document_bytes"]), run_sql(fleet, expected))
+    saved = tuples(links.filter(links["has_report"]), "document_uri", "saved_name", "document_bytes")
+    assert len({uri for uri, *_ in saved}) == len(saved) == len(links["document_uri"].drop_null())
+    assert all((path_of(uri).name, path_of(uri).stat().st_size) == (name, size) for uri, name, size in saved)
 
 
 def test_cover_and_machines_come_in_roster_order(saved):
@@ -98,7 +124,7 @@ def test_every_detail_row_is_printed_once_and_in_order(saved):
 
 
 def test_special_characters_are_escaped_and_long_texts_stay_whole(saved):
-    assert (ODD_PROGRAM[:-1] + "?", "1", "0.22", "0.2", "0.02") in text_rows(saved[3][1])
+    assert (ODD_PROGRAM[:-5] + "<U+4E00> <U+2300> <U+1F600>", "1", "0.22", "0.2", "0.02") in text_rows(saved[3][1])
 
 
 def test_chart_has_a_marker_per_reversal_and_keeps_spikes_inside_its_frame(saved):
