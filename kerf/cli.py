@@ -13,6 +13,7 @@ from kerf.jobs.activity import ActivityStore
 from kerf.jobs.daily import DailyRun, run_daily_report, stored_log
 from kerf.jobs.intake import WorkingCopy
 from kerf.jobs.plant import run_plant_report
+from kerf.jobs.reissue import Reissue
 from kerf.jobs.reports import reissue_last_report
 from kerf.operators.schedule import control_dates, machine_roster, pending_dates
 from kerf.plans.catalog import QUERIES
@@ -21,6 +22,7 @@ from kerf.session import build_session
 from kerf.sources.inputs import Inputs
 from kerf.sources.landing import LandingFolder
 from kerf.sources.streams import log_stream
+from kerf.sources.time_formats import TimeFormats
 from kerf.streaming import views
 from kerf.streaming.closed_days import ClosedDays
 from kerf.streaming.distinct_events import DistinctEvents
@@ -37,11 +39,22 @@ OPTIONS = {
     "--state": {"required": True, "help": "folder of the progress, failures and loaded files"},
     "--landing": {"help": "stream new files from this folder instead of the log_files table"},
     "--time-format": {"help": "Spark datetime pattern of DATE_TIME, if it is not ISO"},
+    "--site-format": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("SITE", "PATTERN"),
+        "help": "the datetime pattern of one site; otherwise each file's date format is detected",
+    },
     "--no-documents": {"action": "store_true", "help": "write the tables but no PDF files"},
     "--attempt": {"type": int, "default": 1, "help": "the scheduler's try number, for the ledger"},
     "--settings": {"required": True, "help": "JSON file with the plant's settings"},
     "--sync-file": {"required": True, "help": "text file with the date of the last sync"},
-    "--day": {"type": datetime.date.fromisoformat, "help": "only this pending day"},
+    "--day": {"type": datetime.date.fromisoformat, "help": "only this day"},
+    "--site": {"type": int, "help": "with --day: rebuild this reported day and queue its message again"},
+    "--changed": {"action": "store_true", "help": "rebuild all reported days whose events have changed"},
+    "--close": {"action": "store_true", "help": "all deliveries are complete: issue the last closed days"},
+    "file_ids": {"nargs": "+", "type": int, "help": "the files to withdraw"},
     "--since": {"type": datetime.date.fromisoformat, "help": "only deliveries from this date on"},
     "--machine": {"help": "only the machines of this name"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -55,7 +68,7 @@ OPTIONS = {
 def daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Take in new files and report all sites' pending days. Exits with 3 if a site was left out."""
     folders = (args.input, args.output, args.state, args.landing)
-    job = run_daily_report(spark, *folders, args.rules, not args.no_documents, args.attempt)
+    job = run_daily_report(spark, *folders, args.rules, not args.no_documents, args.attempt, _formats(args))
     return SITES_LEFT_OUT if job.failed_sites else 0
 
 
@@ -67,11 +80,35 @@ def plant(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def reissue(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild each site's last reported day from all events known by now."""
+    """Rebuild reported days from all events known by now; by default each site's last one."""
+    if (args.site is None) != (args.day is None):
+        raise SystemExit("--site and --day go together")
     inputs = Inputs(spark, args.input)
-    job = DailyRun(spark, args.output, args.state, documents=not args.no_documents)
-    settings = job.progress.advance(inputs.site_settings)
-    reissue_last_report(job.store, stored_log(inputs, args.state).read(), settings, args.rules)
+    job = DailyRun(spark, args.output, args.state, args.rules, documents=not args.no_documents)
+    log = stored_log(inputs, args.state)
+    if args.day:
+        Reissue(job, log, inputs.site_settings).one_day(args.site, args.day)
+    elif args.changed:
+        Reissue(job, log, inputs.site_settings).changed_days()
+    else:
+        reissue_last_report(job.store, log, job.progress.advance(inputs.site_settings), args.rules)
+
+
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Treat delivered files as if they had never arrived."""
+    files = spark.createDataFrame([(file_id,) for file_id in args.file_ids], "file_id bigint")
+    stored_log(Inputs(spark, args.input), args.state).withdraw(files)
+
+
+def replace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load corrected files, laid out as in a landing folder, in place of those with their ids."""
+    lines = LandingFolder(spark, args.source).lines()
+    stored_log(Inputs(spark, args.input), args.state).replace(lines, _formats(args))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that deliveries have left in the stored log."""
+    stored_log(Inputs(spark, args.input), args.state).compact()
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,7 +147,12 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
         "closed-days": lambda: ClosedDays(spark, root, inputs.sync_marks, rules),
         "distinct": lambda: DistinctEvents(spark, root),
     }
-    jobs[args.table]().start(log_stream(spark, args.source), args.every).awaitTermination()
+    if args.close and (args.every or args.table != "closed-days"):
+        raise SystemExit("--close is for closed-days, without --every")
+    job = jobs[args.table]()
+    job.start(log_stream(spark, args.source), args.every).awaitTermination()
+    if args.close:
+        job.close()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,16 +170,25 @@ def read_rules(path: str) -> Rules:
     return Rules(**{key: tuple(item) if isinstance(item, list) else item for key, item in fields})
 
 
+def _formats(args: argparse.Namespace) -> TimeFormats:
+    by_site = {int(site): pattern for site, pattern in args.site_format}
+    return TimeFormats(by_site, args.time_format, detect=True)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The command line."""
+    formats = ("--time-format", "--site-format")
     commands = {
-        daily: ("--input", "--output", "--state", "--landing", "--no-documents", "--attempt"),
+        daily: ("--input", "--output", "--state", "--landing", "--no-documents", "--attempt", *formats),
         plant: ("source", "--settings", "--sync-file", "--output", "--state", "--time-format"),
-        reissue: ("--input", "--output", "--state", "--no-documents"),
+        reissue: ("--input", "--output", "--state", "--no-documents", "--changed", "--site", "--day"),
+        withdraw: ("file_ids", "--input", "--state"),
+        replace: ("source", "--input", "--state", *formats),
+        compact: ("--input", "--state"),
         backfill: ("--input", "--output", "--day", "--machine"),
         restate: ("--input", "--output", "--since"),
         stage: ("source", "--output", "--time-format"),
-        watch: ("table", "source", "--input", "--output", "--every"),
+        watch: ("table", "source", "--input", "--output", "--every", "--close"),
         query: ("name", "--input", "--save"),
     }
     parser = argparse.ArgumentParser(prog="kerf", description=__doc__)
@@ -148,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
-        if command not in (stage, query):
+        if command not in (stage, query, withdraw, replace, compact):
             subparser.add_argument(
                 "--rules", type=read_rules, default=DEFAULT_RULES, help="JSON file of thresholds"
             )

@@ -1,17 +1,19 @@
 """The scheduled run: take in new files, report every pending day, queue messages, save progress."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerf.distributed.execution import run_together
 from kerf.distributed.scope import Scope
-from kerf.distributed.scratch import materialize
-from kerf.jobs.intake import StoredLog
+from kerf.distributed.skew import Lookup
+from kerf.jobs.fleet_log import FleetLog
+from kerf.jobs.intake import FILES
 from kerf.jobs.progress import Progress
 from kerf.jobs.reports import ReportStore
 from kerf.operators.cycles import summed_totals
-from kerf.operators.report import daily_report, mark_logged_days, report_timeline
 from kerf.operators.schedule import (
     BAD_REPORT_DATE,
     BAD_SYNC_DATE,
@@ -24,11 +26,15 @@ from kerf.schema import HEADLINE_FIGURES, MACHINE_DAY, SITE_DAY
 from kerf.sources.csv_log import delivered_lines
 from kerf.sources.inputs import Inputs
 from kerf.sources.landing import LandingFolder
-from kerf.sources.table import Table
+from kerf.sources.table import SITE_BUCKET, Table
+from kerf.sources.time_formats import DETECTED, TimeFormats
 from kerf.streaming.intake import FileIntake
 
 REJECTED_FILE = "rejected_file"
-FAILURES = "site_id bigint, last_sync date, file_id bigint, reason string"
+FAILURES = (
+    "site_id bigint, reason string, rejected_files bigint, bad_lines bigint, file_id bigint, "
+    "file_name string, missing_columns string, withheld_days bigint"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -36,9 +42,9 @@ logger = logging.getLogger(__name__)
 class DailyRun:
     """Reports all sites' pending days together.
 
-    A day's tables and message replace any earlier ones, and its progress is saved last. A run that
-    breaks off anywhere can therefore simply be started again. A site with unreadable control dates
-    or a rejected file is recorded and left out, and does not hold up the others.
+    A day's tables and message replace any earlier ones, each table wholly or not at all, and its
+    progress is saved last. A run that breaks off can therefore simply be started again. A site with
+    unreadable control dates or a rejected file is recorded and left out, and holds up no other.
 
     Args:
         output: Folder of the report tables, the outbox and the documents.
@@ -48,8 +54,9 @@ class DailyRun:
     Attributes:
         store: The report tables and the outbox.
         progress: The days reported so far.
-        failures: Why a site was left out, once per reason, file and sync.
-        failed_sites: How many sites the latest run left out.
+        failures: The sites that the latest run left out, each with the reason, the file to mend
+            first and the number of days held back.
+        failed_sites: How many those are.
     """
 
     def __init__(
@@ -62,71 +69,64 @@ class DailyRun:
     ) -> None:
         self.store = ReportStore(spark, output, documents)
         self.progress = Progress(spark, f"{state}/progress")
-        self.failures = Table(spark, f"{state}/failures", FAILURES, ("reason",))
+        self.failures = Table(spark, f"{state}/failures", FAILURES, (SITE_BUCKET,))
         self.failed_sites = 0
-        self._rules = rules
+        self.spark, self.state, self.rules = spark, state, rules
 
     def run(
-        self,
-        log: DataFrame,
-        settings: DataFrame,
-        marks: DataFrame,
-        rejected_files: DataFrame | None = None,
-        attempt: int = 1,
+        self, log: FleetLog | DataFrame, settings: DataFrame, marks: DataFrame, attempt: int = 1
     ) -> None:
         """Report what is pending according to the saved progress. `attempt` goes into the ledger."""
-        days = self.pending_days(settings, marks, rejected_files)
-        if days:
+        if isinstance(log, FleetLog):
+            if days := self.pending_days(settings, marks, log.rejected()):
+                self.report(log.read_days(days), days, settings, attempt, log.last_batch())
+        elif days := self.pending_days(settings, marks):
             self.report(log, days, settings, attempt)
 
-    def report(self, log: DataFrame, days: Scope, settings: DataFrame, attempt: int = 1) -> None:
+    def report(
+        self, log: DataFrame, days: Scope, settings: DataFrame, attempt: int = 1, log_batch: int = 0
+    ) -> None:
         """Publish some pending days and then save their progress."""
         self.publish(log, days, machine_roster(settings))
-        self.progress.commit(days.rows, settings, attempt)
+        self.progress.commit(days.rows, settings, attempt, log_batch)
         logger.info("Reports, messages and progress are saved")
 
     def pending_days(
         self, settings: DataFrame, marks: DataFrame, rejected_files: DataFrame | None = None
     ) -> Scope:
         """Record the sites that cannot be reported, and fix the pending days of the others."""
+        if rejected_files is None:
+            rejected_files = self.spark.createDataFrame([], FILES).where(F.lit(False))
         control = control_dates(self.progress.advance(settings), marks)
-        failures = control.where(F.col("status").isin(BAD_REPORT_DATE, BAD_SYNC_DATE)).withColumns(
-            {"file_id": F.lit(None).cast("long"), "reason": F.col("status")}
+        healthy = control.join(rejected_files, "site_id", "left_anti")
+        days, _ = run_together(
+            self.spark,
+            [
+                partial(Scope.of, pending_dates(healthy), SITE_DAY),
+                partial(self._record_failures, failures_of(control, rejected_files)),
+            ],
         )
-        if rejected_files is not None:
-            rejected = rejected_files.select("site_id", "file_id", F.lit(REJECTED_FILE).alias("reason"))
-            failures = failures.unionByName(rejected.join(control, "site_id", "left"))
-            control = control.join(rejected, "site_id", "left_anti")
-        failures = materialize(failures.select(*self.failures.schema.names))
-        self.failed_sites = failures.select("site_id").distinct().count()
-        if self.failed_sites:
-            logger.warning("%d sites are left out; see %s", self.failed_sites, self.failures.path)
-            self.failures.append_new(failures, failures.columns)
-        days = Scope.of(pending_dates(control), SITE_DAY)
-        logger.info("Reports are pending for %d dates", len(days.dates))
+        logger.info("Reports are pending from %s to %s", days.first, days.last)
         return days
 
     def publish(self, log: DataFrame, days: Scope, roster: DataFrame) -> None:
         """Write the days' reports and then their messages, so no message lacks its attachment."""
-        logged_days = materialize(mark_logged_days(log, days))
-        timeline = report_timeline(log, days, roster, self._rules)
-        self.store.write(daily_report(timeline, logged_days, roster), days)
-        self.store.queue_messages(logged_days, days)
+        self.store.queue_messages(self.store.rebuild(log, days, roster, self.rules), days)
 
-    def active_machines(self) -> DataFrame:
+    def active_machines(self, days: Scope | None = None) -> DataFrame:
         """The stored totals of the machines that worked, once each even if listed twice."""
-        active = self.store.sections["totals"].read().where("has_activity")
+        active = _read(self.store.sections["totals"], days).where("has_activity")
         return active.select(*MACHINE_DAY, *HEADLINE_FIGURES).distinct()
 
-    def overview(self) -> DataFrame:
+    def overview(self, days: Scope | None = None) -> DataFrame:
         """One row per stored message, with its site's totals of that day and saved progress."""
-        totals = self.active_machines().groupBy(*SITE_DAY).agg(
+        totals = self.active_machines(days).groupBy(*SITE_DAY).agg(
             F.count("*").alias("active_machines"), *summed_totals()
         )
         figures = [name for name in totals.columns if name not in SITE_DAY]
         last_report = F.col("last_committed").alias("last_report")
         return (
-            self.store.outbox.read()
+            _read(self.store.outbox, days)
             .join(totals, list(SITE_DAY), "left")
             .join(self.progress.last_reported(), "site_id", "left")
             .fillna(0, figures)
@@ -150,36 +150,87 @@ class DailyRun:
             .select(*day, "attempt", "messages", "progress_records", "has_report", "detail_rows")
         )
 
+    def provenance(self, log: FleetLog) -> DataFrame:
+        """The overview, with each day's `attempt`, its rows in the log as it is now, and its messages."""
+        day, ledger = list(SITE_DAY), self.progress.ledger.read()
+        rows = log.read_days(Scope.touched_by(ledger, day)).groupBy(day).agg(F.count("*").alias("log_rows"))
+        overview = self.overview()
+        joined = overview.join(self.audit().drop("has_report"), day).join(rows, day, "left")
+        return joined.fillna({"log_rows": 0}).select(*overview.columns, "attempt", "log_rows", "messages")
+
+    def file_outcomes(self, log: FleetLog) -> DataFrame:
+        """Each file's date format, verdict and span of time, and how many days its site has reported."""
+        files = log.files().join(self.progress.last_reported(), "site_id", "left")
+        reported = F.coalesce("days_committed", F.lit(0)).alias("reported_days")
+        verdict = ("date_format", "events", "bad_lines", "accepted", "first_ts", "last_ts")
+        return files.select("file_id", "site_id", *verdict, reported)
+
+    def _record_failures(self, failures: DataFrame) -> None:
+        failed = Lookup.of(failures)
+        self.failed_sites = failed.count
+        if failed or self.failures.exists():
+            self.failures.overwrite(failed.rows)
+        if failed:
+            logger.warning("%d sites are left out; see %s", self.failed_sites, self.failures.path)
+
+
+def failures_of(control: DataFrame, rejected_files: DataFrame) -> DataFrame:
+    """One row per site with an unreadable control date or a rejected file, even if it is not due."""
+    files = rejected_files.groupBy("site_id").agg(
+        F.count("*").alias("rejected_files"),
+        F.sum("bad_lines").alias("bad_lines"),
+        F.min(F.struct("synced_on", "file_id", "file_name", "missing_columns")).alias("earliest"),
+    )
+    withheld = pending_dates(control).groupBy("site_id").agg(F.count("*").alias("withheld_days"))
+    bad_status = F.when(F.col("status").isin(BAD_REPORT_DATE, BAD_SYNC_DATE), F.col("status"))
+    reason = F.coalesce(bad_status, F.when(F.isnotnull("earliest"), REJECTED_FILE))
+    return (
+        control.join(files, "site_id", "full")
+        .where(F.isnotnull(reason))
+        .join(withheld, "site_id", "left")
+        .fillna(0, ["rejected_files", "bad_lines", "withheld_days"])
+        .select("site_id", reason.alias("reason"), "rejected_files", "bad_lines", "earliest.*", "withheld_days")
+    )
+
 
 def run_daily_report(
     spark: SparkSession,
     input_folder: str,
     output: str,
     state: str,
-    landing: str | None = None,
+    landing: str | DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
-    documents: bool = False,
+    documents: bool = True,
     attempt: int = 1,
+    time_format: TimeFormats | str = DETECTED,
 ) -> DailyRun:
     """The entry point for a scheduler.
 
-    New files are streamed from the `landing` folder if one is given, and otherwise taken from the
-    `log_files` table. A rejected file blocks its site until it is withdrawn from there.
+    New files come from `landing`, a folder that is streamed or a table of deliveries, and by default
+    from the `log_files` table. A rejected file blocks its site until it is corrected or taken away
+    there, or is withdrawn from the stored log.
     """
     inputs = Inputs(spark, input_folder)
     log = stored_log(inputs, state)
-    if landing:
+    had_files = log.last_batch() > 0
+    if isinstance(landing, str):
         folder = LandingFolder(spark, landing)
-        FileIntake(log).catch_up(folder)
+        FileIntake(log, time_format).catch_up(folder)
         files = folder.files()
     else:
-        files = inputs.log_files
-        log.take_in(delivered_lines(files))
+        files = inputs.log_files if landing is None else landing
+        log.take_in(delivered_lines(files), time_format)
+    if had_files:
+        log.withdraw(log.rejected().join(files.select("file_id"), "file_id", "left_anti"), for_good=False)
     job = DailyRun(spark, output, state, rules, documents)
-    job.run(log.read(), inputs.site_settings, inputs.sync_marks, log.rejected_among(files), attempt)
+    job.run(log, inputs.site_settings, inputs.sync_marks, attempt)
     return job
 
 
-def stored_log(inputs: Inputs, state: str) -> StoredLog:
+def stored_log(inputs: Inputs, state: str) -> FleetLog:
     """The log that the daily run reports from: the input's events and those added from files."""
-    return StoredLog(inputs.spark, f"{state}/log", inputs.machine_log)
+    return FleetLog(inputs.spark, f"{state}/log", inputs.machine_log)
+
+
+def _read(table: Table, days: Scope | None) -> DataFrame:
+    return table.read() if days is None else table.read_inside(days)

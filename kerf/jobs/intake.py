@@ -1,19 +1,22 @@
 """Loading CSV files into a typed log that is stored by day."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerf.distributed.execution import run_together
+from kerf.distributed.paths import Folder
 from kerf.distributed.scope import Scope
 from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import lookup_join
+from kerf.distributed.skew import Lookup, lookup_join
 from kerf.operators.events import restrict_to_days, with_report_date
 from kerf.operators.merge import new_events
 from kerf.schema import EVENT_FIELDS, SITE_DAY
-from kerf.sources.csv_log import bad_lines_of, events_of, parse_lines, verdicts_of
-from kerf.sources.table import Table
+from kerf.sources.csv_log import bad_lines_of, describe_files, events_of, parse_lines, verdicts_of
+from kerf.sources.table import SITE_BUCKET, Table
+from kerf.sources.time_formats import ISO, TimeFormats
 
 FILE_EVENTS = (
     "file_id bigint, line_no bigint, site_id bigint, synced_on date, "
@@ -26,6 +29,8 @@ VERDICTS = (
     "file_id bigint, site_id bigint, synced_on date, file_name string, missing_columns string, "
     "data_lines bigint, events bigint, bad_lines bigint, undated_lines bigint, accepted boolean"
 )
+FILES = f"{VERDICTS}, first_ts timestamp_ntz, last_ts timestamp_ntz, date_format string, fingerprint bigint"
+FILE_DAYS = "file_id bigint, site_id bigint, synced_on date, report_date date"
 
 
 class WorkingCopy:
@@ -40,16 +45,22 @@ class WorkingCopy:
         self.spark = spark
         self.events = Table(spark, f"{root}/events", FILE_EVENTS)
         self.quarantine = Table(spark, f"{root}/quarantine", BAD_LINES, ("synced_on",))
+        self._file_days = Table(spark, f"{root}/file_days", FILE_DAYS, (SITE_BUCKET,))
 
     def stage(self, lines: DataFrame, time_format: str | None = None) -> None:
-        """Store the files' rows in place of those staged from them before; other files' rows stay."""
+        """Store the files' rows in place of those staged from them before; other files' rows stay.
+
+        A list of the days that each file has ever had says where to look for those.
+        """
         parsed = materialize(parse_lines(lines, time_format))
-        files = parsed.where(F.col("kind") == "header").select("file_id")
+        place = self._file_days.schema.names
+        places = materialize(with_report_date(parsed).select(place).distinct())
+        self._file_days.append_new(places, place)
+        places = self._file_days.read().join(places.select("file_id"), "file_id", "left_semi")
 
         def restage(table: Table, rows: DataFrame) -> None:
-            keys = ["file_id", *table.partition_by]
-            earlier = table.read().select(*keys).distinct().join(files, "file_id", "left_semi")
-            table.replace(rows, Scope.touched_by(rows.select(*keys).unionByName(earlier), keys))
+            keys = ["file_id", "site_id", table.partition_by[0]]
+            table.replace(rows, Scope.touched_by(places.dropna(subset=keys), keys))
 
         run_together(
             self.spark,
@@ -80,17 +91,17 @@ class WorkingCopy:
 class StoredLog:
     """A log that grows by whole files, each of which is loaded exactly once.
 
-    Each intake is a numbered batch with partitions of its own. Its file verdicts are written last,
-    and only they use up the number, so a batch that broke off is overwritten by its retry.
+    Each intake is a numbered batch, whose rows count once it is marked finished. Those of a batch
+    that broke off stay invisible, and its files are loaded again under a new number.
 
     Args:
         history: Older events that are kept elsewhere. They are part of the log but not copied.
         skip_resent: Whether to leave out events that the log or an earlier file already holds.
 
     Attributes:
-        events: The loaded events, by day.
-        quarantine: The faulty lines.
-        verdicts: One row per loaded file, accepted or not.
+        events: The events of all batches, by day.
+        quarantine: The faulty lines of all batches.
+        verdicts: One row per file and batch, accepted or not.
     """
 
     def __init__(
@@ -100,61 +111,77 @@ class StoredLog:
         history: DataFrame | None = None,
         skip_resent: bool = True,
     ) -> None:
-        def batched(name: str, columns: str, *partition_by: str) -> Table:
-            columns = f"{columns}, batch_id bigint"
-            return Table(spark, f"{root}/{name}", columns, (*partition_by, "batch_id"))
-
         self.spark = spark
         self.root = root
-        self.events = batched("events", f"seq bigint, {FILE_EVENTS}", "report_date")
-        self.quarantine = batched("quarantine", BAD_LINES)
-        self.verdicts = batched("verdicts", VERDICTS)
+        self.events = Table(spark, f"{root}/events", f"seq bigint, {FILE_EVENTS}, batch_id bigint")
+        self.quarantine = Table(spark, f"{root}/quarantine", f"{BAD_LINES}, batch_id bigint", (SITE_BUCKET,))
+        self.verdicts = Table(spark, f"{root}/verdicts", f"{FILES}, batch_id bigint", (SITE_BUCKET,))
+        self._batches = Folder(spark, f"{root}/batches")
         self._history = history
         self._skip_resent = skip_resent
 
     def read(self) -> DataFrame:
-        """The whole log, without the rows of an intake that has not finished."""
-        return self._read_through(self._last_batch())
+        """The whole log."""
+        loaded = self._counting(self.events.read()).drop("batch_id")
+        if self._history is None:
+            return loaded
+        return loaded.unionByName(with_report_date(self._history), allowMissingColumns=True)
+
+    def files(self) -> DataFrame:
+        """The verdict on each loaded file."""
+        return self._counting(self.verdicts.read())
+
+    def bad_lines(self) -> DataFrame:
+        """The faulty lines of the loaded files."""
+        return self._counting(self.quarantine.read())
+
+    def last_batch(self) -> int:
+        """The number of the last finished batch; 0 without any."""
+        return max(map(int, self._batches.names("finished")), default=0)
 
     def seed(self, log: DataFrame) -> None:
-        """Copy in an existing log as batch 0, ahead of all files."""
-        origin = {"file_id": F.lit(None).cast("long"), "line_no": F.lit(None).cast("long")}
-        self.events.write_batch(with_report_date(log).withColumns(origin), 0)
+        """Copy in an existing log ahead of all files, unless something has been loaded already."""
+        if not self.last_batch():
+            origin = {"file_id": F.lit(None).cast("long"), "line_no": F.lit(None).cast("long")}
+            self._add_batch({self.events: with_report_date(log).withColumns(origin)})
 
-    def take_in(self, lines: DataFrame, time_format: str | None = None) -> None:
+    def take_in(self, lines: DataFrame, time_format: TimeFormats | str | None = None) -> None:
         """Load the files that have not been loaded yet, and quarantine their faulty lines."""
-        last_batch = self._last_batch()
-        if last_batch:
-            loaded = self.verdicts.read().select("file_id")
-            lines = lookup_join(lines, loaded, ["file_id"], "left_anti")
-        parsed = materialize(parse_lines(lines, time_format))
-        if parsed.isEmpty():
+        if self.verdicts.exists():
+            lines = lookup_join(lines, self.files().select("file_id"), ["file_id"], "left_anti")
+        parsed, files = examine_files(lines, time_format)
+        if not files:
             return
         events = with_report_date(events_of(parsed))
         if self._skip_resent:
-            days = Scope.touched_by(events, SITE_DAY)
-            events = new_events(events, restrict_to_days(self._read_through(last_batch), days))
-        events = events.withColumn("seq", F.lit(None).cast("long"))
-        batch = last_batch + 1
-        run_together(
-            self.spark,
-            [
-                partial(self.events.write_batch, events, batch),
-                partial(self.quarantine.write_batch, bad_lines_of(parsed), batch),
-            ],
-        )
-        self.verdicts.write_batch(verdicts_of(parsed), batch)
+            events = new_events(events, restrict_to_days(self.read(), Scope.touched_by(events, SITE_DAY)))
+        self._add_batch({self.events: events, self.quarantine: bad_lines_of(parsed), self.verdicts: files.rows})
 
-    def rejected_among(self, files: DataFrame) -> DataFrame:
-        """The verdicts on those of `files` that were not accepted."""
-        rejected = self.verdicts.read().where(~F.col("accepted"))
-        return rejected.join(files.select("file_id").distinct(), "file_id", "left_semi")
+    def compact(self) -> int:
+        """Merge the small files that the deliveries have left, and return how many partitions had any."""
+        tables = (self.events, self.quarantine, self.verdicts)
+        return sum(table.compact() for table in tables if table.exists())
+
+    def day_overview(self) -> DataFrame:
+        """What is stored of each day, and in how many `files`. Rows without a time form a day too."""
+        deliveries = self._counting(self.events.read()).groupBy("report_date", "site_id", "synced_on").agg(
+            F.count("*").alias("rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+        )
+        both = deliveries.unionByName(self.events.file_sizes(), allowMissingColumns=True)
+        return both.groupBy("report_date").agg(
+            F.sum("rows").alias("row_count"),
+            F.count_distinct("site_id").alias("sites"),
+            F.count_distinct("synced_on").alias("deliveries"),
+            F.min("first_seq").alias("first_seq"),
+            F.max("last_seq").alias("last_seq"),
+            F.sum("files").alias("files"),
+        )
 
     def file_overview(self) -> DataFrame:
         """What the log and the quarantine hold of each loaded file."""
         file = ["file_id", "site_id"]
         events = self.read().where(F.isnotnull("file_id")).select(*file, "ts")
-        lines = events.unionByName(self.quarantine.read().select(*file), allowMissingColumns=True)
+        lines = events.unionByName(self.bad_lines().select(*file), allowMissingColumns=True)
         return lines.groupBy(*file).agg(
             F.count("ts").alias("events"),
             F.count_if(F.isnull("ts")).alias("bad_lines"),
@@ -168,7 +195,7 @@ class StoredLog:
         held = self.read().groupBy(*delivery).agg(
             F.count("file_id").alias("added_rows"), F.count("*").alias("total_rows")
         )
-        with_events = self.verdicts.read().where(F.col("events") > 0)
+        with_events = self.files().where(F.col("events") > 0)
         offered = with_events.groupBy(*delivery).agg(F.sum("events").alias("offered_rows"))
         return (
             held.join(offered, delivery, "full")
@@ -182,14 +209,45 @@ class StoredLog:
             )
         )
 
-    def _last_batch(self) -> int:
-        return max(map(int, self.verdicts.partition_values()), default=0)
+    def _add_batch(self, additions: Mapping[Table, DataFrame]) -> None:
+        batch = max(map(int, self._batches.names("started")), default=0) + 1
+        self._batches.make(f"started/{batch}")
 
-    def _read_through(self, batch: int) -> DataFrame:
-        loaded = self.events.read().where(F.col("batch_id") <= batch).drop("batch_id")
-        if self._history is None:
-            return loaded
-        return loaded.unionByName(with_report_date(self._history), allowMissingColumns=True)
+        def add(table: Table, rows: DataFrame) -> None:
+            seq = F.col("seq") if "seq" in rows.columns else F.lit(None).cast("long")
+            table.append(rows.withColumns({"batch_id": F.lit(batch), "seq": seq}))
+
+        run_together(self.spark, [partial(add, *addition) for addition in additions.items()])
+        self._batches.make(f"finished/{batch}")
+
+    def _finished(self, rows: DataFrame) -> DataFrame:
+        finished = set(map(int, self._batches.names("finished")))
+        last = max(finished, default=0)
+        broken_off = set(range(1, last)) - finished
+        return rows.where((F.col("batch_id") <= last) & ~F.col("batch_id").isin(broken_off))
+
+    def _counting(self, rows: DataFrame) -> DataFrame:
+        """Those stored rows that are part of the log."""
+        return self._finished(rows)
+
+
+def examine_files(lines: DataFrame, time_format: TimeFormats | str | None) -> tuple[DataFrame, Lookup]:
+    """Parse lines and describe their files, and store both.
+
+    Only the files whose dates turn out to be in another format than ISO are parsed a second time.
+    """
+    formats = TimeFormats.of(time_format)
+    parsed = materialize(parse_lines(lines, formats))
+    date_format = F.coalesce(formats.declared(), "date_format")
+    files = Lookup.of(describe_files(parsed).withColumn("date_format", date_format))
+    is_other = formats.is_detected() & (F.coalesce("date_format", F.lit(ISO)) != ISO)
+    others = files.part("file_id", "date_format", where=is_other)
+    if others.rows.isEmpty():
+        return parsed, files
+    again = materialize(parse_lines(others.join_to(lines, "file_id")))
+    described = others.join_to(describe_files(again).drop("date_format"), "file_id")
+    parsed = others.join_to(parsed, "file_id", how="left_anti").unionByName(again)
+    return parsed, Lookup.of(files.rows.where(~is_other).unionByName(described))
 
 
 def accepted_events(lines: DataFrame, rejections_path: str) -> DataFrame:

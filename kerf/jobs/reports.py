@@ -1,6 +1,7 @@
-"""The stored reports: one table per section and an outbox, all by day."""
+"""The stored reports: one table per section, by day, and an outbox."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from kerf.distributed.execution import run_together
 from kerf.distributed.scope import Scope
 from kerf.documents.assembly import save_documents
+from kerf.documents.pdf import is_pdf
+from kerf.jobs.fleet_log import FleetLog
 from kerf.operators.outbox import notification_outbox
-from kerf.operators.report import Report, daily_report, mark_logged_days, report_timeline
+from kerf.operators.report import daily_report, survey_days
 from kerf.operators.schedule import last_reported_days, machine_roster
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY_FIELDS, SITE_DAY, TOTALS_FIELDS
-from kerf.sources.table import Table
+from kerf.sources.table import SITE_BUCKET, Table
 
 SECTIONS = {
     "totals": (
@@ -33,10 +36,18 @@ SECTIONS = {
     "turning_points": "segment_id bigint, start_ts timestamp_ntz, cycle_id bigint, direction int",
     "velocity": "segment_id bigint, start_ts timestamp_ntz, valid_to timestamp_ntz, vel double",
 }
+MESSAGE = (*SITE_DAY, "has_report", "subject", "body", "attachment", "sender", "recipients")
+DOCUMENT = {
+    "document_uri": "string",
+    "saved_name": "string",
+    "document_bytes": "bigint",
+    "machines": "bigint",
+    "detail_rows": "bigint",
+}
 OUTBOX = (
     "site_id bigint, report_date date, has_report boolean, subject string, body string, "
-    "attachment string, sender string, recipients string"
-)
+    "attachment string, sender string, recipients string, requeued boolean, "
+) + ", ".join(map(" ".join, DOCUMENT.items()))
 
 
 class ReportStore:
@@ -47,7 +58,7 @@ class ReportStore:
 
     Attributes:
         sections: The table of each section of `Report`, by name.
-        outbox: One message per site and reported day.
+        outbox: One message per site and reported day, with the place of its document if one is saved.
     """
 
     def __init__(self, spark: SparkSession, root: str, documents: bool = False) -> None:
@@ -56,33 +67,49 @@ class ReportStore:
             name: Table(spark, f"{root}/{name}", f"{MACHINE_DAY_FIELDS}, {columns}")
             for name, columns in SECTIONS.items()
         }
-        self.outbox = Table(spark, f"{root}/outbox", OUTBOX)
+        self.outbox = Table(spark, f"{root}/outbox", OUTBOX, (SITE_BUCKET,))
         self._documents = f"{root}/documents" if documents else None
 
-    def write(self, report: Report, days: Scope, sections: Iterable[str] = SECTIONS) -> None:
-        """Store the report of some site-days."""
-        run_together(
-            self.spark,
-            [partial(self.sections[name].replace, getattr(report, name), days) for name in sections],
-        )
-        if self._documents:
-            save_documents(report, self._documents)
-
     def rebuild(
         self,
         log: DataFrame,
         days: Scope,
         roster: DataFrame,
         rules: Rules = DEFAULT_RULES,
-        sections: Iterable[str] = SECTIONS,
-    ) -> None:
-        """Analyse some site-days and store their report, without messages or progress."""
-        timeline = report_timeline(log, days, roster, rules)
-        self.write(daily_report(timeline, mark_logged_days(log, days), roster), days, sections)
-
-    def queue_messages(self, logged_days: DataFrame, days: Scope) -> None:
-        """Store the message of each of some site-days."""
-        self.outbox.replace(notification_outbox(logged_days), days)
+        sections: Collection[str] = SECTIONS,
+    ) -> DataFrame:
+        """Analyse some site-days and store their reports. Returns the days, for `queue_messages`."""
+        timeline, logged_days = survey_days(log, days, roster, rules)
+        report = daily_report(timeline, logged_days, roster)
+        run_together(
+            self.spark,
+            [partial(self.sections[name].replace, getattr(report, name), days) for name in sections],
+        )
+        if not self._documents:
+            return logged_days
+        if "positions" in sections:
+            report = replace(report, positions=self.sections["positions"].read_inside(days))
+        return logged_days.join(save_documents(report, self._documents), list(SITE_DAY), "left")
+
+    def queue_messages(self, logged_days: DataFrame, days: Scope, requeued: bool = False) -> None:
+        """Store the message of each of some site-days, in place of any earlier one."""
+        unsaved = {name: F.lit(None).cast(kind) for name, kind in DOCUMENT.items() if name not in logged_days.columns}
+        messages = notification_outbox(logged_days).withColumns(unsaved | {"requeued": F.lit(requeued)})
+        self.outbox.replace(messages, days)
+
+    def checked_links(self) -> DataFrame:
+        """Each message's link to its document, and whether a PDF is really found there."""
+        return self.outbox.read().fillna(0, ["machines", "detail_rows"]).select(
+            *SITE_DAY,
+            "has_report",
+            "attachment",
+            "document_uri",
+            "saved_name",
+            "document_bytes",
+            is_pdf(F.col("document_uri")).alias("document_found"),
+            "machines",
+            "detail_rows",
+        )
 
     def inventory(self) -> DataFrame:
         """The number of rows and machines in every section of every stored report."""
@@ -103,10 +130,10 @@ class ReportStore:
 
 def reissue_last_report(
     store: ReportStore,
-    log: DataFrame,
+    log: FleetLog | DataFrame,
     settings: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    sections: Iterable[str] = SECTIONS,
+    sections: Collection[str] = SECTIONS,
 ) -> Scope:
     """Rebuild each site's last reported day from all events known by now, and return those days.
 
@@ -114,5 +141,6 @@ def reissue_last_report(
     messages stay as they are.
     """
     days = Scope.of(last_reported_days(settings), SITE_DAY)
-    store.rebuild(log, days, machine_roster(settings), rules, sections)
+    events = log.read_days(days) if isinstance(log, FleetLog) else log
+    store.rebuild(events, days, machine_roster(settings), rules, sections)
     return days

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerf.distributed.scope import Scope
 from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import lookup_join
+from kerf.distributed.skew import Lookup
 from kerf.functions.numeric import finite
-from kerf.schema import EVENT_IDENTITY, READINGS
+from kerf.schema import EVENT_IDENTITY, READINGS, SITE_DAY
 
 EVENT_KEY = ("event_hash", "event")
 
@@ -28,10 +29,17 @@ def new_events(delivered: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.min(source).alias("first"), F.max(source).alias("last"))
         .where(F.col("first") != F.col("last"))
     )
-    compared = lookup_join(keyed, materialize(resent.drop("last")), EVENT_KEY, "left")
+    compared = Lookup.of(resent.drop("last")).join_to(keyed, *EVENT_KEY, how="left")
     return compared.where(F.isnull("first") | (F.col("first") == source)).select(*delivered.columns)
 
 
+def without_resent(log: DataFrame) -> DataFrame:
+    """A log's own rows, which have no `file_id`, and the `new_events` among its rows from files."""
+    delivered, own = log.where(F.isnotnull("file_id")), log.where(F.isnull("file_id"))
+    rivals = Scope.touched_by(delivered, SITE_DAY).inside(own)
+    return own.union(materialize(new_events(delivered, rivals)))
+
+
 def _with_event_key(log: DataFrame) -> DataFrame:
     """Add the columns of `EVENT_KEY`, which are equal exactly for copies of one event.
 

@@ -1,15 +1,15 @@
 """The sections of the daily report, their texts and their order."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerf import wording
 from kerf.distributed.scope import Scope
-from kerf.distributed.scratch import materialize
+from kerf.distributed.scratch import materialize, measure
 from kerf.distributed.sequences import Sequences
-from kerf.distributed.skew import lookup_join
+from kerf.distributed.skew import Lookup, fits_broadcast
 from kerf.functions.labels import chart_name, clock_label, date_label, program_label, summary_text
 from kerf.functions.numeric import round_display
 from kerf.operators.cycles import cycle_summary, machine_totals, program_summary
@@ -17,7 +17,7 @@ from kerf.operators.events import is_service_user, restrict_to_days, restrict_to
 from kerf.operators.schedule import listed_machines
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
-from kerf.schema import COORDINATES, MACHINE_DAY, SITE_DAY
+from kerf.schema import COORDINATES, MACHINE, MACHINE_DAY, SITE_DAY
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,22 @@ def report_timeline(
     return Timeline.of(restrict_to_roster(restrict_to_days(log, days), roster), rules)
 
 
+def survey_days(
+    log: DataFrame, days: Scope, roster: DataFrame, rules: Rules = DEFAULT_RULES
+) -> tuple[Timeline, DataFrame]:
+    """The results of `report_timeline` and `mark_logged_days`, from one count per machine-day.
+
+    That count reads only key columns. It shows which days were logged, which machine-days are to
+    be analysed and whether any is oversized, so the analysis is the only other scan of the log.
+    """
+    counts = restrict_to_days(log, days).groupBy(*MACHINE_DAY).count()
+    sizes = {"largest": F.max("count"), "small": fits_broadcast(log.sparkSession, MACHINE_DAY)}
+    counts, found = measure(counts.join(listed_machines(roster), list(MACHINE), "left"), sizes)
+    listed = replace(days, rows=counts.where(F.isnotnull("position")), keys=MACHINE_DAY, small=found["small"])
+    timeline = replace(Timeline.of(restrict_to_days(log, listed), rules), largest=found["largest"] or 0)
+    return timeline, _with_has_events(days, counts)
+
+
 def daily_report(timeline: Timeline, days: DataFrame, roster: DataFrame) -> Report:
     """Build all sections. The segments are computed and stored once, and five sections read them.
 
@@ -57,8 +73,7 @@ def daily_report(timeline: Timeline, days: DataFrame, roster: DataFrame) -> Repo
 
 def mark_logged_days(log: DataFrame, days: Scope) -> DataFrame:
     """Add `has_events` to site-days. Any row counts, even of a service account or odd machine."""
-    logged = restrict_to_days(log, days).groupBy(*SITE_DAY).agg(F.lit(True).alias("has_events"))
-    return days.rows.join(logged, list(SITE_DAY), "left").fillna({"has_events": False})
+    return _with_has_events(days, restrict_to_days(log, days))
 
 
 def idle_days(log: DataFrame, days: Scope) -> DataFrame:
@@ -164,7 +179,7 @@ def report_order(report: Report) -> DataFrame:
         "programs",
         (F.col("programs") + F.col("segments") + 1).alias("lines"),
     )
-    entries = (
+    entries = Lookup.of(
         Sequences.of(materialize(outline), ["site_id"], ["report_date", "position"])
         .with_running_sum("last_line", "lines")
         .rows.withColumn("first_line", F.col("last_line") - F.col("lines") + 1)
@@ -174,11 +189,16 @@ def report_order(report: Report) -> DataFrame:
     )
     detail = report.detail.select(*MACHINE_DAY, F.lit("detail").alias("section"), "segment_id")
     tables = programs.unionByName(detail, allowMissingColumns=True)
-    lines = lookup_join(tables, entries, MACHINE_DAY, "inner").unionByName(
-        entries.withColumn("section", F.lit("totals")), allowMissingColumns=True
+    lines = entries.join_to(tables, *MACHINE_DAY).unionByName(
+        entries.rows.withColumn("section", F.lit("totals")), allowMissingColumns=True
     )
     place = F.coalesce("program_no", F.col("programs") + F.col("segment_id"), F.lit(0))
     line_no = (F.col("first_line") + place).alias("line_no")
     return lines.select(
         "site_id", line_no, "report_date", "position", "machine", "section", "program", "segment_id"
     )
+
+
+def _with_has_events(days: Scope, events: DataFrame) -> DataFrame:
+    logged = events.groupBy(*SITE_DAY).agg(F.lit(True).alias("has_events"))
+    return days.rows.join(logged, list(SITE_DAY), "left").fillna({"has_events": False})

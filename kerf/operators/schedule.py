@@ -70,10 +70,9 @@ def pending_dates(control: DataFrame) -> DataFrame:
     generation date, so that a repeated run gives the same documents.
     """
     days = F.sequence(F.date_add("last_report", 1), F.date_sub("last_sync", 1))
-    has_roster = F.coalesce(F.exists("machine_names", F.isnotnull), F.lit(False))
     return (
         reports_due(control)
-        .withColumn("has_roster", has_roster)
+        .withColumn("has_roster", _has_roster())
         .withColumn("report_date", F.explode(days))
         .where(is_report_day("report_date"))
         .select(
@@ -90,13 +89,20 @@ def pending_dates(control: DataFrame) -> DataFrame:
 
 def last_reported_days(settings: DataFrame) -> DataFrame:
     """Each site's last reported day, if readable, described for a report that is generated today."""
-    return (
-        with_last_report(settings)
-        .where(F.isnotnull("last_report"))
-        .select(
-            "site_id",
-            F.col("last_report").alias("report_date"),
-            report_name("report_file_base_name", "last_report").alias("report_name"),
-            F.current_date().alias("generated_on"),
-        )
+    days = with_last_report(settings).select("site_id", F.col("last_report").alias("report_date"))
+    return describe_days(days.where(F.isnotnull("report_date")), settings)
+
+
+def describe_days(days: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add to site-days what `pending_dates` tells about them, for reports that are generated today."""
+    return days.join(settings, "site_id").select(
+        *days.columns,
+        report_name("report_file_base_name", "report_date").alias("report_name"),
+        F.current_date().alias("generated_on"),
+        _has_roster().alias("has_roster"),
+        "mail",
     )
+
+
+def _has_roster() -> Column:
+    return F.coalesce(F.exists("machine_names", F.isnotnull), F.lit(False))

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerf.distributed.scope import Scope
-from kerf.distributed.scratch import scratch_folder
+from kerf.distributed.scratch import lasting_folder, scratch_folder
 from kerf.documents.assembly import save_documents
 from kerf.jobs.activity import ActivityStore
-from kerf.jobs.daily import run_daily_report
+from kerf.jobs.daily import DailyRun, run_daily_report
 from kerf.jobs.progress import Progress
-from kerf.jobs.reports import ReportStore
+from kerf.jobs.reports import MESSAGE, ReportStore
 from kerf.operators import report, schedule
 from kerf.schema import HEADLINE_FIGURES, MACHINE_DAY, SITE_DAY
 from kerf.sources.inputs import Inputs
+from kerf.sources.time_formats import ISO_ONLY
 
 ROSTER_ENTRY = (*SITE_DAY, "position", "machine")
 
@@ -64,9 +65,17 @@ def report_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_document(spark: SparkSession, folder: str) -> DataFrame:
-    """Save each pending report as a PDF file, and list the files."""
+    """Save each pending report as a PDF file that outlives the session, and list the files."""
     inputs = Inputs(spark, folder)
-    return save_documents(_report(inputs, _pending(inputs)), scratch_folder(spark, "documents"))
+    return save_documents(_report(inputs, _pending(inputs)), lasting_folder(spark, "documents"))
+
+
+def outbox_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each pending report, link its message to the file, and check every link."""
+    inputs = Inputs(spark, folder)
+    store, days = ReportStore(spark, lasting_folder(spark, "reports"), documents=True), _pending(inputs)
+    store.queue_messages(store.rebuild(inputs.machine_log, days, _roster(inputs), sections=["totals"]), days)
+    return store.checked_links()
 
 
 def write_daily_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +92,7 @@ def notification_outbox(spark: SparkSession, folder: str) -> DataFrame:
     days = _pending(inputs)
     store = ReportStore(spark, scratch_folder(spark, "reports"))
     store.queue_messages(report.mark_logged_days(inputs.machine_log, days), days)
-    return store.outbox.read()
+    return store.outbox.read().select(*MESSAGE)
 
 
 def backfill_pending_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +121,20 @@ def commit_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Do the whole scheduled run, and give an overview of every reported day."""
+    """Do the scheduled run, without PDF files, and give an overview of every reported day."""
+    return _daily_run(spark, folder).overview()
+
+
+def failed_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The sites that the scheduled run leaves out: why, the file to mend first, and the days held back."""
+    return _daily_run(spark, folder).failures.read()
+
+
+def _daily_run(spark: SparkSession, folder: str) -> DailyRun:
     root = scratch_folder(spark, "daily")
-    return run_daily_report(spark, folder, f"{root}/output", f"{root}/state").overview()
+    return run_daily_report(
+        spark, folder, f"{root}/output", f"{root}/state", documents=False, time_format=ISO_ONLY
+    )
 
 
 def _control(inputs: Inputs) -> DataFrame:
@@ -130,12 +150,11 @@ def _roster(inputs: Inputs) -> DataFrame:
 
 
 def _fleet(inputs: Inputs) -> DataFrame:
-    log, days, roster = inputs.machine_log, _pending(inputs), _roster(inputs)
-    totals = report.report_timeline(log, days, roster).totals
-    return report.fleet_report(totals, report.mark_logged_days(log, days), roster)
+    roster = _roster(inputs)
+    timeline, days = report.survey_days(inputs.machine_log, _pending(inputs), roster)
+    return report.fleet_report(timeline.totals, days, roster)
 
 
 def _report(inputs: Inputs, days: Scope) -> report.Report:
-    log, roster = inputs.machine_log, _roster(inputs)
-    timeline = report.report_timeline(log, days, roster)
-    return report.daily_report(timeline, report.mark_logged_days(log, days), roster)
+    roster = _roster(inputs)
+    return report.daily_report(*report.survey_days(inputs.machine_log, days, roster), roster)

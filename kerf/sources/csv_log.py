@@ -11,8 +11,8 @@ header is line 1; an empty file has an empty header.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerf.functions.clock import parse_event_time
 from kerf.functions.columns import computed_once
+from kerf.sources.time_formats import TimeFormats, best_date_format, other_date_formats
 
 FILE = ("file_id", "site_id", "synced_on", "file_name")
 
@@ -84,12 +84,15 @@ def delivered_lines(log_files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, time_format: str | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, time_format: TimeFormats | str | None = None) -> DataFrame:
     """Type each line's fields and decide its `kind`: header, blank, bad, undated or event.
 
     A bad line keeps its text and gets the first `reason` that applies: header, shape, time or
-    position. `time_format` is a Spark datetime pattern for logs whose times are not ISO.
+    position. Times are ISO unless `time_format`, or a `date_format` column of the lines, says
+    otherwise. With detection on, `also_fits` notes the date formats that suit an unreadable time.
     """
+    formats = TimeFormats.of(time_format)
+    date_format = F.col("date_format") if "date_format" in lines.columns else None
     line, layout, text = F.col("line"), F.col("layout"), F.col("text")
 
     def field(name: str) -> Column:
@@ -103,7 +106,7 @@ def parse_lines(lines: DataFrame, time_format: str | None = None) -> DataFrame:
         return text[name].isNotNull() & F.isnull(name)
 
     values = {
-        "ts": parse_event_time(text["ts"], time_format),
+        "ts": formats.parse(text["ts"], date_format),
         **{name: number(name) for name in ("x", "y", "feed_override")},
         **{name: text[name] for name in ("program", "user_name", "machine")},
     }
@@ -122,7 +125,8 @@ def parse_lines(lines: DataFrame, time_format: str | None = None) -> DataFrame:
         .when(F.isnull("ts"), "undated")
         .otherwise("event")
     )
-    outcome = computed_once(F.struct(kind.alias("kind"), "reason", *HEADERS))
+    also_fits = F.when(formats.is_detected() & (F.col("reason") == "time"), other_date_formats(text["ts"]))
+    outcome = computed_once(F.struct(kind.alias("kind"), "reason", *HEADERS, also_fits.alias("also_fits")))
     return (
         lines.withColumn("fields", split_fields(line))
         .withColumn("text", F.struct(*map(field, HEADERS)))
@@ -130,6 +134,7 @@ def parse_lines(lines: DataFrame, time_format: str | None = None) -> DataFrame:
         .withColumn("reason", reason)
         .withColumn("outcome", outcome)
         .select(*FILE, "deliveries", "layout.missing", "line_no", "line", "outcome.*")
+        .withColumn("line_hash", F.xxhash64("line_no", line))
         .withColumn("line", F.when(F.isnotnull("reason"), line))
     )
 
@@ -146,7 +151,7 @@ def bad_lines_of(parsed: DataFrame) -> DataFrame:
     return bad.select("file_id", "line_no", "site_id", "synced_on", "reason", "line")
 
 
-def verdicts_of(parsed: DataFrame) -> DataFrame:
+def verdicts_of(parsed: DataFrame, *further: Column) -> DataFrame:
     """Account for each file's lines. A file is accepted if it lacks no column and has no fault."""
     kind = F.col("kind")
     counted = parsed.groupBy(*FILE, "deliveries", F.col("missing").alias("missing_columns")).agg(
@@ -154,6 +159,20 @@ def verdicts_of(parsed: DataFrame) -> DataFrame:
         F.count_if(kind == "event").alias("events"),
         F.count_if(kind == "bad").alias("bad_lines"),
         F.count_if(kind == "undated").alias("undated_lines"),
+        *further,
     )
     accepted = (F.col("missing_columns") == "") & (F.col("bad_lines") == 0)
     return counted.withColumn("accepted", accepted)
+
+
+def describe_files(parsed: DataFrame) -> DataFrame:
+    """`verdicts_of`, with each file's span of time, best date format and a fingerprint of its text."""
+    event_time = F.when(F.col("kind") == "event", F.col("ts"))
+    was_read = F.isnotnull("ts") & F.coalesce(F.col("reason") == "position", F.lit(True))
+    return verdicts_of(
+        parsed,
+        F.min(event_time).alias("first_ts"),
+        F.max(event_time).alias("last_ts"),
+        best_date_format(was_read, F.col("also_fits")).alias("date_format"),
+        F.bit_xor("line_hash").alias("fingerprint"),
+    )

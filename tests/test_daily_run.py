@@ -102,6 +102,7 @@ def test_daily_run_reports_healthy_sites_and_then_has_nothing_to_do(spark, input
         (2, "rejected_file", 2),
         (3, "bad_sync_date", None),
     ]
+    assert tuples(job.store.checked_links(), "has_report", "document_found") == [(False, False), *[(True, True)] * 3]
     stored = file_listing(tmp_path)
     assert run_daily_report(spark, *folders).failed_sites == 2
     assert file_listing(tmp_path) == stored
@@ -138,10 +139,10 @@ def test_a_site_recovers_when_its_rejected_file_is_withdrawn(spark, inputs, tmp_
     empty_file = land(landing, delivery(2, "", site_id=2))
     folders = (inputs.folder, str(tmp_path / "output"), str(tmp_path / "state"), str(landing))
 
-    job = run_daily_report(spark, *folders)
+    job = run_daily_report(spark, *folders, documents=False)
     assert tuples(job.active_machines(), "site_id", "report_date") == [(1, DAY), (1, day(3))]
     empty_file.unlink()
-    job = run_daily_report(spark, *folders)
+    job = run_daily_report(spark, *folders, documents=False)
     assert tuples(job.active_machines(), "site_id", "cycles") == [(1, 1), (1, 2), (2, 1)]
 
 
