@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerf.analytics.polyline import significant_points
+from kerf.analytics.polyline import POINT, simplify_across_tasks, simplify_in_tasks
+from kerf.distributed.sequences import Sequences
 from kerf.functions.aggregates import first_known, last_known
 from kerf.functions.clock import floor_time
 from kerf.operators.events import arrival_order, order_events
@@ -42,31 +43,23 @@ def sample_chart_points(events: DataFrame, points: int = 100, seed: int = 0) ->
     return strata.agg(F.count("*").alias("weight"), *drawn)
 
 
-def simplify_toolpaths(
-    pass_steps: DataFrame, tolerance_mm: float = 1.0, block_steps: int = 100_000
-) -> DataFrame:
-    """The few points of each pass that keep its shape within a tolerance.
+def simplify_toolpaths(pass_steps: Sequences, tolerance_mm: float = 1.0) -> DataFrame:
+    """The few points of each pass that keep its shape within a tolerance, however long it is."""
+    keys = [*MACHINE_DAY, "run_id", "segment_id"]
+    retained = simplify_in_tasks(_pass_points(pass_steps.whole, keys), keys, tolerance_mm)
+    if pass_steps.sliced is not None:
+        retained = retained.union(simplify_across_tasks(_pass_points(pass_steps.sliced, keys), keys, tolerance_mm))
+    return retained.drop("run_id")
 
-    A pass of more than `block_steps` steps is simplified block by block, which keeps a task's input
-    bounded. Every block retains its own ends, so the tolerance holds across blocks too.
-    """
-    point = ["step_no", "ts", "x", "y"]
+
+def _pass_points(steps: DataFrame, keys: list[str]) -> DataFrame:
+    """The start of every step and the end of each pass's last, as far as they have a position."""
     closing = F.struct(
         (F.col("step_no") + 1).alias("step_no"),
         F.col("end_ts").alias("ts"),
         F.col("next_x").alias("x"),
         F.col("next_y").alias("y"),
     )
-    place = F.col("step_no") - F.col("first_step_no")
-    points = F.array(F.struct(*point), F.when(place == F.col("steps") - 1, closing))
-    block = F.floor(place / block_steps).alias("block")
-    paths = (
-        pass_steps.select(*MACHINE_DAY, "run_id", "segment_id", block, F.inline(points))
-        .where(F.isnotnull("x") & F.isnotnull("y"))
-        .groupBy(*MACHINE_DAY, "run_id", "segment_id", "block")
-        .agg(F.sort_array(F.collect_list(F.struct(*point))).alias("path"))
-    )
-    path = F.col("path")
-    chosen = paths.withColumn("chosen", significant_points(path["x"], path["y"], tolerance_mm))
-    retained = F.transform("chosen", lambda index: path[index])
-    return chosen.select(*MACHINE_DAY, "segment_id", F.inline(retained))
+    is_last = F.col("step_no") - F.col("first_step_no") == F.col("steps") - 1
+    points = steps.select(*keys, F.inline(F.array(F.struct(*POINT), F.when(is_last, closing))))
+    return points.where(F.isnotnull("x") & F.isnotnull("y"))

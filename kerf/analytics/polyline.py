@@ -1,53 +1,128 @@
-"""Line simplification after Douglas and Peucker (1973), for a whole batch of paths at once."""
+"""Line simplification after Douglas and Peucker (1973), for paths of any length.
+
+A stretch of a path is split at its farthest point for as long as that is out of tolerance. Stretches
+that fit a task are finished there, a whole batch at once. Longer ones are split by aggregations
+first. Both do the same arithmetic, so the retained points do not depend on the size of a task.
+
+On a zigzag every such split would peel off just one point. So where a stretch is still long after
+many splits, every eighth one is made in the middle instead.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.distributed.execution import send_with_tasks
+from kerf.distributed.scratch import materialize
+from kerf.distributed.skew import Lookup, max_group_rows
 
 send_with_tasks(__name__)
 
+POINT = ("step_no", "ts", "x", "y")
+LONG_STEPS, MANY_SPLITS, HALVE_EVERY = 1024, 16, 8
+
 
-def significant_points(xs: Column, ys: Column, tolerance: float) -> Column:
-    """The indexes of the points to retain of a path that is given as two non-empty arrays."""
+def simplify_in_tasks(points: DataFrame, keys: Sequence[str], tolerance: float, depth: int = 0) -> DataFrame:
+    """The retained points of paths, named by `keys`, that each fit a task."""
 
     @F.arrow_udf("array<int>")
-    def choose(x: pa.Array, y: pa.Array) -> pa.Array:
+    def choose(step_no: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
         bounds = np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy())])
-        points = x.flatten().to_numpy() + 1j * y.flatten().to_numpy()
-        kept = np.flatnonzero(_retain(points, bounds[:-1], bounds[1:] - 1, tolerance))
+        values = (column.flatten().to_numpy() for column in (step_no, x, y))
+        kept = np.flatnonzero(_retain(*values, bounds, tolerance, depth))
         offsets = np.searchsorted(kept, bounds)
         within_path = kept - np.repeat(bounds[:-1], np.diff(offsets))
         return pa.ListArray.from_arrays(offsets.astype("int32"), within_path.astype("int32"))
 
-    return choose(xs, ys)
+    paths = points.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*POINT))).alias("path"))
+    chosen = paths.withColumn("chosen", choose("path.step_no", "path.x", "path.y"))
+    return chosen.select(*keys, F.inline(F.transform("chosen", lambda index: F.col("path")[index])))
+
+
+def simplify_across_tasks(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
+    """The same for paths that may be longer than a task can hold."""
+    stretch, fits = [*keys, "from_step"], F.col("points") <= max_group_rows(points.sparkSession)
+    step_no, first, last = F.col("step_no"), F.col("first"), F.col("last")
+    points, retained = points.withColumn("from_step", F.lit(0).cast("long")), []
+    for depth in count():
+        points = materialize(points.select(*stretch, *POINT))
+        ends = Lookup.of(
+            points.groupBy(stretch).agg(
+                F.count("*").alias("points"),
+                F.min(F.struct(*POINT)).alias("first"),
+                F.max(F.struct(*POINT)).alias("last"),
+            )
+        )
+        if not ends:
+            retained.append(points)
+            return reduce(DataFrame.union, (part.select(*keys, *POINT) for part in retained)).distinct()
+        placed = ends.join_to(points, *stretch)
+        retained.append(simplify_in_tasks(placed.where(fits), stretch, tolerance, depth))
+        retained.append(ends.rows.select(*keys, F.inline(F.array(first, last))))
+
+        gap = _squared_gap(F.col("x"), F.col("y"), first.x, first.y, last.x, last.y, _share_of_columns)
+        gap = F.nanvl(gap, F.lit(np.inf))
+        halved = F.lit(_halves(depth)) & (last.step_no - first.step_no > LONG_STEPS)
+        merit = F.when(halved, -F.abs(2 * step_no - first.step_no - last.step_no)).otherwise(gap)
+        inner = placed.where(~fits & (step_no > first.step_no) & (step_no < last.step_no))
+        best = inner.groupBy(stretch).agg(
+            F.max(gap).alias("gap"), F.max_by(step_no, F.struct(merit, -step_no)).alias("split")
+        )
+        split = F.col("split")
+        sides = F.array(F.when(step_no <= split, F.col("from_step")), F.when(step_no >= split, split))
+        points = Lookup.of(best.where(F.col("gap") > tolerance**2)).join_to(points, *stretch)
+        points = points.withColumn("from_step", F.explode(F.array_compact(sides)))
 
 
-def _retain(points: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float) -> np.ndarray:
-    """Split all stretches `first` to `last` at their farthest point until none is too far."""
-    keep = np.zeros(len(points), dtype=bool)
+def _retain(
+    step_no: np.ndarray, x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance: float, depth: int
+) -> np.ndarray:
+    """Which points to keep of the stretches between `bounds`, which have been split `depth` times."""
+    keep, first, last = np.zeros(len(x), dtype=bool), bounds[:-1], bounds[1:] - 1
     keep[first] = keep[last] = True
     while (has_inner := last - first > 1).any():
         first, last = first[has_inner], last[has_inner]
         sizes = last - first - 1
         starts = np.cumsum(sizes) - sizes
         stretch = np.repeat(np.arange(len(sizes)), sizes)
-        inner = np.arange(sizes.sum()) + (first + 1 - starts)[stretch]
+        inner, a, b = np.arange(sizes.sum()) + (first + 1 - starts)[stretch], first[stretch], last[stretch]
 
-        distance = _distance_to_chord(points[inner], points[first][stretch], points[last][stretch])
-        worst = np.maximum.reduceat(distance, starts)
-        farthest = np.minimum.reduceat(np.where(distance < worst[stretch], len(points), inner), starts)
+        with np.errstate(all="ignore"):
+            merit = gap = _squared_gap(x[inner], y[inner], x[a], y[a], x[b], y[b], _share_of_arrays)
+        gap[np.isnan(gap)] = np.inf
+        if _halves(depth):
+            off_centre = np.abs(2 * step_no[inner] - step_no[a] - step_no[b])
+            merit = np.where(step_no[b] - step_no[a] > LONG_STEPS, -off_centre, gap)
+        beaten = merit < np.maximum.reduceat(merit, starts)[stretch]
+        best = np.minimum.reduceat(np.where(beaten, len(x), inner), starts)
 
-        split = ~(worst <= tolerance)
-        keep[farthest[split]] = True
-        first = np.concatenate([first[split], farthest[split]])
-        last = np.concatenate([farthest[split], last[split]])
+        split = np.maximum.reduceat(gap, starts) > tolerance**2
+        keep[best[split]] = True
+        first, last = np.append(first[split], best[split]), np.append(best[split], last[split])
+        depth += 1
     return keep
 
 
-def _distance_to_chord(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    chord, offset = end - start, point - start
-    along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real
-    return np.abs(offset - np.clip(along, 0, 1) * chord)
+def _halves(depth: int) -> bool:
+    return depth >= MANY_SPLITS and depth % HALVE_EVERY == 0
+
+
+def _squared_gap(x, y, start_x, start_y, end_x, end_y, share):
+    """The squared distance of points from a line segment, for columns and for arrays alike."""
+    chord_x, chord_y, x, y = end_x - start_x, end_y - start_y, x - start_x, y - start_y
+    along = share(x * chord_x + y * chord_y, chord_x * chord_x + chord_y * chord_y)
+    x, y = x - along * chord_x, y - along * chord_y
+    return x * x + y * y
+
+
+def _share_of_columns(part: Column, whole: Column) -> Column:
+    return F.least(F.greatest(F.nanvl(F.try_divide(part, whole), F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
+
+
+def _share_of_arrays(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return np.minimum(np.fmax(np.where(whole == 0, 0, part / whole), 0), 1)

@@ -133,7 +133,7 @@ def sample_chart_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def simplify_toolpaths(spark: SparkSession, folder: str) -> DataFrame:
     """The few points of each pass that keep its shape within one millimetre."""
-    return charts.simplify_toolpaths(load_timeline(spark, folder).pass_steps)
+    return charts.simplify_toolpaths(load_timeline(spark, folder).unnamed.ordered_pass_steps)
 
 
 def approx_step_quantiles(spark: SparkSession, folder: str) -> DataFrame:

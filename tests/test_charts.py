@@ -6,8 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kerf import Inputs, Timeline
+from kerf import Timeline
 from kerf.analytics import charts
+from kerf.analytics.polyline import simplify_across_tasks, simplify_in_tasks
+from kerf.distributed.skew import TASK_ROWS_SETTING
 from kerf.operators.events import kept_events
 from kerf.plans import analytics
 from kerf.schema import MACHINE_DAY
@@ -65,10 +67,32 @@ def test_toolpaths_keep_their_shape_with_few_points(spark, fleet, pass_points):
     assert len(retained) == pytest.approx(needed, rel=0.01)
 
 
-def test_toolpaths_keep_their_shape_across_blocks(spark, fleet, pass_points):
-    steps = Timeline.of(Inputs(spark, fleet).machine_log).pass_steps
-    retained = charts.simplify_toolpaths(steps, block_steps=4).toArrow().to_pandas()
-    assert_shapes_are_kept(retained, pass_points)
+def test_a_straight_pass_longer_than_a_task_keeps_its_two_ends(spark, configure):
+    configure({TASK_ROWS_SETTING: 100_000})
+    log = spark.range(250_001).selectExpr(
+        "id AS seq",
+        "TIMESTAMP_NTZ '2025-01-02 08:00:00' + id * INTERVAL 0.1 SECOND AS ts",
+        "id * 0.5D AS x",
+        "0D AS y",
+        "100D AS feed_override",
+        "'A' AS program",
+        "'OP' AS user_name",
+        "'M' AS machine",
+        "1L AS site_id",
+    )
+    retained = charts.simplify_toolpaths(Timeline.of(log).unnamed.ordered_pass_steps)
+    assert tuples(retained, "step_no") == [(1,), (250_001,)]
+
+
+def test_retained_points_do_not_depend_on_the_size_of_a_task(spark, configure, monkeypatch):
+    configure({TASK_ROWS_SETTING: 1300})
+    monkeypatch.setattr("kerf.analytics.polyline.MANY_SPLITS", 2)
+    monkeypatch.setattr("kerf.analytics.polyline.HALVE_EVERY", 2)
+    shapes = "explode(map('wave', 40 * sin(id / 300), 'zigzag', id % 2 * 9)) AS (shape, y)"
+    points = spark.range(1, 2400).selectExpr("id AS step_no", "id AS ts", "id * 2D AS x", shapes)
+    whole = simplify_in_tasks(points, ["shape"], 1.0)
+    assert tuples(simplify_across_tasks(points, ["shape"], 1.0)) == tuples(whole)
+    assert whole.where("shape = 'wave'").count() < 40
 
 
 def test_the_sample_has_one_real_event_of_each_stratum(spark, fleet):
