@@ -1,81 +1,144 @@
-"""Flagging passes whose traced shape departs from what their program usually traces."""
+"""Flagging cuts whose traced shape departs from what their program usually traces.
 
-from pyspark.sql import Column, DataFrame
+A *cut* is a pass together with those that resume it after a pause.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerf.analytics.geometry import is_measured, path_measures
 from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import lookup_join
+from kerf.distributed.skew import Lookup
 from kerf.functions.kinematics import norm
 from kerf.functions.labels import is_named
-from kerf.operators.runs import Measure
+from kerf.models.traces import aligned, median_traces, trace_distance, trace_of
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY
 
-# The measures of a shape, with the findings for too little and too much of each. None of them
-# depends on where on the bed the part lies, or on the direction of travel.
-SHAPE = {
+# The sizes of a shape, with the findings for too little and too much of each. None of them depends
+# on where on the bed the part lies, or on the direction of travel.
+SIZES = {
     "length_mm": ("cut_short", "overrun"),
     "breadth_mm": ("too_flat", "off_line"),
     "detour_mm": ("too_direct", "wandering"),
 }
+OTHER_SHAPE = "other_shape"
 
 # Differences below the greater of these are within the precision of the log.
 MIN_SPREAD_MM = 1.0
 MIN_SPREAD_OF_LENGTH = 0.02
 
+OUTLINE_POINTS = 128
+
 
 def pass_shapes(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each named pass's bounding box, long side first, and its travel beyond the straight line."""
-    measured = is_measured()
-    net = {f"net_{axis}": Measure(F.sum, F.when(measured, F.col(f"d{axis}"))) for axis in "xy"}
-    passes = Timeline.of(log, rules, path_measures() | net).passes
-    width, height = (F.col(f"{axis}_high") - F.col(f"{axis}_low") for axis in "xy")
-    sizes = (F.greatest(width, height), F.least(width, height), F.col("path_mm") - norm("net_x", "net_y"))
-    return passes.where(is_named("program", rules) & (F.col("path_steps") > 0)).select(
+    """Each cut of a named program: its bounding box, its travel beyond the straight line, its trace.
+
+    A pass resumes the one before it if it has the same program and direction, and starts where
+    that ended or at most a move too short to count further on.
+    """
+    in_order = Window.partitionBy(*MACHINE_DAY).orderBy("segment_id")
+    before = F.lag(F.struct("program", "direction", "start", "end")).over(in_order)
+    gap, heading = ([ahead[axis] - behind[axis] for axis in "xy"] for ahead, behind in ((F.col("start"), before.end), (before.end, before.start)))
+    resumes = (
+        (F.col("program") == before.program)
+        & (F.col("direction") == before.direction)
+        & (F.hypot(*gap) <= rules.min_run_s * rules.max_axis_speed)
+        & (gap[0] * heading[0] + gap[1] * heading[1] >= -MIN_SPREAD_MM * F.hypot(*heading))
+    )
+    passes = _outlined_passes(Timeline.of(log, rules)).withColumn("bridge_mm", F.when(resumes, F.hypot(*gap)))
+    cuts = (
+        passes.withColumn("cut", F.count_if(F.isnull("bridge_mm")).over(in_order))
+        .where(is_named("program", rules))
+        .groupBy(*MACHINE_DAY, "cut", "program")
+        .agg(
+            *(F.min(name).alias(name) for name in ("segment_id", "start_ts", "start")),
+            F.max("end").alias("end"),
+            F.count("*").alias("passes"),
+            F.sum(F.col("path_mm") + F.coalesce("bridge_mm", F.lit(0))).alias("path_mm"),
+            *((F.max(f"{axis}_high") - F.min(f"{axis}_low")).alias(f"{axis}_mm") for axis in "xy"),
+            F.sort_array(F.flatten(F.collect_list("outline"))).alias("outline"),
+        )
+    )
+    chord = F.hypot(*(F.col("end")[axis] - F.col("start")[axis] for axis in "xy"))
+    sizes = (F.greatest("x_mm", "y_mm"), F.least("x_mm", "y_mm"), F.col("path_mm") - chord)
+    return cuts.select(
         *MACHINE_DAY,
         "segment_id",
         "start_ts",
         "program",
-        *(F.round(size, 3).alias(name) for name, size in zip(SHAPE, sizes, strict=True)),
-    )
-
-
-def learn_shapes(shapes: DataFrame) -> DataFrame:
-    """Each program's number of passes and the quartiles of each measure, over the whole fleet."""
-    return shapes.groupBy("program").agg(
-        F.count("*").alias("peers"),
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in SHAPE),
+        "passes",
+        *(F.round(size, 3).alias(name) for name, size in zip(SIZES, sizes, strict=True)),
+        trace_of(F.col("outline.x"), F.col("outline.y")).alias("trace"),
     )
 
 
 def toolpath_anomalies(shapes: DataFrame, limit: float = 3.0, min_peers: int = 8) -> DataFrame:
-    """Score each pass by how many interquartile ranges its worst measure lies beyond the quartiles.
+    """Score each cut by how many interquartile ranges its worst measure lies beyond the quartiles.
 
-    A pass above `limit` is `anomalous`, and its `finding` says how: cut_short suggests an aborted
-    or interrupted cut, off_line a slipping axis, and overrun the wrong file. A program with fewer than
-    `min_peers` passes has no usual shape yet, and its passes have no score.
+    The measures are its sizes and `trace_mm`, its distance from the program's median trace over the
+    whole fleet. A cut above `limit` is `anomalous`, and its `finding` says how: cut_short suggests
+    an aborted cut, off_line a slipping axis, and overrun or other_shape, which is a different
+    trace of the usual size, the wrong file. A program with fewer than `min_peers` cuts has no usual
+    shape yet, and its cuts have no score.
     """
     shapes = materialize(shapes)
-    compared = lookup_join(shapes, materialize(learn_shapes(shapes)), ["program"], "inner")
+    compared = _with_quartiles(shapes, *SIZES)
+    atypical = sum(F.abs(F.col(name) - F.col(f"usual_{name}")[1]) for name in SIZES)
+    compared = median_traces(compared, ["program"], atypical).join_to(compared, "program")
+    compared = compared.withColumn("trace", aligned("trace", "usual_trace"))
+    compared = compared.withColumn("trace_mm", F.round(trace_distance("trace", "usual_trace"), 3))
+    compared = _with_quartiles(materialize(compared.drop("trace", "usual_trace", "peers")), "trace_mm")
+
     usual_length = F.col("usual_length_mm")[1]
     precision = F.greatest(F.lit(MIN_SPREAD_MM), MIN_SPREAD_OF_LENGTH * usual_length)
-    worst = F.greatest(*(_departure(name, precision) for name in SHAPE))
-    anomalous = F.coalesce(F.col("worst.score") > limit, F.lit(False))
-    return compared.withColumn("worst", F.when(F.col("peers") >= min_peers, worst)).select(
-        *shapes.columns,
+    by_size = F.greatest(*(_departure(name, *findings, precision) for name, findings in SIZES.items()))
+    by_trace = _departure("trace_mm", None, OTHER_SHAPE, precision)
+    score = F.when(F.col("peers") >= min_peers, F.greatest(by_size.score, by_trace.score))
+    anomalous = F.coalesce(score > limit, F.lit(False))
+    return compared.select(
+        *shapes.drop("trace").columns,
+        "trace_mm",
         "peers",
         usual_length.alias("usual_length_mm"),
-        "worst.score",
+        score.alias("score"),
         anomalous.alias("anomalous"),
-        F.when(anomalous, F.col("worst.finding")).alias("finding"),
+        F.when(anomalous, F.when(by_size.score > limit, by_size.finding).otherwise(OTHER_SHAPE)).alias("finding"),
+    )
+
+
+def _outlined_passes(timeline: Timeline) -> DataFrame:
+    """Each pass with its ends, extent, length and an `outline` of points spread evenly along it."""
+    steps = timeline.ordered_pass_steps.with_columns(mm=norm("dx", "dy"))
+    steps = steps.transform(lambda rows: rows.where(F.col("mm") > 0)).split_by("segment_id")
+    steps = steps.with_running_sum("so_far", "mm").with_totals([], {"total": F.sum("mm")}).rows
+    step_no, so_far = F.col("step_no"), F.col("so_far")
+    start, end = (
+        F.struct(place.alias("place"), *(F.col(f"{axis}_{side}").alias(axis) for axis in "xy"))
+        for place, side in ((2 * step_no, "start"), (2 * step_no + 1, "end"))
+    )
+    before, after = (F.floor(OUTLINE_POINTS * mm / F.col("total")) for mm in (so_far - F.col("mm"), so_far))
+    outlines = steps.groupBy(*MACHINE_DAY, "segment_id").agg(
+        F.min(start).alias("start"),
+        F.max(end).alias("end"),
+        F.sum("mm").alias("path_mm"),
+        *(F.min(F.least(start[axis], end[axis])).alias(f"{axis}_low") for axis in "xy"),
+        *(F.max(F.greatest(start[axis], end[axis])).alias(f"{axis}_high") for axis in "xy"),
+        F.collect_list(F.when(after > before, end)).alias("outline"),
     )
+    passes = timeline.passes.select(*MACHINE_DAY, "segment_id", "start_ts", "program", "direction")
+    outlined = passes.join(outlines, [*MACHINE_DAY, "segment_id"])
+    return outlined.withColumn("outline", F.concat(F.array("start", "end"), "outline"))
+
+
+def _with_quartiles(cuts: DataFrame, *names: str) -> DataFrame:
+    """Add the number of cuts of each one's program, and their quartiles of some measures."""
+    usual = (F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in names)
+    return Lookup.of(cuts.groupBy("program").agg(F.count("*").alias("peers"), *usual)).join_to(cuts, "program")
 
 
-def _departure(name: str, precision: Column) -> Column:
+def _departure(name: str, too_little: str | None, too_much: str, precision: Column) -> Column:
     value, low, high = F.col(name), F.col(f"usual_{name}")[0], F.col(f"usual_{name}")[2]
-    too_little, too_much = SHAPE[name]
-    score = F.greatest(low - value, value - high, F.lit(0.0)) / F.greatest(high - low, precision)
+    beyond = F.greatest(value - high, low - value if too_little else F.lit(0.0), F.lit(0.0))
     finding = F.when(value < low, too_little).otherwise(too_much)
-    return F.struct(score.alias("score"), finding.alias("finding"))
+    return F.struct((beyond / F.greatest(high - low, precision)).alias("score"), finding.alias("finding"))

@@ -242,3 +242,32 @@ def test_planted_toolpath_faults_are_found_and_named(spark):
     shapes = toolpaths.pass_shapes(frame(spark, "machine_log", rows))
     found = dict(tuples(toolpaths.toolpath_anomalies(shapes), "machine", "finding"))
     assert found == dict.fromkeys([*passes, "rare"]) | {name: name for name in faults}
+
+
+def walk(*corners: tuple[int, int], pause_at: int | None = None) -> list[tuple]:
+    """(second, x, y) along straight lines at 10 mm/s, with a minute's pause after some steps."""
+    points = [corners[0]]
+    for start, end in zip(corners, corners[1:], strict=False):
+        points += np.linspace(start, end, round(np.hypot(*np.subtract(end, start)) / 10) + 1)[1:].tolist()
+    timed = [(second, *point) for second, point in enumerate(points)]
+    if pause_at is None:
+        return timed
+    return timed[: pause_at + 1] + [(second + 60, x, y) for second, x, y in timed[pause_at:]]
+
+
+def test_a_wrong_shape_of_the_usual_size_is_flagged_and_a_resumed_cut_is_not(spark):
+    corner = [(0, 0), (500, 0), (500, 300)]
+    cuts = {f"usual {n}": walk(*((x + 7 * n, y) for x, y in corner)) for n in range(9)} | {
+        "backwards": walk(*corner[::-1]),
+        "mirrored": walk(*((x, -y) for x, y in corner)),
+        "resumed": walk(*corner, pause_at=30),
+        "aborted": walk(*corner)[:30],
+        "staircase": walk(*(((n + 1) // 2 * 100, n // 2 * 60) for n in range(11))),
+    }
+    rows = [row for name, path in cuts.items() for row in events(path, machine=name)]
+    scored = toolpaths.toolpath_anomalies(toolpaths.pass_shapes(frame(spark, "machine_log", rows)))
+    assert tuples(scored.where("anomalous OR passes > 1"), "machine", "passes", "finding") == [
+        ("aborted", 1, "cut_short"),
+        ("resumed", 2, None),
+        ("staircase", 1, "other_shape"),
+    ]
