@@ -9,7 +9,7 @@ from kerf.distributed.skew import lookup_join
 from kerf.functions.clock import week_start
 from kerf.functions.numeric import exact_sum, ratio
 from kerf.operators.cycles import is_closed_stop, production_cycles
-from kerf.operators.steps import is_jump
+from kerf.operators.steps import is_gap, is_jump
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE, MACHINE_DAY
 
@@ -39,11 +39,17 @@ def axis_odometer(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per machine-day: the millimetres travelled along each axis, and the total up to that day.
 
     Rails and belts wear by distance, so short positioning moves count too. Resets of the
-    coordinates move nothing and do not.
+    coordinates move nothing and do not. Across a silence, travel and reset cannot be told apart;
+    that distance is left out too, and shown as `x_unlogged_mm` and `y_unlogged_mm`.
     """
-    real = ~is_jump(rules.max_axis_speed)
+    silent = is_gap(rules.max_gap_s)
+    kinds = {"mm": ~silent & ~is_jump(rules.max_axis_speed), "unlogged_mm": silent}
     daily = steps.groupBy(*MACHINE_DAY).agg(
-        *(exact_sum(F.when(real, F.abs(f"d{axis}")), 3).alias(f"{axis}_mm") for axis in "xy")
+        *(
+            exact_sum(F.when(counts, F.abs(f"d{axis}")), 3).alias(f"{axis}_{kind}")
+            for kind, counts in kinds.items()
+            for axis in "xy"
+        )
     )
     so_far = Window.partitionBy(*MACHINE).orderBy("report_date")
     return daily.withColumns({f"{axis}_total_mm": F.sum(f"{axis}_mm").over(so_far) for axis in "xy"})

@@ -1,7 +1,9 @@
 WITH daily AS (
     SELECT site_id, machine, report_date,
-           coalesce(sum(abs(dx)) FILTER (axis IS NULL), 0) AS x_mm,
-           coalesce(sum(abs(dy)) FILTER (axis IS NULL), 0) AS y_mm
+           coalesce(sum(abs(dx)) FILTER (axis IS NULL AND s.dt <= 3), 0) AS x_mm,
+           coalesce(sum(abs(dy)) FILTER (axis IS NULL AND s.dt <= 3), 0) AS y_mm,
+           coalesce(sum(abs(dx)) FILTER (s.dt > 3), 0) AS x_unlogged_mm,
+           coalesce(sum(abs(dy)) FILTER (s.dt > 3), 0) AS y_unlogged_mm
     FROM ${motion_steps} s
     LEFT JOIN ${coordinate_resets} r USING (site_id, machine, report_date, step_no)
     GROUP BY ALL
