@@ -1,14 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerf.distributed import skew
 from kerf.distributed.scratch import scratch_folder
-from kerf.distributed.skew import fits_broadcast, lookup_join
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,37 +28,10 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@dataclass(frozen=True)
-class Lookup:
-    """A stored table, measured while it was written. It is false if it is empty.
-
-    Attributes:
-        rows: The table.
-        count: Its number of rows.
-        small: Whether it fits a broadcast.
-    """
-
-    rows: DataFrame
-    count: int
-    small: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Lookup:
-        """Store and measure rows, in one job."""
-        measured, small = Observation(), fits_broadcast(rows.sparkSession, rows.columns)
-        stored = store(rows.observe(measured, F.count(F.lit(1)).alias("count"), small.alias("small")))
-        return cls(stored, **measured.get)
-
-    def __bool__(self) -> bool:
-        return self.count > 0
-
-    def named(self, *columns: str) -> Lookup:
-        """The same table with other column names."""
-        return replace(self, rows=self.rows.toDF(*columns))
+class Lookup(skew.Lookup):
+    """A measured table for joins, written by `store`."""
 
-    def join_to(self, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-        """Join by broadcast if the table is small, else by a shuffle that salts the hot keys."""
-        return lookup_join(facts, self.rows, keys, how, self.small)
+    _store = staticmethod(store)
 
 
 def utf8(text: Column | str) -> Column:
