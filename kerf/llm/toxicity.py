@@ -8,6 +8,7 @@ chance that at least one cause is real (a noisy OR). Terms and strengths are lea
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -201,11 +202,9 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fit_strengths(draft: ToxicityModel, seeds: int, hits: pa.Table, size: int, toxic: int) -> ToxicityModel:
     """Fit the noisy OR, by sharing out the blame for each toxic document among its hits, over and over."""
     hits = hits.sort_by([(name, "ascending") for name in ("doc", "word", "term")])
-    by_word = hits.group_by(["word", "doc", "toxic"]).aggregate([]).group_by("word").aggregate([("toxic", "sum"), ("doc", "count")])
-    harmless = sorted(
-        {word for word, bad, total in zip(*by_word.to_pydict().values()) if total - bad >= max(2, 2 * bad)} - set(draft.terms)
-    )
+    harmless = _look_alikes(hits, draft.terms)
     hits = hits.filter(~_among(hits["word"], harmless))
+    hits = hits.filter(~np.isin(hits["term"], _needless_stems(hits, draft.terms, seeds)))
     is_toxic, term, edits, context = (hits[name].to_numpy() for name in ("toxic", "term", "edits", "context"))
     doc = np.cumsum(changes(hits["doc"].to_numpy()[is_toxic])) - 1
 
@@ -231,6 +230,28 @@ def _fit_strengths(draft: ToxicityModel, seeds: int, hits: pa.Table, size: int,
     return ToxicityModel([draft.terms[n] for n in useful], strengths[useful], harmless, base)
 
 
+def _look_alikes(hits: pa.Table, terms: Sequence[str]) -> list[str]:
+    """The matched words that are no terms themselves, and mostly occur in clean documents."""
+    sightings = hits.group_by(["word", "toxic", "doc"]).aggregate([])
+    documents = Counter(zip(sightings["word"].to_pylist(), sightings["toxic"].to_pylist()))
+    ordinary = {word for word, _ in documents if documents[word, False] >= max(2, 2 * documents[word, True])}
+    return sorted(ordinary - set(terms))
+
+
+def _needless_stems(hits: pa.Table, terms: Sequence[str], seeds: int) -> list[int]:
+    """The learned stems that stand mostly for one word, or for the same words as a longer stem.
+
+    They would take a share of that word's blame, and so weaken it against misspellings.
+    """
+    words_of: dict[int, Counter] = defaultdict(Counter)
+    for term, word in zip(hits["term"].to_pylist(), hits["word"].to_pylist()):
+        if term >= seeds and terms[term].endswith(STEM_MARK):
+            words_of[term][word] += 1
+    varied = [term for term, words in words_of.items() if 3 * max(words.values()) <= 2 * words.total()]
+    longest = {frozenset(words_of[term]): term for term in sorted(varied, key=lambda term: len(terms[term]))}
+    return sorted(words_of.keys() - longest.values())
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Lower-case words, with quotation marks and line ends as tokens. Masks such as * stay in a word."""
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), '["“”„«»]', f" {QUOTE} ")
