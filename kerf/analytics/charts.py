@@ -48,7 +48,8 @@ def simplify_toolpaths(pass_steps: Sequences, tolerance_mm: float = 1.0) -> Data
     keys = [*MACHINE_DAY, "run_id", "segment_id"]
     retained = simplify_in_tasks(_pass_points(pass_steps.whole, keys), keys, tolerance_mm)
     if pass_steps.sliced is not None:
-        retained = retained.union(simplify_across_tasks(_pass_points(pass_steps.sliced, keys), keys, tolerance_mm))
+        crowded = _pass_points(pass_steps.sliced, keys)
+        retained = retained.union(simplify_across_tasks(crowded, keys, tolerance_mm))
     return retained.drop("run_id")
 
 

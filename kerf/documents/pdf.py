@@ -39,7 +39,8 @@ def compressed(content: Column) -> Column:
 
     def compress(page: str) -> bytes:
         composed = unicodedata.normalize("NFC", page)
-        return zlib.compress(UNPRINTABLE.sub(lambda char: f"<U+{ord(char[0]):04X}>", composed).encode(ENCODING))
+        printable = UNPRINTABLE.sub(lambda char: f"<U+{ord(char[0]):04X}>", composed)
+        return zlib.compress(printable.encode(ENCODING))
 
     @F.arrow_udf("binary")
     def compress_all(pages: pa.Array) -> pa.Array:

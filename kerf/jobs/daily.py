@@ -186,10 +186,11 @@ def failures_of(control: DataFrame, rejected_files: DataFrame) -> DataFrame:
     reason = F.coalesce(bad_status, F.when(F.isnotnull("earliest"), REJECTED_FILE))
     return (
         control.join(files, "site_id", "full")
-        .where(F.isnotnull(reason))
+        .withColumn("reason", reason)
+        .where(F.isnotnull("reason"))
         .join(withheld, "site_id", "left")
         .fillna(0, ["rejected_files", "bad_lines", "withheld_days"])
-        .select("site_id", reason.alias("reason"), "rejected_files", "bad_lines", "earliest.*", "withheld_days")
+        .select("site_id", "reason", "rejected_files", "bad_lines", "earliest.*", "withheld_days")
     )
 
 

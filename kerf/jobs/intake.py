@@ -155,7 +155,9 @@ class StoredLog:
         events = with_report_date(events_of(parsed))
         if self._skip_resent:
             events = new_events(events, restrict_to_days(self.read(), Scope.touched_by(events, SITE_DAY)))
-        self._add_batch({self.events: events, self.quarantine: bad_lines_of(parsed), self.verdicts: files.rows})
+        self._add_batch(
+            {self.events: events, self.quarantine: bad_lines_of(parsed), self.verdicts: files.rows}
+        )
 
     def compact(self) -> int:
         """Merge the small files that the deliveries have left, and return how many partitions had any."""

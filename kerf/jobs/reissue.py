@@ -72,13 +72,13 @@ class Reissue:
 
     def _candidates(self) -> DataFrame:
         """The reported days within the span of a file that came or went after they were last built."""
-        looks = [table.read().select(*DAY, "log_batch") for table in (self._run.progress.ledger, self.reviews)]
-        built = looks[0].union(looks[1]).groupBy(DAY).agg(F.max("log_batch").alias("built_from"))
-        files = self._log.files().unionByName(self._log.withdrawn(), allowMissingColumns=True).where("accepted")
+        looks = self._run.progress.ledger.read().unionByName(self.reviews.read(), allowMissingColumns=True)
+        built = looks.groupBy(DAY).agg(F.max("log_batch").alias("built_from"))
+        files = self._log.files().unionByName(self._log.withdrawn(), allowMissingColumns=True)
         covers = F.col("report_date").between(F.to_date("first_ts"), F.to_date("last_ts"))
         return (
             built.join(self._log.rejected(), "site_id", "left_anti")
-            .join(files, "site_id")
+            .join(files.where("accepted"), "site_id")
             .where(covers & (F.col("batch_id") > F.col("built_from")))
             .groupBy(*DAY, "built_from")
             .agg((F.count("loaded_by") > 0).alias("lost_file"))
@@ -91,19 +91,21 @@ class Reissue:
         )
         gained = counts.join(days.rows, DAY).where(F.col("batch_id") > F.col("built_from"))
         gains = gained.join(roster, list(MACHINE), "left").groupBy(DAY).agg(
-            F.sum("rows").alias("added_rows"), F.sum(F.when(F.isnotnull("position"), F.col("kept"))).alias("kept")
+            F.sum("rows").alias("added_rows"), F.sum(
+                F.when(F.isnotnull("position"), F.col("kept"))
+            ).alias("kept")
         )
         before = self._run.overview(days).select(*DAY, "has_report", F.col("cycles").alias("previous_cycles"))
         described = describe_days(days.rows, self._settings)
         has_gained = F.col("added_rows") > 0
         first_report = has_gained & F.col("has_roster") & ~F.col("has_report")
-        return described.join(before, DAY).join(gains, DAY, "left").fillna(0, ["added_rows", "kept"]).withColumns(
-            {
-                "log_batch": F.lit(self._log.last_batch()),
-                "requeue": first_report | (F.col("kept") > 0) | F.col("lost_file"),
-                "done": ~has_gained & ~F.col("lost_file"),
-            }
-        )
+        decisions = {
+            "log_batch": F.lit(self._log.last_batch()),
+            "requeue": first_report | (F.col("kept") > 0) | F.col("lost_file"),
+            "done": ~has_gained & ~F.col("lost_file"),
+        }
+        compared = described.join(before, DAY).join(gains, DAY, "left")
+        return compared.fillna(0, ["added_rows", "kept"]).withColumns(decisions)
 
     def _finish_reviews(self) -> None:
         if not self.reviews.exists():
@@ -114,6 +116,7 @@ class Reissue:
 
     def _rebuild(self, days: DataFrame) -> None:
         scope, store = Scope.of(describe_days(days, self._settings), SITE_DAY), self._run.store
-        built = store.rebuild(self._log.read_days(scope), scope, machine_roster(self._settings), self._run.rules)
+        roster = machine_roster(self._settings)
+        built = store.rebuild(self._log.read_days(scope), scope, roster, self._run.rules)
         changed = Scope.of(built.where("requeue"), SITE_DAY)
         store.queue_messages(changed.rows, changed, requeued=True)

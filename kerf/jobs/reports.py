@@ -93,7 +93,8 @@ class ReportStore:
 
     def queue_messages(self, logged_days: DataFrame, days: Scope, requeued: bool = False) -> None:
         """Store the message of each of some site-days, in place of any earlier one."""
-        unsaved = {name: F.lit(None).cast(kind) for name, kind in DOCUMENT.items() if name not in logged_days.columns}
+        lacking = DOCUMENT.keys() - logged_days.columns
+        unsaved = {name: F.lit(None).cast(DOCUMENT[name]) for name in lacking}
         messages = notification_outbox(logged_days).withColumns(unsaved | {"requeued": F.lit(requeued)})
         self.outbox.replace(messages, days)
 

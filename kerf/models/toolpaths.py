@@ -39,7 +39,8 @@ def pass_shapes(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     in_order = Window.partitionBy(*MACHINE_DAY).orderBy("segment_id")
     before = F.lag(F.struct("program", "direction", "start", "end")).over(in_order)
-    gap, heading = ([ahead[axis] - behind[axis] for axis in "xy"] for ahead, behind in ((F.col("start"), before.end), (before.end, before.start)))
+    gap = [F.col("start")[axis] - before.end[axis] for axis in "xy"]
+    heading = [before.end[axis] - before.start[axis] for axis in "xy"]
     resumes = (
         (F.col("program") == before.program)
         & (F.col("direction") == before.direction)
@@ -92,10 +93,11 @@ def toolpath_anomalies(shapes: DataFrame, limit: float = 3.0, min_peers: int = 8
 
     usual_length = F.col("usual_length_mm")[1]
     precision = F.greatest(F.lit(MIN_SPREAD_MM), MIN_SPREAD_OF_LENGTH * usual_length)
-    by_size = F.greatest(*(_departure(name, *findings, precision) for name, findings in SIZES.items()))
-    by_trace = _departure("trace_mm", None, OTHER_SHAPE, precision)
-    score = F.when(F.col("peers") >= min_peers, F.greatest(by_size.score, by_trace.score))
+    findings = SIZES | {"trace_mm": (None, OTHER_SHAPE)}
+    departures = [_departure(name, *words, precision) for name, words in findings.items()]
+    score = F.when(F.col("peers") >= min_peers, F.greatest(*(one.score for one in departures)))
     anomalous = F.coalesce(score > limit, F.lit(False))
+    finding = F.coalesce(*(F.when(one.score > limit, one.finding) for one in departures))
     return compared.select(
         *shapes.drop("trace").columns,
         "trace_mm",
@@ -103,7 +105,7 @@ def toolpath_anomalies(shapes: DataFrame, limit: float = 3.0, min_peers: int = 8
         usual_length.alias("usual_length_mm"),
         score.alias("score"),
         anomalous.alias("anomalous"),
-        F.when(anomalous, F.when(by_size.score > limit, by_size.finding).otherwise(OTHER_SHAPE)).alias("finding"),
+        F.when(anomalous, finding).alias("finding"),
     )
 
 
@@ -134,7 +136,8 @@ def _outlined_passes(timeline: Timeline) -> DataFrame:
 def _with_quartiles(cuts: DataFrame, *names: str) -> DataFrame:
     """Add the number of cuts of each one's program, and their quartiles of some measures."""
     usual = (F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in names)
-    return Lookup.of(cuts.groupBy("program").agg(F.count("*").alias("peers"), *usual)).join_to(cuts, "program")
+    programs = cuts.groupBy("program").agg(F.count("*").alias("peers"), *usual)
+    return Lookup.of(programs).join_to(cuts, "program")
 
 
 def _departure(name: str, too_little: str | None, too_much: str, precision: Column) -> Column:

@@ -41,7 +41,7 @@ def aligned(trace: Column | str, model: Column | str) -> Column:
 
     @F.arrow_udf("array<double>")
     def align_all(traces: pa.Array, models: pa.Array) -> pa.Array:
-        own, target = (column.flatten().to_numpy().view(complex).reshape(-1, TRACE_POINTS) for column in (traces, models))
+        own, target = _from_arrow(traces), _from_arrow(models)
         variants = np.stack([own, own.conj(), -own[:, ::-1], -own[:, ::-1].conj()])
         best = (np.abs(variants - target) ** 2).sum(axis=2).argmin(axis=0)
         return _to_arrow(variants[best, np.arange(len(own))])
@@ -68,6 +68,11 @@ def median_traces(paths: DataFrame, keys: Sequence[str], preference: Column) ->
     return Lookup.of(medians.groupBy(*keys).agg(in_order["value"].alias("usual_trace")))
 
 
+def _from_arrow(traces: pa.Array) -> np.ndarray:
+    """One row per trace, with its points as complex numbers."""
+    return traces.flatten().to_numpy().view(complex).reshape(-1, TRACE_POINTS)
+
+
 def _to_arrow(traces: np.ndarray) -> pa.Array:
     offsets = np.arange(len(traces) + 1, dtype=np.int32) * 2 * TRACE_POINTS
     return pa.ListArray.from_arrays(offsets, traces.ravel().view(np.float64))

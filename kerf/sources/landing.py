@@ -65,7 +65,7 @@ class LandingFolder:
     def _all_files(self, listing: DataFrame) -> DataFrame:
         """Files of no length give no row, so they are taken from Spark's own index, inside the JVM."""
         jvm, session = self.spark._jvm, self.spark._jsparkSession
-        indexed = jvm.java.util.Arrays.asList(listing._jdf.inputFiles())
+        indexed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
         paths = session.createDataset(indexed, jvm.org.apache.spark.sql.Encoders.STRING())
         return DataFrame(paths.toDF(), self.spark).select(*_identity("value"))
 

@@ -16,7 +16,7 @@ from kerf.sources.publishing import Change
 # A partition level by a hash of `site_id`, so that a change to some sites leaves the others' files.
 SITE_BUCKET = "site_bucket"
 BUCKETS_SETTING = "spark.kerf.siteBuckets"
-MAX_DEFAULT_BUCKETS = 256
+TASKS_PER_BUCKET, MAX_DEFAULT_BUCKETS = 32, 256
 BUCKETS_FILE = "_site_buckets"
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -119,7 +119,9 @@ class Table:
         """Each partition's number of `files` and their `bytes`. No column is read for this."""
         rows = self._scan(None if near is None else self._partitions_near(near))
         files = rows.select(*self.partition_by, "_file", "_bytes").distinct()
-        return files.groupBy(*self.partition_by).agg(F.count("*").alias("files"), F.sum("_bytes").alias("bytes"))
+        return files.groupBy(*self.partition_by).agg(
+            F.count("*").alias("files"), F.sum("_bytes").alias("bytes")
+        )
 
     @cached_property
     def _folder(self) -> Folder:
@@ -129,8 +131,9 @@ class Table:
     def _buckets(self) -> int:
         """The number of site buckets, which is fixed when the table is first written."""
         if not self._folder.exists(BUCKETS_FILE):
-            by_scale = min(MAX_DEFAULT_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 32)
-            self._folder.write_text(BUCKETS_FILE, self.spark.conf.get(BUCKETS_SETTING, str(by_scale or 1)))
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            default = min(MAX_DEFAULT_BUCKETS, max(1, tasks // TASKS_PER_BUCKET))
+            self._folder.write_text(BUCKETS_FILE, self.spark.conf.get(BUCKETS_SETTING, str(default)))
         return int(self._folder.read_text(BUCKETS_FILE))
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def other_date_formats(text: Column) -> Column:
 
 def best_date_format(fits_iso: Column, also_fits: Column) -> Column:
     """Aggregate: the date format that fits most rows, the first on a tie; null if none fits any."""
-    votes = {ISO: F.count_if(fits_iso)} | {name: F.count_if(F.array_contains(also_fits, name)) for name in TO_ISO}
+    votes = {ISO: F.count_if(fits_iso)}
+    votes |= {name: F.count_if(F.array_contains(also_fits, name)) for name in TO_ISO}
     most = F.greatest(F.lit(1), *votes.values())
     return F.coalesce(*(F.when(count == most, name) for name, count in votes.items()))
 

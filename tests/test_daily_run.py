@@ -102,7 +102,9 @@ def test_daily_run_reports_healthy_sites_and_then_has_nothing_to_do(spark, input
         (2, "rejected_file", 2),
         (3, "bad_sync_date", None),
     ]
-    assert tuples(job.store.checked_links(), "has_report", "document_found") == [(False, False), *[(True, True)] * 3]
+    assert tuples(
+        job.store.checked_links(), "has_report", "document_found"
+    ) == [(False, False), *[(True, True)] * 3]
     stored = file_listing(tmp_path)
     assert run_daily_report(spark, *folders).failed_sites == 2
     assert file_listing(tmp_path) == stored

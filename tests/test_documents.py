@@ -124,7 +124,9 @@ def test_every_detail_row_is_printed_once_and_in_order(saved):
 
 
 def test_special_characters_are_escaped_and_long_texts_stay_whole(saved):
-    assert (ODD_PROGRAM[:-5] + "<U+4E00> <U+2300> <U+1F600>", "1", "0.22", "0.2", "0.02") in text_rows(saved[3][1])
+    assert (
+        ODD_PROGRAM[:-5] + "<U+4E00> <U+2300> <U+1F600>", "1", "0.22", "0.2", "0.02"
+    ) in text_rows(saved[3][1])
 
 
 def test_chart_has_a_marker_per_reversal_and_keeps_spikes_inside_its_frame(saved):

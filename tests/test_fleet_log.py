@@ -78,7 +78,10 @@ def test_each_file_gets_the_date_format_that_fits_most_of_its_times(log, lines):
         5: ["31/31/2025"],
         6: ["03/04/2025"],
     }
-    texts = {n: "\n".join([HEADER, *(f"{date} 08:00:00,A,0,0,100,OP,M" for date in some)]) for n, some in dates.items()}
+    texts = {
+        n: "\n".join([HEADER, *(f"{date} 08:00:00,A,0,0,100,OP,M" for date in some)])
+        for n, some in dates.items()
+    }
     formats = TimeFormats({6: "dd/MM/yyyy HH:mm:ss"}, detect=True)
     log.take_in(lines(*(delivery(n, text, site_id=n) for n, text in texts.items())), formats)
     march, april = datetime.datetime(2025, 3, 4, 8), datetime.datetime(2025, 4, 3, 8)
@@ -90,7 +93,9 @@ def test_each_file_gets_the_date_format_that_fits_most_of_its_times(log, lines):
         (5, None, 0, 1, None),
         (6, "dd/MM/yyyy HH:mm:ss", 1, 0, april),
     ]
-    assert tuples(log.bad_lines(), "file_id", "line_no", "reason") == [(1, 4, "time"), (4, 4, "time"), (5, 2, "time")]
+    assert tuples(
+        log.bad_lines(), "file_id", "line_no", "reason"
+    ) == [(1, 4, "time"), (4, 4, "time"), (5, 2, "time")]
 
 
 def test_a_run_reads_the_history_once(spark, lines, tmp_path):
@@ -116,7 +121,9 @@ def test_changed_days_are_rebuilt_once_even_after_a_crash(spark, log, lines, cra
     run.run(log, settings, frame(spark, "sync_marks", [mark(day(3)), mark(day(1), 2)]))
     progress = file_listing(tmp_path / "state/progress")
     late = events(RETURN) + events(PASS, day(2), user_name="ADMIN") + events(PASS, day(3))
-    log.take_in(lines(delivery(1, csv_text(late)), delivery(2, csv_text(events(PASS)), 2), delivery(3, "", 2)))
+    log.take_in(
+        lines(delivery(1, csv_text(late)), delivery(2, csv_text(events(PASS)), 2), delivery(3, "", 2))
+    )
 
     job = Reissue(run, log, settings)
     with crash(before_writing=run.store.outbox):

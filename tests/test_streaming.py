@@ -85,7 +85,9 @@ def test_late_events_merge_segments_and_leave_none_behind(spark, root, feed):
     assert tuples(job.table.read(), *columns) == [("M", 1, 10), ("N", 1, 10)]
 
 
-def test_a_late_event_rewrites_one_bucket_and_its_journal_is_compacted(spark, root, feed, configure, tmp_path):
+def test_a_late_event_rewrites_one_bucket_and_its_journal_is_compacted(
+    spark, root, feed, configure, tmp_path
+):
     configure({BUCKETS_SETTING: 4, COMPACT_SETTING: 2})
     feed(LiveTotals(spark, root), [row for n in range(20) for row in events(PASS, site_id=n)])
     before = file_listing(tmp_path / "job")
@@ -183,7 +185,9 @@ def test_issued_days_are_not_read_again_and_the_command_line_closes_the_last(spa
 
     feed(job, events(PASS, day(2)))
     folder = write_inputs(tmp_path / "input", sync_marks=marks)
-    assert main(["watch", "closed-days", f"{tmp_path}/arrivals", f"--input={folder}", f"--output={root}", "--close"]) == 0
+    assert main(
+        ["watch", "closed-days", f"{tmp_path}/arrivals", f"--input={folder}", f"--output={root}", "--close"]
+    ) == 0
     for path, content in issued.items():
         path.write_bytes(content)
     assert tuples(job.totals.read(), "report_date") == [(DAY,), (day(1),), (day(2),)]

@@ -45,7 +45,11 @@ def one(second: float = 0, on=DAY, **fields) -> list[dict]:
 
 
 TOUCHING = [row for name, start in zip("ABCD", (0, 12, 9, 30)) for row in events(cut(start), machine=name)]
-ENTRY_LINES = [("totals", None, None), *(("programs", p, None) for p in "ab"), *(("detail", None, n) for n in (1, 2, 3))]
+ENTRY_LINES = [
+    ("totals", None, None),
+    *(("programs", p, None) for p in "ab"),
+    *(("detail", None, n) for n in (1, 2, 3)),
+]
 
 EXAMPLES = {
     "axis_odometer": Example(
@@ -121,7 +125,8 @@ EXAMPLES = {
         + one(ts=None, machine=None)
         + events([(6, 0), (7, 0), (8, 0)], user_name="ADMIN", program=NO_PROGRAM)
         + one(9, user_name=None, program=None),
-        "row_count no_time no_machine no_user no_position unloaded service_rows out_of_range repeats out_of_order",
+        "row_count no_time no_machine no_user no_position unloaded service_rows "
+        "out_of_range repeats out_of_order",
         [(10, 1, 1, 1, 2, 3, 3, 1, 2, 2)],
     ),
     "report_coverage": Example(
@@ -133,7 +138,10 @@ EXAMPLES = {
         + one(synced_on=day(2)),
         "share outcome",
         [
-            *((0.1, why) for why in ("late", "no_time", "service_user", "skipped_weekday", "unlisted_machine")),
+            *(
+                (0.1, why)
+                for why in ("late", "no_time", "service_user", "skipped_weekday", "unlisted_machine")
+            ),
             (0.5, "reportable"),
         ],
         site(report_days=[DAY.weekday()]),
@@ -172,7 +180,11 @@ EXAMPLES = {
         "week_start level site_id machine_days cycles utilization",
         [
             (MONDAY, "fleet", None, 3, 4, 0.8 / 1.8),
-            *((MONDAY, level, *row) for level in ("machine", "site") for row in ((1, 2, 3, 0.375), (2, 1, 1, 1))),
+            *(
+                (MONDAY, level, *row)
+                for level in ("machine", "site")
+                for row in ((1, 2, 3, 0.375), (2, 1, 1, 1))
+            ),
             *((day(4), level, n, 1, 1, None) for level, n in (("fleet", None), ("machine", 1), ("site", 1))),
         ],
     ),
@@ -212,9 +224,16 @@ EXAMPLES = {
         [(1, "longer", 10.017), (2, "sooner", 10), (3, "a", 10), (4, "b", 10), (5, "c", 10)],
     ),
     "stop_causes": Example(
-        events([(0, 0), (10, 0), (11, 100), (14, 130), (20, 130), (23, 160), (26, 190), (29, 160), (32, 130)]),
+        events(
+            [(0, 0), (10, 0), (11, 100), (14, 130), (20, 130), (23, 160), (26, 190), (29, 160), (32, 130)]
+        ),
         "cause steps seconds share",
-        [("gap", 2, 16, 0.5), ("jump", 1, 1, 1 / 32), ("no_net_motion", 4, 12, 0.375), ("short_move", 1, 3, 3 / 32)],
+        [
+            ("gap", 2, 16, 0.5),
+            ("jump", 1, 1, 1 / 32),
+            ("no_net_motion", 4, 12, 0.375),
+            ("short_move", 1, 3, 3 / 32),
+        ],
     ),
     "program_benchmarks": Example(
         [row for n in (12, 24, 60) for row in cycles(("b", n), site_id=n)] + cycles(("a", 96)),
@@ -283,7 +302,11 @@ def results(request, spark, tmp_path_factory):
 
     def run(name: str) -> list[tuple]:
         example = EXAMPLES[name]
-        tables = {"machine_log": example.log, "site_settings": [example.settings], "sync_marks": example.marks}
+        tables = {
+            "machine_log": example.log,
+            "site_settings": [example.settings],
+            "sync_marks": example.marks,
+        }
         return tuples(QUERIES[name](spark, write_inputs(root / name, **tables)), *example.columns.split())
 
     with ThreadPoolExecutor(6) as pool:
