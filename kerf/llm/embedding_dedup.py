@@ -66,10 +66,10 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, layout: Layo
         .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     )
     found = _find_links(distinct.drop("least_id"), threshold, layout)
-    components = connected_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
+    components = connected_components(found.part("key", "root").named("a", "b"))
 
     to_copies = distinct.where(F.col("copies") > 1).select("key", F.col("copies") - 1)
-    links = found.select("key", "links").union(to_copies).groupBy("key").agg(F.sum("links").alias("n_links"))
+    links = found.rows.select("key", "links").union(to_copies).groupBy("key").agg(F.sum("links").alias("n_links"))
     linked = components.join_to(links.join(distinct.select("key", "least_id"), "key"), "key", how="left")
     linked = store(linked.withColumn("component", F.coalesce("component", "key")))
     names = Lookup.of(linked.groupBy("component").agg(F.min("least_id").alias("component_id")))
@@ -83,7 +83,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, layout: Layo
     )
 
 
-def _find_links(vectors: DataFrame, threshold: float, layout: Layout) -> DataFrame:
+def _find_links(vectors: DataFrame, threshold: float, layout: Layout) -> Lookup:
     """(key, links, root): how many rows a vector is linked with in some tile, and its group there."""
     count, dimensions = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     space = Subspaces(dimensions, threshold, layout.block_width, layout.seed)
@@ -97,7 +97,7 @@ def _find_links(vectors: DataFrame, threshold: float, layout: Layout) -> DataFra
     members = routed.select("key", "embedding", "copies", "point", F.inline("visits"))
     members = members.withColumn("at_home", F.col("is_probe"))
     tiles = deal_tiles(members, "cell", F.lit(1), 3 * cell_rows).groupBy("cell", "tile")
-    return store(tiles.applyInArrow(lambda tile: space.join(tile), "key binary, links long, root binary"))
+    return Lookup.of(tiles.applyInArrow(lambda tile: space.join(tile), "key binary, links long, root binary"))
 
 
 class Subspaces:

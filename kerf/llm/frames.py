@@ -62,11 +62,12 @@ def deal_tiles(members: DataFrame, group: str, weight: Column, capacity: int) ->
     blocks is one `tile`. A member is returned once per tile and side, with `is_probe` now telling
     the side. An ordinary group is a single tile; a huge one is spread over many tasks.
     """
-    across, down = F.col("across"), F.col("down")
     sizes = members.groupBy(group).agg(
-        F.ceil(F.sum(F.when(F.col("is_probe"), weight)) / capacity).alias("across"),
+        F.ceil(F.sum(F.when(F.col("is_probe"), weight).otherwise(0)) / capacity).alias("across"),
         F.ceil(F.sum(weight) / capacity).alias("down"),
     )
+    unusual = Lookup.of(sizes.where(F.col("across") * F.col("down") != 1))
+    across, down = (F.coalesce(name, F.lit(1)) for name in ("across", "down"))
 
     def places(count: Column, first: Column, step: Column, is_probe: bool) -> Column:
         return F.transform(
@@ -78,7 +79,7 @@ def deal_tiles(members: DataFrame, group: str, weight: Column, capacity: int) ->
     as_probe = places(down, F.pmod(F.xxhash64("key"), across) * down, F.lit(1), True)
     both = F.when(F.col("is_probe"), F.concat(as_probe, as_member)).otherwise(as_member)
     carried = [name for name in members.columns if name != "is_probe"]
-    return Lookup.of(sizes.where(across > 0)).join_to(members, group).select(*carried, F.inline(both))
+    return unusual.join_to(members, group, how="left").where(across > 0).select(*carried, F.inline(both))
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:

@@ -14,26 +14,30 @@ from kerf.llm.frames import Lookup
 TASK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Lookup:
+def connected_components(edges: Lookup, task_edges: int = TASK_EDGES) -> Lookup:
     """For each `key` at an end of an `a`-`b` edge, its `component`: one key that stands for them all.
 
     In each pass, tasks solve their own share of the edges in memory and offer every node the
     member of least hash that they found it connected to. Nodes take their best offer as their
     name, and edges that become loops go. A fresh hash per pass shrinks any graph by a constant
-    factor on average. Edges are dealt by both their ends, so a node of huge degree is no burden.
+    factor on average, until what is left fits one task. Edges are dealt by both their ends, so a
+    node of huge degree is no burden.
     """
-    key_type = edges.schema["a"].dataType.simpleString()
-    remaining, names = _without_loops(edges), None
+    key_type = edges.rows.schema["a"].dataType.simpleString()
+    columns, names = f"key {key_type}, component {key_type}, rank long", None
+    best = F.min(F.struct("rank", "component"))["component"].alias("component")
     for seed in count():
-        if not remaining:
-            return names or remaining.named("key", "component")
-        ranks = (F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab")
-        shares = remaining.rows.repartition(-(-remaining.count // task_edges), "a", "b").select("*", *ranks)
-        offers = shares.mapInArrow(_offers, f"key {key_type}, component {key_type}, rank long")
-        best = F.min(F.struct("rank", "component"))["component"].alias("component")
-        renaming = Lookup.of(offers.groupBy("key").agg(best))
+        ranked = edges.rows.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        tasks = -(-edges.count // task_edges)
+        if tasks > 1:
+            offers = ranked.repartition(tasks, "a", "b").mapInArrow(_offers, columns)
+            renaming = Lookup.of(offers.groupBy("key").agg(best))
+        else:
+            renaming = Lookup.of(ranked.coalesce(1).mapInArrow(_offers, columns).drop("rank"))
         names = Lookup.of(_rename(names.rows, "component", renaming)) if names else renaming
-        remaining = _without_loops(_rename(_rename(remaining.rows, "a", renaming), "b", renaming))
+        if tasks <= 1:
+            return names
+        edges = _without_loops(_rename(_rename(edges.rows, "a", renaming), "b", renaming))
 
 
 def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

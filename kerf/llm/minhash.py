@@ -7,7 +7,7 @@ group are also compared with the rest, so an unlucky hub costs no link.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -123,9 +123,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     are all returned, with the same result. A null id names a group only if it has no other id.
     Different texts under one id are different documents. Other columns are ignored.
     """
-    sketches, groups = _group(docs, settings)
+    sketches, with_group = _group(docs, settings)
     component_id = F.coalesce("component_id", "doc_id")
-    return groups.join_to(sketches, "key", how="left").select(
+    return with_group(sketches).select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -138,49 +138,49 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
     Rows without words belong to no group and all stay.
     """
-    _, groups = _group(docs, settings)
-    rows = groups.join_to(wrap(docs, key=text_key("text")), "key", how="left")
+    sketches, with_group = _group(docs, settings)
+    rows = with_group(wrap(docs, key=text_key("text")))
     leads = F.col("row.doc_id").eqNullSafe(F.col("component_id"))
-    kept = rows.where(F.col("component").isNull() | (leads & ~F.col("tied")))
-    if not groups.rows.where("tied").isEmpty():
+    kept = rows.where(F.isnull("tied") | (leads & ~F.col("tied")))
+    if not with_group(sketches).where("tied").isEmpty():
         first = rows.where(leads & F.col("tied")).groupBy("component").agg(F.min_by("row", "key").alias("row"))
         return unwrap(kept).union(unwrap(first))
     return unwrap(kept)
 
 
-def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Lookup]:
-    """All rows' sketches, and the group of each distinct text that is not a group of one row."""
+def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """All rows' sketches, and a step that adds each `key`'s group, if that has several rows."""
     texts = docs.select("doc_id", text_key("text").alias("key"), "text")
     sketches = store(texts.mapInArrow(settings.sketch, "doc_id long, key binary, n_shingles long, buckets array<long>"))
     worded = sketches.where(F.col("n_shingles") > 0)
-    placed = _with_component(worded.select("key", "doc_id"), _link(texts, worded, settings))
+    components = _link(texts, worded, settings)
 
     # Counting the rows per id shows whether several of them tie for the group's smallest.
-    ids = placed.groupBy("component", "doc_id").count()
+    ids = _with_component(worded, components).groupBy("component", "doc_id").count()
     leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "count"))
     groups = ids.groupBy("component").agg(
         leader["doc_id"].alias("component_id"), (leader["count"] > 1).alias("tied"), F.sum("count").alias("n")
     )
     groups = Lookup.of(groups.where(F.col("n") > 1).drop("n"))
-    return sketches, Lookup.of(groups.join_to(placed.drop("doc_id"), "component").distinct())
+    return sketches, lambda rows: groups.join_to(_with_component(rows, components), "component", how="left")
 
 
 def _link(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> Lookup:
     """The components of the distinct texts that are linked with another."""
     stars = _stars(sketches)
-    involved = Lookup.of(stars.select("key").distinct())
-    texts = store(involved.join_to(texts.drop("doc_id"), "key", how="left_semi").dropDuplicates(["key"]))
+    involved = stars.part("key").join_to(texts.drop("doc_id"), "key", how="left_semi")
+    texts = store(involved.dropDuplicates(["key"]))
 
-    def confirmed_edges(members: DataFrame) -> DataFrame:
+    def confirmed_edges(members: DataFrame) -> Lookup:
         weight = 1 + F.col("n_shingles") / 2000
         tiles = deal_tiles(members, "hub", weight, settings.tile_documents).join(texts, "key")
-        return store(tiles.groupBy("hub", "tile").applyInArrow(lambda tile: settings.confirm(tile), "a binary, b binary"))
+        return Lookup.of(tiles.groupBy("hub", "tile").applyInArrow(lambda tile: settings.confirm(tile), "a binary, b binary"))
 
     is_hub = F.xxhash64("key") == F.col("hub")
-    spokes = confirmed_edges(stars.withColumns({"component": F.col("key"), "is_probe": is_hub}))
+    spokes = confirmed_edges(stars.rows.withColumns({"component": F.col("key"), "is_probe": is_hub}))
     components = connected_components(spokes)
 
-    leaves = _with_component(stars.where(~is_hub), components)
+    leaves = _with_component(stars.rows.where(~is_hub), components)
     parts = leaves.groupBy("hub", "component").count().groupBy("hub").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n")
     )
@@ -188,16 +188,16 @@ def _link(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> Lookup:
         return components
     outsiders = divided.join_to(leaves, "hub").withColumn("is_probe", F.col("component") != F.col("largest"))
     bridges = confirmed_edges(outsiders.drop("largest"))
-    return components if bridges.isEmpty() else connected_components(bridges.union(components.rows))
+    return connected_components(Lookup.of(bridges.rows.union(components.rows))) if bridges else components
 
 
-def _stars(sketches: DataFrame) -> DataFrame:
+def _stars(sketches: DataFrame) -> Lookup:
     """(hub, key, n_shingles): each distinct text once per hub of a bucket that it shares."""
     entries = sketches.select("key", "n_shingles", F.explode("buckets").alias("bucket"))
     # A hub is known by its key's hash, which Spark aggregates much faster than the key.
     tags = entries.groupBy("bucket").agg(F.min(F.xxhash64("key")).alias("hub"), F.max(F.xxhash64("key")).alias("other"))
     hubs = Lookup.of(tags.where(F.col("hub") != F.col("other")).drop("other"))
-    return store(hubs.join_to(entries, "bucket").drop("bucket").distinct())
+    return Lookup.of(hubs.join_to(entries, "bucket").drop("bucket").distinct())
 
 
 def _with_component(rows: DataFrame, components: Lookup) -> DataFrame:

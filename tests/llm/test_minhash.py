@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from kerf.llm import queries, sql
+from kerf.llm.frames import Lookup
 from kerf.llm.graph import connected_components
 from kerf.llm.minhash import MinHash, OnePermutation, drop_near_duplicates
 from tests.llm.corpus import documents, groups_of, prose, run_sql, with_clashes, write_table
@@ -58,7 +59,7 @@ def test_one_row_of_each_group_stays_even_if_hubs_are_far_from_their_leaves(spar
 def test_components_of_a_graph_that_no_task_holds(spark):
     edges = [*((n, n + 1) for n in range(60)), *((100, n) for n in range(101, 160)), (200, 201), (7, 7)]
     table = pa.table(dict(zip("ab", zip(*edges))))
-    found = dict(tuples(connected_components(spark.createDataFrame(table), task_edges=40).rows))
+    found = dict(tuples(connected_components(Lookup.of(spark.createDataFrame(table)), task_edges=40).rows))
     expected = groups_of(202, edges)
     assert found.keys() == {node for edge in edges for node in edge}
     assert len({(component, expected[node]) for node, component in found.items()}) == len(set(found.values())) == 3
