@@ -26,6 +26,7 @@ from kerf.llm.vectors import is_complete, vector_key
 GRID = 2000
 ROWS_AT_ONCE = 128
 VALUES_AT_ONCE = 1 << 20
+ROUTE = "point array<short>, visits array<struct<cell: long, is_probe: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -59,17 +60,23 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, layout: Layo
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
     usable = is_complete("embedding") & F.exists("embedding", lambda x: x != 0)
-    rows = store(embeddings.select("vec_id", "embedding", F.when(usable, vector_key("embedding")).alias("key")))
+    key = F.when(usable, vector_key("embedding"))
+    rows = store(embeddings.select("vec_id", "embedding", key.alias("key")))
     distinct = store(
         rows.where(F.isnotnull("key"))
         .groupBy("key")
-        .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
+        .agg(
+            F.first("embedding").alias("embedding"),
+            F.count("*").alias("copies"),
+            F.min("vec_id").alias("least_id"),
+        )
     )
     found = _find_links(distinct.drop("least_id"), threshold, layout)
     components = connected_components(found.part("key", "root").named("a", "b"))
 
     to_copies = distinct.where(F.col("copies") > 1).select("key", F.col("copies") - 1)
-    links = found.rows.select("key", "links").union(to_copies).groupBy("key").agg(F.sum("links").alias("n_links"))
+    links = found.rows.select("key", "links").union(to_copies)
+    links = links.groupBy("key").agg(F.sum("links").alias("n_links"))
     linked = components.join_to(links.join(distinct.select("key", "least_id"), "key"), "key", how="left")
     linked = store(linked.withColumn("component", F.coalesce("component", "key")))
     names = Lookup.of(linked.groupBy("component").agg(F.min("least_id").alias("component_id")))
@@ -93,7 +100,7 @@ def _find_links(vectors: DataFrame, threshold: float, layout: Layout) -> Lookup:
         sample = vectors.orderBy("key").limit(sample_rows).select("embedding").toArrow()
         space.place_walls(sample["embedding"], math.ceil(math.log2(min(count / cell_rows, sample_rows))))
     schema = f"key binary, embedding {vectors.schema['embedding'].dataType.simpleString()}, copies long"
-    routed = store(vectors.mapInArrow(space.route, f"{schema}, point array<short>, visits array<struct<cell: long, is_probe: boolean>>"))
+    routed = store(vectors.mapInArrow(space.route, f"{schema}, {ROUTE}"))
     members = routed.select("key", "embedding", "copies", "point", F.inline("visits"))
     members = members.withColumn("at_home", F.col("is_probe"))
     tiles = deal_tiles(members, "cell", F.lit(1), 3 * cell_rows).groupBy("cell", "tile")
@@ -126,13 +133,15 @@ class Subspaces:
     def route(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each vector's rotated point, and the cells that it lives in or must visit."""
         step = max(1, VALUES_AT_ONCE // max(self.dimensions, self.blocks << self.depth))
-        for batch in (whole[start : start + step] for whole in batches for start in range(0, len(whole), step)):
+        parts = (whole[start : start + step] for whole in batches for start in range(0, len(whole), step))
+        for batch in parts:
             points = self._points(self._vectors(batch["embedding"]))
             visits = [self._visits(block, points[:, block]) for block in range(self.blocks)]
             rows, cells, at_home = map(np.concatenate, zip(*visits))
             order = np.argsort(rows, kind="stable")
             listed = pa.StructArray.from_arrays([cells[order], at_home[order]], ["cell", "is_probe"])
-            batch = batch.append_column("point", to_lists(points.ravel(), np.full(len(batch), self.dimensions)))
+            widths = np.full(len(batch), self.dimensions)
+            batch = batch.append_column("point", to_lists(points.ravel(), widths))
             yield batch.append_column("visits", to_lists(listed, np.bincount(rows)))
 
     def join(self, tile: pa.Table) -> pa.Table:
@@ -157,7 +166,8 @@ class Subspaces:
                 np.add.at(links, b, copies[a])
                 root = least_reachable(len(root), root[a], root[b])[root]
         linked = np.flatnonzero(links)
-        return pa.table({"key": tile["key"].take(linked), "links": links[linked], "root": tile["key"].take(root[linked])})
+        keys = tile["key"]
+        return pa.table({"key": keys.take(linked), "links": links[linked], "root": keys.take(root[linked])})
 
     def _vectors(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The vectors in doubles, scaled by powers of two so that no square overflows."""
@@ -188,7 +198,7 @@ class Subspaces:
         goes = (nodes == home) | ((nodes > home) == ((nodes + home) % 2 == 1))
         return rows[goes], nodes[goes] * self.blocks + block, (nodes == home)[goes]
 
-    def _in_range(self, points: np.ndarray, probes: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _in_range(self, points: np.ndarray, probes: np.ndarray, members: np.ndarray) -> Iterator[tuple]:
         """Batches of the pairs within the budget, by a sweep along the last coordinate."""
         probes, members = (side[np.argsort(points[side, -1])] for side in (probes, members))
         squares, ones = np.einsum("ij,ij->i", points, points), np.ones(len(points), np.float32)

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections import defaultdict
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,15 +44,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def rendered(html: pa.Array) -> pa.Array:
-        return pa.array((render(page.as_py()) if page.is_valid else None for page in html), pa.string(), size=len(html))
+        texts = (render(page.as_py()) if page.is_valid else None for page in html)
+        return pa.array(texts, pa.string(), size=len(html))
 
     return unwrap(wrap(pages, text=rendered("html")), text=F.col("text"))
 
 
 def render(html: str) -> str:
     """The visible text of one page."""
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
     page = _Box()
-    page.add(parse(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n")), _Inherited())
+    page.add(parse(html), _Inherited())
     return "\n".join(page.finish())
 
 
@@ -89,13 +92,15 @@ class _Box:
         elif tag == "table":
             self._add_table(element, state)
         elif tag in LISTS:
-            outer, self._next_number = self._next_number, _number(element, "start", 1) if tag == "ol" else None
+            outer = self._next_number
+            self._next_number = _number(element, "start", 1) if tag == "ol" else None
             self._add_children(element, state._replace(in_list=True))
             self._next_number = outer
         elif is_block and (tag == "li" or tag in INDENTS):
             marker = INDENTS.get(tag) or self._item_marker(element)
             lines = _Box()._add_children(element, state).finish()
-            self._place([line and (" " * len(marker) if n else marker) + line for n, line in enumerate(lines)])
+            margins = chain([marker], repeat(" " * len(marker)))
+            self._place([line and margin + line for margin, line in zip(margins, lines)])
         else:
             self._add_children(element, state)
         if is_block:
@@ -158,9 +163,10 @@ class _Box:
                 for cell, cell_state in _shown(row.children, row_state):
                     while taken_until.get(column, 0) > number:
                         column += 1
-                    across, down = (min(max(_number(cell, name, 1), 1), MAX_SPAN) for name in ("colspan", "rowspan"))
+                    across, down = _span(cell, "colspan"), _span(cell, "rowspan")
                     taken_until |= dict.fromkeys(range(column, column + across), number + down)
-                    rows[-1].append(_Cell(column, column + across, _Box()._add_children(cell, cell_state).finish()))
+                    lines = _Box()._add_children(cell, cell_state).finish()
+                    rows[-1].append(_Cell(column, column + across, lines))
                     column += across
         self._place(_align(rows))
 
@@ -200,7 +206,7 @@ def _width(line: str) -> int:
 
 def _shown(elements: list[Element], state: _Inherited) -> list[tuple[Element, _Inherited]]:
     styled = ((element, _style(element)) for element in elements)
-    return [(element, _inherit(element, style, state)) for element, style in styled if not _is_hidden(element, style)]
+    return [(one, _inherit(one, style, state)) for one, style in styled if not _is_hidden(one, style)]
 
 
 def _style(element: Element) -> dict[str, str]:
@@ -211,7 +217,8 @@ def _style(element: Element) -> dict[str, str]:
 
 
 def _is_hidden(element: Element, style: dict[str, str]) -> bool:
-    by_default = "hidden" in element.attributes or (element.tag == "dialog" and "open" not in element.attributes)
+    closed_dialog = element.tag == "dialog" and "open" not in element.attributes
+    by_default = closed_dialog or "hidden" in element.attributes
     return element.tag in NEVER_SHOWN or (style["display"] == "none" if "display" in style else by_default)
 
 
@@ -223,6 +230,10 @@ def _inherit(element: Element, style: dict[str, str], state: _Inherited) -> _Inh
     return state
 
 
+def _span(cell: Element, attribute: str) -> int:
+    return min(max(_number(cell, attribute, 1), 1), MAX_SPAN)
+
+
 def _number(element: Element, attribute: str, default: int) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default

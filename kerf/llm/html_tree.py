@@ -85,7 +85,7 @@ class _Builder:
 
     def text(self, text: str) -> None:
         if "&" in text:
-            text = unescape(OVERLONG_REFERENCE.sub("�", text))
+            text = unescape(OVERLONG_REFERENCE.sub("\ufffd", text))
         if text and not (self.open[-1].tag in TABLE_FRAME and text.isspace()):
             self._insert(text)
 

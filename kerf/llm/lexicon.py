@@ -67,7 +67,8 @@ class LexiconTrie:
         """
         places, final = self._letter_places(words)
         word, node = np.arange(len(words)), np.zeros(len(words), np.int64)
-        states = np.repeat(np.uint32([[(2 << edits) - 1] for edits in range(MAX_EDITS + 1)]), len(words), axis=1)
+        by_deleting = np.uint32([[(2 << edits) - 1] for edits in range(MAX_EDITS + 1)])
+        states = np.repeat(by_deleting, len(words), axis=1)
         found = []
         while len(word):
             parent = np.repeat(np.arange(len(node)), self._children[node])
@@ -94,7 +95,8 @@ class LexiconTrie:
         lengths = pc.utf8_length(words).to_numpy()
         codes = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4")
         letters = np.minimum(np.searchsorted(self._alphabet, codes), len(self._alphabet) - 1)
-        bits = (self._alphabet[letters] == codes).astype(np.uint32) << expand_ranges(0, lengths).astype(np.uint32)
+        known = self._alphabet[letters] == codes
+        bits = (known << expand_ranges(0, lengths)).astype(np.uint32)
         places = np.zeros((len(words), len(self._alphabet)), np.uint32)
         np.add.at(places.ravel(), np.repeat(np.arange(len(words)) * places.shape[1], lengths) + letters, bits)
         return places, np.uint32(1) << lengths.astype(np.uint32)

@@ -121,7 +121,8 @@ def _near_repeats(rows: DataFrame, entries: DataFrame, edits: int, block_lines:
 
     described = F.struct(F.struct(*PLACE).alias("place"), "line", "length", "parities")
     index = candidates.select(described.alias("earlier"), F.inline("entries")).where("indexed")
-    index = index.select("earlier", F.xxhash64("signature", F.pmod(F.xxhash64("earlier.place"), "blocks")).alias("slot"))
+    own_block = F.pmod(F.xxhash64("earlier.place"), "blocks")
+    index = index.select("earlier", F.xxhash64("signature", own_block).alias("slot"))
     ours, theirs = F.col("later"), F.col("earlier")
     plausible = (
         (F.abs(ours["length"] - theirs["length"]) <= edits)
@@ -137,7 +138,8 @@ def _near_repeats(rows: DataFrame, entries: DataFrame, edits: int, block_lines:
         pending = candidates.join(found, list(PLACE), "left_anti")
         probes = pending.select(described.alias("later"), F.inline("entries")).where(F.col("blocks") > first)
         wave = F.explode(F.sequence(F.lit(first).cast("long"), F.least(F.lit(last), F.col("blocks") - 1)))
-        probes = probes.withColumn("block", wave).select("later", F.xxhash64("signature", "block").alias("probe"))
+        probes = probes.withColumn("block", wave)
+        probes = probes.select("later", F.xxhash64("signature", "block").alias("probe"))
         matched = probes.join(index, (F.col("probe") == F.col("slot")) & confirmed, "left_semi")
         found, first = found.union(store(matched.select("later.place.*"))), last + 1
     return found
@@ -146,7 +148,9 @@ def _near_repeats(rows: DataFrame, entries: DataFrame, edits: int, block_lines:
 def _with_text(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Add to some places the line that stands there, with its length and character parities."""
     wanted = Lookup.of(places.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("wanted")))
-    picked = F.transform("wanted", lambda n: F.struct(n.alias("line_no"), _trimmed(F.col("lines")[n]).alias("line")))
+    picked = F.transform(
+        "wanted", lambda n: F.struct(n.alias("line_no"), _trimmed(F.col("lines")[n]).alias("line"))
+    )
     lines = wanted.join_to(rows.drop("row"), *DOCUMENT).select(*DOCUMENT, F.inline(picked))
     found = lines.dropDuplicates(list(PLACE)).join(places, list(PLACE))
     return found.withColumns({"length": F.length("line"), "parities": character_parities(F.col("line"))})

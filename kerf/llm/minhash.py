@@ -22,7 +22,10 @@ from kerf.llm.arrays import changes, scramble, small_batches, split_words, to_li
 from kerf.llm.frames import Lookup, deal_tiles, store, text_key, unwrap, wrap
 from kerf.llm.graph import connected_components, least_reachable
 
+SKETCHES = "doc_id long, key binary, n_shingles long, buckets array<long>"
 MATRIX_CELLS = 1 << 22
+# In a tile, so many shingles weigh as much as one more document.
+SHINGLES_PER_DOCUMENT = 2000
 
 
 @dataclass(frozen=True)
@@ -81,12 +84,14 @@ class MinHash:
 
     def confirm(self, tile: pa.Table) -> pa.Table:
         """Compare a tile's probes with its members; return just enough edges to join what is linked."""
-        sets = [hashes for batch in small_batches(tile.to_batches(), "text") for hashes in self.shingle_sets(batch["text"])]
+        batches = small_batches(tile.to_batches(), "text")
+        sets = [hashes for batch in batches for hashes in self.shingle_sets(batch["text"])]
         is_probe = tile["is_probe"].to_numpy()
         probes, members = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
         sizes = np.array([len(hashes) for hashes in sets])
         shared = _intersections(sets, is_probe)
-        left, right = np.nonzero(100 * shared >= self.percent * (sizes[probes, None] + sizes[members] - shared))
+        united = sizes[probes, None] + sizes[members] - shared
+        left, right = np.nonzero(100 * shared >= self.percent * united)
         groups = pc.dictionary_encode(tile["component"].combine_chunks())
         numbers = groups.indices.to_numpy()
         root = least_reachable(len(groups.dictionary), numbers[probes[left]], numbers[members[right]])
@@ -104,7 +109,8 @@ class OnePermutation:
     def __init__(self, bins: int) -> None:
         self.bins = bins
         self._lower_edges = np.arange(bins, dtype=np.uint64) * np.uint64((2**64 - 1) // bins)
-        self._donors = np.argsort(scramble(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins))
+        lots = scramble(np.arange(1, bins * bins + 1, dtype=np.uint64))
+        self._donors = np.argsort(lots.reshape(bins, bins))
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
         """The signature of a set of sorted hashes, which must not be empty."""
@@ -143,15 +149,16 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     leads = F.col("row.doc_id").eqNullSafe(F.col("component_id"))
     kept = rows.where(F.isnull("tied") | (leads & ~F.col("tied")))
     if not with_group(sketches).where("tied").isEmpty():
-        first = rows.where(leads & F.col("tied")).groupBy("component").agg(F.min_by("row", "key").alias("row"))
+        rivals = rows.where(leads & F.col("tied"))
+        first = rivals.groupBy("component").agg(F.min_by("row", "key").alias("row"))
         return unwrap(kept).union(unwrap(first))
     return unwrap(kept)
 
 
 def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """All rows' sketches, and a step that adds each `key`'s group, if that has several rows."""
-    texts = docs.select("doc_id", text_key("text").alias("key"), "text")
-    sketches = store(texts.mapInArrow(settings.sketch, "doc_id long, key binary, n_shingles long, buckets array<long>"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_key("text").alias("key"), "text")
+    sketches = store(texts.mapInArrow(settings.sketch, SKETCHES))
     worded = sketches.where(F.col("n_shingles") > 0)
     components = _link(texts, worded, settings)
 
@@ -172,9 +179,10 @@ def _link(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> Lookup:
     texts = store(involved.dropDuplicates(["key"]))
 
     def confirmed_edges(members: DataFrame) -> Lookup:
-        weight = 1 + F.col("n_shingles") / 2000
+        weight = 1 + F.col("n_shingles") / SHINGLES_PER_DOCUMENT
         tiles = deal_tiles(members, "hub", weight, settings.tile_documents).join(texts, "key")
-        return Lookup.of(tiles.groupBy("hub", "tile").applyInArrow(lambda tile: settings.confirm(tile), "a binary, b binary"))
+        each = tiles.groupBy("hub", "tile")
+        return Lookup.of(each.applyInArrow(lambda tile: settings.confirm(tile), "a binary, b binary"))
 
     is_hub = F.xxhash64("key") == F.col("hub")
     spokes = confirmed_edges(stars.rows.withColumns({"component": F.col("key"), "is_probe": is_hub}))
@@ -195,7 +203,8 @@ def _stars(sketches: DataFrame) -> Lookup:
     """(hub, key, n_shingles): each distinct text once per hub of a bucket that it shares."""
     entries = sketches.select("key", "n_shingles", F.explode("buckets").alias("bucket"))
     # A hub is known by its key's hash, which Spark aggregates much faster than the key.
-    tags = entries.groupBy("bucket").agg(F.min(F.xxhash64("key")).alias("hub"), F.max(F.xxhash64("key")).alias("other"))
+    tag = F.xxhash64("key")
+    tags = entries.groupBy("bucket").agg(F.min(tag).alias("hub"), F.max(tag).alias("other"))
     hubs = Lookup.of(tags.where(F.col("hub") != F.col("other")).drop("other"))
     return Lookup.of(hubs.join_to(entries, "bucket").drop("bucket").distinct())
 

@@ -6,7 +6,7 @@ targets in turn until all hold together. A cell's weight, held at 1, is its docu
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +46,16 @@ def with_topic_and_size(docs: DataFrame, keywords: Mapping[str, Sequence[str]] =
     """
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\s\p{Punct}]+"), "")
     known = F.lit(sorted({word for some in keywords.values() for word in some}))
-    found = wrap(docs, words=words).select("row", F.size("words").alias("size"), F.array_intersect("words", known).alias("found"))
-    votes = [
-        F.struct((-F.size(F.array_intersect("found", F.lit(list(some))))).alias("votes"), F.lit(topic).alias("topic"))
-        for topic, some in keywords.items()
-    ]
-    topic = F.when(F.size("found") > 0, F.array_min(F.array(*votes))["topic"]).otherwise("general")
+    found = wrap(docs, words=words).select(
+        "row", F.size("words").alias("size"), F.array_intersect("words", known).alias("found")
+    )
+
+    def claim(topic: str) -> Column:
+        votes = F.size(F.array_intersect("found", F.lit(list(keywords[topic]))))
+        return F.struct((-votes).alias("rank"), F.lit(topic).alias("topic"))
+
+    best = F.array_min(F.array(*map(claim, keywords)))["topic"]
+    topic = F.when(F.size("found") > 0, best).otherwise("general")
     return unwrap(found, topic=topic, n_tokens=F.col("size").cast("long"))
 
 
@@ -91,9 +95,9 @@ def mix(
         )
     cells = Lookup.of(cells.drop("dimension").withColumn("weight", F.lit(float(keep_share))))
     raked = (_rake_in_memory if cells.small else _rake_by_joins)(cells.rows, dimensions, max_sweeps)
-    chances = Lookup(raked.select(*dimensions, F.least("weight", F.lit(1.0)).alias("chance")), cells.count, cells.small)
-    chance = F.coalesce("chance", F.lit(0.0))
-    return unwrap(chances.join_to(rows, *dimensions, how="left"), probability=chance, selected=F.col("draw") < chance)
+    chances = replace(cells, rows=raked.select(*dimensions, F.least("weight", F.lit(1.0)).alias("chance")))
+    rows, chance = chances.join_to(rows, *dimensions, how="left"), F.coalesce("chance", F.lit(0.0))
+    return unwrap(rows, probability=chance, selected=F.col("draw") < chance)
 
 
 def _level(value: Column) -> Column:
@@ -107,19 +111,21 @@ def _goals(cells: DataFrame, targets: Mapping[str, Target], keep_share: float) -
     def share(target: Target) -> Column:
         if isinstance(target, Temperature):
             return F.col("supply") ** (1 / target.value)
-        pairs = (column for level, weight in target.items() for column in (_level(F.lit(level)), F.lit(float(weight))))
-        return F.coalesce(F.create_map(*pairs)[F.col("level")], F.lit(0.0))
+        names, weights = (_level(F.lit(level)) for level in target), list(map(float, target.values()))
+        return F.coalesce(F.map_from_arrays(F.array(*names), F.lit(weights))[F.col("level")], F.lit(0.0))
 
     def by_dimension(values: Mapping[str, Column]) -> Column:
         return F.coalesce(*(F.when(F.col("dimension") == name, value) for name, value in values.items()))
 
     levels = cells.unpivot("tokens", list(targets), "dimension", "level")
     levels = levels.groupBy("dimension", "level").agg(F.sum("tokens").alias("supply"))
-    levels = store(levels.withColumn("share", by_dimension({name: share(target) for name, target in targets.items()})))
+    shares = {name: share(target) for name, target in targets.items()}
+    levels = store(levels.withColumn("share", by_dimension(shares)))
     scales = dict.fromkeys(targets, 0.0)
     while True:
         wanted = F.col("share") * by_dimension({name: F.lit(scale) for name, scale in scales.items()})
-        left_over = keep_share * F.sum("supply") - F.sum(F.when(wanted >= F.col("supply"), F.col("supply")).otherwise(0))
+        taken_whole = F.sum(F.when(wanted >= F.col("supply"), F.col("supply")).otherwise(0))
+        left_over = keep_share * F.sum("supply") - taken_whole
         scale = F.try_divide(left_over, F.sum(F.when(wanted < F.col("supply"), F.col("share"))))
         found = levels.groupBy("dimension").agg(F.coalesce(scale, F.lit(0.0))).collect()
         if not (raised := {name: scale for name, scale in found if scale > scales[name] * (1 + 1e-12)}):
@@ -136,11 +142,13 @@ def _rake_in_memory(cells: DataFrame, dimensions: Sequence[str], max_sweeps: int
         before = np.minimum(weights, 1)
         for name, level in levels.items():
             taken = np.bincount(level, tokens * np.minimum(weights, 1))[level]
-            factors = np.divide(table[f"{name}_goal"].to_numpy(), taken, out=np.ones(len(level)), where=taken > 0)
+            goals = table[f"{name}_goal"].to_numpy()
+            factors = np.divide(goals, taken, out=np.ones(len(level)), where=taken > 0)
             weights = np.minimum(weights * factors, MAX_WEIGHT)
         if np.abs(np.minimum(weights, 1) - before).max(initial=0) < TOLERANCE:
             break
-    return cells.sparkSession.createDataFrame(table.select(dimensions).append_column("weight", pa.array(weights)))
+    fitted = table.select(dimensions).append_column("weight", pa.array(weights))
+    return cells.sparkSession.createDataFrame(fitted)
 
 
 def _rake_by_joins(cells: DataFrame, dimensions: Sequence[str], max_sweeps: int) -> DataFrame:

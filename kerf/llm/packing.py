@@ -40,7 +40,9 @@ def pack_documents(
     texts = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
     shards = texts.repartition(-(-size // shard_bytes), "draw").sortWithinPartitions("draw").drop("draw")
     definition = Path(tokenizer_file).read_text("utf-8")
-    pack = partial(_pack_shard, definition=definition, window=window, end_id=end_id, pool_bytes=2 * shard_bytes)
+    pack = partial(
+        _pack_shard, definition=definition, window=window, end_id=end_id, pool_bytes=2 * shard_bytes
+    )
     return shards.mapInArrow(pack, PIECES)
 
 

@@ -51,7 +51,7 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
-    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("embedding"))
+    vectors = read_table(spark, sf_dir, "embeddings").withColumn("embedding", quantize("embedding", 256))
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
@@ -87,7 +87,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, then read the archives back and list each page's verified record."""
     pages, now = read_table(spark, sf_dir, "pages"), datetime.datetime.now(datetime.UTC)
-    index = warc.resolve_revisits(warc.read_archives(warc.write_archives(pages, scratch_folder(spark, "warc"), now)))
+    files = warc.write_archives(pages, scratch_folder(spark, "warc"), now)
+    index = warc.resolve_revisits(warc.read_archives(files))
     if damaged := index.where(F.isnotnull("error")).first():
         raise OSError(f"{damaged.error} at byte {damaged.offset} of {damaged.file}")
     digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")

@@ -167,7 +167,9 @@ def _find_anchors(data: np.ndarray, length: int, anchor_length: int) -> tuple[np
     return np.concatenate(turns)[fresh], np.concatenate(anchors)[fresh], np.concatenate(leading)
 
 
-def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(
+    batches: Iterable[pa.RecordBatch], length: int, anchor_length: int
+) -> Iterator[pa.RecordBatch]:
     most = length - anchor_length + 1
     for batch in small_batches(batches, "data"):
         data, offsets = flat_bytes(batch["data"])
@@ -239,7 +241,9 @@ def _search_shard(
             yield pa.record_batch({"piece": pieces.take(piece), "first": first, "last": last})
 
 
-def _repeated_windows(text: np.ndarray, counts: np.ndarray, length: int, area: SpillArea) -> Iterator[np.ndarray]:
+def _repeated_windows(
+    text: np.ndarray, counts: np.ndarray, length: int, area: SpillArea
+) -> Iterator[np.ndarray]:
     """The starts of windows that occur twice or more, where each start stands for `counts` copies."""
     last_position, last_group, groups_seen = 0, -1, 0
     for positions, shared in sorted_suffixes(text, length, area):
@@ -260,5 +264,6 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         stops = [*(span["start"] for span in removed), len(data)]
         return b"".join(data[start:stop] for start, stop in zip(starts, stops))
 
-    kept = [remainder(data.as_py(), removed) if removed else None for data, removed in zip(texts, spans.tolist())]
+    pairs = zip(texts, spans.to_pylist())
+    kept = [remainder(data.as_py(), removed) if removed else None for data, removed in pairs]
     return pa.array(kept, pa.binary())

@@ -44,7 +44,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[_word_starts(data)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         words = pc.dictionary_encode(pieces)
         entries = self._look_up(words.dictionary)[words.indices]
         starts = self._offsets[entries]
@@ -89,7 +90,7 @@ def _restarts_at_words(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
             token["content"].isascii()
             and " " not in token["content"]

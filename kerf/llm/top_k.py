@@ -14,6 +14,8 @@ from kerf.llm.frames import store
 from kerf.llm.vectors import vector_key
 
 QUERY = ["query_id", "variant"]
+MEETING = ["shard", "block"]
+WAVE_GROWTH = 16
 MAX_SQUARED_NORM = 9e18
 
 
@@ -67,11 +69,13 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, layout: Layout = Layou
     best = queries.sparkSession.createDataFrame([], f"{columns}, rank int").where(F.lit(False))
     first = 0
     while first < shards:
-        last = min(16 * first, shards - 1)
+        last = min(WAVE_GROWTH * first, shards - 1)
         floors = best.where(F.col("rank") == k).select(*QUERY, F.col("score").alias("floor"))
         wave = F.explode(F.sequence(F.lit(first), F.lit(last)))
-        sides = queries.join(floors, QUERY, "left").withColumn("shard", wave), vectors.where(F.col("shard").between(first, last))
-        asking, asked = (side.repartition((last - first + 1) * blocks, "shard", "block").groupBy("shard", "block") for side in sides)
+        asking = queries.join(floors, QUERY, "left").withColumn("shard", wave)
+        asked = vectors.where(F.col("shard").between(first, last))
+        tasks = (last - first + 1) * blocks
+        asking, asked = (side.repartition(tasks, *MEETING).groupBy(*MEETING) for side in (asking, asked))
         found = asking.cogroup(asked).applyInArrow(search, columns).union(best.drop("rank"))
         best, first = store(found.withColumn("rank", rank).where(F.col("rank") <= k)), last + 1
     return best.select("query_id", "rank", "vec_id", "score")
@@ -91,7 +95,8 @@ def _search(block: pa.Table, shard: pa.Table, k: int, leaf_rows: int) -> pa.Tabl
     floors = pc.fill_null(block["floor"], NO_SCORE).to_numpy()
     search = Search(queries, block["query_id"].to_numpy(), floors, k)
     if len(queries) and len(vectors):
-        search.run(Ball.around(vectors, np.arange(len(vectors)), leaf_rows), vectors, shard["vec_id"].to_numpy())
+        tree = Ball.around(vectors, np.arange(len(vectors)), leaf_rows)
+        search.run(tree, vectors, shard["vec_id"].to_numpy())
     used = search.scores > NO_SCORE
     found = block.select(QUERY).take(np.nonzero(used)[0])
     return found.append_column("vec_id", [search.matches[used]]).append_column("score", [search.scores[used]])

@@ -44,8 +44,9 @@ QUOTED, REPORTED = 0.15, 0.3
 STEM_CHARS = range(4, 9)
 SEED_STRENGTH, SEED_STRENGTH_PER_EDIT = 0.9, 0.8
 PRIOR_DOCUMENTS = 1.0
-MIN_EVIDENCE, MIN_STRENGTH = 4.0, 0.02
+MIN_ODDS_RATIO, MIN_EVIDENCE, MIN_STRENGTH = 4, 4.0, 0.02
 EM_STEPS = 200
+LABELLED_HITS = "doc long, toxic boolean, word string, term long, edits long, context double"
 
 
 class Hits(NamedTuple):
@@ -89,7 +90,8 @@ class ToxicityModel:
         log_clean = np.full(len(texts), np.log1p(-self.base))
         for part in text_slices(texts):
             hits = self.hits(texts[part])
-            np.add.at(log_clean[part], hits.row, np.log1p(-self.strengths[hits.term, hits.edits] * hits.context))
+            chances = self.strengths[hits.term, hits.edits] * hits.context
+            np.add.at(log_clean[part], hits.row, np.log1p(-chances))
         return pa.array(-np.expm1(log_clean))
 
     def hits(self, texts: pa.Array) -> Hits:
@@ -98,7 +100,8 @@ class ToxicityModel:
         matches = self._trie.match(vocabulary)
         is_stem = np.array([term.endswith(STEM_MARK) for term in self.terms], bool)
         listed = matches[0, (matches[2] == 0) & ~is_stem[matches[1]]]
-        ignored = _among(vocabulary, self.harmless)[matches[0]] | (np.isin(matches[0], listed) & (matches[2] > 0))
+        ignored = _among(vocabulary, self.harmless)[matches[0]]
+        ignored |= np.isin(matches[0], listed) & (matches[2] > 0)
         matched, terms, edits = matches[:, ~ignored]
 
         counts = np.bincount(matched, minlength=len(vocabulary))
@@ -108,7 +111,8 @@ class ToxicityModel:
         worst = order[changes(rows[places[order]]) | changes(words[places[order]])]
         word = words[places[worst]]
         each, match = np.repeat(worst, counts[word]), expand_ranges(offsets_of(counts)[word], counts[word])
-        return Hits(rows[places[each]], vocabulary.take(matched[match]), terms[match], edits[match], context[each])
+        spelled = vocabulary.take(matched[match])
+        return Hits(rows[places[each]], spelled, terms[match], edits[match], context[each])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,12 +151,7 @@ def fit_toxicity(
     Null ids, labels and texts are skipped. An id with both labels is toxic. Without any labels the
     model is that of the seed terms.
     """
-    chosen = labels.where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = Lookup.of(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
-    texts = chosen.join_to(docs.select("doc_id", "text").where(F.isnotnull("text")), "doc_id")
-    families = texts.groupBy(F.arrow_udf(_least_shingle, "long")("text").alias("family"), "toxic")
-    sample = families.agg(F.min("text").alias("text")).select(F.xxhash64("family", "toxic").alias("doc"), (F.col("toxic") == 1).alias("toxic"), "text")
-    sample = store(sample)
+    sample = _labelled_sample(docs, labels, max_documents)
     size, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic < size:
         return ToxicityModel.of_terms(seed_terms)
@@ -163,12 +162,23 @@ def fit_toxicity(
     def list_hits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             hits = draft.hits(batch["text"])
-            yield pa.record_batch({name: batch[name].take(hits.row) for name in ("doc", "toxic")} | hits._asdict()).drop_columns("row")
+            origin = {name: batch[name].take(hits.row) for name in ("doc", "toxic")}
+            yield pa.record_batch(origin | hits._asdict()).drop_columns("row")
 
-    hits = sample.mapInArrow(list_hits, "doc long, toxic boolean, word string, term long, edits long, context double")
+    hits = sample.mapInArrow(list_hits, LABELLED_HITS)
     return _fit_strengths(draft, len(set(seed_terms)), hits.toArrow(), size, toxic)
 
 
+def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """(doc, toxic, text) of some labelled documents, one per label and family of near copies."""
+    usable = labels.where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
+    verdicts = usable.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    chosen = Lookup.of(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    texts = chosen.join_to(docs.select("doc_id", "text").where(F.isnotnull("text")), "doc_id")
+    family = F.xxhash64(F.arrow_udf(_least_shingle, "long")("text"), "toxic")
+    return store(texts.groupBy(family.alias("doc"), "toxic").agg(F.min("text").alias("text")))
+
+
 def _associated_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
     """The words and stems whose documents are toxic more often than chance, by likelihood ratio."""
     counts = sample.mapInArrow(_count_terms, "term string, toxic long, clean long")
@@ -179,7 +189,8 @@ def _associated_terms(sample: DataFrame, toxic_share: float, limit: int) -> list
         return F.when(count > 0, count * F.log(count / (share * (toxic + clean)))).otherwise(0)
 
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    telling = (toxic * (1 - toxic_share) >= 4 * clean * toxic_share) & (toxic > 1) & (evidence >= MIN_EVIDENCE)
+    raised = toxic * (1 - toxic_share) >= MIN_ODDS_RATIO * clean * toxic_share
+    telling = raised & (toxic > 1) & (evidence >= MIN_EVIDENCE)
     return [row.term for row in counts.where(telling).orderBy(evidence.desc(), "term").limit(limit).collect()]
 
 
@@ -192,11 +203,13 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forms += [(pc.utf8_slice_codeunits(vocabulary, 0, n), lengths >= n, STEM_MARK) for n in STEM_CHARS]
         for spellings, eligible, mark in forms:
             terms, counted = pc.dictionary_encode(spellings), eligible[words]
-            pairs = np.sort(terms.indices.to_numpy().astype(np.int64)[words[counted]] * len(batch) + rows[counted])
+            occurring = terms.indices.to_numpy().astype(np.int64)[words[counted]]
+            pairs = np.sort(occurring * len(batch) + rows[counted])
             term, row = np.divmod(pairs[changes(pairs)], len(batch))
             counts = np.bincount(2 * term + is_toxic[row], minlength=2 * len(terms.dictionary)).reshape(-1, 2)
             marked = pc.binary_join_element_wise(terms.dictionary.cast(pa.string()), mark, "")
-            yield pa.record_batch({"term": marked, "toxic": counts[:, 1], "clean": counts[:, 0]}).filter(counts.any(axis=1))
+            listed = pa.record_batch({"term": marked, "toxic": counts[:, 1], "clean": counts[:, 0]})
+            yield listed.filter(counts.any(axis=1))
 
 
 def _fit_strengths(draft: ToxicityModel, seeds: int, hits: pa.Table, size: int, toxic: int) -> ToxicityModel:
@@ -259,7 +272,9 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return split_words(pc.replace_substring(texts, "\n", f" {LINE_END} "))
 
 
-def _context_scores(vocabulary: pa.Array, words: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _context_scores(
+    vocabulary: pa.Array, words: np.ndarray, rows: np.ndarray, places: np.ndarray
+) -> np.ndarray:
     """How much the words at some places count, given those near them on the same line."""
 
     def places_of(tokens: Sequence[str]) -> np.ndarray:
@@ -269,13 +284,16 @@ def _context_scores(vocabulary: pa.Array, words: np.ndarray, rows: np.ndarray, p
     line = np.searchsorted(line_starts, places, "right")
 
     def count(marks: np.ndarray, before: int, after: int) -> np.ndarray:
-        start, stop = np.maximum(places - before, line_starts[line - 1]), np.minimum(places + after + 1, line_starts[line])
+        start = np.maximum(places - before, line_starts[line - 1])
+        stop = np.minimum(places + after + 1, line_starts[line])
         return np.searchsorted(marks, stop) - np.searchsorted(marks, start)
 
     quotes = places_of([QUOTE])
     opened = (count(quotes, len(words), 0) % 2 == 1) & (count(quotes, QUOTED_WORDS, 0) > 0)
-    reporting, addressing = (count(places_of(cues), CONTEXT_WORDS, CONTEXT_WORDS) > 0 for cues in (REPORTING, ADDRESSING))
-    return np.select([opened & (count(quotes, 0, QUOTED_WORDS) > 0), reporting & ~addressing], [QUOTED, REPORTED], 1.0)
+    quoted = opened & (count(quotes, 0, QUOTED_WORDS) > 0)
+    reporting = count(places_of(REPORTING), CONTEXT_WORDS, CONTEXT_WORDS) > 0
+    addressing = count(places_of(ADDRESSING), CONTEXT_WORDS, CONTEXT_WORDS) > 0
+    return np.select([quoted, reporting & ~addressing], [QUOTED, REPORTED], 1.0)
 
 
 def _among(words: pa.Array | pa.ChunkedArray, listed: Sequence[str]) -> np.ndarray:

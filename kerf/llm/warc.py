@@ -63,8 +63,11 @@ def write_archives(
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     rows = pages.select("page_id", "url", utf8("html").alias("payload"))
-    rows = rows.withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("long")})
-    payloads = store(rows.groupBy("digest", "size").agg(F.min("page_id").alias("original"), F.count("*").alias("n")))
+    size = F.octet_length("payload").cast("long")
+    rows = rows.withColumns({"digest": F.sha2("payload", 256), "size": size})
+    payloads = store(
+        rows.groupBy("digest", "size").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    )
     shared = (F.col("n") > 1) & (F.col("size") >= min_revisit_bytes)
     stored_bytes = F.col("size") * F.when(shared, 1).otherwise(F.col("n")) + HEADER_BYTES * F.col("n")
     files = -(-(payloads.agg(F.sum(stored_bytes)).first()[0] or 1) // file_bytes)
@@ -91,7 +94,8 @@ def read_archives(files: DataFrame, max_record_bytes: int = 1 << 30) -> DataFram
     """
     files = files.select("file").where(F.isnotnull("file"))
     read = partial(_read_files, max_record_bytes=max_record_bytes)
-    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, from_arrow_schema(RECORDS))
+    one_per_task = files.repartitionByRange(max(1, files.count()), "file")
+    return one_per_task.mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -113,7 +117,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _write_file(batches: Iterable[pa.RecordBatch], folder_uri: str, date: str) -> Iterator[pa.RecordBatch]:
-    members = (_page_record(date, **page) for batch in small_batches(batches, "payload") for page in batch.to_pylist())
+    pages = chain.from_iterable(batch.to_pylist() for batch in small_batches(batches, "payload"))
+    members = (_page_record(date, **page) for page in pages)
     if first := next(members, None):
         name = f"pages-{TaskContext.get().partitionId():06}.warc.gz"
         write_named_file(folder_uri, name, chain([first], members))
@@ -121,7 +126,13 @@ def _write_file(batches: Iterable[pa.RecordBatch], folder_uri: str, date: str) -
 
 
 def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes | None, digest: str, size: int, original: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes | None,
+    digest: str,
+    size: int,
+    original: int | None,
 ) -> bytes:
     def record_id(page: int | None) -> str:
         name = hashlib.sha256(f"{date} {page} {digest}".encode()).digest()
@@ -137,7 +148,8 @@ def _page_record(
         "Page-ID": page_id,
     }
     if original is not None:
-        headers |= {"WARC-Type": "revisit", "WARC-Profile": IDENTICAL_PAYLOAD, "WARC-Refers-To": record_id(original)}
+        headers["WARC-Type"] = "revisit"
+        headers |= {"WARC-Profile": IDENTICAL_PAYLOAD, "WARC-Refers-To": record_id(original)}
     http_head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
     return encode_record(headers, http_head.encode() + (payload or b""))
 

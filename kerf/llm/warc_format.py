@@ -34,7 +34,8 @@ class Record:
 
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """One gzip member that holds a record. Fields whose value is None are left out."""
-    framing = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    framing = {"WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     lines = (f"{name}: {value}" for name, value in {**headers, **framing}.items() if value is not None)
     head = "\r\n".join(("WARC/1.1", *lines)).encode()
     return gzip.compress(b"".join((head, BLANK_LINE, block, BLANK_LINE)), compresslevel=6, mtime=0)
@@ -88,7 +89,8 @@ def _parse(offset: int, content: bytes) -> Record:
     version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
     if not version.startswith("WARC/"):
         return Record(offset, error="not a WARC record")
-    headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    fields = (line.partition(":") for line in lines)
+    headers = {name.strip().lower(): value.strip() for name, _, value in fields}
     block, end = rest[: -len(BLANK_LINE)], rest[-len(BLANK_LINE) :]
     if end != BLANK_LINE or headers.get("content-length", "?").lstrip("0") != str(len(block)).lstrip("0"):
         return Record(offset, headers, error="wrong content length")

@@ -36,7 +36,9 @@ def brute_force(texts: list[str], limit: int) -> list[tuple[int, int, str]]:
             if not bare or not (bare in seen or any(close(bare, other, limit) for other in fuzzy)):
                 kept.append(line)
             seen.append(bare)
-        results.append((sum(bool(line.strip(" \t\r")) for line in lines), len(lines) - len(kept), "\n".join(kept)))
+        results.append(
+            (sum(bool(line.strip(" \t\r")) for line in lines), len(lines) - len(kept), "\n".join(kept))
+        )
     return results
 
 
@@ -45,7 +47,10 @@ def test_banded_distance_agrees_with_the_full_table(spark):
     words = ["".join(rng.choices("ab😀", k=rng.choice([0, 1, 3, 8, 70]))) for _ in range(1500)]
     pairs = [(word, misspell(rng, word, rng.choice([0, 1, 2, 3, 5, 70]), "ab😀")) for word in words]
     pairs = spark.createDataFrame(pairs, "a string, b string")
-    verdicts = pairs.select(F.levenshtein("a", "b"), *(within_edits(pairs.a, pairs.b, limit).alias(str(limit)) for limit in limits))
+    verdicts = pairs.select(
+        F.levenshtein("a", "b"),
+        *(within_edits(pairs.a, pairs.b, limit).alias(str(limit)) for limit in limits),
+    )
     for distance, *within in verdicts.collect():
         assert within == [distance <= limit for limit in limits]
 
@@ -60,12 +65,22 @@ def test_matches_brute_force_also_when_a_segment_is_crowded(spark, limit, block_
     rng.shuffle(lines)
     texts = ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
     found = dedup_lines(documents(spark, texts), limit, block_lines)
-    assert [row[1:] for row in tuples(found, "doc_id", "n_lines", "n_removed", "text")] == brute_force(texts, limit)
+    assert [
+        row[1:] for row in tuples(found, "doc_id", "n_lines", "n_removed", "text")
+    ] == brute_force(texts, limit)
 
 
 def test_odd_rows(spark):
     long = prose(1, 30_000)
-    rows = [(None, "a\nd"), (1, None), (2, ""), (3, "a\nb\na"), (3, "a\nb\na"), (4, long), (5, f"x{long}x\nc")]
+    rows = [
+        (None, "a\nd"),
+        (1, None),
+        (2, ""),
+        (3, "a\nb\na"),
+        (3, "a\nb\na"),
+        (4, long),
+        (5, f"x{long}x\nc"),
+    ]
     ids, texts = zip(*rows)
     found = dedup_lines(with_clashes(documents(spark, texts, ids)))
     assert tuples(found, "doc_id", "text", "n_lines", "n_removed", "line") == [

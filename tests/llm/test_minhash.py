@@ -44,10 +44,20 @@ def test_one_row_of_each_group_stays_even_if_hubs_are_far_from_their_leaves(spar
     texts = [reworded(prose(1, 150), seed, 2 + seed % 3) for seed in range(80)]
     texts += [" ".join(prose(2, 400).split()[start : start + 100]) for start in range(0, 200, 8)]
     sets = [set(zip(*(text.split()[i:] for i in range(5)))) for text in texts]
-    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 5 * len(a & b) >= 4 * len(a | b)]
+    links = [
+        (i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 5 * len(a & b) >= 4 * len(a | b)
+    ]
     expected = [(i, texts[i]) for i in sorted(set(groups_of(len(texts), links)))]
 
-    odd = [(500, "twice"), (500, "twice"), (500, "TWICE"), (501, None), (501, None), (None, texts[0]), (None, "no id")]
+    odd = [
+        (500, "twice"),
+        (500, "twice"),
+        (500, "TWICE"),
+        (501, None),
+        (501, None),
+        (None, texts[0]),
+        (None, "no id"),
+    ]
     ids, all_texts = zip(*enumerate(texts), *odd)
     docs = with_clashes(documents(spark, all_texts, ids))
     kept = drop_near_duplicates(docs, MinHash(tile_documents=16))
@@ -62,4 +72,6 @@ def test_components_of_a_graph_that_no_task_holds(spark):
     found = dict(tuples(connected_components(Lookup.of(spark.createDataFrame(table)), task_edges=40).rows))
     expected = groups_of(202, edges)
     assert found.keys() == {node for edge in edges for node in edge}
-    assert len({(component, expected[node]) for node, component in found.items()}) == len(set(found.values())) == 3
+    assert len(
+        {(component, expected[node]) for node, component in found.items()}
+    ) == len(set(found.values())) == 3

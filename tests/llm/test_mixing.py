@@ -19,7 +19,9 @@ def test_all_marginals_hold_together_and_the_draw_follows_them(spark):
         lang = rng.choices(["en", "de"], [4, 1] if source == "web" else [1, 1])[0]
         rows.append((doc_id, None, source, lang, rng.choice("xxy"), rng.randint(1, 200)))
     targets = {"topic": Temperature(1), "lang": {"en": 1, "de": 1}, "source": Temperature(2)}
-    mixed = mix(spark.createDataFrame(rows, COLUMNS), targets, keep_share=0.3).toArrow().to_pandas().fillna({"source": "-"})
+    mixed = mix(
+        spark.createDataFrame(rows, COLUMNS), targets, keep_share=0.3
+    ).toArrow().to_pandas().fillna({"source": "-"})
     budget = 0.3 * mixed.n_tokens.sum()
     for dimension, power in (("topic", 1), ("lang", 0), ("source", 0.5)):
         weights = mixed.groupby(dimension).n_tokens.sum() ** power
@@ -32,9 +34,24 @@ def test_all_marginals_hold_together_and_the_draw_follows_them(spark):
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["in memory", "by joins"])
 def test_a_small_source_is_taken_whole_and_odd_rows_are_placed(spark, configure, broadcast_bytes):
     configure({BROADCAST_SETTING: broadcast_bytes})
-    sized = [(1, "big", 440), (1, "big", 440), (2, "big", None), (3, "small", 20), (4, "", 100), (None, None, -5)]
-    docs = with_clashes(spark.createDataFrame([(i, "", source, None, None, n) for i, source, n in sized], COLUMNS))
-    found = tuples(mix(docs, {"source": {"big": 1, "small": 1, None: 1}}, 0.24), "doc_id", "probability", "selected", "tokens")
+    sized = [
+        (1, "big", 440),
+        (1, "big", 440),
+        (2, "big", None),
+        (3, "small", 20),
+        (4, "", 100),
+        (None, None, -5),
+    ]
+    docs = with_clashes(
+        spark.createDataFrame([(i, "", source, None, None, n) for i, source, n in sized], COLUMNS)
+    )
+    found = tuples(
+        mix(docs, {"source": {"big": 1, "small": 1, None: 1}}, 0.24),
+        "doc_id",
+        "probability",
+        "selected",
+        "tokens",
+    )
     assert [row[1] for row in found] == pytest.approx([0.25, 0.25, 0.25, 1, 0, 0.24])
     assert found[0] == found[1]
     assert [row[2:] for row in found[3:5]] == [(True, "mine"), (False, "mine")]
@@ -42,7 +59,9 @@ def test_a_small_source_is_taken_whole_and_odd_rows_are_placed(spark, configure,
 
 def test_topics_and_sizes(spark):
     texts = [None, "", "The Court: a LICENSE, at a price.", "server, price", "word " * 50_000 + "theorem"]
-    assert tuples(with_topic_and_size(with_clashes(documents(spark, texts))), "doc_id", "topic", "n_tokens") == [
+    assert tuples(
+        with_topic_and_size(with_clashes(documents(spark, texts))), "doc_id", "topic", "n_tokens"
+    ) == [
         (0, "general", 0),
         (1, "general", 0),
         (2, "law", 7),

@@ -17,7 +17,27 @@ from kerf.llm.tokens import Encoder
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import read_input, tuples
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\x00", "a", "word", "'s", "'", ".", "12", "é", "—", "日本", "😀", "<|endoftext|>"]
+FRAGMENTS = [
+    "\u2003",
+    "  ",
+    "\n",
+    "\t",
+    "\xa0",
+    "\u2003",
+    "\x1c",
+    "\x00",
+    "a",
+    "word",
+    "'s",
+    "'",
+    ".",
+    "12",
+    "é",
+    "—",
+    "日本",
+    "😀",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +78,9 @@ def test_query_places_every_token_once_with_little_padding(spark, data_dir, toke
     docs = read_input(data_dir / "sf0.001", "documents")
     ids = {doc["doc_id"]: [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0] for doc in docs}
     pieces = queries.packed_pieces(spark, str(data_dir / "sf0.001")).collect()
-    assert sorted(piece[:2] for piece in pieces) == [(i, start) for i in sorted(ids) for start in range(0, len(ids[i]), 1024)]
+    assert sorted(piece[:2] for piece in pieces) == [
+        (i, start) for i in sorted(ids) for start in range(0, len(ids[i]), 1024)
+    ]
     filled = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         part = np.array(ids[piece.doc_id][piece.start : piece.start + 1024], "<u4")
@@ -74,13 +96,17 @@ def test_odd_rows_round_trip_and_the_input_layout_does_not_matter(spark, tokeniz
     ids, texts = zip(*rows)
     docs = with_clashes(documents(spark, texts, ids))
     packed, again = (
-        pack_documents(some, queries.tokenizer_file(), window=64, shard_bytes=60_000) for some in (docs, docs.repartition(3))
+        pack_documents(
+            some, queries.tokenizer_file(), window=64, shard_bytes=60_000
+        ) for some in (docs, docs.repartition(3))
     )
     assert tuples(packed) == tuples(again)
     sequences = dict(tuples(assemble_sequences(packed, 64), "sequence_id", "ids"))
     assert {len(sequence) for sequence in sequences.values()} == {4 * 64}
     found = defaultdict(list)
-    for doc_id, _, sequence, offset, length in tuples(packed, "doc_id", "start", "sequence_id", "offset", "length"):
+    for doc_id, _, sequence, offset, length in tuples(
+        packed, "doc_id", "start", "sequence_id", "offset", "length"
+    ):
         found[doc_id] += np.frombuffer(sequences[sequence], "<u4", length, 4 * offset).tolist()
     for doc_id, text in rows:
         assert found[doc_id] == [*tokenizer.encode(text or "").ids, 0] * ids.count(doc_id)

@@ -28,7 +28,12 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
     clean = [*((i, prose(i, 120)) for i in range(60)), (60, prose(60, 200) * 100), (61, None), (62, "")]
     twice, no_id = (63, prose(63, 50)), (None, prose(64, 50))
     # The insult is made up for the test.
-    planted = [(70, "Go away, you id1ot."), (71, prose(0, 120)), (72, f"own line\n{prose(1, 120)}!"), (73, prose(2, 124))]
+    planted = [
+        (70, "Go away, you id1ot."),
+        (71, prose(0, 120)),
+        (72, f"own line\n{prose(1, 120)}!"),
+        (73, prose(2, 124)),
+    ]
     folder = write_corpus(tmp_path, [*clean, twice, twice, *planted, no_id])
     docs, after = read_table(spark, folder, "documents"), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -36,7 +41,14 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
         docs = after[name] = store(stage(spark, docs, folder))
 
     assert tuples(after["toxicity"], "doc_id", "text") == [*clean, twice, twice, *planted[1:], no_id]
-    assert tuples(after["line_dedup"], "doc_id", "text") == [*clean, twice, twice, (72, "own line"), planted[3], no_id]
+    assert tuples(after["line_dedup"], "doc_id", "text") == [
+        *clean,
+        twice,
+        twice,
+        (72, "own line"),
+        planted[3],
+        no_id,
+    ]
     assert tuples(after["line_dedup"].where("doc_id = 72"), "n_chars") == [(8,)]
     assert tuples(after["near_dedup"], "doc_id", "text") == [*clean, twice, (72, "own line"), no_id]
     mixed = tuples(after["mixing"], "doc_id")

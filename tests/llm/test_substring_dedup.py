@@ -30,7 +30,9 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple],
             if seen[data[i : i + length]] > 1:
                 covered[i : i + length] = True
         runs = [list(run) for gone, run in groupby(range(len(data)), covered.__getitem__) if gone]
-        results.append(([(run[0], run[-1] + 1) for run in runs], np.frombuffer(data, "u1")[~covered].tobytes()))
+        results.append(
+            ([(run[0], run[-1] + 1) for run in runs], np.frombuffer(data, "u1")[~covered].tobytes())
+        )
     return results
 
 
@@ -48,7 +50,9 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path_factory, unit,
         positions, shared = map(np.concatenate, zip(*sorted_suffixes(np.frombuffer(text, "u1"), cap, area)))
     suffixes = sorted((text[i:] for i in range(len(text))), reverse=True)
     assert [text[i:] for i in positions] == suffixes
-    assert shared.tolist() == [min(cap, len(os.path.commonprefix(p))) for p in zip([b"", *suffixes], suffixes)]
+    assert shared.tolist() == [
+        min(cap, len(os.path.commonprefix(p))) for p in zip([b"", *suffixes], suffixes)
+    ]
 
 
 def test_a_shard_is_sorted_in_less_memory_than_its_suffix_array_takes(tmp_path):

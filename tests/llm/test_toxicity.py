@@ -45,7 +45,12 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not():
         'An open " mark, idiot',
         'The word "idiot" is rude. Stop using it so very often, idiot.',
     ]
-    mention = ['She shouted "you idiot" and left.', "Il a crié « idiot » hier.", "He was called a moron.", "An idea."]
+    mention = [
+        'She shouted "you idiot" and left.',
+        "Il a crié « idiot » hier.",
+        "He was called a moron.",
+        "An idea.",
+    ]
     scores = ToxicityModel.of_terms().scores(pa.array(abuse + mention)).to_pylist()
     assert [score >= 0.5 for score in scores] == [True] * len(abuse) + [False] * len(mention)
 
@@ -68,7 +73,9 @@ def test_held_out_labels_are_predicted_but_never_read(spark, data_dir, tmp_path)
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     misleading = [1 - toxic if doc_id in held_out else toxic for doc_id, toxic in truth.items()]
-    rows = queries.toxicity_scores(spark, write_table(tmp_path, "labels", doc_id=list(truth), toxic=misleading)).collect()
+    rows = queries.toxicity_scores(
+        spark, write_table(tmp_path, "labels", doc_id=list(truth), toxic=misleading)
+    ).collect()
     assert {row.doc_id for row in rows if row.held_out} & truth.keys() == held_out
     flagged = {row.doc_id for row in rows if row.predicted} & held_out
     toxic = {doc_id for doc_id in held_out if truth[doc_id]}

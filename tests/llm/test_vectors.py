@@ -23,24 +23,36 @@ def odd_vectors(tmp_path_factory) -> str:
     vectors[50], vectors[100], vectors[150] = None, [0.0] * 12, [None] + vectors[1][1:]
     vectors[3], vectors[4] = [float("nan")] * 12, [float("-inf")] + vectors[1][1:]
     vectors[190:210] = [vectors[0]] * 20
-    return write_table(tmp_path_factory.mktemp("vectors"), "embeddings", vec_id=range(300), embedding=pa.array(vectors, FLOATS))
+    return write_table(
+        tmp_path_factory.mktemp("vectors"),
+        "embeddings",
+        vec_id=range(300),
+        embedding=pa.array(vectors, FLOATS),
+    )
 
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.nearest_vectors, sql.NEAREST_VECTORS), (queries.duplicate_embeddings, sql.DUPLICATE_EMBEDDINGS)],
+    [
+        (queries.nearest_vectors, sql.NEAREST_VECTORS),
+        (queries.duplicate_embeddings, sql.DUPLICATE_EMBEDDINGS),
+    ],
     ids=["search", "dedup"],
 )
 def test_query_matches_all_pairs_and_survives_an_empty_table(spark, odd_vectors, tmp_path, query, statement):
     assert_same_rows(query(spark, odd_vectors), run_sql(odd_vectors, statement))
-    empty = write_table(tmp_path, "embeddings", vec_id=pa.array([], pa.int64()), embedding=pa.array([], FLOATS))
+    empty = write_table(
+        tmp_path, "embeddings", vec_id=pa.array([], pa.int64()), embedding=pa.array([], FLOATS)
+    )
     assert query(spark, empty).collect() == []
 
 
 def test_search_is_exact_across_waves_with_ties_and_huge_or_ragged_vectors(spark):
     rows = list(enumerate(np.random.default_rng(1).integers(-2, 3, (200, 4)).tolist()))
     rows += [(200, [2**30, 1]), (201, [2**30, 2]), (202, [2**30, 3]), (203, []), (201, [2**30, 2])]
-    vectors = spark.createDataFrame([*rows, (None, [9]), (300, [2**40])], "vec_id long, embedding array<long>")
+    vectors = spark.createDataFrame(
+        [*rows, (None, [9]), (300, [2**40])], "vec_id long, embedding array<long>"
+    )
     expected = []
     for query_id, query in dict(rows).items():
         scored = sorted((-sum(x * y for x, y in zip(query, other)), i) for i, other in rows if i != query_id)

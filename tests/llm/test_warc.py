@@ -18,7 +18,10 @@ CAPTURED = datetime.datetime(2025, 3, 1, tzinfo=datetime.UTC)
 
 
 def read(archive: bytes, limit: int = 1 << 20) -> list[tuple]:
-    return [(record.payload if record.error is None else record.error) for record in read_records(io.BytesIO(archive), limit)]
+    return [
+        (record.payload if record.error is None else record.error)
+        for record in read_records(io.BytesIO(archive), limit)
+    ]
 
 
 def tampered(member: bytes, old: bytes, new: bytes) -> bytes:
@@ -29,7 +32,9 @@ def test_framing_is_by_length_and_offsets_point_at_members():
     blocks = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", prose(1, 50_000).encode()]
     archive = b"".join(encode_record({"WARC-Type": "resource"}, block) for block in blocks)
     assert read(archive) == blocks
-    assert [read(archive[record.offset :])[0] for record in read_records(io.BytesIO(archive), 1 << 20)] == blocks
+    assert [
+        read(archive[record.offset :])[0] for record in read_records(io.BytesIO(archive), 1 << 20)
+    ] == blocks
 
 
 def test_damage_is_reported_and_the_rest_is_still_read():
@@ -67,8 +72,12 @@ def test_pages_round_trip_through_several_files(spark, tmp_path):
         warc.write_archives(pages, folder, CAPTURED)
 
 
-@pytest.mark.parametrize("html", [[None, "", "x" * 99, "x" * 100, "ü" * 50, prose(1, 200_000)] * 3, []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "html", [[None, "", "x" * 99, "x" * 100, "ü" * 50, prose(1, 200_000)] * 3, []], ids=["odd", "empty"]
+)
 def test_query_matches_its_sql(spark, tmp_path, html):
     ids = pa.array(range(len(html), 0, -1), pa.int64())
-    folder = write_table(tmp_path, "pages", page_id=ids, url=pa.nulls(len(html), pa.string()), html=pa.array(html, pa.string()))
+    folder = write_table(
+        tmp_path, "pages", page_id=ids, url=pa.nulls(len(html), pa.string()), html=pa.array(html, pa.string())
+    )
     assert_same_rows(queries.archived_pages(spark, folder), run_sql(folder, sql.ARCHIVED_PAGES))
