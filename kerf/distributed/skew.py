@@ -52,9 +52,9 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that divides each oversized key of `facts` among as many tasks as it needs.
 
-    Only the lookup rows of those keys are copied. The salt is a hash of the whole row rather than
-    a random number, so a retry sends every row to the same task again. `how` is inner, left,
-    left_semi or left_anti.
+    Only the lookup rows of those keys are copied. The salt is a hash of the row and of the partition
+    that it comes from. That divides even identical rows, and unlike a random number it sends every
+    row to the same task again on a retry. `how` is inner, left, left_semi or left_anti.
     """
     keys = list(keys)
     hot = find_hot_groups(facts, keys)
@@ -65,7 +65,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return rows.join(hot.groups, keys, "left").withColumn("_salt", salt).drop("_parts")
 
     parts = F.coalesce("_parts", F.lit(1))
-    divided = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), parts))
+    hashable = (name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind)
+    marked = facts.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable))
+    divided = with_salt(marked, F.pmod("_salt", parts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
     return divided.join(copied, [*keys, "_salt"], how).drop("_salt")
 
