@@ -36,6 +36,19 @@ def character_parities(text: Column) -> Column:
     )
 
 
+def common_start(a: Column, b: Column) -> Column:
+    """How many leading characters two strings share, by bisection."""
+
+    def search(shorter: Column) -> Column:
+        def extend(known: Column, step: Column) -> Column:
+            agree = (step <= shorter - known) & (F.left(a, known + step) == F.left(b, known + step))
+            return F.when(agree, known + step).otherwise(known)
+
+        return F.aggregate(F.lit([1 << bit for bit in range(30, -1, -1)]), F.lit(0), extend)
+
+    return _let(F.least(F.length(a), F.length(b)), search)
+
+
 def _banded_distance(pattern: Column, text: Column, limit: int) -> Column:
     """The edit distance if it is within `limit`, else a greater number (Hyyrö, 2003).
 
@@ -80,18 +93,9 @@ def _banded_distance(pattern: Column, text: Column, limit: int) -> Column:
 
 
 def _cut_start_and_reverse(pair: Column) -> Column:
-    """Both strings after their common start, which is found by bisection, and backwards."""
-    a, b = pair["a"], pair["b"]
-
-    def common(shorter: Column) -> Column:
-        def extend(known: Column, step: Column) -> Column:
-            agree = (step <= shorter - known) & (F.left(a, known + step) == F.left(b, known + step))
-            return F.when(agree, known + step).otherwise(known)
-
-        return F.aggregate(F.lit([1 << bit for bit in range(30, -1, -1)]), F.lit(0), extend)
-
+    """Both strings after their common start, and backwards."""
     return _let(
-        _let(F.least(F.length(a), F.length(b)), common),
+        common_start(pair["a"], pair["b"]),
         lambda n: F.struct(*(F.reverse(F.substr(pair[side], n + 1)).alias(side) for side in "ab")),
     )
 

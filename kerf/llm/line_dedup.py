@@ -10,7 +10,7 @@ line is fetched once it is known to have a candidate.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerf.llm.edit_distance import character_parities, within_edits
+from kerf.llm.edit_distance import character_parities, common_start, within_edits
 from kerf.llm.frames import Lookup, store, unwrap, wrap
 
 DOCUMENT = ("order", "variant")
@@ -18,6 +18,8 @@ PLACE = (*DOCUMENT, "line_no")
 CONTENT = ("hash_1", "hash_2")
 LAST = 2**63 - 1
 CHARS_PER_EDIT = 16
+# A segment is crowded if its lines fill more blocks than are tried in the first wave.
+FIRST_WAVE, WAVE_GROWTH = 4, 8
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, block_lines: int = 1024) -> DataFrame:
@@ -70,60 +72,101 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, block_lines: int = 1024) ->
 
 
 def _signatures(line: Column, length: Column, edits: int) -> Column:
-    """The hashes that a line probes with. Those marked `indexed` are its own segments.
+    """The `_probes` of a line that is cut into equal segments.
 
-    If segment i is the first survivor that is preceded by i edits, it has moved by i places at
-    most, and the last one is still the line's end. All lengths of a class are cut alike, so a line
-    needs a second set of probes only if it is near the edge of its class.
+    All lengths of a class are cut alike, so a line needs a second set of probes only if it is near
+    the edge of its class.
     """
     class_width = max(1, CHARS_PER_EDIT * edits // 2)
 
-    def length_class(offset: int) -> Column:
-        return F.floor((length + offset) / class_width)
-
-    def probes(of_class: Column, own: bool) -> Column:
-        width = F.floor(of_class * class_width / (edits + 1)).cast("int")
-        pieces = [
-            (number, shift, F.substr(line, number * width + shift + 1, width))
-            for number in range(edits)
-            for shift in range(-number, number + 1)
-        ]
-        entries = [
-            F.struct(
-                F.xxhash64(of_class, F.lit(number), piece).alias("signature"),
-                F.lit(own and not shift).alias("indexed"),
-            )
-            for number, shift, piece in [*pieces, (edits, 0, F.substr(line, length - width + 1, width))]
-        ]
-        return F.array(*entries)
-
-    own, shorter, longer = (length_class(offset) for offset in (0, -edits, edits))
+    def probes(length_class: Column, own: bool) -> Column:
+        width = F.floor(length_class * class_width / (edits + 1)).cast("int")
+        return _probes(line, length_class, F.lit(0), length, width, edits, F.lit(own))
+
+    own, shorter, longer = (F.floor((length + offset) / class_width) for offset in (0, -edits, edits))
     both = F.concat(probes(own, True), probes(shorter + longer - own, False))
     signatures = F.when(shorter == longer, probes(own, True)).otherwise(both)
     return F.when(F.lit(edits > 0) & (length >= CHARS_PER_EDIT * edits), signatures)
 
 
-def _near_repeats(rows: DataFrame, entries: DataFrame, edits: int, block_lines: int) -> DataFrame:
-    """The places of those distinct lines that have an earlier line within the edit limit.
+def _probes(
+    line: Column, index: Column, start: Column, stop: Column, width: Column, edits: int, indexed: Column
+) -> Column:
+    """The hashes that a line probes an index with. Those marked `indexed` are its own segments.
 
-    No pairs are produced: a semi-join stops at a line's first confirmed partner. The lines under
-    a very common segment are hashed into blocks, which are tried in growing waves, so that a line
-    meets all of them only if it has no partner.
+    The segments follow each other from `start`, but the last ends at `stop`. If segment i is the
+    first survivor that is preceded by i edits, it has moved by i places at most, and the last one
+    not at all as seen from the line's end.
     """
-    buckets = entries.groupBy("signature").agg(
-        F.count("*").alias("n"), F.ceil(F.count_if("indexed") / block_lines).alias("blocks")
+    places = [(n, shift, start + n * width + shift) for n in range(edits) for shift in range(-n, n + 1)]
+    entries = (
+        F.struct(
+            F.xxhash64(index, F.lit(number), F.substr(line, place + 1, width)).alias("signature"),
+            (indexed & F.lit(shift == 0)).alias("indexed"),
+        )
+        for number, shift, place in [*places, (edits, 0, stop - width)]
     )
-    buckets = Lookup.of(buckets.where((F.col("n") > 1) & (F.col("blocks") > 0)).drop("n"))
+    return F.array(*entries)
+
+
+def _near_repeats(rows: DataFrame, entries: DataFrame, edits: int, block_lines: int) -> DataFrame:
+    """The places of those distinct lines that have an earlier line within the edit limit."""
+    buckets = _shared_buckets(entries, block_lines)
     requests = buckets.join_to(entries, "signature").groupBy(*PLACE).agg(
         F.collect_set(F.struct("signature", "indexed", "blocks")).alias("entries")
     )
-    candidates = store(_with_text(rows, store(requests)))
-
     described = F.struct(F.struct(*PLACE).alias("place"), "line", "length", "parities")
-    index = candidates.select(described.alias("earlier"), F.inline("entries")).where("indexed")
-    own_block = F.pmod(F.xxhash64("earlier.place"), "blocks")
-    index = index.select("earlier", F.xxhash64("signature", own_block).alias("slot"))
-    ours, theirs = F.col("later"), F.col("earlier")
+    entries = store(_with_text(rows, store(requests))).select(described.alias("this"), F.inline("entries"))
+    if (most := _most_blocks(buckets)) > FIRST_WAVE:
+        crowded = F.col("blocks") > FIRST_WAVE
+        recut = store(_cut_where_they_differ(entries.where(crowded), edits))
+        buckets = _shared_buckets(recut, block_lines)
+        entries = entries.where(~crowded).unionByName(buckets.join_to(recut, "signature"))
+        most = max(FIRST_WAVE, _most_blocks(buckets))
+    return _with_earlier_partner(entries, edits, most)
+
+
+def _shared_buckets(entries: DataFrame, block_lines: int) -> Lookup:
+    """The signatures at which a probe meets another line's segment, and the `blocks` that those fill."""
+    buckets = entries.groupBy("signature").agg(
+        F.count("*").alias("n"), F.ceil(F.count_if("indexed") / block_lines).alias("blocks")
+    )
+    return Lookup.of(buckets.where((F.col("n") > 1) & (F.col("blocks") > 0)).drop("n"))
+
+
+def _most_blocks(buckets: Lookup) -> int:
+    return buckets.rows.agg(F.max("blocks")).first()[0] or 0
+
+
+def _cut_where_they_differ(entries: DataFrame, edits: int) -> DataFrame:
+    """Divide crowded buckets by a second partition, which lies within the part where their lines vary.
+
+    Such lines usually fill in a template. Its fixed start and end are measured against one example.
+    Any partition finds all pairs, so a poor measurement can only cost time.
+    """
+    line, length, example = F.col("this.line"), F.col("this.length"), F.col("example")
+    examples = entries.groupBy("signature").agg(F.min_by(line, F.xxhash64(line)).alias("example"))
+    frames = Lookup.of(examples).join_to(entries, "signature").groupBy("signature").agg(
+        F.percentile_approx(common_start(line, example), 0.5, 100).alias("head"),
+        F.percentile_approx(common_start(F.reverse(line), F.reverse(example)), 0.5, 100).alias("tail"),
+        (F.min(length) - edits - 1).alias("spare"),
+    )
+    head = F.least("head", "spare")
+    tail = F.least("tail", F.col("spare") - head)
+    width = 1 + F.floor((F.col("spare") - head - tail) / (edits + 1)).cast("int")
+    probes = _probes(line, F.col("signature"), head, length - tail, width, edits, F.col("indexed"))
+    return Lookup.of(frames).join_to(entries, "signature").select("this", F.inline(probes))
+
+
+def _with_earlier_partner(entries: DataFrame, edits: int, most_blocks: int) -> DataFrame:
+    """Verify the candidates. No pairs are produced: a semi-join stops at a line's first partner.
+
+    The lines under one signature are hashed into blocks, which are tried in growing waves, so that
+    a line meets all of them only if it has no partner.
+    """
+    ours, theirs = F.col("this"), F.col("earlier")
+    slot = F.xxhash64("signature", F.pmod(F.xxhash64("this.place"), "blocks"))
+    index = entries.where("indexed").select(ours.alias("earlier"), slot.alias("slot"))
     plausible = (
         (F.abs(ours["length"] - theirs["length"]) <= edits)
         & (F.bit_count(ours["parities"].bitwiseXOR(theirs["parities"])) <= 2 * edits)
@@ -131,18 +174,16 @@ def _near_repeats(rows: DataFrame, entries: DataFrame, edits: int, block_lines:
     )
     confirmed = F.when(plausible, within_edits(ours["line"], theirs["line"], edits))
 
-    found = candidates.select(*PLACE).where(F.lit(False))
-    first, most = 0, buckets.rows.agg(F.max("blocks")).first()[0] or 0
-    while first < most:
-        last = 8 * first + 3
-        pending = candidates.join(found, list(PLACE), "left_anti")
-        probes = pending.select(described.alias("later"), F.inline("entries")).where(F.col("blocks") > first)
-        wave = F.explode(F.sequence(F.lit(first).cast("long"), F.least(F.lit(last), F.col("blocks") - 1)))
-        probes = probes.withColumn("block", wave)
-        probes = probes.select("later", F.xxhash64("signature", "block").alias("probe"))
+    found, tried = entries.select("this.place").where(F.lit(False)), 0
+    while tried < most_blocks:
+        until = max(FIRST_WAVE, WAVE_GROWTH * tried)
+        pending = entries.where(F.col("blocks") > tried).withColumn("place", ours["place"])
+        wave = F.sequence(F.lit(tried).cast("long"), F.least(F.lit(until), "blocks") - 1)
+        probes = pending.join(found, "place", "left_anti").withColumn("block", F.explode(wave))
+        probes = probes.select("this", F.xxhash64("signature", "block").alias("probe"))
         matched = probes.join(index, (F.col("probe") == F.col("slot")) & confirmed, "left_semi")
-        found, first = found.union(store(matched.select("later.place.*"))), last + 1
-    return found
+        found, tried = found.union(store(matched.select("this.place"))), until
+    return found.select("place.*")
 
 
 def _with_text(rows: DataFrame, places: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from kerf.llm import line_dedup
 from kerf.llm.edit_distance import within_edits
 from kerf.llm.line_dedup import dedup_lines
 from tests.llm.corpus import documents, prose, with_clashes
@@ -70,6 +71,20 @@ def test_matches_brute_force_also_when_a_segment_is_crowded(spark, limit, block_
     ] == brute_force(texts, limit)
 
 
+def test_lines_that_fill_in_a_template_are_told_apart_without_comparing_them_all(spark, monkeypatch):
+    fields = [f"{random.Random(n).getrandbits(96):024x}" for n in range(3000)]
+    fields += [fields[5][:9] + "-" + fields[5][11:], fields[6] + "!"]
+    texts = [f"{prose(1, 20)} {field} {prose(2, 10)}" for field in fields]
+    texts += ["A" + texts[7][:-1], texts[8][:80].ljust(len(texts[8]), "x")]
+    verify, sizes = line_dedup._with_earlier_partner, []
+    monkeypatch.setattr(
+        line_dedup, "_with_earlier_partner", lambda *args: sizes.append(args[2]) or verify(*args)
+    )
+    found = dedup_lines(documents(spark, texts), block_lines=8)
+    assert tuples(found.where("n_removed > 0"), "doc_id") == [(3000,), (3001,), (3002,)]
+    assert sizes == [line_dedup.FIRST_WAVE]
+
+
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     rows = [
