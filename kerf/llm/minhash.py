@@ -26,6 +26,8 @@ SKETCHES = "doc_id long, key binary, n_shingles long, buckets array<long>"
 MATRIX_CELLS = 1 << 22
 # In a tile, so many shingles weigh as much as one more document.
 SHINGLES_PER_DOCUMENT = 2000
+# A star is crowded if those outside its largest group fill more tiles than this.
+CROWDED_TILES = 4
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,13 @@ class MinHash:
             described = batch.drop_columns(["text"]).append_column("n_shingles", pa.array(sizes))
             yield described.append_column("buckets", to_lists(buckets, self.bands * (sizes > 0)))
 
+    def list_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each `text` by its `shingles`."""
+        for batch in small_batches(batches, "text"):
+            sets = self.shingle_sets(batch["text"])
+            listed = to_lists(np.concatenate(sets).view(np.int64), [len(hashes) for hashes in sets])
+            yield batch.drop_columns(["text"]).append_column("shingles", listed)
+
     def confirm(self, tile: pa.Table) -> pa.Table:
         """Compare a tile's probes with its members; return just enough edges to join what is linked."""
         batches = small_batches(tile.to_batches(), "text")
@@ -190,12 +199,16 @@ def _link(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> Lookup:
 
     leaves = _with_component(stars.rows.where(~is_hub), components)
     parts = leaves.groupBy("hub", "component").count().groupBy("hub").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n")
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    if not (divided := Lookup.of(parts.where(F.col("n") > 1).drop("n"))):
+    if not (divided := Lookup.of(parts.where(F.col("outsiders") > 0))):
         return components
-    outsiders = divided.join_to(leaves, "hub").withColumn("is_probe", F.col("component") != F.col("largest"))
-    bridges = confirmed_edges(outsiders.drop("largest"))
+    leaves = divided.join_to(leaves, "hub").withColumn("is_probe", F.col("component") != F.col("largest"))
+    crowded = F.col("outsiders") > CROWDED_TILES * settings.tile_documents
+    if not divided.rows.where(crowded).isEmpty():
+        leaves = leaves.where(~crowded).union(_able_to_link(leaves.where(crowded), texts, settings))
+    bridges = confirmed_edges(leaves.drop("largest", "outsiders"))
     return connected_components(Lookup.of(bridges.rows.union(components.rows))) if bridges else components
 
 
@@ -209,6 +222,25 @@ def _stars(sketches: DataFrame) -> Lookup:
     return Lookup.of(hubs.join_to(entries, "bucket").drop("bucket").distinct())
 
 
+def _able_to_link(leaves: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """Those leaves of crowded stars that are not ruled out by the shingles which only they have.
+
+    Such a shingle is in no intersection, but in every union. Counting them takes linear time, and
+    spares all comparisons among documents that a common passage has merely brought together.
+    """
+    involved = texts.join(leaves.select("key").distinct(), "key")
+    shingles = involved.mapInArrow(settings.list_shingles, "key binary, shingles array<long>")
+    holders = shingles.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("key").alias("key"), F.count("*").alias("n")
+    )
+    own = Lookup.of(holders.where(F.col("n") == 1).groupBy("key").agg(F.count("*").alias("own")))
+    counted = store(own.join_to(leaves, "key", how="left").fillna({"own": 0}))
+    fewest = Lookup.of(counted.groupBy("hub").agg(F.min("own").alias("fewest")))
+    most_shared, least_united = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest")
+    able = fewest.join_to(counted, "hub").where(100 * most_shared >= settings.percent * least_united)
+    return able.select(leaves.columns)
+
+
 def _with_component(rows: DataFrame, components: Lookup) -> DataFrame:
     return components.join_to(rows, "key", how="left").withColumn("component", F.coalesce("component", "key"))
 

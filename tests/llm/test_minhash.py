@@ -8,7 +8,7 @@ import pyarrow as pa
 from kerf.llm import queries, sql
 from kerf.llm.frames import Lookup
 from kerf.llm.graph import connected_components
-from kerf.llm.minhash import MinHash, OnePermutation, drop_near_duplicates
+from kerf.llm.minhash import MinHash, OnePermutation, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, groups_of, prose, run_sql, with_clashes, write_table
 from tests.support import assert_same_rows, read_input, tuples
 
@@ -66,6 +66,13 @@ def test_one_row_of_each_group_stays_even_if_hubs_are_far_from_their_leaves(spar
     assert found == [*expected, (500, "twice"), (501, None), (501, None), (None, "no id")]
 
 
+def test_documents_that_share_a_long_passage_stay_apart_unless_they_are_near_copies(spark):
+    texts = [f"{prose(1, 100)} {prose(n, 30)}" for n in range(2, 1500)]
+    texts += [f"{texts[700]} and more", reworded(texts[900], 1, 2)]
+    found = near_duplicate_groups(documents(spark, texts), MinHash(tile_documents=64))
+    assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(1498, 700), (1499, 900)]
+
+
 def test_components_of_a_graph_that_no_task_holds(spark):
     edges = [*((n, n + 1) for n in range(60)), *((100, n) for n in range(101, 160)), (200, 201), (7, 7)]
     table = pa.table(dict(zip("ab", zip(*edges))))
