@@ -145,7 +145,7 @@ class Subspaces:
             yield batch.append_column("visits", to_lists(listed, np.bincount(rows)))
 
     def join(self, tile: pa.Table) -> pa.Table:
-        """Find the links between a tile's probes and members that belong to its block."""
+        """Find the links between a tile's probes and members that no earlier block has found."""
         block = tile["cell"][0].as_py() % self.blocks
         vectors, copies = self._vectors(tile["embedding"]), tile["copies"].to_numpy()
         norms = np.linalg.norm(vectors, axis=1)
@@ -156,12 +156,13 @@ class Subspaces:
         for a, b in self._in_range(points[:, block], np.flatnonzero(is_probe), np.flatnonzero(~is_probe)):
             once = ~at_home[b] | (key_order[a] < key_order[b])
             a, b = a[once], b[once]
+            for earlier in range(block):
+                gaps = points[a, earlier] - points[b, earlier]
+                missed = np.einsum("ij,ij->i", gaps, gaps) > self.budget
+                a, b = a[missed], b[missed]
             close = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= self.threshold
-            a, b = a[close], b[close]
-            gaps = points[a] - points[b]
-            owned = (np.einsum("ijk,ijk->ij", gaps, gaps) <= self.budget).argmax(axis=1) == block
-            if owned.any():
-                a, b = a[owned], b[owned]
+            if close.any():
+                a, b = a[close], b[close]
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])
                 root = least_reachable(len(root), root[a], root[b])[root]
