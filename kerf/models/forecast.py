@@ -16,9 +16,10 @@ MINUTES_PER_DAY = 1440
 WEEKDAYS = range(7)
 
 # For a machine that works as if by the toss of a coin: how many weeks of its own record the fleet's
-# weekly rhythm is worth, and how much of the resulting pattern is disregarded.
+# weekly rhythm is worth, and how much of the resulting pattern is disregarded. Both were chosen on a
+# validation week within the training days of the sample fleet.
 MAX_RHYTHM_WEEKS = 30
-MAX_DAMPING = 0.75
+MAX_DAMPING = 0.25
 
 
 def forecast_motion(history: DataFrame, start: datetime.date, days: int = TEST_DAYS) -> DataFrame:

@@ -12,8 +12,9 @@ from kerf.models.holdout import is_test_day, latest_day
 from kerf.operators.cycles import is_closed_stop
 from kerf.schema import MACHINE, MACHINE_DAY
 
+# Both values were chosen on a validation week within the training days of the sample fleet.
 # How many stops it takes for a machine's or a day's own share of long stops to count by half.
-PRIOR_STOPS = 10
+PRIOR_STOPS = 30
 # The size of weight that is expected before seeing data. A small fleet's weights stay near zero.
 PRIOR_WEIGHT = 0.05
 

@@ -47,22 +47,21 @@ def pass_shapes(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         & (F.hypot(*gap) <= rules.min_run_s * rules.max_axis_speed)
         & (gap[0] * heading[0] + gap[1] * heading[1] >= -MIN_SPREAD_MM * F.hypot(*heading))
     )
-    passes = _outlined_passes(Timeline.of(log, rules)).withColumn("bridge_mm", F.when(resumes, F.hypot(*gap)))
     cuts = (
-        passes.withColumn("cut", F.count_if(F.isnull("bridge_mm")).over(in_order))
+        _outlined_passes(Timeline.of(log, rules))
+        .withColumn("opens", ~resumes.eqNullSafe(True))
+        .withColumn("cut", F.count_if("opens").over(in_order))
         .where(is_named("program", rules))
         .groupBy(*MACHINE_DAY, "cut", "program")
         .agg(
-            *(F.min(name).alias(name) for name in ("segment_id", "start_ts", "start")),
-            F.max("end").alias("end"),
+            *(F.min(name).alias(name) for name in ("segment_id", "start_ts")),
             F.count("*").alias("passes"),
-            F.sum(F.col("path_mm") + F.coalesce("bridge_mm", F.lit(0))).alias("path_mm"),
+            (F.sum("mm") - F.hypot(F.sum("dx"), F.sum("dy"))).alias("detour_mm"),
             *((F.max(f"{axis}_high") - F.min(f"{axis}_low")).alias(f"{axis}_mm") for axis in "xy"),
             F.sort_array(F.flatten(F.collect_list("outline"))).alias("outline"),
         )
     )
-    chord = F.hypot(*(F.col("end")[axis] - F.col("start")[axis] for axis in "xy"))
-    sizes = (F.greatest("x_mm", "y_mm"), F.least("x_mm", "y_mm"), F.col("path_mm") - chord)
+    sizes = (F.greatest("x_mm", "y_mm"), F.least("x_mm", "y_mm"), F.col("detour_mm"))
     return cuts.select(
         *MACHINE_DAY,
         "segment_id",
@@ -123,7 +122,7 @@ def _outlined_passes(timeline: Timeline) -> DataFrame:
     outlines = steps.groupBy(*MACHINE_DAY, "segment_id").agg(
         F.min(start).alias("start"),
         F.max(end).alias("end"),
-        F.sum("mm").alias("path_mm"),
+        *(F.sum(name).alias(name) for name in ("mm", "dx", "dy")),
         *(F.min(F.least(start[axis], end[axis])).alias(f"{axis}_low") for axis in "xy"),
         *(F.max(F.greatest(start[axis], end[axis])).alias(f"{axis}_high") for axis in "xy"),
         F.collect_list(F.when(after > before, end)).alias("outline"),
