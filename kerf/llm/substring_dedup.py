@@ -99,7 +99,7 @@ def _repeated_starts(texts: DataFrame, length: int, sharding: Sharding) -> DataF
         longer = replace(sharding, anchor_share=(7 + sharding.anchor_share) / 8)
         again = again.select(F.col("piece").alias("key"), "data", "copies")
         ranges = ranges.union(_repeated_starts(again, length, longer))
-    located = lookup_join(pieces.select("piece", "key", "start"), store(ranges), ["piece"], "inner")
+    located = Lookup.of(ranges).join_to(pieces.select("piece", "key", "start"), "piece")
     return located.select("key", *((F.col("start") + F.col(end)).alias(end) for end in ("first", "last")))
 
 
