@@ -44,14 +44,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, block_lines: int = 1024) ->
     )
     lines = rows.select(*DOCUMENT, F.posexplode("lines").alias("line_no", "line"))
     lines = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
-    sketches = store(
-        lines.withColumn("length", F.length("line")).select(
-            *PLACE,
-            *(F.xxhash64(F.lit(name), "line").alias(name) for name in CONTENT),
-            _signatures(F.col("line"), F.col("length"), max_edits).alias("signatures"),
-        )
+    sketches = store(_sketch(lines, max_edits))
+    counted = sketches.where("own_class").groupBy(*CONTENT).agg(
+        F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n")
     )
-    counted = sketches.groupBy(*CONTENT).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n"))
     marked = Lookup.of(counted.where(F.col("n") > 1).drop("n")).join_to(sketches, *CONTENT, how="left")
     is_copy = F.coalesce(F.struct(*PLACE) != F.col("first"), F.lit(False))
 
@@ -71,22 +67,27 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, block_lines: int = 1024) ->
     )
 
 
-def _signatures(line: Column, length: Column, edits: int) -> Column:
-    """The `_probes` of a line that is cut into equal segments.
+def _sketch(lines: DataFrame, edits: int) -> DataFrame:
+    """Each line's place, its hash, and its `_probes` when it is cut into equal segments.
 
-    All lengths of a class are cut alike, so a line needs a second set of probes only if it is near
-    the edge of its class.
+    All lengths of a class are cut alike. A line near the edge of its `own_class` gets a second
+    row, with the probes for the class next to it.
     """
-    class_width = max(1, CHARS_PER_EDIT * edits // 2)
-
-    def probes(length_class: Column, own: bool) -> Column:
-        width = F.floor(length_class * class_width / (edits + 1)).cast("int")
-        return _probes(line, length_class, F.lit(0), length, width, edits, F.lit(own))
-
-    own, shorter, longer = (F.floor((length + offset) / class_width) for offset in (0, -edits, edits))
-    both = F.concat(probes(own, True), probes(shorter + longer - own, False))
-    signatures = F.when(shorter == longer, probes(own, True)).otherwise(both)
-    return F.when(F.lit(edits > 0) & (length >= CHARS_PER_EDIT * edits), signatures)
+    class_width, length = max(1, CHARS_PER_EDIT * edits // 2), F.col("length")
+    classes = F.array_distinct(F.array(*(F.floor((length + n) / class_width) for n in (0, -edits, edits))))
+    own_class, width = F.col("nth") == 0, F.col("width")
+    probes = _probes(F.col("line"), F.col("class"), F.lit(0), length, width, edits, own_class)
+    return (
+        lines.withColumn("length", F.length("line"))
+        .select("*", F.posexplode(classes).alias("nth", "class"))
+        .withColumn("width", F.floor(F.col("class") * class_width / (edits + 1)).cast("int"))
+        .select(
+            *PLACE,
+            *(F.xxhash64(F.lit(name), "line").alias(name) for name in CONTENT),
+            own_class.alias("own_class"),
+            F.when(F.lit(edits > 0) & (length >= CHARS_PER_EDIT * edits), probes).alias("signatures"),
+        )
+    )
 
 
 def _probes(
