@@ -1,8 +1,8 @@
 """Cycle times and changeovers of the cutting programs.
 
 Functions that take `cycles` expect production cycles. One machine cuts a bounded number of them a
-day, so they may be grouped by machine. One program may run on the whole fleet, so fleet-wide
-statistics are taken from histograms: a time has three decimals and is at most a day, which allows
+day, so they may be grouped by machine-day. One program may run for years or on the whole fleet, so
+wider statistics are taken from histograms: a time has three decimals and is at most a day, which allows
 1,440,001 different values however many cycles there are.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerf.analytics.trimming import TRIMMED, trim_histograms
 from kerf.distributed.scratch import materialize
 from kerf.distributed.sequences import Sequences
+from kerf.distributed.skew import Lookup
 from kerf.functions.clock import elapsed_seconds, total_seconds
 from kerf.functions.labels import is_named
 from kerf.functions.numeric import ratio, to_units
@@ -101,12 +102,20 @@ def program_changeovers(passes: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def slow_cycles(cycles: DataFrame, factor: float = 2, min_peers: int = 5) -> DataFrame:
     """The cycles that moved for over `factor` times the median of their program on their machine."""
-    peers = Window.partitionBy(*MACHINE, "program")
-    judged = cycles.withColumn("time", thousandths()).withColumns(
-        {"peers": F.count("*").over(peers), "median": F.median("time").over(peers)}
+    group = [*MACHINE, "program"]
+    timed = materialize(
+        cycles.select(*MACHINE_DAY, "cycle_id", "program", "motion_min", thousandths().alias("time"))
     )
-    slow = (F.col("peers") >= min_peers) & (F.col("time") > factor * F.col("median"))
-    return judged.where(slow).select(
+    so_far = F.sum("count").over(Window.partitionBy(group).orderBy("time"))
+    bins = timed.groupBy(*group, "time").count().withColumns(
+        {"so_far": so_far, "peers": F.sum("count").over(Window.partitionBy(group))}
+    )
+    lower, upper = (F.min(F.when(2 * F.col("so_far") >= F.col("peers") + n, F.col("time"))) for n in (0, 1))
+    medians = bins.where(F.col("peers") >= min_peers).groupBy(*group, "peers").agg(
+        ((lower + upper) / 2).alias("median")
+    )
+    judged = Lookup.of(medians).join_to(timed, *group)
+    return judged.where(F.col("time") > factor * F.col("median")).select(
         *MACHINE_DAY,
         "cycle_id",
         "program",

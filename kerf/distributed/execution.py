@@ -14,7 +14,7 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
 
     Waits for all of them, then returns their results or raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -13,7 +13,7 @@ from kerf.documents.assembly import save_documents
 from kerf.documents.pdf import is_pdf
 from kerf.jobs.fleet_log import FleetLog
 from kerf.operators.outbox import notification_outbox
-from kerf.operators.report import daily_report, survey_days
+from kerf.operators.report import Report, daily_report, position_series, survey_days
 from kerf.operators.schedule import last_reported_days, machine_roster
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY_FIELDS, SITE_DAY, TOTALS_FIELDS
@@ -80,11 +80,23 @@ class ReportStore:
     ) -> DataFrame:
         """Analyse some site-days and store their reports. Returns the days, for `queue_messages`."""
         timeline, logged_days = survey_days(log, days, roster, rules)
-        report = daily_report(timeline, logged_days, roster)
-        run_together(
-            self.spark,
-            [partial(self.sections[name].replace, getattr(report, name), days) for name in sections],
-        )
+        positions = position_series(timeline)
+
+        def write_positions() -> None:
+            if "positions" in sections:
+                self.sections["positions"].replace(positions, days)
+
+        def write_others() -> Report:
+            report = daily_report(timeline, logged_days, roster)
+            others = (name for name in sections if name != "positions")
+            run_together(
+                self.spark, [
+                    partial(self.sections[name].replace, getattr(report, name), days) for name in others
+                ]
+            )
+            return report
+
+        report, _ = run_together(self.spark, [write_others, write_positions])
         if not self._documents:
             return logged_days
         if "positions" in sections:

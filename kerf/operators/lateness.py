@@ -6,8 +6,7 @@ A day closes with its site's first sync after it, and is reported from what has
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import lookup_join
+from kerf.distributed.skew import Lookup
 from kerf.operators.events import with_report_date
 from kerf.operators.schedule import mark_date
 from kerf.schema import MACHINE_DAY, SITE_DAY
@@ -27,7 +26,8 @@ def first_sync_after(day: Column) -> Column:
 def with_closing_date(days: DataFrame, marks: DataFrame) -> DataFrame:
     """Add `closed_on`, null while the day is open, to summaries that name a site and a day."""
     return (
-        lookup_join(days, sync_calendars(marks), ["site_id"], "left")
+        Lookup.of(sync_calendars(marks))
+        .join_to(days, "site_id", how="left")
         .withColumn("closed_on", first_sync_after(F.col("report_date")))
         .drop("sync_dates")
     )
@@ -41,8 +41,8 @@ def is_late() -> Column:
 def mark_late_events(log: DataFrame, marks: DataFrame) -> DataFrame:
     """Add `closed_on` and `late` to events. The calendar is searched per site-day, not per event."""
     dated = with_report_date(log)
-    closings = materialize(with_closing_date(dated.select(*SITE_DAY).distinct(), marks))
-    return lookup_join(dated, closings, SITE_DAY, "left").withColumn("late", is_late())
+    closings = Lookup.of(with_closing_date(dated.select(*SITE_DAY).distinct(), marks))
+    return closings.join_to(dated, *SITE_DAY, how="left").withColumn("late", is_late())
 
 
 def late_machine_days(events: DataFrame, marks: DataFrame) -> DataFrame:
