@@ -1,11 +1,13 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerf.distributed import skew
 from kerf.distributed.scratch import scratch_folder
+from kerf.llm.arrays import SLICE_BYTES
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +36,15 @@ class Lookup(skew.Lookup):
     _store = staticmethod(store)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand text to Python a slice at a time, unless its user has chosen a size.
+
+    A default batch is sixteen times as large, and each task holds it several times outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(SLICE_BYTES))
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes. Null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -7,11 +7,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerf.llm.arrays import expand_ranges, offsets_of, small_batches
+from kerf.llm.frames import prefer_small_batches
 from kerf.llm.tokens import Encoder
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -35,14 +36,15 @@ def pack_documents(
     or empty text is the end id alone. Every row is packed, be its id null or repeated. Other
     columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 1
     texts = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
     shards = texts.repartition(-(-size // shard_bytes), "draw").sortWithinPartitions("draw").drop("draw")
-    definition = Path(tokenizer_file).read_text("utf-8")
-    pack = partial(
-        _pack_shard, definition=definition, window=window, end_id=end_id, pool_bytes=2 * shard_bytes
+    tokenizer = docs.sparkSession.sparkContext.broadcast(
+        {"definition": Path(tokenizer_file).read_text("utf-8")}
     )
+    pack = partial(_pack_shard, tokenizer=tokenizer, window=window, end_id=end_id, pool_bytes=2 * shard_bytes)
     return shards.mapInArrow(pack, PIECES)
 
 
@@ -106,12 +108,10 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 
 
 def _pack_shard(
-    batches: Iterable[pa.RecordBatch], definition: str, window: int, end_id: int, pool_bytes: int
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, window: int, end_id: int, pool_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     next_sequence = TaskContext.get().partitionId() * SEQUENCES_PER_SHARD
-    for doc_ids, ids, sizes in _pools(batches, Encoder(definition), end_id, pool_bytes):
+    for doc_ids, ids, sizes in _pools(batches, _encoder_of(tokenizer.value), end_id, pool_bytes):
         cuts = -(-sizes // window)
         docs, starts = np.repeat(np.arange(len(sizes)), cuts), window * expand_ranges(0, cuts)
         lengths = np.minimum(sizes[docs] - starts, window)
@@ -133,6 +133,15 @@ def _pack_shard(
         next_sequence += int(sequences.max()) + 1
 
 
+def _encoder_of(shared: dict) -> Encoder:
+    """The worker's encoder. It is kept with the broadcast value, so its cache serves later tasks too."""
+    if "encoder" not in shared:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        shared["encoder"] = Encoder(shared["definition"])
+    return shared["encoder"]
+
+
 def _pools(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, pool_bytes: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:

@@ -1,7 +1,7 @@
 """Token ids from a `tokenizers` definition, for many texts at a time."""
 
 import json
-from itertools import chain, pairwise
+from itertools import chain, count, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +10,21 @@ from tokenizers import Tokenizer
 
 from kerf.llm.arrays import expand_ranges, flat_bytes, offsets_of
 
-SPACE = 0x20
+SPACE, COMMA, STOP = b" ,."
 # The bytes with which a white-space character beyond ASCII can begin in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 STARTS_WORD = np.array([byte > SPACE and byte not in WIDE_SPACE_LEADS for byte in range(256)])
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 WORDS_PER_CALL = 512
-MAX_CACHED_BYTES = 16 << 20
+MAX_CACHED_WORDS = 600_000
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens added.
 
-    A byte-level BPE tokenizer always starts afresh at a space that precedes a word. Its texts are
-    therefore cut there, and each distinct word is encoded only once, which is many times faster.
-    Any other kind of tokenizer gets the texts whole.
+    A byte-level BPE tokenizer always starts afresh at a space that precedes a word, and at
+    punctuation that follows one. Its texts are therefore cut there, and each distinct word is encoded
+    only once, which is several times faster. Any other kind of tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -34,7 +35,8 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._by_word = _restarts_at_words(json.loads(definition))
-        self._forget()
+        self._entries: dict[bytes, int] = {}
+        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and the offsets between which each text's lie. Null is empty."""
@@ -42,34 +44,36 @@ class Encoder:
             return self._tokenize(pc.fill_null(texts, "").to_pylist())
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[_word_starts(data)] = is_cut[offsets] = True
+        is_cut[_word_starts(data)] = is_cut[_word_ends(data)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         words = pc.dictionary_encode(pieces)
-        entries = self._look_up(words.dictionary)[words.indices]
-        starts = self._offsets[entries]
-        counts = self._offsets[entries + 1] - starts
-        return self._ids[expand_ranges(starts, counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        entries = self._look_up(words.dictionary)
+        ids = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(entries).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+    def _forget_newest(self) -> None:
+        """Shrink the cache to the words that were met first, which tend to be the frequent ones."""
+        self._entries = dict(islice(self._entries.items(), 2 * MAX_CACHED_WORDS // 3))
+        self._offsets = self._offsets[: len(self._entries) + 1]
+        self._ids = self._ids[: self._offsets[-1]]
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The cache entries of distinct words; new ones are encoded in long strings and split again."""
-        if self._words.nbytes > MAX_CACHED_BYTES:
-            self._forget()
-        entries = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().astype(np.int64)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-
-        data, offsets = flat_bytes(new)
+        if len(self._entries) > MAX_CACHED_WORDS:
+            self._forget_newest()
+        spellings, known = words.to_numpy(zero_copy_only=False), len(self._entries)
+        entries = np.fromiter(map(self._entries.get, spellings, repeat(-1)), np.int64)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = known + np.arange(len(new))
+
+        data, offsets = flat_bytes(words.take(new))
         breaks = ~np.isin(offsets, _word_starts(data)) | (np.diff(offsets, append=0) < 2)
         breaks[::WORDS_PER_CALL] = True
         ids, _ = self._tokenize([data[a:b].tobytes().decode() for a, b in pairwise(offsets[breaks])])
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
-        self._words = pa.concat_arrays([self._words, new])
+        self._entries.update(zip(spellings[new], count(known)))
         self._offsets, self._ids = np.append(self._offsets, len(self._ids) + ends), np.append(self._ids, ids)
         return entries
 
@@ -83,6 +87,11 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return spaces[STARTS_WORD[data[spaces + 1]]]
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    before_marks = np.flatnonzero((data[1:] == COMMA) | (data[1:] == STOP))
+    return before_marks[IS_LETTER[data[before_marks]]] + 1
+
+
 def _restarts_at_words(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
@@ -93,7 +102,7 @@ def _restarts_at_words(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
+            and {SPACE, COMMA, STOP}.isdisjoint(token["content"].encode())
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )

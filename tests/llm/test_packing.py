@@ -17,27 +17,8 @@ from kerf.llm.tokens import Encoder
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import read_input, tuples
 
-FRAGMENTS = [
-    "\u2003",
-    "  ",
-    "\n",
-    "\t",
-    "\xa0",
-    "\u2003",
-    "\x1c",
-    "\x00",
-    "a",
-    "word",
-    "'s",
-    "'",
-    ".",
-    "12",
-    "é",
-    "—",
-    "日本",
-    "😀",
-    "<|endoftext|>",
-]
+BLANKS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1c", "\x00"]
+FRAGMENTS = [*BLANKS, "a", "word", "'s", "'", ".", ",", "12", "é", "—", "日本", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +39,12 @@ def test_encoding_by_words_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_a_full_cache_does_not_change_the_ids(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr("kerf.llm.tokens.MAX_CACHED_WORDS", 200)
+    for text in (prose(seed, 300) for seed in (1, 2, 1, 3, 2)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 def test_other_tokenizers_get_whole_texts():
     definition = Path(queries.tokenizer_file()).with_name("word_bpe_49k.json").read_text("utf-8")
     ids, _ = Encoder(definition).encode(pa.array(["Two  Words", None]))
