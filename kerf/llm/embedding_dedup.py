@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerf.llm.arrays import to_lists, to_matrix
+from kerf.llm.arrays import flat_bytes, to_lists, to_matrix
 from kerf.llm.frames import Lookup, deal_tiles, store
 from kerf.llm.graph import connected_components, least_reachable
 from kerf.llm.vectors import is_complete, vector_key
@@ -26,7 +26,7 @@ from kerf.llm.vectors import is_complete, vector_key
 GRID = 2000
 ROWS_AT_ONCE = 128
 VALUES_AT_ONCE = 1 << 20
-ROUTE = "point array<short>, visits array<struct<cell: long, is_probe: boolean>>"
+ROUTED = "key binary, copies long, payload binary, visits array<struct<cell: long, is_probe: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -93,15 +93,15 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, layout: Layo
 def _find_links(vectors: DataFrame, threshold: float, layout: Layout) -> Lookup:
     """(key, links, root): how many rows a vector is linked with in some tile, and its group there."""
     count, dimensions = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    space = Subspaces(dimensions, threshold, layout.block_width, layout.seed)
+    single = vectors.schema["embedding"].dataType.elementType.typeName() == "float"
+    space = Subspaces(dimensions, np.float32 if single else np.float64, threshold, layout)
     cell_rows = max(1, layout.cell_values // dimensions)
     if count > cell_rows:
         sample_rows = min(256 * count // cell_rows, max(2, layout.sample_values // dimensions))
         sample = vectors.orderBy("key").limit(sample_rows).select("embedding").toArrow()
         space.place_walls(sample["embedding"], math.ceil(math.log2(min(count / cell_rows, sample_rows))))
-    schema = f"key binary, embedding {vectors.schema['embedding'].dataType.simpleString()}, copies long"
-    routed = store(vectors.mapInArrow(space.route, f"{schema}, {ROUTE}"))
-    members = routed.select("key", "embedding", "copies", "point", F.inline("visits"))
+    routed = store(vectors.mapInArrow(space.route, ROUTED))
+    members = routed.select("key", "copies", "payload", F.inline("visits"))
     members = members.withColumn("at_home", F.col("is_probe"))
     tiles = deal_tiles(members, "cell", F.lit(1), 3 * cell_rows).groupBy("cell", "tile")
     return Lookup.of(tiles.applyInArrow(lambda tile: space.join(tile), "key binary, links long, root binary"))
@@ -110,11 +110,15 @@ def _find_links(vectors: DataFrame, threshold: float, layout: Layout) -> Lookup:
 class Subspaces:
     """The rotation, the blocks with their budget, and a k-d partition of each block into cells."""
 
-    def __init__(self, dimensions: int, threshold: float, width: int, seed: int) -> None:
-        self.threshold, self.width = threshold, width
-        self.blocks = -(-dimensions // width)
-        self.dimensions = self.blocks * width
-        self.rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(self.dimensions,) * 2)).Q
+    def __init__(self, dimensions: int, dtype: type, threshold: float, layout: Layout) -> None:
+        self.threshold, self.width = threshold, layout.block_width
+        self.blocks = -(-dimensions // self.width)
+        self.dimensions = self.blocks * self.width
+        self.rotation = np.linalg.qr(np.random.default_rng(layout.seed).normal(size=(self.dimensions,) * 2)).Q
+        # A vector travels with its point as one string of bytes, which Spark copies without decoding.
+        self.payload = np.dtype(
+            [("vector", dtype, (self.dimensions,)), ("point", np.int16, (self.blocks, self.width))]
+        )
         # Rounding moves each coordinate of a difference by one at most.
         reach = GRID * math.sqrt(2 - 2 * threshold) + math.sqrt(self.dimensions)
         self.budget = math.ceil(reach**2 / self.blocks) + 1
@@ -123,7 +127,7 @@ class Subspaces:
     def place_walls(self, sample: pa.ChunkedArray, depth: int) -> None:
         """Halve each block `depth` times, at the sample's medians of one coordinate after another."""
         self.depth, self.walls = depth, np.zeros((self.blocks, 1 << depth))
-        for walls, points in zip(self.walls, self._points(self._vectors(sample)).swapaxes(0, 1)):
+        for walls, points in zip(self.walls, self._encode(sample)["point"].swapaxes(0, 1)):
             for level in range(depth):
                 node = np.arange(len(points)) * (1 << level) // len(points)
                 points = points[np.lexsort((points[:, level % self.width], node))]
@@ -131,25 +135,25 @@ class Subspaces:
                 walls[1 << level : 2 << level] = points[middles, level % self.width]
 
     def route(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's rotated point, and the cells that it lives in or must visit."""
+        """Each vector's payload, and the cells that it lives in or must visit."""
         step = max(1, VALUES_AT_ONCE // max(self.dimensions, self.blocks << self.depth))
         parts = (whole[start : start + step] for whole in batches for start in range(0, len(whole), step))
         for batch in parts:
-            points = self._points(self._vectors(batch["embedding"]))
-            visits = [self._visits(block, points[:, block]) for block in range(self.blocks)]
+            payloads = self._encode(batch["embedding"])
+            visits = [self._visits(block, payloads["point"][:, block]) for block in range(self.blocks)]
             rows, cells, at_home = map(np.concatenate, zip(*visits))
             order = np.argsort(rows, kind="stable")
             listed = pa.StructArray.from_arrays([cells[order], at_home[order]], ["cell", "is_probe"])
-            widths = np.full(len(batch), self.dimensions)
-            batch = batch.append_column("point", to_lists(points.ravel(), widths))
+            packed = pa.array([payload.tobytes() for payload in payloads], pa.binary())
+            batch = batch.drop_columns("embedding").append_column("payload", packed)
             yield batch.append_column("visits", to_lists(listed, np.bincount(rows)))
 
     def join(self, tile: pa.Table) -> pa.Table:
         """Find the links between a tile's probes and members that no earlier block has found."""
         block = tile["cell"][0].as_py() % self.blocks
-        vectors, copies = self._vectors(tile["embedding"]), tile["copies"].to_numpy()
-        norms = np.linalg.norm(vectors, axis=1)
-        points = to_matrix(tile["point"], self.dimensions, np.float32).reshape(-1, self.blocks, self.width)
+        payloads = flat_bytes(tile["payload"].combine_chunks())[0].view(self.payload)
+        vectors, points = _scaled(payloads["vector"]), payloads["point"].astype(np.float32)
+        norms, copies = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy()
         is_probe, at_home = tile["is_probe"].to_numpy(), tile["at_home"].to_numpy()
         key_order = pc.rank(tile["key"], tiebreaker="dense").to_numpy()
         links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -170,14 +174,13 @@ class Subspaces:
         keys = tile["key"]
         return pa.table({"key": keys.take(linked), "links": links[linked], "root": keys.take(root[linked])})
 
-    def _vectors(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """The vectors in doubles, scaled by powers of two so that no square overflows."""
-        vectors = to_matrix(embeddings, self.dimensions, np.float64)
-        return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-    def _points(self, vectors: np.ndarray) -> np.ndarray:
+    def _encode(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        payloads = np.empty(len(embeddings), self.payload)
+        payloads["vector"] = to_matrix(embeddings, self.dimensions, np.float64)
+        vectors = _scaled(payloads["vector"])
         rotated = vectors @ self.rotation * (GRID / np.linalg.norm(vectors, axis=1, keepdims=True))
-        return np.rint(rotated).astype(np.int16).reshape(-1, self.blocks, self.width)
+        payloads["point"] = np.rint(rotated).reshape(-1, self.blocks, self.width)
+        return payloads
 
     def _visits(self, block: int, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, the cells within their reach, and whether that is their home.
@@ -214,3 +217,8 @@ class Subspaces:
             for first in range(0, len(hits), step):
                 theirs, ours = np.divmod(hits[first : first + step], len(some))
                 yield some[ours], members[low + theirs]
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in doubles, scaled by powers of two so that no square overflows."""
+    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
