@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kerf.distributed.paths import to_uri
 from kerf.distributed.scratch import scratch_folder
 from kerf.llm.arrays import changes, expand_ranges, flat_bytes, offsets_of, scramble, small_batches
-from kerf.llm.frames import Lookup, store, text_key, unwrap, utf8, wrap
+from kerf.llm.frames import Lookup, prefer_small_batches, store, text_key, unwrap, utf8, wrap
 from kerf.llm.induced_sort import sorted_suffixes
 from kerf.llm.spill import SpillArea, sort_by_position
 
@@ -66,6 +66,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = S
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    prefer_small_batches(docs.sparkSession)
     rows = wrap(docs, key=text_key("text"), data=utf8("text"))
     starts = _repeated_starts(rows.select("key", "data", F.lit(1).alias("copies")), min_bytes, sharding)
     found = Lookup.of(_covered_spans(starts, min_bytes)).join_to(rows, "key", how="left")
