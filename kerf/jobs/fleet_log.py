@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerf.distributed.execution import run_together
 from kerf.distributed.scope import Scope
 from kerf.distributed.scratch import materialize
 from kerf.distributed.skew import Lookup
 from kerf.jobs.intake import FILES, StoredLog, examine_files
 from kerf.operators.events import restrict_to_days, with_report_date
-from kerf.operators.merge import without_resent
+from kerf.operators.merge import new_events
+from kerf.schema import SITE_DAY
 from kerf.sources.csv_log import bad_lines_of, events_of
 from kerf.sources.table import SITE_BUCKET, Table
 from kerf.sources.time_formats import TimeFormats
@@ -36,12 +38,20 @@ class FleetLog(StoredLog):
     def read_days(self, days: Scope) -> DataFrame:
         """The events of some site-days, each from the history or else the first file that holds it.
 
-        Rows from files have the `batch_id` that loaded them.
+        Rows from files have the `batch_id` that loaded them. Where there are files, the history
+        is scanned just once, and its part of the days is stored.
         """
         history = restrict_to_days(self._history, days)
-        loaded = self._counting(self.events.read_inside(days))
-        rows = loaded.unionByName(history, allowMissingColumns=True)
-        return without_resent(materialize(rows)) if self.events.exists() else rows
+        if not self.events.exists():
+            return self.events.read().unionByName(history, allowMissingColumns=True)
+
+        def find_loaded() -> tuple[DataFrame, Scope]:
+            loaded = self._counting(self.events.read_inside(days))
+            return loaded, Scope.touched_by(loaded, SITE_DAY)
+
+        history, (loaded, touched) = run_together(self.spark, [partial(materialize, history), find_loaded])
+        added = materialize(new_events(loaded, touched.inside(history)))
+        return added.unionByName(history, allowMissingColumns=True)
 
     def take_in(self, lines: DataFrame, time_format: TimeFormats | str | None = None) -> None:
         """Load the files that are new, and those that were rejected or withdrawn and have changed."""
