@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from kerf.llm.arrays import expand_ranges, flat_bytes, offsets_of
+from kerf.llm.arrays import flat_bytes, offsets_of
 
 SPACE, COMMA, STOP = b" ,."
 # The bytes with which a white-space character beyond ASCII can begin in UTF-8.
