@@ -35,6 +35,11 @@ class Lookup(skew.Lookup):
 
     _store = staticmethod(store)
 
+    def join_once(self, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        """`join_to`, for a result that is read several times. It is stored if the join has to shuffle."""
+        joined = self.join_to(facts, *keys, how=how)
+        return joined if self.small else store(joined)
+
 
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have the session hand text to Python a slice at a time, unless its user has chosen a size.

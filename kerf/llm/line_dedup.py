@@ -36,31 +36,27 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, block_lines: int = 1024) ->
     Null ids come last. Different texts under one id are ordered by their hashes; rows that agree
     in id and text are one document, and get the same result.
     """
-    rows = wrap(
-        docs,
-        order=F.coalesce("doc_id", F.lit(LAST)),
-        variant=F.xxhash64("text"),
-        lines=F.split("text", "\n"),
-    )
-    lines = rows.select(*DOCUMENT, F.posexplode("lines").alias("line_no", "line"))
+    rows = wrap(docs, order=F.coalesce("doc_id", F.lit(LAST)), variant=F.xxhash64("text"))
+    texts = rows.select(*DOCUMENT, "row.text")
+    lines = texts.select(*DOCUMENT, F.posexplode(_lines_of("text")).alias("line_no", "line"))
     lines = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
     sketches = store(_sketch(lines, max_edits))
     counted = sketches.where("own_class").groupBy(*CONTENT).agg(
         F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n")
     )
-    marked = Lookup.of(counted.where(F.col("n") > 1).drop("n")).join_to(sketches, *CONTENT, how="left")
+    marked = Lookup.of(counted.where(F.col("n") > 1).drop("n")).join_once(sketches, *CONTENT, how="left")
     is_copy = F.coalesce(F.struct(*PLACE) != F.col("first"), F.lit(False))
 
     removed = marked.where(is_copy).select(*PLACE)
     if max_edits:
         entries = marked.where(~is_copy).select(*PLACE, F.inline("signatures"))
-        removed = removed.union(_near_repeats(rows, entries, max_edits, block_lines))
+        removed = removed.union(_near_repeats(texts, entries, max_edits, block_lines))
     by_document = Lookup.of(removed.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("removed")))
 
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(staying, lambda n: F.col("lines")[n]), "\n")
     return unwrap(
-        by_document.join_to(rows, *DOCUMENT, how="left"),
+        by_document.join_to(rows, *DOCUMENT, how="left").withColumn("lines", _lines_of("row.text")),
         text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened),
         n_lines=_count(F.filter("lines", lambda line: _trimmed(line) != "")),
         n_removed=_count(F.col("removed")),
@@ -110,19 +106,19 @@ def _probes(
     return F.array(*entries)
 
 
-def _near_repeats(rows: DataFrame, entries: DataFrame, edits: int, block_lines: int) -> DataFrame:
+def _near_repeats(texts: DataFrame, entries: DataFrame, edits: int, block_lines: int) -> DataFrame:
     """The places of those distinct lines that have an earlier line within the edit limit."""
     buckets = _shared_buckets(entries, block_lines)
     requests = buckets.join_to(entries, "signature").groupBy(*PLACE).agg(
         F.collect_set(F.struct("signature", "indexed", "blocks")).alias("entries")
     )
     described = F.struct(F.struct(*PLACE).alias("place"), "line", "length", "parities")
-    entries = store(_with_text(rows, store(requests))).select(described.alias("this"), F.inline("entries"))
+    entries = store(_with_text(texts, store(requests))).select(described.alias("this"), F.inline("entries"))
     if (most := _most_blocks(buckets)) > FIRST_WAVE:
         crowded = F.col("blocks") > FIRST_WAVE
         recut = store(_cut_where_they_differ(entries.where(crowded), edits))
         buckets = _shared_buckets(recut, block_lines)
-        entries = entries.where(~crowded).unionByName(buckets.join_to(recut, "signature"))
+        entries = entries.where(~crowded).unionByName(buckets.join_once(recut, "signature"))
         most = max(FIRST_WAVE, _most_blocks(buckets))
     return _with_earlier_partner(entries, edits, most)
 
@@ -187,17 +183,23 @@ def _with_earlier_partner(entries: DataFrame, edits: int, most_blocks: int) -> D
     return found.select("place.*")
 
 
-def _with_text(rows: DataFrame, places: DataFrame) -> DataFrame:
+def _with_text(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Add to some places the line that stands there, with its length and character parities."""
     wanted = Lookup.of(places.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("wanted")))
     picked = F.transform(
         "wanted", lambda n: F.struct(n.alias("line_no"), _trimmed(F.col("lines")[n]).alias("line"))
     )
-    lines = wanted.join_to(rows.drop("row"), *DOCUMENT).select(*DOCUMENT, F.inline(picked))
+    sources = wanted.join_to(texts, *DOCUMENT).withColumn("lines", _lines_of("text"))
+    lines = sources.select(*DOCUMENT, F.inline(picked))
     found = lines.dropDuplicates(list(PLACE)).join(places, list(PLACE))
     return found.withColumns({"length": F.length("line"), "parities": character_parities(F.col("line"))})
 
 
+def _lines_of(text: str) -> Column:
+    """A text's lines. They are split off after a join, so that its shuffle holds the text only once."""
+    return F.split(text, "\n")
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
