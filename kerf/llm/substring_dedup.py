@@ -67,14 +67,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = S
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     prefer_small_batches(docs.sparkSession)
-    rows = wrap(docs, key=text_key("text"), data=utf8("text"))
-    starts = _repeated_starts(rows.select("key", "data", F.lit(1).alias("copies")), min_bytes, sharding)
+    rows, data = wrap(docs, key=text_key("text")), utf8("row.text")
+    texts = rows.select("key", data.alias("data"), F.lit(1).alias("copies"))
+    starts = _repeated_starts(texts, min_bytes, sharding)
     found = Lookup.of(_covered_spans(starts, min_bytes)).join_to(rows, "key", how="left")
-    affected = F.when(F.col("spans").isNotNull(), F.col("data"))
+    affected = F.when(F.col("spans").isNotNull(), data)
     return unwrap(
         found,
         removed=F.coalesce("spans", F.array().cast(SPANS)),
-        remainder=F.coalesce(F.arrow_udf(_cut_out, "binary")(affected, "spans"), "data"),
+        remainder=F.coalesce(F.arrow_udf(_cut_out, "binary")(affected, "spans"), data),
     )
 
 
@@ -90,7 +91,7 @@ def _repeated_starts(texts: DataFrame, length: int, sharding: Sharding) -> DataF
         .select("anchor", "piece", "size", "periodic", F.col("copies").cast("int"), "at.*")
     )
     rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"))
-    distinct = Lookup.of(rivals.where(F.col("rivals") > 1)).join_to(distinct, "anchor", how="left")
+    distinct = Lookup.of(rivals.where(F.col("rivals") > 1)).join_once(distinct, "anchor", how="left")
     alone = F.col("rivals").isNull() & ~F.col("periodic")
     crowded = F.coalesce("rivals", F.lit(1)) > sharding.max_anchor_pieces
     ranges = _sort_shards(texts, distinct.where(~alone & ~crowded), length, sharding)
