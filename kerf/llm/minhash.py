@@ -7,7 +7,7 @@ group are also compared with the rest, so an unlucky hub costs no link.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -138,9 +138,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     are all returned, with the same result. A null id names a group only if it has no other id.
     Different texts under one id are different documents. Other columns are ignored.
     """
-    sketches, with_group = _group(docs, settings)
+    sketches, members = _group(docs, settings)
     component_id = F.coalesce("component_id", "doc_id")
-    return with_group(sketches).select(
+    return members.join_to(sketches.drop("buckets"), "key", how="left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -153,32 +153,33 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
     Rows without words belong to no group and all stay.
     """
-    sketches, with_group = _group(docs, settings)
-    rows = with_group(wrap(docs, key=text_key("text")))
+    _, members = _group(docs, settings)
+    rows = members.join_to(wrap(docs, key=text_key("text")), "key", how="left")
     leads = F.col("row.doc_id").eqNullSafe(F.col("component_id"))
     kept = rows.where(F.isnull("tied") | (leads & ~F.col("tied")))
-    if not with_group(sketches).where("tied").isEmpty():
+    if not members.rows.where("tied").isEmpty():
         rivals = rows.where(leads & F.col("tied"))
         first = rivals.groupBy("component").agg(F.min_by("row", "key").alias("row"))
         return unwrap(kept).union(unwrap(first))
     return unwrap(kept)
 
 
-def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """All rows' sketches, and a step that adds each `key`'s group, if that has several rows."""
+def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Lookup]:
+    """All rows' sketches, and (key, component, component_id, tied) of the texts in groups of several rows."""
     texts = docs.select(F.col("doc_id").cast("long"), text_key("text").alias("key"), "text")
     sketches = store(texts.mapInArrow(settings.sketch, SKETCHES))
     worded = sketches.where(F.col("n_shingles") > 0)
     components = _link(texts, worded, settings)
 
     # Counting the rows per id shows whether several of them tie for the group's smallest.
-    ids = _with_component(worded, components).groupBy("component", "doc_id").count()
+    placed = _with_component(worded.select("key", "doc_id"), components)
+    ids = placed.groupBy("component", "doc_id").count()
     leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "count"))
     groups = ids.groupBy("component").agg(
         leader["doc_id"].alias("component_id"), (leader["count"] > 1).alias("tied"), F.sum("count").alias("n")
     )
     groups = Lookup.of(groups.where(F.col("n") > 1).drop("n"))
-    return sketches, lambda rows: groups.join_to(_with_component(rows, components), "component", how="left")
+    return sketches, Lookup.of(groups.join_to(placed.drop("doc_id"), "component").distinct())
 
 
 def _link(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> Lookup:
@@ -204,7 +205,7 @@ def _link(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> Lookup:
     )
     if not (divided := Lookup.of(parts.where(F.col("outsiders") > 0))):
         return components
-    leaves = divided.join_to(leaves, "hub").withColumn("is_probe", F.col("component") != F.col("largest"))
+    leaves = divided.join_once(leaves, "hub").withColumn("is_probe", F.col("component") != F.col("largest"))
     crowded = F.col("outsiders") > CROWDED_TILES * settings.tile_documents
     if not divided.rows.where(crowded).isEmpty():
         leaves = leaves.where(~crowded).union(_able_to_link(leaves.where(crowded), texts, settings))
@@ -242,7 +243,8 @@ def _able_to_link(leaves: DataFrame, texts: DataFrame, settings: MinHash) -> Dat
 
 
 def _with_component(rows: DataFrame, components: Lookup) -> DataFrame:
-    return components.join_to(rows, "key", how="left").withColumn("component", F.coalesce("component", "key"))
+    joined = components.join_once(rows, "key", how="left")
+    return joined.withColumn("component", F.coalesce("component", "key"))
 
 
 def _intersections(sets: list[np.ndarray], is_probe: np.ndarray) -> np.ndarray:
