@@ -1,9 +1,10 @@
 """Toxicity scores from a lexicon that tolerates misspellings and tells use from mention.
 
-Every word that matches a term is a possible cause of toxicity. Its strength depends on the term
-and on how badly it is misspelled, and is scaled by the words around it: a term inside quotation
-marks, or reported without being aimed at anyone, counts for little. A document's score is the
-chance that at least one cause is real (a noisy OR). Terms and strengths are learned from labels.
+Every word that matches a term is evidence of toxicity. Its weight depends on the term and on how
+badly it is misspelled, and is scaled by the words around it: a term inside quotation marks, or
+reported without being aimed at anyone, counts for little. Evidence adds up, as log odds, within
+overlapping passages, and a document gets the score of its worst one. One plain insult thus condemns
+a text of any length, while milder terms must come together. Terms and weights are learned from labels.
 """
 
 from __future__ import annotations
@@ -40,46 +41,49 @@ ADDRESSING = ("you", "your", "toi", "tu", "vous", "dich", "du", "eres", "tú", "
 QUOTE, LINE_END = '"', "¶"
 CONTEXT_WORDS, QUOTED_WORDS = 4, 24
 QUOTED, REPORTED = 0.15, 0.3
+# A passage starts every so many words and is twice as long. A word counts only so often in it.
+PASSAGE_STEP, MAX_USES = 128, 3
 
 STEM_CHARS = range(4, 9)
-SEED_STRENGTH, SEED_STRENGTH_PER_EDIT = 0.9, 0.8
-PRIOR_DOCUMENTS = 1.0
-MIN_ODDS_RATIO, MIN_EVIDENCE, MIN_STRENGTH = 4, 4.0, 0.02
-EM_STEPS = 200
-LABELLED_HITS = "doc long, toxic boolean, word string, term long, edits long, context double"
+SEED_WEIGHT, KEPT_PER_EDIT = 8.0, 0.8
+MIN_BASE, MAX_BASE = 0.01, 0.49
+MIN_ODDS_RATIO, MIN_EVIDENCE, MIN_WEIGHT = 4, 4.0, 0.1
+# What a unit of a learned term's weight must explain, and how firmly weights are held to their start.
+ENTRY_COST, RIDGE = 2.0, 0.1
+FIT_STEPS = 300
+LABELLED_HITS = "doc long, toxic boolean, passage long, word string, term long, amount double"
 
 
 class Hits(NamedTuple):
-    """Each distinct word of a text that matches a term, in its most abusive context there."""
+    """Each distinct word of a passage that matches a term, and the `amount` of its weight that counts."""
 
     row: np.ndarray
+    passage: np.ndarray
     word: pa.Array
     term: np.ndarray
-    edits: np.ndarray
-    context: np.ndarray
+    amount: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon with strengths.
+    """A lexicon with weights.
 
     Attributes:
         terms: Lower-case words, and stems that end with a hyphen.
-        strengths: Per term and number of edits, the chance that such a word makes a text toxic.
+        weights: What one plain use of each term adds to the log odds of its passage.
         harmless: Ordinary words that merely resemble a term, and never match.
         base: The score of a text in which nothing matches.
     """
 
     terms: Sequence[str]
-    strengths: np.ndarray
+    weights: np.ndarray
     harmless: Sequence[str] = ()
-    base: float = 0.01
+    base: float = MIN_BASE
 
     @classmethod
     def of_terms(cls, terms: Sequence[str] = SEED_TERMS) -> ToxicityModel:
         """A model that trusts a word list, for use without labels."""
-        by_edits = SEED_STRENGTH * SEED_STRENGTH_PER_EDIT ** np.arange(MAX_EDITS + 1)
-        return cls(terms, np.tile(by_edits, (len(terms), 1)))
+        return cls(terms, np.full(len(terms), SEED_WEIGHT))
 
     @cached_property
     def _trie(self) -> LexiconTrie:
@@ -87,12 +91,13 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The score of each whole text."""
-        log_clean = np.full(len(texts), np.log1p(-self.base))
+        worst = np.zeros(len(texts))
         for part in text_slices(texts):
             hits = self.hits(texts[part])
-            chances = self.strengths[hits.term, hits.edits] * hits.context
-            np.add.at(log_clean[part], hits.row, np.log1p(-chances))
-        return pa.array(-np.expm1(log_clean))
+            opens = changes(hits.row) | changes(hits.passage)
+            evidence = np.bincount(np.cumsum(opens) - 1, self.weights[hits.term] * hits.amount)
+            np.maximum.at(worst[part], hits.row[opens], evidence)
+        return pa.array(_chance(self.base, worst))
 
     def hits(self, texts: pa.Array) -> Hits:
         """Match every word of some texts. A word that is itself a term is no misspelling of another."""
@@ -107,12 +112,11 @@ class ToxicityModel:
         counts = np.bincount(matched, minlength=len(vocabulary))
         places = np.flatnonzero(counts[words])
         context = _context_scores(vocabulary, words, rows, places)
-        order = np.lexsort((-context, words[places], rows[places]))
-        worst = order[changes(rows[places[order]]) | changes(words[places[order]])]
-        word = words[places[worst]]
-        each, match = np.repeat(worst, counts[word]), expand_ranges(offsets_of(counts)[word], counts[word])
-        spelled = vocabulary.take(matched[match])
-        return Hits(rows[places[each]], spelled, terms[match], edits[match], context[each])
+        row, passage, word, uses = _uses_by_passage(words, rows, places, context)
+        each = np.repeat(np.arange(len(word)), counts[word])
+        match = expand_ranges(offsets_of(counts)[word], counts[word])
+        amount = uses[each] * KEPT_PER_EDIT ** edits[match]
+        return Hits(row[each], passage[each], vocabulary.take(matched[match]), terms[match], amount)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,8 +149,8 @@ def fit_toxicity(
     """Learn a model from the `text` of documents whose `doc_id` has a `toxic` label of 0 or 1.
 
     At most `max_documents` labelled ids are used, chosen by hash, and near copies among them count
-    once. The `max_terms` words and stems most tied to the label join the seed terms; expectation
-    maximisation then finds their strengths, and terms that explain nothing are dropped again.
+    once. The `max_terms` words and stems most tied to the label join the seed terms; a sparse
+    logistic regression then finds their weights, and terms that explain too little are dropped again.
 
     Null ids, labels and texts are skipped. An id with both labels is toxic. Without any labels the
     model is that of the seed terms.
@@ -166,7 +170,7 @@ def fit_toxicity(
             yield pa.record_batch(origin | hits._asdict()).drop_columns("row")
 
     hits = sample.mapInArrow(list_hits, LABELLED_HITS)
-    return _fit_strengths(draft, len(set(seed_terms)), hits.toArrow(), size, toxic)
+    return _fit_weights(draft, len(set(seed_terms)), hits.toArrow(), size, toxic)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -181,8 +185,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
 
 def _associated_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
     """The words and stems whose documents are toxic more often than chance, by likelihood ratio."""
-    counts = sample.mapInArrow(_count_terms, "term string, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = sample.mapInArrow(_count_terms, "term string, toxic long, clean long, toxic_documents long")
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(count: Column, share: float) -> Column:
@@ -190,57 +194,79 @@ def _associated_terms(sample: DataFrame, toxic_share: float, limit: int) -> list
 
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
     raised = toxic * (1 - toxic_share) >= MIN_ODDS_RATIO * clean * toxic_share
-    telling = raised & (toxic > 1) & (evidence >= MIN_EVIDENCE)
+    telling = raised & (F.col("toxic_documents") > 1) & (evidence >= MIN_EVIDENCE)
     return [row.term for row in counts.where(telling).orderBy(evidence.desc(), "term").limit(limit).collect()]
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of a batch each word and stem occurs."""
+    """How often each word and stem occurs in a batch's toxic and clean documents.
+
+    In one document a word counts once, and a stem once for each of its forms, up to `MAX_USES`.
+    """
     for batch in small_batches(batches, "text"):
         vocabulary, words, rows = _tokens(batch["text"])
+        words, rows, _ = _distinct_pairs(words, rows, len(batch))
         is_toxic, lengths = batch["toxic"].to_numpy(False), pc.utf8_length(vocabulary).to_numpy()
         forms = [(vocabulary, (lengths > 1) & (lengths <= MAX_TERM_CHARS), "")]
         forms += [(pc.utf8_slice_codeunits(vocabulary, 0, n), lengths >= n, STEM_MARK) for n in STEM_CHARS]
         for spellings, eligible, mark in forms:
             terms, counted = pc.dictionary_encode(spellings), eligible[words]
-            occurring = terms.indices.to_numpy().astype(np.int64)[words[counted]]
-            pairs = np.sort(occurring * len(batch) + rows[counted])
-            term, row = np.divmod(pairs[changes(pairs)], len(batch))
-            counts = np.bincount(2 * term + is_toxic[row], minlength=2 * len(terms.dictionary)).reshape(-1, 2)
+            occurring = terms.indices.to_numpy()[words[counted]]
+            term, row, variants = _distinct_pairs(occurring, rows[counted], len(batch))
+            uses, toxic = np.minimum(variants, MAX_USES), is_toxic[row]
             marked = pc.binary_join_element_wise(terms.dictionary.cast(pa.string()), mark, "")
-            listed = pa.record_batch({"term": marked, "toxic": counts[:, 1], "clean": counts[:, 0]})
-            yield listed.filter(counts.any(axis=1))
+            counts = {"toxic": uses * toxic, "clean": uses * ~toxic, "toxic_documents": 1 * toxic}
+            starts = np.flatnonzero(changes(term))
+            totals = {name: np.add.reduceat(values, starts) for name, values in counts.items()}
+            yield pa.record_batch({"term": marked.take(term[starts])} | totals)
+
 
+def _distinct_pairs(items: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of an item and one of `size` rows, in order, and how often each occurs."""
+    pairs, counts = np.unique(items.astype(np.int64) * size + rows, return_counts=True)
+    return *np.divmod(pairs, size), counts
 
-def _fit_strengths(draft: ToxicityModel, seeds: int, hits: pa.Table, size: int, toxic: int) -> ToxicityModel:
-    """Fit the noisy OR, by sharing out the blame for each toxic document among its hits, over and over."""
-    hits = hits.sort_by([(name, "ascending") for name in ("doc", "word", "term")])
+
+def _fit_weights(draft: ToxicityModel, seeds: int, hits: pa.Table, size: int, toxic: int) -> ToxicityModel:
+    """Choose the terms that are worth their entry cost, then weigh those without it (a relaxed lasso)."""
+    hits = hits.sort_by([(name, "ascending") for name in ("doc", "passage", "word", "term")])
     harmless = _look_alikes(hits, draft.terms)
     hits = hits.filter(~_among(hits["word"], harmless))
     hits = hits.filter(~np.isin(hits["term"], _needless_stems(hits, draft.terms, seeds)))
-    is_toxic, term, edits, context = (hits[name].to_numpy() for name in ("toxic", "term", "edits", "context"))
-    doc = np.cumsum(changes(hits["doc"].to_numpy()[is_toxic])) - 1
-
-    def per_cause(values: np.ndarray, among: np.ndarray | slice) -> np.ndarray:
-        totals = np.zeros_like(draft.strengths)
-        np.add.at(totals, (term[among], edits[among]), values)
-        return totals
-
-    seen, prior = per_cause(context, slice(None)), draft.strengths.copy()
-    prior[seeds:] = 0
-    strengths, base = np.full_like(prior, 0.1), 0.1 * toxic / size
-    for _ in range(EM_STEPS):
-        chances = (strengths[term, edits] * context)[is_toxic]
-        explained = -np.expm1(np.log1p(-base) + np.bincount(doc, np.log1p(-chances), toxic))
-        blame = per_cause(chances / explained[doc], is_toxic)
-        # A learned term's misspellings start from how those of all learned terms have fared.
-        expected = (seen[seeds:, 1:] * strengths[seeds:, :1]).sum(axis=0)
-        kept = (blame[seeds:, 1:].sum(axis=0) + SEED_STRENGTH_PER_EDIT) / (expected + 1)
-        prior[seeds:, 1:] = strengths[seeds:, :1] * np.minimum(kept, 1)
-        strengths = np.minimum((blame + PRIOR_DOCUMENTS * prior) / (seen + PRIOR_DOCUMENTS), 0.999)
-        base = min(((base / explained).sum() + 0.5) / (size + 1), 0.49)
-    useful = np.flatnonzero(strengths[:, 0] >= MIN_STRENGTH)
-    return ToxicityModel([draft.terms[n] for n in useful], strengths[useful], harmless, base)
+    is_seed = np.arange(len(draft.terms)) < seeds
+    prior = SEED_WEIGHT * is_seed
+    weights, _ = _regress(hits, prior, ENTRY_COST * ~is_seed, size, toxic)
+    useful = np.flatnonzero(weights >= MIN_WEIGHT)
+    weights, base = _regress(hits.filter(np.isin(hits["term"], useful)), prior, 0, size, toxic)
+    return ToxicityModel([draft.terms[n] for n in useful], weights[useful], harmless, base)
+
+
+def _regress(
+    hits: pa.Table, prior: np.ndarray, cost: np.ndarray | float, size: int, toxic: int
+) -> tuple[np.ndarray, float]:
+    """Weights that are not negative, and the base score, by AdaGrad on each document's worst passage."""
+    term, amount = hits["term"].to_numpy(), hits["amount"].to_numpy()
+    opens_document = changes(hits["doc"].to_numpy())
+    opens_passage = opens_document | changes(hits["passage"].to_numpy())
+    passage, doc = np.cumsum(opens_passage) - 1, (np.cumsum(opens_document) - 1)[opens_passage]
+    labels = hits["toxic"].to_numpy()[opens_document]
+    weights, squares, base = prior.copy(), np.ones(len(prior)), MIN_BASE
+    for _ in range(FIT_STEPS):
+        evidence, worst = np.bincount(passage, weights[term] * amount), np.zeros(len(labels))
+        np.maximum.at(worst, doc, evidence)
+        chances, decisive = _chance(base, worst), evidence == worst[doc]
+        errors = decisive * ((chances - labels) / np.bincount(doc, decisive))[doc]
+        slope = np.bincount(term, errors[passage] * amount, len(prior)) + cost + RIDGE * (weights - prior)
+        squares += slope**2
+        weights = np.maximum(weights - 2 * slope / np.sqrt(squares), 0)
+        unmatched_toxic = toxic - labels[worst > 0].sum()
+        base = float(np.clip(unmatched_toxic / (size - (worst > 0).sum() + 1), MIN_BASE, MAX_BASE))
+    return weights, base
+
+
+def _chance(base: float, evidence: np.ndarray) -> np.ndarray:
+    """A base score, raised by some log odds."""
+    return base / (1 + (1 - base) * np.expm1(-evidence))
 
 
 def _look_alikes(hits: pa.Table, terms: Sequence[str]) -> list[str]:
@@ -254,7 +280,7 @@ def _look_alikes(hits: pa.Table, terms: Sequence[str]) -> list[str]:
 def _needless_stems(hits: pa.Table, terms: Sequence[str], seeds: int) -> list[int]:
     """The learned stems that stand mostly for one word, or for the same words as a longer stem.
 
-    They would take a share of that word's blame, and so weaken it against misspellings.
+    They would take a share of that word's weight, and so weaken it against misspellings.
     """
     words_of: dict[int, Counter] = defaultdict(Counter)
     for term, word in zip(hits["term"].to_pylist(), hits["word"].to_pylist()):
@@ -296,6 +322,20 @@ def _context_scores(
     return np.select([quoted, reporting & ~addressing], [QUOTED, REPORTED], 1.0)
 
 
+def _uses_by_passage(
+    words: np.ndarray, rows: np.ndarray, places: np.ndarray, context: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """(row, passage, word, uses) for the words at some places, in that order. Mentions never add up."""
+    step = (places - np.searchsorted(rows, rows[places])) // PASSAGE_STEP
+    hit = np.append(np.arange(len(places)), np.flatnonzero(step))
+    keys = np.stack((rows[places[hit]], np.append(step, step[step > 0] - 1), words[places[hit]]))
+    order = np.lexsort(keys[::-1])
+    keys, context = keys[:, order], context[hit[order]]
+    starts = np.flatnonzero(changes(keys[0]) | changes(keys[1]) | changes(keys[2]))
+    plain = np.minimum(np.add.reduceat(np.floor(context), starts), MAX_USES)
+    return *keys[:, starts], np.maximum(plain, np.maximum.reduceat(context, starts))
+
+
 def _among(words: pa.Array | pa.ChunkedArray, listed: Sequence[str]) -> np.ndarray:
     return pc.is_in(words, pa.array(listed, words.type)).to_numpy(zero_copy_only=False)
 

@@ -67,6 +67,26 @@ def test_terms_are_learned_look_alikes_are_spared_and_odd_rows_are_scored(spark)
     assert found[4][2:] == found[5][2:] == (model.base, "mine")
 
 
+def test_mild_terms_count_only_where_they_come_together(spark):
+    def mild(first: int, count: int) -> list[str]:
+        return [f"zwyx{prose(1000 + (first + n) % 40, 1)}" for n in range(count)]
+
+    counts = [4 if i % 4 == 0 else int(i % 9 == 1) for i in range(160)]
+    texts = [" ".join([prose(i, 30), *mild(i, count)]) for i, count in enumerate(counts)]
+    labels = spark.createDataFrame([(i, int(n > 1)) for i, n in enumerate(counts)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, texts), labels)
+    scattered = f" {prose(2000, 300)} ".join(mild(0, 40))
+    together = [" ".join([prose(2000, n), *mild(0, 4), prose(2001, 500)]) for n in (0, 126, 254, 9000)]
+    scores = model.scores(pa.array([*mild(0, 1), scattered, *together])).to_pylist()
+    assert [score >= 0.5 for score in scores] == [False, False, True, True, True, True]
+
+
+def test_labels_that_nothing_explains_leave_the_seed_terms(spark):
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, ["", " ", "?"]), labels)
+    assert [score >= 0.5 for score in model.scores(pa.array(["", "moron"])).to_pylist()] == [False, True]
+
+
 def test_held_out_labels_are_predicted_but_never_read(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.1"
     truth = {row["doc_id"]: row["toxic"] for row in read_input(folder, "labels")}
