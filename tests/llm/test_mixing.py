@@ -57,6 +57,19 @@ def test_a_small_source_is_taken_whole_and_odd_rows_are_placed(spark, configure,
     assert [row[2:] for row in found[3:5]] == [(True, "mine"), (False, "mine")]
 
 
+def test_raking_by_joins_takes_the_same_steps_in_several_dimensions(spark, configure):
+    rows = [(n, "", "abc"[n % 3], ("en", None)[n % 5 == 0], "xy"[n % 7 > 1], n * n) for n in range(60)]
+    targets = {"topic": Temperature(1), "lang": Temperature(3), "source": {"a": 3, "b": 2, "c": 1}}
+
+    def probabilities() -> list[float]:
+        mixed = mix(spark.createDataFrame(rows, COLUMNS), targets, keep_share=0.5, max_sweeps=2)
+        return [row[1] for row in tuples(mixed, "doc_id", "probability")]
+
+    in_memory = probabilities()
+    configure({BROADCAST_SETTING: 0})
+    assert probabilities() == pytest.approx(in_memory)
+
+
 def test_topics_and_sizes(spark):
     texts = [None, "", "The Court: a LICENSE, at a price.", "server, price", "word " * 50_000 + "theorem"]
     assert tuples(
