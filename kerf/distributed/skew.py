@@ -14,6 +14,8 @@ TASK_ROWS_SETTING = "spark.kerf.maxGroupRows"
 BROADCAST_SETTING = "spark.kerf.maxBroadcastBytes"
 DEFAULT_TASK_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# A join plans its salts from so many rows of each task's worth, which sizes a hot key to about 3%.
+COUNTED_PER_TASK = 1000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -35,13 +37,15 @@ class HotGroups:
     parts: int
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], share: float = 1.0) -> HotGroups | None:
     """Count the rows per key and return the oversized groups, if any.
 
-    This runs one job, which reads only the key columns and shuffles only partial counts.
+    This runs one job, which reads only the key columns and shuffles only partial counts. Where
+    most keys are unique those are as many as the rows, so sizes can be estimated from a `share`.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_group_rows(spark)).alias("_parts"))
+    counted = rows.select(*keys).sample(share, seed=0) if share < 1 else rows
+    sizes = counted.groupBy(*keys).agg(F.ceil(F.count("*") / (share * max_group_rows(spark))).alias("_parts"))
     totals = {"parts": F.sum("_parts"), "small": fits_broadcast(spark, sizes.columns)}
     groups, found = measure(sizes.where(F.col("_parts") > 1), totals)
     if not found["parts"]:
@@ -54,10 +58,11 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     Only the lookup rows of those keys are copied. The salt is a hash of the row and of the partition
     that it comes from. That divides even identical rows, and unlike a random number it sends every
-    row to the same task again on a retry. `how` is inner, left, left_semi or left_anti.
+    row to the same task again on a retry. The sizes of keys are estimated, which affects only how
+    evenly the work is divided: every row is joined. `how` is inner, left, left_semi or left_anti.
     """
     keys = list(keys)
-    hot = find_hot_groups(facts, keys)
+    hot = find_hot_groups(facts, keys, min(1.0, COUNTED_PER_TASK / max_group_rows(facts.sparkSession)))
     if hot is None:
         return facts.join(lookup, keys, how)
 
