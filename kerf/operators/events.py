@@ -59,10 +59,12 @@ def order_events(
     return Sequences.of(events, keys, ["ts", *arrival_order(events)], largest)
 
 
-def drop_repeats(events: Sequences) -> Sequences:
-    """Keep only the copy with the least `seq` of every event."""
+def with_and_without_repeats(events: Sequences) -> Sequences:
+    """Every group twice: as it was logged, and `clean`, with only the copy of least `seq` of each event."""
     content = [name for name in EVENT_IDENTITY if name not in events.keys]
-    return events.collapse(content, {"seq": F.min("seq")}, order=["ts", "seq"])
+    versions = F.when(F.col("seq") == F.col("first_seq"), F.lit([False, True])).otherwise(F.lit([False]))
+    marked = events.with_totals(content, {"first_seq": F.min("seq")})
+    return marked.with_columns(clean=F.explode(versions)).drop("first_seq").split_by("clean")
 
 
 def filter_report_date(rows: DataFrame, day: datetime.date) -> DataFrame:

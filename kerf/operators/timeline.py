@@ -12,7 +12,7 @@ from kerf.distributed.sequences import Sequences
 from kerf.functions.aggregates import first_known
 from kerf.functions.kinematics import is_pass
 from kerf.operators.cycles import assign_cycles, cycle_summary, machine_totals, production_cycles
-from kerf.operators.events import drop_repeats, kept_events, order_events
+from kerf.operators.events import kept_events, order_events
 from kerf.operators.runs import (
     Measure,
     assign_segment_ids,
@@ -42,7 +42,6 @@ class Timeline:
             This spares a join back to the steps.
         keys: The unit of analysis. No step or cycle reaches from one unit into the next.
         named: Whether runs and segments get a program and an operator.
-        repeats: Whether repeated events count, as they do in the reports.
         largest: A bound on the events of one unit, if it is known. It may spare the counting job.
     """
 
@@ -51,7 +50,6 @@ class Timeline:
     measures: Mapping[str, Measure] | None = None
     keys: tuple[str, ...] = MACHINE_DAY
     named: bool = True
-    repeats: bool = True
     largest: int | None = None
 
     @classmethod
@@ -131,14 +129,14 @@ class Timeline:
         program = {"cycle_program": first_known("program", "segment_id")}
         segments = self._segments.with_stretch_totals("cycle_id", program).rows
         tags = segments.select(*self.keys, "segment_id", "cycle_id", "state", "cycle_program")
-        return rate_steps(self._steps, self.rules).join(tags, "segment_id").rows
+        # Names break no ties. They make both sides of the join read the same columns, and so share a shuffle.
+        steps = replace(self._steps, order=(*self._steps.order, *NAMES))
+        return rate_steps(steps, self.rules).join(tags, "segment_id").rows
 
     @cached_property
     def _events(self) -> Sequences:
         unused = () if self.named else NAMES
-        if self.repeats:
-            return order_events(self.events.drop(*unused), self.keys, self.largest)
-        return drop_repeats(order_events(self.events, self.keys, self.largest)).drop(*unused)
+        return order_events(self.events.drop(*unused), self.keys, self.largest)
 
     @cached_property
     def _steps(self) -> Sequences:

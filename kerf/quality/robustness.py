@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerf.distributed.sequences import Sequences
 from kerf.functions.columns import computed_once
 from kerf.functions.kinematics import exceeds
 from kerf.operators.cycles import assign_cycles, machine_totals, summed_totals
-from kerf.operators.events import kept_events, order_events
+from kerf.operators.events import kept_events, order_events, with_and_without_repeats
 from kerf.operators.runs import collapse_runs, merge_segments, rate_runs, stretch_ends
-from kerf.operators.steps import is_gap, is_jump, mask_stopped_positions, pair_events
-from kerf.operators.timeline import Timeline
+from kerf.operators.steps import is_gap, is_jump, mask_stopped_positions, motion_steps, pair_events
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY, NAMES
 
@@ -55,14 +55,17 @@ def repeated_rows_impact(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
     A repeat is a step of no length and unknown velocity, which can split a stop and hide a reversal.
     """
-    events = kept_events(log, rules)
+    events = with_and_without_repeats(order_events(kept_events(log, rules))).drop(*NAMES)
     figures = ["segments", "motion_min", "cycles"]
-    clean = Timeline(events, rules, repeats=False).totals.select(
-        *MACHINE_DAY, *(F.col(name).alias(f"clean_{name}") for name in [*figures, "events"])
+    side_by_side = (
+        F.max(F.when(F.col("clean") == clean, F.col(name))).alias(prefix + name)
+        for prefix, clean in (("", False), ("clean_", True))
+        for name in [*figures, "events"]
     )
     return (
-        Timeline(events, rules)
-        .totals.join(clean, list(MACHINE_DAY))
+        _totals(motion_steps(events, rules), rules.min_run_s, rules.max_axis_speed, rules)
+        .groupBy(*MACHINE_DAY)
+        .agg(*side_by_side)
         .withColumn("repeats", F.col("events") - F.col("clean_events"))
         .where(F.col("repeats") > 0)
         .select(*MACHINE_DAY, "repeats", *figures, *(f"clean_{name}" for name in figures))
@@ -97,16 +100,19 @@ def threshold_sensitivity(
         .transform(mask_stopped_positions)
         .split_by("trial")
     )
-    runs = (
-        collapse_runs(steps, rules)
-        .transform(rate_runs, thresholds["min_run_s"], thresholds["max_axis_speed"])
-        .with_position("run_id")
-    )
-    segments = assign_cycles(merge_segments(runs, rules), rules)
     return (
-        machine_totals(segments.rows, segments.keys)
+        _totals(steps, thresholds["min_run_s"], thresholds["max_axis_speed"], rules)
         .groupBy("trial", "site_id")
         .agg(F.sum("segments").alias("segments"), *summed_totals())
         .withColumns(thresholds)
         .select(*THRESHOLDS, "site_id", "segments", "motion_min", "stopped_min", "cycles")
     )
+
+
+def _totals(
+    steps: Sequences, min_run_s: Column | float, max_axis_speed: Column | float, rules: Rules
+) -> DataFrame:
+    """The headline figures of each group of classified steps."""
+    runs = collapse_runs(steps, rules).transform(rate_runs, min_run_s, max_axis_speed).with_position("run_id")
+    segments = assign_cycles(merge_segments(runs, rules), rules)
+    return machine_totals(segments.rows, segments.keys)

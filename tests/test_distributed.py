@@ -14,7 +14,7 @@ from kerf.distributed.paths import path_exists
 from kerf.distributed.scope import Scope
 from kerf.distributed.scratch import CHECKPOINT_SETTING, materialize, short_lived_scratch
 from kerf.distributed.sequences import Sequences
-from kerf.distributed.skew import BROADCAST_SETTING, TASK_ROWS_SETTING, lookup_join
+from kerf.distributed.skew import BROADCAST_SETTING, TASK_ROWS_SETTING, find_hot_groups, lookup_join
 from kerf.operators.events import kept_events, order_events, restrict_to_days, with_report_date
 from kerf.plans.catalog import QUERIES
 from kerf.schema import SITE_DAY
@@ -149,7 +149,25 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, configure, plan_of, ho
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("name", ["machine_totals", "program_summary", "cycle_geometry"])
+def test_a_hot_key_among_unique_ones_is_found_by_estimate_and_joined_whole(spark, configure, plan_of):
+    facts = spark.range(60_000).select(F.greatest("id", F.lit(20_000)).alias("key"), "id")
+    lookup = spark.range(60_000).select(F.col("id").alias("key"))
+    configure({TASK_ROWS_SETTING: 8000, BROADCAST_SETTING: 0})
+    assert tuples(find_hot_groups(facts, ["key"], share=0.125).groups) == [(20_000, 3)]
+    joined = lookup_join(facts, lookup, ["key"], "inner")
+    assert "_salt" in plan_of(joined)
+    assert tuples(joined.agg(F.count("*"), F.count_distinct("id"))) == [(60_000, 60_000)]
+
+
+def test_events_and_their_cycles_come_from_one_shuffle(spark, fleet, configure, plan_of):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(QUERIES["events_with_cycles"](spark, fleet))
+    assert re.findall(r"(?m)^\(\d+\) (\w*Exchange)", plan) == ["Exchange", "ReusedExchange"]
+
+
+@pytest.mark.parametrize(
+    "name", ["machine_totals", "program_summary", "cycle_geometry", "repeated_rows_impact"]
+)
 def test_the_analysis_is_one_shuffle_without_python(spark, fleet, plan_of, name):
     plan = plan_of(QUERIES[name](spark, fleet))
     assert len(re.findall(r"(?m)^\(\d+\) Exchange", plan)) == 1
