@@ -21,7 +21,9 @@ def small_batches(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold about `size` bytes in a text column."""
-    return (batch[part] for batch in batches for part in text_slices(batch[column], size))
+    yield from (batch[part] for batch in batches for part in text_slices(batch[column], size))
+    # Workers outlive their tasks, and would otherwise keep the memory of every kind that they have run.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

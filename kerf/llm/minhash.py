@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerf.llm.arrays import changes, scramble, small_batches, split_words, to_lists
-from kerf.llm.frames import Lookup, deal_tiles, store, text_key, unwrap, wrap
+from kerf.llm.frames import Lookup, deal_tiles, prefer_small_batches, store, text_key, unwrap, wrap
 from kerf.llm.graph import connected_components, least_reachable
 
 SKETCHES = "doc_id long, key binary, n_shingles long, buckets array<long>"
@@ -166,6 +166,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
 def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Lookup]:
     """All rows' sketches, and (key, component, component_id, tied) of the texts in groups of several rows."""
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_key("text").alias("key"), "text")
     sketches = store(texts.mapInArrow(settings.sketch, SKETCHES))
     worded = sketches.where(F.col("n_shingles") > 0)

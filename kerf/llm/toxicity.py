@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.llm.arrays import changes, expand_ranges, offsets_of, small_batches, split_words, text_slices
-from kerf.llm.frames import Lookup, store, unwrap, wrap
+from kerf.llm.frames import Lookup, prefer_small_batches, store, unwrap, wrap
 from kerf.llm.lexicon import MAX_EDITS, MAX_TERM_CHARS, STEM_MARK, LexiconTrie
 from kerf.llm.minhash import MinHash
 
@@ -125,6 +125,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only `text` is read, and all of it. A null or empty text gets the model's base score, and
     repeated rows get equal scores. Columns with the names of the results are replaced.
     """
+    prefer_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -155,6 +156,7 @@ def fit_toxicity(
     Null ids, labels and texts are skipped. An id with both labels is toxic. Without any labels the
     model is that of the seed terms.
     """
+    prefer_small_batches(docs.sparkSession)
     sample = _labelled_sample(docs, labels, max_documents)
     size, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic < size:
