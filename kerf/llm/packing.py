@@ -19,6 +19,8 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 SEQUENCES_PER_SHARD = 1 << 32
 ROW_BYTES = 256
 TOKENS_PER_BATCH = 1 << 20
+# Encoding takes some twenty times its text in working memory.
+ENCODED_BYTES = 1 << 20
 
 
 def pack_documents(
@@ -146,20 +148,19 @@ def _pools(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, pool_bytes: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The doc ids, token ids and token counts of a shard; in several parts if repeated rows swell it."""
-    held, size = [], 0
+    held, tokens, size = [], bytearray(), 0
 
-    def drain() -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        doc_ids, ids, sizes = zip(*held)
-        held.clear()
-        return pa.concat_arrays(doc_ids), np.concatenate(ids, dtype="<u4"), np.concatenate(sizes)
+    def pool() -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        doc_ids, sizes = zip(*held)
+        return pa.concat_arrays(doc_ids), np.frombuffer(tokens, "<u4"), np.concatenate(sizes)
 
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", ENCODED_BYTES):
         ids, offsets = encoder.encode(batch["text"])
-        ended = np.insert(ids, offsets[1:], end_id)
-        held.append((pa.concat_arrays([batch["doc_id"]]), ended, np.diff(offsets) + 1))
+        tokens += np.insert(ids, offsets[1:], end_id).astype("<u4").tobytes()
+        held.append((pa.concat_arrays([batch["doc_id"]]), np.diff(offsets) + 1))
         size += batch.nbytes + ROW_BYTES * len(batch)
         if size > pool_bytes:
-            size = 0
-            yield drain()
+            yield pool()
+            held, tokens, size = [], bytearray(), 0
     if held:
-        yield drain()
+        yield pool()
