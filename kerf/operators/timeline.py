@@ -130,7 +130,9 @@ class Timeline:
         segments = self._segments.with_stretch_totals("cycle_id", program).rows
         tags = segments.select(*self.keys, "segment_id", "cycle_id", "state", "cycle_program")
         # Names break no ties. They make both sides of the join read the same columns, and so share a shuffle.
-        steps = replace(self._steps, order=(*self._steps.order, *NAMES))
+        # Only the first sort has to carry them for that.
+        events = replace(self._events, order=(*self._events.order, *NAMES))
+        steps = replace(motion_steps(events, self.rules), order=self._events.order)
         return rate_steps(steps, self.rules).join(tags, "segment_id").rows
 
     @cached_property

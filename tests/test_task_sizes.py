@@ -74,3 +74,13 @@ def test_the_analysis_gets_tasks_for_its_events(spark, plant, plan_of, name):
     result = QUERIES[name](spark, plant)
     assert shuffles(plan_of(result))[0] == 24
     assert_matches(result, plant, name)
+
+
+def test_events_meet_their_cycles_in_as_many_tasks(spark, plant, configure, plan_of):
+    configure({"spark.sql.requireAllClusterKeysForCoPartition": True})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    tagged = QUERIES["events_with_cycles"](spark, plant)
+    plan = plan_of(tagged)
+    assert set(shuffles(plan)) == {24}
+    assert len(re.findall(r"Sort \[.*user_name", plan)) == 1
+    assert_matches(tagged, plant, "events_with_cycles")
