@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
 from kerf.distributed.skew import Lookup
-from kerf.functions.kinematics import norm
+from kerf.functions.kinematics import direction, norm
 from kerf.functions.labels import is_named
 from kerf.models.traces import aligned, median_traces, trace_distance, trace_of
+from kerf.operators.runs import run_program
 from kerf.operators.timeline import Timeline
 from kerf.rules import DEFAULT_RULES, Rules
 from kerf.schema import MACHINE_DAY
@@ -109,27 +110,34 @@ def toolpath_anomalies(shapes: DataFrame, limit: float = 3.0, min_peers: int = 8
 
 
 def _outlined_passes(timeline: Timeline) -> DataFrame:
-    """Each pass with its ends, extent, length and an `outline` of points spread evenly along it."""
-    steps = timeline.ordered_pass_steps.with_columns(mm=norm("dx", "dy"))
-    steps = steps.transform(lambda rows: rows.where(F.col("mm") > 0)).split_by("segment_id")
-    steps = steps.with_running_sum("so_far", "mm").with_totals([], {"total": F.sum("mm")}).rows
+    """Each pass with its ends, extent, length and an `outline` of points spread evenly along it.
+
+    A pass is a single run, so its steps say all about it and need no further shuffle. Those that
+    cover no known distance count only for its start time and its program.
+    """
+    moves = F.col("mm") > 0
+    steps = timeline.ordered_pass_steps.with_columns(mm=F.coalesce(norm("dx", "dy"), F.lit(0.0)))
+    steps = steps.split_by("run_id").with_running_sum("so_far", "mm").with_totals([], {"total": F.sum("mm")})
     step_no, so_far = F.col("step_no"), F.col("so_far")
     start, end = (
-        F.struct(place.alias("place"), *(F.col(f"{axis}_{side}").alias(axis) for axis in "xy"))
+        F.when(moves, F.struct(place.alias("place"), *(F.col(f"{axis}_{side}").alias(axis) for axis in "xy")))
         for place, side in ((2 * step_no, "start"), (2 * step_no + 1, "end"))
     )
-    before, after = (F.floor(OUTLINE_POINTS * mm / F.col("total")) for mm in (so_far - F.col("mm"), so_far))
-    outlines = steps.groupBy(*MACHINE_DAY, "segment_id").agg(
+    before, after = (
+        F.floor(F.try_divide(OUTLINE_POINTS * mm, "total")) for mm in (so_far - F.col("mm"), so_far)
+    )
+    passes = steps.rows.groupBy(*MACHINE_DAY, "segment_id").agg(
+        F.min("start_ts").alias("start_ts"),
+        run_program(timeline.rules.no_program).alias("program"),
+        direction(F.max("vel")).alias("direction"),
         F.min(start).alias("start"),
         F.max(end).alias("end"),
-        *(F.sum(name).alias(name) for name in ("mm", "dx", "dy")),
+        *(F.sum(F.when(moves, F.col(name))).alias(name) for name in ("mm", "dx", "dy")),
         *(F.min(F.least(start[axis], end[axis])).alias(f"{axis}_low") for axis in "xy"),
         *(F.max(F.greatest(start[axis], end[axis])).alias(f"{axis}_high") for axis in "xy"),
         F.collect_list(F.when(after > before, end)).alias("outline"),
     )
-    passes = timeline.passes.select(*MACHINE_DAY, "segment_id", "start_ts", "program", "direction")
-    outlined = passes.join(outlines, [*MACHINE_DAY, "segment_id"])
-    return outlined.withColumn("outline", F.concat(F.array("start", "end"), "outline"))
+    return passes.where(moves).withColumn("outline", F.concat(F.array("start", "end"), "outline"))
 
 
 def _with_quartiles(cuts: DataFrame, *names: str) -> DataFrame:

@@ -169,6 +169,12 @@ def resolve_names(rows: Sequences, position: str, votes: Column, no_program: str
     )
 
 
+def run_program(no_program: str) -> Column:
+    """Aggregate over the steps of one run: the program that `resolve_names` gives it."""
+    first = F.min_by("program", "step_no")
+    return F.when(first == no_program, F.mode("program", deterministic=True)).otherwise(first)
+
+
 def _names_in(rows: Sequences) -> tuple[str, ...]:
     return NAMES if "program" in rows.whole.columns else ()
 

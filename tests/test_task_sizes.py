@@ -5,15 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kerf import Inputs, Timeline
 from kerf.distributed.sequences import Sequences
 from kerf.distributed.skew import MEAN_ROWS_SETTING, TASK_ROWS_SETTING
+from kerf.models.toolpaths import pass_shapes
 from kerf.plans.catalog import QUERIES
 from tests.support import (
+    NO_PROGRAM,
     PASS,
     RETURN,
     assert_matches,
     day,
     events,
+    frame,
     mark,
     site,
     tuples,
@@ -84,3 +88,30 @@ def test_events_meet_their_cycles_in_as_many_tasks(spark, plant, configure, plan
     assert set(shuffles(plan)) == {24}
     assert len(re.findall(r"Sort \[.*user_name", plan)) == 1
     assert_matches(tagged, plant, "events_with_cycles")
+
+
+def test_shapes_come_from_one_shuffle(spark, plant, configure, plan_of):
+    configure({"spark.sql.requireAllClusterKeysForCoPartition": True})
+    assert shuffles(plan_of(pass_shapes(Inputs(spark, plant).machine_log))) == [24]
+
+
+@pytest.mark.parametrize("group_rows", [1000, 4], ids=["whole", "sliced"])
+def test_a_shape_has_the_start_and_program_of_its_pass(spark, configure, group_rows):
+    programs = {
+        "first wins": ["B", "A", "A", "A", "A", "A"],
+        "tie": [NO_PROGRAM, "B", "B", "A", "A", None],
+        "still step votes": [NO_PROGRAM, "B", "B", "A", None, None],
+        "never loaded": [NO_PROGRAM, NO_PROGRAM, "A", None, None, None],
+        "unknown": [None, "A", "A", "A", "A", "A"],
+    }
+    points = [(0, 0), (3, 0), (6, 0), (9, 30), (12, 60), (15, 90)]
+    rows = [
+        row | {"program": program}
+        for name, some in programs.items()
+        for row, program in zip(events(points, machine=name), some, strict=True)
+    ]
+    log, columns = frame(spark, "machine_log", rows), ["machine", "segment_id", "start_ts", "program"]
+    passes = tuples(Timeline.of(log).passes.where(F.col("program") != NO_PROGRAM), *columns)
+    assert [program for *_, program in passes] == ["B", "B", "A"]
+    configure({TASK_ROWS_SETTING: group_rows})
+    assert tuples(pass_shapes(log), *columns) == passes
