@@ -15,6 +15,7 @@ from tests.support import (
     PASS,
     RETURN,
     assert_matches,
+    assert_same_rows,
     day,
     events,
     frame,
@@ -115,3 +116,10 @@ def test_a_shape_has_the_start_and_program_of_its_pass(spark, configure, group_r
     assert [program for *_, program in passes] == ["B", "B", "A"]
     configure({TASK_ROWS_SETTING: group_rows})
     assert tuples(pass_shapes(log), *columns) == passes
+
+
+def test_toolpaths_are_simplified_in_tasks_sized_for_their_events(spark, plant, configure, plan_of):
+    retained = QUERIES["simplify_toolpaths"](spark, plant)
+    assert shuffles(plan_of(retained)) == [24]
+    configure({MEAN_ROWS_SETTING: 1000})
+    assert_same_rows(retained, QUERIES["simplify_toolpaths"](spark, plant))
