@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kerf.functions.columns import column
 from kerf.functions.numeric import exact_sum, round_scaled
 
-EVENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
+# A failing cast is slow, so the pattern already turns away a day in the place of the month.
+EVENT_TIME = r"\A(?!0000)\d{4}-(?:0\d|1[0-2])-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 CONTROL_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 
 

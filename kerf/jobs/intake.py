@@ -14,7 +14,14 @@ from kerf.distributed.skew import Lookup, lookup_join
 from kerf.operators.events import restrict_to_days, with_report_date
 from kerf.operators.merge import new_events
 from kerf.schema import EVENT_FIELDS, SITE_DAY
-from kerf.sources.csv_log import bad_lines_of, describe_files, events_of, parse_lines, verdicts_of
+from kerf.sources.csv_log import (
+    apply_date_format,
+    bad_lines_of,
+    describe_files,
+    events_of,
+    parse_lines,
+    verdicts_of,
+)
 from kerf.sources.table import SITE_BUCKET, Table
 from kerf.sources.time_formats import ISO, TimeFormats
 
@@ -236,7 +243,7 @@ class StoredLog:
 def examine_files(lines: DataFrame, time_format: TimeFormats | str | None) -> tuple[DataFrame, Lookup]:
     """Parse lines and describe their files, and store both.
 
-    Only the files whose dates turn out to be in another format than ISO are parsed a second time.
+    No line is parsed twice: a file in another format than ISO takes its times from the stored readings.
     """
     formats = TimeFormats.of(time_format)
     parsed = materialize(parse_lines(lines, formats))
@@ -246,9 +253,9 @@ def examine_files(lines: DataFrame, time_format: TimeFormats | str | None) -> tu
     others = files.part("file_id", "date_format", where=is_other)
     if others.rows.isEmpty():
         return parsed, files
-    again = materialize(parse_lines(others.join_to(lines, "file_id")))
-    described = others.join_to(describe_files(again).drop("date_format"), "file_id")
-    parsed = others.join_to(parsed, "file_id", how="left_anti").unionByName(again)
+    redated = apply_date_format(others.join_to(parsed, "file_id"))
+    described = others.join_to(describe_files(redated).drop("date_format"), "file_id")
+    parsed = apply_date_format(others.join_to(parsed, "file_id", how="left"))
     return parsed, Lookup.of(files.rows.where(~is_other).unionByName(described))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.functions.columns import computed_once
-from kerf.sources.time_formats import TimeFormats, best_date_format, other_date_formats
+from kerf.sources.time_formats import TimeFormats, best_date_format, other_readings, reading_in
 
 FILE = ("file_id", "site_id", "synced_on", "file_name")
 
@@ -33,21 +33,22 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
-FIELD_AFTER_COMMA = rf',((?:"{QUOTED_TEXT}"?)?[^,]*+)'
+FIELD = rf'(?:"{QUOTED_TEXT}"?)?[^,]*+'
 QUOTED_FIELD = rf'(?s)\A"({QUOTED_TEXT})"?(.*)'
 
 LINES_PER_CHUNK = 2000
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields without their quoting. A quote is special only at the start of a field."""
+def unquote(field: Column) -> Column:
+    """A field without its quoting. A quote is special only at the start of a field."""
+    inner = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inner, F.regexp_extract(field, QUOTED_FIELD, 2))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-        unquoted = F.concat(inner, F.regexp_extract(field, QUOTED_FIELD, 2))
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AFTER_COMMA))
+def split_fields(line: Column) -> Column:
+    """A line's fields without their quoting."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"))
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
 
 
@@ -88,11 +89,10 @@ def parse_lines(lines: DataFrame, time_format: TimeFormats | str | None = None)
     """Type each line's fields and decide its `kind`: header, blank, bad, undated or event.
 
     A bad line keeps its text and gets the first `reason` that applies: header, shape, time or
-    position. Times are ISO unless `time_format`, or a `date_format` column of the lines, says
-    otherwise. With detection on, `also_fits` notes the date formats that suit an unreadable time.
+    position. Times are ISO unless `time_format` says otherwise. With detection on, every line keeps
+    its text, and an unreadable time its `readings` in other formats, for `apply_date_format`.
     """
     formats = TimeFormats.of(time_format)
-    date_format = F.col("date_format") if "date_format" in lines.columns else None
     line, layout, text = F.col("line"), F.col("layout"), F.col("text")
 
     def field(name: str) -> Column:
@@ -106,7 +106,7 @@ def parse_lines(lines: DataFrame, time_format: TimeFormats | str | None = None)
         return text[name].isNotNull() & F.isnull(name)
 
     values = {
-        "ts": formats.parse(text["ts"], date_format),
+        "ts": formats.parse(text["ts"]),
         **{name: number(name) for name in ("x", "y", "feed_override")},
         **{name: text[name] for name in ("program", "user_name", "machine")},
     }
@@ -116,26 +116,38 @@ def parse_lines(lines: DataFrame, time_format: TimeFormats | str | None = None)
         .when(layout["missing"] != "", "header")
         .when((quotes.bitwiseAND(1) == 1) | (F.size("fields") > layout["width"]), "shape")
         .when(unreadable("ts"), "time")
-        .when(unreadable("x") | unreadable("y"), "position")
+        .when(F.col("misplaced"), "position")
     )
-    kind = (
-        F.when(F.col("line_no") == 1, "header")
-        .when(line == "", "blank")
-        .when(F.isnotnull("reason"), "bad")
-        .when(F.isnull("ts"), "undated")
-        .otherwise("event")
+    kind = F.when(F.col("line_no") == 1, "header").when(line == "", "blank").otherwise(_data_kind())
+    readings = F.when(formats.is_detected() & (F.col("reason") == "time"), other_readings(text["ts"]))
+    outcome = computed_once(
+        F.struct(kind.alias("kind"), "reason", *HEADERS, "misplaced", readings.alias("readings"))
     )
-    also_fits = F.when(formats.is_detected() & (F.col("reason") == "time"), other_date_formats(text["ts"]))
-    outcome = computed_once(F.struct(kind.alias("kind"), "reason", *HEADERS, also_fits.alias("also_fits")))
     return (
         lines.withColumn("fields", split_fields(line))
         .withColumn("text", F.struct(*map(field, HEADERS)))
         .withColumns(values)
+        .withColumn("misplaced", unreadable("x") | unreadable("y"))
         .withColumn("reason", reason)
         .withColumn("outcome", outcome)
         .select(*FILE, "deliveries", "layout.missing", "line_no", "line", "outcome.*")
         .withColumn("line_hash", F.xxhash64("line_no", line))
-        .withColumn("line", F.when(F.isnotnull("reason"), line))
+        .withColumn("line", F.when(F.isnotnull("reason") | formats.is_detected(), line))
+    )
+
+
+def apply_date_format(parsed: DataFrame) -> DataFrame:
+    """Judge the lines anew that have a `date_format` other than ISO; where that is null, none."""
+    reason, date_format = F.col("reason"), F.col("date_format")
+    has_time = (F.col("kind") == "event") | (reason == "time") | ((reason == "position") & F.isnotnull("ts"))
+    anew = F.col("anew")
+    fault = F.when(F.isnull("ts"), "time").when(F.col("misplaced"), "position")
+    return (
+        parsed.withColumn("anew", F.isnotnull(date_format) & has_time)
+        .withColumn("ts", F.when(anew, reading_in(F.col("readings"), date_format)).otherwise(F.col("ts")))
+        .withColumn("reason", F.when(anew, fault).otherwise(reason))
+        .withColumn("kind", F.when(anew, _data_kind()).otherwise(F.col("kind")))
+        .drop("anew", "date_format")
     )
 
 
@@ -173,6 +185,10 @@ def describe_files(parsed: DataFrame) -> DataFrame:
         parsed,
         F.min(event_time).alias("first_ts"),
         F.max(event_time).alias("last_ts"),
-        best_date_format(was_read, F.col("also_fits")).alias("date_format"),
+        best_date_format(was_read, F.col("readings")).alias("date_format"),
         F.bit_xor("line_hash").alias("fingerprint"),
     )
+
+
+def _data_kind() -> Column:
+    return F.when(F.isnotnull("reason"), "bad").when(F.isnull("ts"), "undated").otherwise("event")

@@ -11,12 +11,8 @@ from pyspark.sql import functions as F
 from kerf.functions.clock import parse_event_time
 
 ISO = "yyyy-MM-dd"
-# The other date formats that can be detected, in order of preference, and how each becomes ISO.
-TO_ISO = {
-    "MM/dd/yyyy": (r"\A(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2"),
-    "dd/MM/yyyy": (r"\A(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1"),
-    "yyyy/MM/dd": (r"\A(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3"),
-}
+# The other date formats that can be detected, in order of preference. Each is as long as ISO.
+OTHER_FORMATS = ("MM/dd/yyyy", "dd/MM/yyyy", "yyyy/MM/dd")
 
 
 @dataclass(frozen=True)
@@ -48,11 +44,8 @@ class TimeFormats:
         """Whether the format of a row's file is left to detection."""
         return F.lit(self.detect) & F.isnull(self.declared())
 
-    def parse(self, text: Column, date_format: Column | None = None) -> Column:
-        """Read a time by a detected date format, or else as declared. Null if it does not fit."""
-        if date_format is not None:
-            iso = (F.when(date_format == name, _as_iso(text, name)) for name in TO_ISO)
-            return parse_event_time(F.coalesce(*iso))
+    def parse(self, text: Column) -> Column:
+        """Read a time as declared, or else as ISO. Null if it does not fit."""
         time = parse_event_time(text, self.default)
         for pattern, sites in self._sites_by_pattern():
             time = F.when(sites, parse_event_time(text, pattern)).otherwise(time)
@@ -69,19 +62,26 @@ ISO_ONLY = TimeFormats()
 DETECTED = TimeFormats(detect=True)
 
 
-def other_date_formats(text: Column) -> Column:
-    """The date formats besides ISO under which a text is a valid time."""
-    return F.array(*(F.when(F.isnotnull(parse_event_time(_as_iso(text, name))), name) for name in TO_ISO))
+def other_readings(text: Column) -> Column:
+    """The time that a text stands for in each of `OTHER_FORMATS`; null where it is not valid."""
+    return F.array(*(_read_as(text, name) for name in OTHER_FORMATS))
 
 
-def best_date_format(fits_iso: Column, also_fits: Column) -> Column:
+def reading_in(readings: Column, date_format: Column) -> Column:
+    """The one of `other_readings` that belongs to a date format."""
+    return F.coalesce(*(F.when(date_format == name, readings[n]) for n, name in enumerate(OTHER_FORMATS)))
+
+
+def best_date_format(fits_iso: Column, readings: Column) -> Column:
     """Aggregate: the date format that fits most rows, the first on a tie; null if none fits any."""
     votes = {ISO: F.count_if(fits_iso)}
-    votes |= {name: F.count_if(F.array_contains(also_fits, name)) for name in TO_ISO}
+    votes |= {name: F.count(readings[n]) for n, name in enumerate(OTHER_FORMATS)}
     most = F.greatest(F.lit(1), *votes.values())
     return F.coalesce(*(F.when(count == most, name) for name, count in votes.items()))
 
 
-def _as_iso(text: Column, date_format: str) -> Column:
-    pattern, reordered = TO_ISO[date_format]
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, reordered))
+def _read_as(text: Column, date_format: str) -> Column:
+    slashes = (F.substring(text, n + 1, 1) for n, letter in enumerate(date_format) if letter == "/")
+    parts = (F.substring(text, date_format.index(part) + 1, len(part)) for part in ISO.split("-"))
+    as_iso = F.concat(F.concat_ws("-", *parts), F.substr(text, F.lit(len(ISO) + 1)))
+    return F.when(F.concat(*slashes) == "//", parse_event_time(as_iso))

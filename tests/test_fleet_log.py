@@ -98,6 +98,33 @@ def test_each_file_gets_the_date_format_that_fits_most_of_its_times(log, lines):
     ) == [(1, 4, "time"), (4, 4, "time"), (5, 2, "time")]
 
 
+def test_a_file_in_another_date_format_is_read_once(spark, log, lines):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    # The faults in these lines are made up for the test.
+    texts = [
+        "13/04/2025 08:00:00,A,0,0,100,OP,M",
+        "14/04/2025 08:00:00,A,left,0,100,OP,M",
+        "04/15/2025 08:00:00,A,0,0,100,OP,M",
+        "2025-04-16 08:00:00,A,left,0,100,OP,M",
+        ",A,left,0,100,OP,M",
+        ",A,0,0,100,OP,M",
+        "13/04/2025 08:00:00,A,0,0,100,OP,M,extra",
+    ]
+    offered = lines(delivery(1, "\n".join([HEADER, *texts])))
+    log.take_in(offered.mapInArrow(counted, offered.schema), TimeFormats(detect=True))
+    assert lines_read.value == 8
+    assert tuples(log.files(), "date_format", "events", "undated_lines") == [("dd/MM/yyyy", 1, 1)]
+    reasons = {3: "position", 4: "time", 5: "time", 6: "position", 8: "shape"}
+    expected = [(line_no, reason, texts[line_no - 2]) for line_no, reason in reasons.items()]
+    assert tuples(log.bad_lines(), "line_no", "reason", "line") == expected
+
+
 def test_a_run_reads_the_history_once(spark, lines, tmp_path):
     rows_read = spark.sparkContext.accumulator(0)
 
