@@ -53,10 +53,13 @@ def kept_events(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def order_events(
-    events: DataFrame, keys: tuple[str, ...] = MACHINE_DAY, largest: int | None = None
+    events: DataFrame,
+    keys: tuple[str, ...] = MACHINE_DAY,
+    largest: int | None = None,
+    count: int | None = None,
 ) -> Sequences:
     """Put each machine-day's events in time order; `keys` can name another unit of analysis."""
-    return Sequences.of(events, keys, ["ts", *arrival_order(events)], largest)
+    return Sequences.of(events, keys, ["ts", *arrival_order(events)], largest, count)
 
 
 def with_and_without_repeats(events: Sequences) -> Sequences:

@@ -45,13 +45,19 @@ def survey_days(
     """The results of `report_timeline` and `mark_logged_days`, from one count per machine-day.
 
     That count reads only key columns. It shows which days were logged, which machine-days are to
-    be analysed and whether any is oversized, so the analysis is the only other scan of the log.
+    be analysed, how many tasks they need and whether any is oversized, so the analysis is the only
+    other scan of the log.
     """
     counts = restrict_to_days(log, days).groupBy(*MACHINE_DAY).count()
-    sizes = {"largest": F.max("count"), "small": fits_broadcast(log.sparkSession, MACHINE_DAY)}
+    sizes = {
+        "largest": F.max("count"),
+        "count": F.sum(F.when(F.isnotnull("position"), F.col("count"))),
+        "small": fits_broadcast(log.sparkSession, MACHINE_DAY),
+    }
     counts, found = measure(counts.join(listed_machines(roster), list(MACHINE), "left"), sizes)
     listed = replace(days, rows=counts.where(F.isnotnull("position")), keys=MACHINE_DAY, small=found["small"])
-    timeline = replace(Timeline.of(restrict_to_days(log, listed), rules), largest=found["largest"] or 0)
+    bounds = {name: found[name] or 0 for name in ("largest", "count")}
+    timeline = replace(Timeline.of(restrict_to_days(log, listed), rules), **bounds)
     return timeline, _with_has_events(days, counts)
 
 

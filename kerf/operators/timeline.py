@@ -42,7 +42,8 @@ class Timeline:
             This spares a join back to the steps.
         keys: The unit of analysis. No step or cycle reaches from one unit into the next.
         named: Whether runs and segments get a program and an operator.
-        largest: A bound on the events of one unit, if it is known. It may spare the counting job.
+        largest: A bound on the events of one unit, if it is known.
+        count: A bound on the events of all units. With `largest`, it may spare the counting job.
     """
 
     events: DataFrame
@@ -51,6 +52,7 @@ class Timeline:
     keys: tuple[str, ...] = MACHINE_DAY
     named: bool = True
     largest: int | None = None
+    count: int | None = None
 
     @classmethod
     def of(
@@ -138,7 +140,7 @@ class Timeline:
     @cached_property
     def _events(self) -> Sequences:
         unused = () if self.named else NAMES
-        return order_events(self.events.drop(*unused), self.keys, self.largest)
+        return order_events(self.events.drop(*unused), self.keys, self.largest, self.count)
 
     @cached_property
     def _steps(self) -> Sequences:

@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerf import Inputs, Timeline
+from kerf.distributed.scope import Scope
 from kerf.distributed.sequences import Sequences
 from kerf.distributed.skew import MEAN_ROWS_SETTING, TASK_ROWS_SETTING
 from kerf.models.toolpaths import pass_shapes
+from kerf.operators.report import report_timeline, survey_days
+from kerf.operators.schedule import control_dates, machine_roster, pending_dates
 from kerf.plans.catalog import QUERIES
+from kerf.schema import SITE_DAY
 from tests.support import (
     NO_PROGRAM,
     PASS,
@@ -123,3 +127,14 @@ def test_toolpaths_are_simplified_in_tasks_sized_for_their_events(spark, plant,
     assert shuffles(plan_of(retained)) == [24]
     configure({MEAN_ROWS_SETTING: 1000})
     assert_same_rows(retained, QUERIES["simplify_toolpaths"](spark, plant))
+
+
+def test_reports_get_tasks_for_the_events_of_listed_machines(spark, plant, plan_of, monkeypatch):
+    inputs = Inputs(spark, plant)
+    days = Scope.of(pending_dates(control_dates(inputs.site_settings, inputs.sync_marks)), SITE_DAY)
+    chosen = (inputs.machine_log, days, machine_roster(inputs.site_settings))
+    assert shuffles(plan_of(report_timeline(*chosen).segments)) == [12]
+
+    monkeypatch.setattr("kerf.distributed.sequences.count_groups", lambda *_: pytest.fail("counted twice"))
+    timeline, _ = survey_days(*chosen)
+    assert shuffles(plan_of(timeline.segments)) == shuffles(plan_of(timeline.positions)) == [12]
