@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.distributed.execution import send_with_tasks
-from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import Lookup, max_group_rows
+from kerf.distributed.scratch import measure
+from kerf.distributed.skew import Lookup, max_group_rows, spread, tasks_for
 
 send_with_tasks(__name__)
 
@@ -50,7 +50,7 @@ def simplify_across_tasks(points: DataFrame, keys: Sequence[str], tolerance: flo
     step_no, first, last = F.col("step_no"), F.col("first"), F.col("last")
     points, retained = points.withColumn("from_step", F.lit(0).cast("long")), []
     for depth in count():
-        points = materialize(points.select(*stretch, *POINT))
+        points, found = measure(points.select(*stretch, *POINT), {"count": F.count(F.lit(1))})
         ends = Lookup.of(
             points.groupBy(stretch).agg(
                 F.count("*").alias("points"),
@@ -62,7 +62,8 @@ def simplify_across_tasks(points: DataFrame, keys: Sequence[str], tolerance: flo
             retained.append(points)
             return reduce(DataFrame.union, (part.select(*keys, *POINT) for part in retained)).distinct()
         placed = ends.join_to(points, *stretch)
-        retained.append(simplify_in_tasks(placed.where(fits), stretch, tolerance, depth))
+        short = spread(placed.where(fits), stretch, tasks_for(points.sparkSession, found["count"]))
+        retained.append(simplify_in_tasks(short, stretch, tolerance, depth))
         retained.append(ends.rows.select(*keys, F.inline(F.array(first, last))))
 
         gap = _squared_gap(F.col("x"), F.col("y"), first.x, first.y, last.x, last.y, _share_of_columns)

@@ -5,12 +5,13 @@ got anywhere. Thresholds may be columns, so that one job can apply several rule
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerf.distributed.sequences import Sequences
+from kerf.distributed.sequences import Sequences, join_stretches
 from kerf.functions.aggregates import first_known, last_known
 from kerf.functions.clock import elapsed_seconds
 from kerf.functions.columns import computed_once
@@ -112,8 +113,22 @@ def assign_segment_ids(rated: Sequences) -> Sequences:
 def rate_steps(steps: Sequences, rules: Rules = DEFAULT_RULES) -> Sequences:
     """Give each step its run's `run_id`, `vel`, `segment_id`, `steps` and `first_step_no`.
 
-    The run is rated on its own rows, which is cheaper than collapsing it and joining it back.
+    Within one task, a run is rated on its own rows, which is cheaper than collapsing it and joining
+    it back. Across slices the join is cheaper, as each window there takes another pass over the steps.
     """
+    rated = _rate_in_place(steps.ordinary, rules)
+    return rated if steps.sliced is None else replace(rated, sliced=_rate_by_join(steps.oversized, rules))
+
+
+def _rate_by_join(steps: Sequences, rules: Rules) -> DataFrame:
+    runs = collapse_runs(steps.drop(*NAMES), rules)
+    rated = runs.transform(rate_runs, rules.min_run_s, rules.max_axis_speed).with_position("run_id")
+    extent = (F.col("step_no").alias("first_step_no"), F.col("events").alias("steps"))
+    tags = assign_segment_ids(rated).rows.select(*steps.keys, "run_id", "vel", "segment_id", *extent)
+    return join_stretches(steps.sliced, tags, steps.keys, "step_no", "first_step_no", "steps")
+
+
+def _rate_in_place(steps: Sequences, rules: Rules) -> Sequences:
     own = {name: f"own_{name}" for name in (*SPAN, *COORDINATES, *TRAVEL, "stopped")}
     run = {"steps": F.count("*"), "first_step_no": F.min("step_no"), **stretch_ends("step_no")}
     rated = (

@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow.dataset
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kerf import Inputs, Timeline
 from kerf.distributed.scope import Scope
-from kerf.distributed.sequences import Sequences
+from kerf.distributed.sequences import Sequences, join_stretches
 from kerf.distributed.skew import MEAN_ROWS_SETTING, TASK_ROWS_SETTING
 from kerf.models.toolpaths import pass_shapes
 from kerf.operators.report import report_timeline, survey_days
@@ -44,6 +46,26 @@ def plant(configure, tmp_path) -> str:
     )
 
 
+@pytest.fixture
+def busy_day(tmp_path) -> str:
+    """One machine that logs 600 events in 12 passes to and fro, and then one of them again."""
+    points = [(n + n // 50 * 30, 5 * abs(n % 100 - 50)) for n in range(600)]
+    return write_inputs(tmp_path, machine_log=events([*points, points[70]]))
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch) -> list[int]:
+    """The number of rows of every table that is written during a test."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(pyarrow.dataset.dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return sizes
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows) -> str:
@@ -138,3 +160,21 @@ def test_reports_get_tasks_for_the_events_of_listed_machines(spark, plant, plan_
     monkeypatch.setattr("kerf.distributed.sequences.count_groups", lambda *_: pytest.fail("counted twice"))
     timeline, _ = survey_days(*chosen)
     assert shuffles(plan_of(timeline.segments)) == shuffles(plan_of(timeline.positions)) == [12]
+
+
+def test_steps_of_an_oversized_day_are_rated_without_storing_them(spark, busy_day, configure, stored_sizes):
+    log = Inputs(spark, busy_day).machine_log
+    whole = Timeline.of(log).pass_steps
+    configure({TASK_ROWS_SETTING: 100})
+    sliced = Timeline.of(log).pass_steps
+    assert [size for size in stored_sizes if size > 100] == [601]
+    assert whole.count() > 500
+    assert_same_rows(sliced.select(whole.columns), whole)
+
+
+def test_rows_find_stretches_of_very_different_lengths(spark):
+    extents = [(1, 1), (2, 1), (3, 90), (93, 2), (95, 6)]
+    stretches = spark.createDataFrame([(0, *extent) for extent in extents], "key int, first long, size long")
+    rows = spark.range(1, 101).withColumn("key", F.lit(0))
+    joined = join_stretches(rows, stretches, ["key"], "id", "first", "size")
+    assert tuples(joined, "id", "first") == [(at + n, at) for at, size in extents for n in range(size)]
