@@ -178,3 +178,14 @@ def test_rows_find_stretches_of_very_different_lengths(spark):
     rows = spark.range(1, 101).withColumn("key", F.lit(0))
     joined = join_stretches(rows, stretches, ["key"], "id", "first", "size")
     assert tuples(joined, "id", "first") == [(at + n, at) for at, size in extents for n in range(size)]
+
+
+@pytest.mark.parametrize("size", [4_000, 20_000])
+def test_a_task_does_not_grow_with_an_oversized_group(spark, configure, size):
+    configure({MEAN_ROWS_SETTING: 500, TASK_ROWS_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = Sequences.of(spark.range(size).selectExpr("id DIV 100000 AS key", "id"), ["key"], ["id"])
+    scanned = rows.with_position("position").with_running_sum("total", "position").rows
+    right = F.count_if(2 * F.col("total") == (F.col("id") + 1) * (F.col("id") + 2))
+    per_task = tuples(scanned.groupBy(F.spark_partition_id()).agg(right.alias("rows")), "rows")
+    assert sum(count for (count,) in per_task) == size
+    assert max(per_task) <= (750,)
