@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kerf import Inputs, Timeline
 from kerf.distributed.scope import Scope
 from kerf.distributed.sequences import Sequences, join_stretches
-from kerf.distributed.skew import MEAN_ROWS_SETTING, TASK_ROWS_SETTING
+from kerf.distributed.skew import BROADCAST_SETTING, MEAN_ROWS_SETTING, TASK_ROWS_SETTING
 from kerf.models.toolpaths import pass_shapes
+from kerf.operators.events import kept_events, order_events, with_and_without_repeats
 from kerf.operators.report import report_timeline, survey_days
 from kerf.operators.schedule import control_dates, machine_roster, pending_dates
 from kerf.plans.catalog import QUERIES
@@ -189,3 +190,25 @@ def test_a_task_does_not_grow_with_an_oversized_group(spark, configure, size):
     per_task = tuples(scanned.groupBy(F.spark_partition_id()).agg(right.alias("rows")), "rows")
     assert sum(count for (count,) in per_task) == size
     assert max(per_task) <= (750,)
+
+
+def test_repeats_in_an_oversized_day_are_found_in_sized_tasks(spark, busy_day, configure, plan_of):
+    configure({TASK_ROWS_SETTING: 100, BROADCAST_SETTING: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    both = with_and_without_repeats(order_events(kept_events(Inputs(spark, busy_day).machine_log)))
+    assert "SortMergeJoin" not in plan_of(both.sliced)
+    impact = QUERIES["repeated_rows_impact"](spark, busy_day)
+    assert tuples(impact, "repeats") == [(1,)]
+    assert_matches(impact, busy_day, "repeated_rows_impact")
+
+
+def test_ties_are_totalled_within_and_across_slices(spark, configure):
+    time = "CASE WHEN id < 70 THEN NULL WHEN id BETWEEN 150 AND 300 THEN 50 ELSE id DIV 3 END AS time"
+    rows = spark.range(400).selectExpr("id DIV 1000 AS key", "id", time, "nullif(id % 2, 0) AS kind")
+
+    def totalled():
+        totals = {"first": F.min("id"), "copies": F.count("*")}
+        return Sequences.of(rows, ["key"], ["time", "id"]).with_totals(["time", "kind"], totals).rows
+
+    whole = totalled()
+    configure({TASK_ROWS_SETTING: 40})
+    assert_same_rows(totalled(), whole)
