@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerf import wording
 from kerf.distributed.paths import to_uri
 from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import Lookup
+from kerf.distributed.skew import Lookup, tasks_for
 from kerf.documents import drawing as draw
 from kerf.documents.chart import chart_marks
 from kerf.documents.pdf import FILE_COLUMNS, PAGE_HEIGHT, PAGE_WIDTH, SAVED_FILES, compressed, save_pages
@@ -46,10 +46,11 @@ def save_documents(report: Report, folder: str) -> DataFrame:
     """
     root_uri = to_uri(report.totals.sparkSession, folder)
     entries = Lookup.of(_paginate(report))
+    tasks = tasks_for(report.totals.sparkSession, entries.rows.agg(F.sum("events")).first()[0] or 0)
     footer = draw.text(F.format_string("%d / %d", F.col("page") + 1, "report_pages"), PAGE_WIDTH / 2 - 10, 24)
     layers = F.sort_array(F.collect_list(F.struct("layer", "drawing")))
     saved = (
-        _placed_drawings(report, entries)
+        _placed_drawings(report, entries, tasks)
         .groupBy(*SITE_DAY, "report_name", "report_pages", "page")
         .agg(draw.together(layers["drawing"], footer).alias("content"))
         .withColumns({"saved_name": _file_name(root_uri), "content": compressed(F.col("content"))})
@@ -79,13 +80,14 @@ def _paginate(report: Report) -> DataFrame:
         "generated_label",
         "report_name",
         "segments",
+        "events",
         detail_title_row.alias("detail_title_row"),
         (F.sum(length).over(roster.orderBy("position")) - length + 1).alias("first_page"),
         (F.sum(length).over(roster) + 1).alias("report_pages"),
     )
 
 
-def _placed_drawings(report: Report, paginated: Lookup) -> DataFrame:
+def _placed_drawings(report: Report, paginated: Lookup, tasks: int | None) -> DataFrame:
     """Everything that is drawn, with its report, `page` and `layer`."""
     entries = paginated.rows
 
@@ -113,7 +115,7 @@ def _placed_drawings(report: Report, paginated: Lookup) -> DataFrame:
         ),
         in_row(entries, 0, _headline()),
         in_row(active, CHART_TITLE_ROW, _title(wording.CHART_TITLE)),
-        of_entries(chart_marks(report)).withColumn("page", F.col("first_page")),
+        of_entries(chart_marks(report, tasks)).withColumn("page", F.col("first_page")),
         in_row(active, PROGRAMS_TITLE_ROW, _title(wording.PROGRAMS_TITLE)),
         in_row(
             of_entries(number_programs(report.programs)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerf import wording
 from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import lookup_join
+from kerf.distributed.skew import lookup_join, spread
 from kerf.documents import drawing as draw
 from kerf.functions.clock import second_of_day
 from kerf.functions.numeric import clamp
@@ -29,8 +29,11 @@ VELOCITY_LIMIT = 30
 TIME_STEP_S = 60
 
 
-def chart_marks(report: Report) -> DataFrame:
-    """The `drawing` commands of each machine-day's chart, with the `layer` that orders them."""
+def chart_marks(report: Report, tasks: int | None = None) -> DataFrame:
+    """The `drawing` commands of each machine-day's chart, with the `layer` that orders them.
+
+    Marks are divided among `tasks` by their place on the time axis, which also spreads a busy day.
+    """
     second = second_of_day("start_ts")
     series = [
         report.positions.withColumn("second", second_of_day("ts"))
@@ -58,7 +61,8 @@ def chart_marks(report: Report) -> DataFrame:
         F.rint(BOTTOM + HEIGHT * (clamp(F.col("value") / limit, -1, 1) + 1) / 2).alias("height"),
     )
     layer = F.when(kind == "turn", 1).when(kind == "velocity", 2).otherwise(3)
-    data = marks.distinct().select(*MACHINE_DAY, layer.alias("layer"), _mark().alias("drawing"))
+    distinct = spread(marks, [*MACHINE_DAY, "left"], tasks).distinct()
+    data = distinct.select(*MACHINE_DAY, layer.alias("layer"), _mark().alias("drawing"))
     frames = axes.select(*MACHINE_DAY, F.lit(0).alias("layer"), _frame().alias("drawing"))
     return frames.unionByName(data)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerf import Inputs, Timeline
 from kerf.distributed.scope import Scope
+from kerf.distributed.scratch import materialize
 from kerf.distributed.sequences import Sequences, join_stretches
 from kerf.distributed.skew import BROADCAST_SETTING, MEAN_ROWS_SETTING, TASK_ROWS_SETTING
 from kerf.models.toolpaths import pass_shapes
@@ -76,6 +77,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def drawing_plans(monkeypatch, plan_of) -> list[str]:
+    """The plan of every job that draws and saves documents during a test."""
+    plans = []
+
+    def explain_and_store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("kerf.documents.assembly.materialize", explain_and_store)
+    return plans
+
+
 def shuffles(plan: str) -> list[int]:
     """The number of partitions of each shuffle by key, the first shuffle first."""
     return [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)][::-1]
@@ -212,3 +226,9 @@ def test_ties_are_totalled_within_and_across_slices(spark, configure):
     whole = totalled()
     configure({TASK_ROWS_SETTING: 40})
     assert_same_rows(totalled(), whole)
+
+
+def test_chart_marks_are_merged_in_tasks_sized_for_their_events(spark, plant, drawing_plans):
+    links = QUERIES["outbox_documents"](spark, plant)
+    assert tuples(links, "document_found", "machines") == [(True, 30)]
+    assert re.findall(r"Exchange hashpartitioning\(.*left#.*, (\d+)\), ", *drawing_plans) == ["12"]
