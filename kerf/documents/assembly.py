@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerf import wording
 from kerf.distributed.paths import to_uri
 from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import Lookup, tasks_for
+from kerf.distributed.skew import Lookup, spread, tasks_for
 from kerf.documents import drawing as draw
 from kerf.documents.chart import chart_marks
 from kerf.documents.pdf import FILE_COLUMNS, PAGE_HEIGHT, PAGE_WIDTH, SAVED_FILES, compressed, save_pages
@@ -50,7 +50,7 @@ def save_documents(report: Report, folder: str) -> DataFrame:
     footer = draw.text(F.format_string("%d / %d", F.col("page") + 1, "report_pages"), PAGE_WIDTH / 2 - 10, 24)
     layers = F.sort_array(F.collect_list(F.struct("layer", "drawing")))
     saved = (
-        _placed_drawings(report, entries, tasks)
+        spread(_placed_drawings(report, entries, tasks), [*SITE_DAY, "page"], tasks)
         .groupBy(*SITE_DAY, "report_name", "report_pages", "page")
         .agg(draw.together(layers["drawing"], footer).alias("content"))
         .withColumns({"saved_name": _file_name(root_uri), "content": compressed(F.col("content"))})

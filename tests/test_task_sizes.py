@@ -232,3 +232,8 @@ def test_chart_marks_are_merged_in_tasks_sized_for_their_events(spark, plant, dr
     links = QUERIES["outbox_documents"](spark, plant)
     assert tuples(links, "document_found", "machines") == [(True, 30)]
     assert re.findall(r"Exchange hashpartitioning\(.*left#.*, (\d+)\), ", *drawing_plans) == ["12"]
+
+
+def test_pages_are_gathered_in_tasks_sized_for_their_events(spark, plant, drawing_plans):
+    assert tuples(QUERIES["report_document"](spark, plant), "machines") == [(30,)]
+    assert re.findall(r"Exchange hashpartitioning\(.* page#.*, (\d+)\), ", *drawing_plans) == ["12"]
