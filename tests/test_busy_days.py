@@ -13,6 +13,7 @@ ANALYSES = [
     "cycle_summary",
     "machine_effectiveness",
     "machine_pace_factors",
+    "program_benchmarks",
 ]
 
 
