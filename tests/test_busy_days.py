@@ -14,6 +14,7 @@ ANALYSES = [
     "machine_effectiveness",
     "machine_pace_factors",
     "program_benchmarks",
+    "slow_cycles",
 ]
 
 
