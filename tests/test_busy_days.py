@@ -10,6 +10,7 @@ from kerf.plans.catalog import QUERIES
 from tests.support import PASS, RETURN, assert_same_rows, day, events, mark, site, write_inputs
 
 ANALYSES = [
+    "cycle_time_model",
     "cycle_summary",
     "machine_effectiveness",
     "machine_pace_factors",
