@@ -11,6 +11,7 @@ from tests.support import PASS, RETURN, assert_same_rows, day, events, mark, sit
 
 ANALYSES = [
     "cycle_time_model",
+    "write_daily_report",
     "cycle_summary",
     "machine_effectiveness",
     "machine_pace_factors",
