@@ -12,6 +12,7 @@ from tests.support import PASS, RETURN, assert_same_rows, day, events, mark, sit
 ANALYSES = [
     "cycle_time_model",
     "write_daily_report",
+    "report_order",
     "cycle_summary",
     "machine_effectiveness",
     "machine_pace_factors",
