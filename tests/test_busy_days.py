@@ -13,6 +13,7 @@ ANALYSES = [
     "cycle_time_model",
     "write_daily_report",
     "report_order",
+    "backfill_pending_days",
     "cycle_summary",
     "machine_effectiveness",
     "machine_pace_factors",
