@@ -1,11 +1,12 @@
-"""A day too large for one task is analysed in slices that each have a task, with the same results."""
+"""Busy days get a task each, or one per slice if they are too large for that, with the same results."""
 
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerf.distributed.scratch import materialize
-from kerf.distributed.skew import MEAN_ROWS_SETTING, TASK_ROWS_SETTING
+from kerf.distributed.skew import MEAN_ROWS_SETTING, TASK_ROWS_SETTING, spread
 from kerf.plans.catalog import QUERIES
 from tests.support import PASS, RETURN, assert_same_rows, day, events, mark, site, write_inputs
 
@@ -49,3 +50,41 @@ def test_each_slice_has_a_task_of_its_own(spark, busy_plant, configure, monkeypa
     assert re.search(r"Exchange shufflepartitionidpassthrough\(.*_slice#.*, 10\)", capsys.readouterr().out)
     assert whole.num_rows > 0
     assert_same_rows(sliced, whole)
+
+
+@pytest.fixture
+def busy_machines(tmp_path) -> str:
+    """Six machines with a quiet day, and a pending one with 600 events that ends in a slow pass."""
+    points = [(n + n // 50 * 30, 5 * abs(n % 100 - 50)) for n in range(450)]
+    points += [(1000 + n, 2 * n) for n in range(150)]
+    names = [f"M{n}" for n in range(6)]
+    quiet = [row for name in names for row in events(PASS + RETURN, on=day(-10), machine=name)]
+    return write_inputs(
+        tmp_path,
+        machine_log=quiet + [row for name in names for row in events(points, machine=name)],
+        site_settings=[site(machine_names=names)],
+        sync_marks=[mark(day(1))],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cycle_time_model",
+    ],
+)
+def test_days_that_nearly_fill_a_task_do_not_share_one(spark, busy_machines, configure, monkeypatch, name):
+    task_rows = []
+
+    def spread_and_count(rows, keys, tasks):
+        dealt = spread(rows, keys, tasks)
+        task_rows.extend(task["count"] for task in dealt.groupBy(F.spark_partition_id()).count().collect())
+        return dealt
+
+    together = QUERIES[name](spark, busy_machines).toArrow()
+    configure({MEAN_ROWS_SETTING: 700})
+    monkeypatch.setattr("kerf.distributed.sequences.spread", spread_and_count)
+    apart = QUERIES[name](spark, busy_machines).toArrow()
+    assert 600 <= max(task_rows) <= 700
+    assert together.num_rows > 0
+    assert_same_rows(apart, together)

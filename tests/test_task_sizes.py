@@ -11,7 +11,7 @@ from kerf import Inputs, Timeline
 from kerf.distributed.scope import Scope
 from kerf.distributed.scratch import materialize
 from kerf.distributed.sequences import Sequences, join_stretches
-from kerf.distributed.skew import BROADCAST_SETTING, MEAN_ROWS_SETTING, TASK_ROWS_SETTING
+from kerf.distributed.skew import BROADCAST_SETTING, MEAN_ROWS_SETTING, SPLIT_SETTING, TASK_ROWS_SETTING
 from kerf.models.toolpaths import pass_shapes
 from kerf.operators.events import kept_events, order_events, with_and_without_repeats
 from kerf.operators.report import report_timeline, survey_days
@@ -105,6 +105,28 @@ def test_a_task_does_not_grow_with_the_table(spark, configure, size):
     assert max(per_task) <= (750,)
 
 
+@pytest.mark.parametrize("large", [350, 1000])
+def test_large_groups_do_not_pile_up_in_a_task(spark, configure, large):
+    configure({MEAN_ROWS_SETTING: 500, TASK_ROWS_SETTING: 1000})
+    key = f"CASE WHEN id < 20 * {large} THEN -1 - id DIV {large} ELSE least(id, 38000) DIV 5 END AS key"
+    rows = Sequences.of(spark.range(40_000).selectExpr(key, "id"), ["key"], ["id"]).with_position("position")
+    loads = (F.count("*").alias("rows"), F.expr("count_if(key < 0 AND position = 1) AS large"))
+    tasks = rows.whole.groupBy(F.spark_partition_id()).agg(*loads).collect()
+    assert (sum(task.rows for task in tasks), rows.sliced.count()) == (38_000, 2_000)
+    assert [task.large for task in tasks if task.large] == [1] * 20
+    assert max(task.rows for task in tasks) <= 1.5 * max(500, large)
+
+
+@pytest.mark.parametrize("tasks, chosen, used", [(200, None, None), (201, None, "32m"), (201, "1g", "1g")])
+def test_a_wide_shuffle_is_fed_by_small_reads_unless_a_size_was_chosen(spark, tasks, chosen, used):
+    session = spark.newSession()
+    session.conf.set(MEAN_ROWS_SETTING, 10)
+    if chosen:
+        session.conf.set(SPLIT_SETTING, chosen)
+    Sequences.of(session.range(10 * tasks).selectExpr("id AS key", "id"), ["key"], ["id"])
+    assert session.conf.get(SPLIT_SETTING, None) == used
+
+
 def test_collapsed_slices_return_to_as_many_tasks(spark, configure, plan_of):
     configure({MEAN_ROWS_SETTING: 50, TASK_ROWS_SETTING: 100})
     rows = spark.range(1000).selectExpr("greatest(id, 300) AS key", "id")
