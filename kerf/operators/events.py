@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerf.distributed.scope import Scope
 from kerf.distributed.sequences import Sequences
-from kerf.distributed.skew import lookup_join
+from kerf.distributed.skew import GroupSizes, lookup_join
 from kerf.functions.clock import event_date
 from kerf.functions.numeric import finite
 from kerf.rules import DEFAULT_RULES, Rules
@@ -53,13 +53,10 @@ def kept_events(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def order_events(
-    events: DataFrame,
-    keys: tuple[str, ...] = MACHINE_DAY,
-    largest: int | None = None,
-    count: int | None = None,
+    events: DataFrame, keys: tuple[str, ...] = MACHINE_DAY, sizes: GroupSizes | None = None
 ) -> Sequences:
     """Put each machine-day's events in time order; `keys` can name another unit of analysis."""
-    return Sequences.of(events, keys, ["ts", *arrival_order(events)], largest, count)
+    return Sequences.of(events, keys, ["ts", *arrival_order(events)], sizes)
 
 
 def with_and_without_repeats(events: Sequences) -> Sequences:

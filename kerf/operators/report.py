@@ -9,7 +9,7 @@ from kerf import wording
 from kerf.distributed.scope import Scope
 from kerf.distributed.scratch import materialize, measure
 from kerf.distributed.sequences import Sequences
-from kerf.distributed.skew import Lookup, fits_broadcast
+from kerf.distributed.skew import GroupSizes, Lookup, fits_broadcast, max_group_rows
 from kerf.functions.labels import chart_name, clock_label, date_label, program_label, summary_text
 from kerf.functions.numeric import round_display
 from kerf.operators.cycles import cycle_summary, machine_totals, program_summary
@@ -49,15 +49,19 @@ def survey_days(
     other scan of the log.
     """
     counts = restrict_to_days(log, days).groupBy(*MACHINE_DAY).count()
+    analysed = F.when(F.isnotnull("position"), F.col("count"))
     sizes = {
-        "largest": F.max("count"),
-        "count": F.sum(F.when(F.isnotnull("position"), F.col("count"))),
+        "largest": F.max(analysed),
+        "count": F.sum(analysed),
         "small": fits_broadcast(log.sparkSession, MACHINE_DAY),
     }
     counts, found = measure(counts.join(listed_machines(roster), list(MACHINE), "left"), sizes)
     listed = replace(days, rows=counts.where(F.isnotnull("position")), keys=MACHINE_DAY, small=found["small"])
     bounds = {name: found[name] or 0 for name in ("largest", "count")}
-    timeline = replace(Timeline.of(restrict_to_days(log, listed), rules), **bounds)
+    timeline = Timeline.of(restrict_to_days(log, listed), rules)
+    if bounds["largest"] <= max_group_rows(log.sparkSession):
+        groups = listed.rows.select(*MACHINE_DAY, F.col("count").alias("_rows"))
+        timeline = replace(timeline, sizes=GroupSizes(MACHINE_DAY, groups, **bounds))
     return timeline, _with_has_events(days, counts)
 
 

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from kerf.distributed.sequences import Sequences
+from kerf.distributed.skew import GroupSizes
 from kerf.functions.aggregates import first_known
 from kerf.functions.kinematics import is_pass
 from kerf.operators.cycles import assign_cycles, cycle_summary, machine_totals, production_cycles
@@ -42,8 +43,7 @@ class Timeline:
             This spares a join back to the steps.
         keys: The unit of analysis. No step or cycle reaches from one unit into the next.
         named: Whether runs and segments get a program and an operator.
-        largest: A bound on the events of one unit, if it is known.
-        count: A bound on the events of all units. With `largest`, it may spare the counting job.
+        sizes: Bounds on the events of the units, if they are known. They spare the counting job.
     """
 
     events: DataFrame
@@ -51,8 +51,7 @@ class Timeline:
     measures: Mapping[str, Measure] | None = None
     keys: tuple[str, ...] = MACHINE_DAY
     named: bool = True
-    largest: int | None = None
-    count: int | None = None
+    sizes: GroupSizes | None = None
 
     @classmethod
     def of(
@@ -140,7 +139,7 @@ class Timeline:
     @cached_property
     def _events(self) -> Sequences:
         unused = () if self.named else NAMES
-        return order_events(self.events.drop(*unused), self.keys, self.largest, self.count)
+        return order_events(self.events.drop(*unused), self.keys, self.sizes)
 
     @cached_property
     def _steps(self) -> Sequences:
