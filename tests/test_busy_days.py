@@ -72,6 +72,7 @@ def busy_machines(tmp_path) -> str:
     [
         "cycle_time_model",
         "write_daily_report",
+        "report_order",
     ],
 )
 def test_days_that_nearly_fill_a_task_do_not_share_one(spark, busy_machines, configure, monkeypatch, name):
