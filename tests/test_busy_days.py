@@ -75,6 +75,7 @@ def busy_machines(tmp_path) -> str:
         "report_order",
         "backfill_pending_days",
         "activity_segments",
+        "cycle_summary",
     ],
 )
 def test_days_that_nearly_fill_a_task_do_not_share_one(spark, busy_machines, configure, monkeypatch, name):
