@@ -78,6 +78,7 @@ def busy_machines(tmp_path) -> str:
         "cycle_summary",
         "machine_pace_factors",
         "program_benchmarks",
+        "slow_cycles",
     ],
 )
 def test_days_that_nearly_fill_a_task_do_not_share_one(spark, busy_machines, configure, monkeypatch, name):
