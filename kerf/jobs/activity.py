@@ -109,11 +109,10 @@ class ActivityStore:
         return explained.select(*key, "action", *MINUTES, "cycles", *previous)
 
     def _replace(self, timeline: Timeline, scope: Scope) -> None:
-        def write_segments_and_totals(segments: DataFrame) -> None:
-            self.segments.replace(segments, scope)
-            self.totals.replace(machine_totals(self.segments.read_inside(scope)), scope)
-
-        writes = [partial(write_segments_and_totals, timeline.segments)]
+        self.segments.replace(timeline.segments, scope)
+        segments = self.segments.read_inside(scope)
+        writes = [partial(self.totals.replace, machine_totals(segments), scope)]
         if self._keep_steps:
-            writes.append(partial(self.steps.replace, timeline.steps, scope))
+            sizes = segments.select(*SITE_DAY, F.col("events").alias("_rows"))
+            writes.append(partial(self.steps.replace, timeline.steps, scope, sizes))
         run_together(self.spark, writes)

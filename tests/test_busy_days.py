@@ -2,11 +2,16 @@
 
 import re
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
+from kerf import Inputs, Timeline
 from kerf.distributed.scratch import materialize
 from kerf.distributed.skew import MEAN_ROWS_SETTING, TASK_ROWS_SETTING, spread
+from kerf.jobs.activity import ActivityStore
+from kerf.operators.events import filter_report_date
+from kerf.operators.schedule import control_dates, machine_roster, pending_dates
 from kerf.plans.catalog import QUERIES
 from tests.support import PASS, RETURN, assert_same_rows, day, events, mark, site, write_inputs
 
@@ -97,3 +102,18 @@ def test_days_that_nearly_fill_a_task_do_not_share_one(spark, busy_machines, con
     assert 600 <= max(task_rows) <= 700
     assert together.num_rows > 0
     assert_same_rows(apart, together)
+
+
+@pytest.mark.parametrize("machines", [[None], [None, "M3"]], ids=["all at once", "one machine again"])
+def test_steps_are_stored_by_tasks_sized_for_their_rows(spark, busy_machines, configure, tmp_path, machines):
+    configure({MEAN_ROWS_SETTING: 200})
+    inputs, store = Inputs(spark, busy_machines), ActivityStore(spark, str(tmp_path / "activity"))
+    days = pending_dates(control_dates(inputs.site_settings, inputs.sync_marks))
+    for machine in machines:
+        store.backfill(inputs.machine_log, days, machine_roster(inputs.site_settings), machine=machine)
+    # All steps belong in one folder, so each file holds the rows of one task.
+    assert max(file.count_rows() for file in pyarrow.dataset.dataset(store.steps.path).get_fragments()) <= 300
+    stored = store.steps.read()
+    steps = Timeline.of(filter_report_date(inputs.machine_log, day(0))).steps
+    assert stored.count() == 3600
+    assert_same_rows(stored, steps.select(stored.columns))
