@@ -15,6 +15,7 @@ from kerf.sources.streams import file_stream
 LANDED_PATH = r"/(\d{4}-\d\d-\d\d)/(-?\d+)_(-?\d+)_([^/]*)\z"
 MARK_BYTES = len(codecs.BOM_UTF8)
 READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+SPLIT = ("path", "split", "file_bytes")
 
 
 @dataclass(frozen=True)
@@ -124,22 +125,27 @@ def _numbered_lines(text: DataFrame, identity: list[Column]) -> DataFrame:
     """Number lines within each split, and add the lines of the file's earlier splits.
 
     The text reader has already removed a byte-order mark. Its rows come in file order within a
-    split, which is all that `read_order` is used for.
+    split, which is all that `read_order` is used for. The lines and the description of their splits
+    come from one shuffle, so each file is read once.
     """
-    text = text.withColumn("read_order", F.monotonically_increasing_id())
-    in_split = Window.partitionBy("path", "split").orderBy("read_order")
+    text = text.withColumn("read_order", F.monotonically_increasing_id()).repartition(*SPLIT)
+    in_split = Window.partitionBy(*SPLIT).orderBy("read_order")
     line_no = F.col("earlier_lines") + F.col("place")
     line = _without_line_end(F.col("value"), line_no)
     return (
         text.withColumn("place", F.row_number().over(in_split))
-        .join(_describe_splits(text, identity), ["path", "split"])
+        .join(_describe_splits(text, identity), list(SPLIT))
         .select(*FILE, "deliveries", "layout", line_no.alias("line_no"), line.alias("line"))
     )
 
 
 def _describe_splits(text: DataFrame, identity: list[Column]) -> DataFrame:
-    """One row per split of the first copy of each file, with what its lines need to know."""
-    splits = text.groupBy("path", "split", "file_bytes").agg(
+    """One row per split of the first copy of each file, with what its lines need to know.
+
+    The columns of `FILE` are those of that copy. A later choice among files thus applies to these
+    few rows, and does not give them a shuffle of the text of their own.
+    """
+    splits = text.groupBy(*SPLIT).agg(
         F.count("*").alias("lines"),
         F.sum(F.octet_length("value") + 1).alias("line_bytes"),
         F.min_by("value", "read_order").alias("first_line"),
@@ -154,12 +160,13 @@ def _describe_splits(text: DataFrame, identity: list[Column]) -> DataFrame:
         "earlier_lines": F.sum("lines").over(in_order) - F.col("lines"),
         "open_line": F.when(lacks_end, F.sum("lines").over(file)),
         "deliveries": F.count_if(F.col("split") == 0).over(copies),
-        "first_copy": F.min("path").over(copies),
+        "first_copy": F.min(F.struct("path", *FILE)).over(copies),
     }
     return (
         splits.select("*", *identity)
         .withColumns(facts)
-        .where(F.col("path") == F.col("first_copy"))
+        .where(F.col("path") == F.col("first_copy.path"))
+        .withColumns({name: F.col("first_copy")[name] for name in FILE})
         .withColumn("header", _without_line_end(F.col("header"), F.lit(1)))
         .transform(with_layout)
     )

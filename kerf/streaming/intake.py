@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from kerf.distributed.skew import Lookup
 from kerf.jobs.intake import StoredLog
 from kerf.sources.landing import LandingFolder, landed_lines
 from kerf.sources.time_formats import TimeFormats
@@ -29,6 +30,5 @@ class FileIntake(StreamJob):
         Files without text never show in a stream, so their verdicts are added afterwards.
         """
         self.drain(folder.stream())
-        empty = folder.lines_of_empty_files()
-        if not empty.isEmpty():
-            self._log.take_in(empty)
+        if empty := Lookup.of(folder.lines_of_empty_files()):
+            self._log.take_in(empty.rows)

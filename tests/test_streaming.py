@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerf.cli import main
+from kerf.jobs.fleet_log import FleetLog
 from kerf.jobs.intake import StoredLog
 from kerf.operators.schedule import machine_roster
 from kerf.sources.landing import LandingFolder
@@ -21,13 +22,16 @@ from kerf.streaming.status_board import StatusBoard
 from kerf.streaming.views import ActivityWindows, LiveSegments, LiveTotals, StopAlerts
 from tests.support import (
     DAY,
+    HEADER,
     NO_PROGRAM,
     PASS,
     RETURN,
     arrow_table,
     assert_matches,
     at,
+    csv_text,
     day,
+    delivery,
     events,
     file_listing,
     frame,
@@ -209,3 +213,30 @@ def test_each_landed_file_is_loaded_once(spark, fleet, root, crash, tmp_path):
     quarantined = log.bad_lines().drop("synced_on", "batch_id")
     assert_matches(quarantined, fleet, "quarantine_bad_lines")
     assert_matches(log.files().select("file_id", "accepted"), fleet, "validate_log_files")
+
+
+def test_a_batch_reads_its_files_once_even_if_some_are_known(spark, root, tmp_path):
+    lines_read = []
+
+    class CountingIntake(FileIntake):
+        def drain(self, source):
+            query = self.start(source)
+            query.awaitTermination()
+            lines_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+
+    landing = tmp_path / "landing"
+    log = FleetLog(spark, root, frame(spark, "machine_log", []))
+    first = delivery(1, csv_text(events(PASS)))
+    # The rows without a machine or a time are made up for the test.
+    odd = delivery(2, f"{HEADER}\r\n{at(0)},,,,,,\r\n\r\n,A,0,0,100,OP,M")
+    again = {"file_name": "sent again.csv"}
+    for drop in ([first], [first | again, odd, odd | again, delivery(3, "")]):
+        for file in drop:
+            land(landing, file)
+        CountingIntake(log).catch_up(LandingFolder(spark, str(landing)))
+
+    assert lines_read == [6, 6 + 4 + 4]
+    verdicts = tuples(log.files(), "file_id", "events", "undated_lines", "accepted")
+    assert verdicts == [(1, 5, 0, True), (2, 1, 1, True), (3, 0, 0, False)]
+    assert tuples(log.files().where("file_name LIKE 'sent%'")) == []
+    assert tuples(log.read().where("file_id = 2"), "line_no", "machine") == [(2, None)]
