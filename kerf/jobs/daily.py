@@ -133,8 +133,11 @@ class DailyRun:
             .select(*SITE_DAY, "has_report", "attachment", *figures, last_report)
         )
 
-    def audit(self) -> DataFrame:
-        """Count what is stored per site and day. A finished day has one message and one record."""
+    def audit(self, with_detail: bool = True) -> DataFrame:
+        """Count what is stored per site and day. A finished day has one message and one record.
+
+        Without `with_detail`, the detail table is not read and there are no `detail_rows`.
+        """
         day = list(SITE_DAY)
         records = self.progress.ledger.read().groupBy(day).agg(
             F.min("attempt").alias("attempt"), F.count("*").alias("progress_records")
@@ -142,20 +145,20 @@ class DailyRun:
         messages = self.store.outbox.read().groupBy(day).agg(
             F.count("*").alias("messages"), F.bool_or("has_report").alias("has_report")
         )
-        detail = self.store.sections["detail"].read().groupBy(day).agg(F.count("*").alias("detail_rows"))
-        return (
-            records.join(messages, day, "full")
-            .join(detail, day, "full")
-            .fillna(0, ["messages", "progress_records", "detail_rows"])
-            .select(*day, "attempt", "messages", "progress_records", "has_report", "detail_rows")
+        counts = records.join(messages, day, "full").select(
+            *day, "attempt", "messages", "progress_records", "has_report"
         )
+        if with_detail:
+            detail = self.store.sections["detail"].read().groupBy(day).agg(F.count("*").alias("detail_rows"))
+            counts = counts.join(detail, day, "full").fillna({"detail_rows": 0})
+        return counts.fillna(0, ["messages", "progress_records"])
 
     def provenance(self, log: FleetLog) -> DataFrame:
         """The overview, with each day's `attempt`, its rows in the log as it is now, and its messages."""
         day, ledger = list(SITE_DAY), self.progress.ledger.read()
         rows = log.read_days(Scope.touched_by(ledger, day)).groupBy(day).agg(F.count("*").alias("log_rows"))
         overview = self.overview()
-        joined = overview.join(self.audit().drop("has_report"), day).join(rows, day, "left")
+        joined = overview.join(self.audit(with_detail=False).drop("has_report"), day).join(rows, day, "left")
         return joined.fillna({"log_rows": 0}).select(*overview.columns, "attempt", "log_rows", "messages")
 
     def file_outcomes(self, log: FleetLog) -> DataFrame:
@@ -220,7 +223,8 @@ def run_daily_report(
         files = folder.files()
     else:
         files = inputs.log_files if landing is None else landing
-        log.take_in(delivered_lines(files), time_format)
+        # Accepted files stay in the table. They are left out before their text is split and shuffled.
+        log.take_in(delivered_lines(log.without_accepted(files)), time_format)
     if had_files:
         log.withdraw(log.rejected().join(files.select("file_id"), "file_id", "left_anti"), for_good=False)
     job = DailyRun(spark, output, state, rules, documents)

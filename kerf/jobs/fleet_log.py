@@ -55,10 +55,14 @@ class FleetLog(StoredLog):
 
     def take_in(self, lines: DataFrame, time_format: TimeFormats | str | None = None) -> None:
         """Load the files that are new, and those that were rejected or withdrawn and have changed."""
-        if self.last_batch():
-            accepted = Lookup.of(self.files().where("accepted").select("file_id"))
-            lines = accepted.join_to(lines, "file_id", how="left_anti")
-        self._load(lines, time_format, self.withdrawn().where("for_good"))
+        self._load(self.without_accepted(lines), time_format, self.withdrawn().where("for_good"))
+
+    def without_accepted(self, rows: DataFrame) -> DataFrame:
+        """Deliveries or lines, without those of the files that the log has accepted."""
+        if not self.last_batch():
+            return rows
+        accepted = Lookup.of(self.files().where("accepted").select("file_id"))
+        return accepted.join_to(rows, "file_id", how="left_anti")
 
     def replace(self, lines: DataFrame, time_format: TimeFormats | str | None = None) -> None:
         """Load files in place of those with their ids, as if those had never arrived."""
@@ -103,5 +107,10 @@ class FleetLog(StoredLog):
         rows = super()._counting(rows)
         if not self.withdrawals.exists():
             return rows
-        ended = Lookup.of(self.withdrawn().select("file_id", F.col("loaded_by").alias("batch_id")))
-        return ended.join_to(rows, "file_id", "batch_id", how="left_anti").select(*rows.columns)
+        ended = self.withdrawn().select("file_id", F.col("loaded_by").alias("batch_id"))
+        if "line_no" in rows.columns:
+            counting = Lookup.of(ended).join_to(rows, *ended.columns, how="left_anti")
+        else:
+            # Verdicts have one row per file and batch, so no key is hot and nothing needs measuring.
+            counting = rows.join(ended, ended.columns, "left_anti")
+        return counting.select(*rows.columns)

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerf.distributed.scope import Scope
-from kerf.jobs.daily import DailyRun
+from kerf.jobs import daily
+from kerf.jobs.daily import DailyRun, run_daily_report, stored_log
 from kerf.jobs.fleet_log import FleetLog
 from kerf.jobs.reissue import Reissue
 from kerf.schema import SITE_DAY
 from kerf.sources.csv_log import delivered_lines
+from kerf.sources.inputs import Inputs
 from kerf.sources.time_formats import TimeFormats
 from tests.support import (
     DAY,
@@ -29,6 +31,7 @@ from tests.support import (
     mark,
     site,
     tuples,
+    write_inputs,
 )
 
 
@@ -142,6 +145,37 @@ def test_a_run_reads_the_history_once(spark, lines, tmp_path):
     assert rows_read.value == len(PASS)
 
 
+def test_a_site_catches_up_without_going_over_finished_work(spark, tmp_path, monkeypatch):
+    accepted = delivery(1, csv_text(events(PASS + RETURN)) + f"{DAY} 09:00:00,,,,,,\n")
+    folder = write_inputs(
+        tmp_path / "input",
+        machine_log=events(PASS) + events(PASS, site_id=2) + events([(0, 0)], ts=None),
+        log_files=[accepted, accepted, delivery(2, f"{HEADER}\ngarbage\n", 2), delivery(3, "", 2)],
+        site_settings=[site(1), site(2)],
+        sync_marks=[mark(day(1)), mark(day(1), 2)],
+    )
+    folders = (folder, str(tmp_path / "output"), str(tmp_path / "state"))
+    run_daily_report(spark, *folders, documents=False)
+    log = stored_log(Inputs(spark, folder), folders[2])
+    log.withdraw(log.rejected())
+    split = []
+
+    def recording(files):
+        split.extend(tuples(files, "file_id"))
+        return delivered_lines(files)
+
+    monkeypatch.setattr(daily, "delivered_lines", recording)
+    days = run_daily_report(spark, *folders, documents=False, attempt=2).provenance(log)
+    assert tuples(days, "site_id", "cycles", "attempt", "log_rows", "messages") == [
+        (1, 2, 1, 11, 1),
+        (2, 1, 2, 5, 1),
+    ]
+    assert tuples(log.files(), "file_id") == [(1,)]
+    assert split == [(2,), (3,)]
+    assert not any("/output/detail/" in path for path in days.inputFiles())
+    assert all("/state/log/" in path for path in log.files().inputFiles())
+
+
 def test_changed_days_are_rebuilt_once_even_after_a_crash(spark, log, lines, crash, tmp_path):
     settings = frame(spark, "site_settings", [site(1), site(2)])
     run = DailyRun(spark, str(tmp_path / "output"), str(tmp_path / "state"))
