@@ -38,11 +38,13 @@ class FleetLog(StoredLog):
     def read_days(self, days: Scope) -> DataFrame:
         """The events of some site-days, each from the history or else the first file that holds it.
 
-        Rows from files have the `batch_id` that loaded them. Where there are files, the history
-        is scanned just once, and its part of the days is stored.
+        Rows from files have the `batch_id` that loaded them. The history is scanned just once, and
+        its part of the days is stored. Without files, a history that is kept by day needs no such copy.
         """
         history = restrict_to_days(self._history, days)
         if not self.events.exists():
+            if "report_date" not in self._history.columns:
+                history = materialize(history)
             return self.events.read().unionByName(history, allowMissingColumns=True)
 
         def find_loaded() -> tuple[DataFrame, Scope]:

@@ -43,8 +43,9 @@ class Reissue:
         """
         self._finish_reviews()
         if candidates := Scope.of(self._candidates(), SITE_DAY):
-            self.reviews.append(self._review(candidates))
-            self._finish_reviews()
+            events = self._log.read_days(candidates)
+            self.reviews.append(self._review(candidates, events))
+            self._finish_reviews(events)
 
     def one_day(self, site_id: int, day: datetime.date) -> None:
         """Rebuild one reported day and queue its message again, whether or not it has changed."""
@@ -84,9 +85,9 @@ class Reissue:
             .agg((F.count("loaded_by") > 0).alias("lost_file"))
         )
 
-    def _review(self, days: Scope) -> DataFrame:
+    def _review(self, days: Scope, events: DataFrame) -> DataFrame:
         roster = listed_machines(machine_roster(self._settings))
-        counts = self._log.read_days(days).groupBy(*MACHINE_DAY, "batch_id").agg(
+        counts = events.groupBy(*MACHINE_DAY, "batch_id").agg(
             F.count("*").alias("rows"), F.count_if(~is_service_user(self._run.rules)).alias("kept")
         )
         gained = counts.join(days.rows, DAY).where(F.col("batch_id") > F.col("built_from"))
@@ -107,16 +108,19 @@ class Reissue:
         compared = described.join(before, DAY).join(gains, DAY, "left")
         return compared.fillna(0, ["added_rows", "kept"]).withColumns(decisions)
 
-    def _finish_reviews(self) -> None:
+    def _finish_reviews(self, events: DataFrame | None = None) -> None:
         if not self.reviews.exists():
             return
         if open_reviews := Scope.of(self.reviews.read().where("NOT done"), ["log_batch", *DAY]):
-            self._rebuild(open_reviews.rows.select(*DAY, "requeue"))
+            self._rebuild(open_reviews.rows.select(*DAY, "requeue"), events)
             self.reviews.replace(open_reviews.rows.withColumn("done", F.lit(True)), open_reviews)
 
-    def _rebuild(self, days: DataFrame) -> None:
+    def _rebuild(self, days: DataFrame, events: DataFrame | None = None) -> None:
+        """`events` spare reading the log again. They hold all rows of these days, and may hold others."""
         scope, store = Scope.of(describe_days(days, self._settings), SITE_DAY), self._run.store
         roster = machine_roster(self._settings)
-        built = store.rebuild(self._log.read_days(scope), scope, roster, self._run.rules)
+        if events is None:
+            events = self._log.read_days(scope)
+        built = store.rebuild(events, scope, roster, self._run.rules)
         changed = Scope.of(built.where("requeue"), SITE_DAY)
         store.queue_messages(changed.rows, changed, requeued=True)

@@ -206,3 +206,33 @@ def test_changed_days_are_rebuilt_once_even_after_a_crash(spark, log, lines, cra
     job.one_day(1, day(1))
     assert run.store.outbox.read().where("requeued").count() == 3
     assert file_listing(tmp_path / "state/progress") == progress
+
+
+def test_a_run_without_files_and_a_reissue_each_read_the_history_once(spark, lines, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    stored = events(PASS) + events(PASS, day(1)) + events([(0, 0)], ts=None) + events([(1, 1)], machine=None)
+    history = frame(spark, "machine_log", stored)
+    log = FleetLog(spark, str(tmp_path / "log"), history.mapInArrow(counted, history.schema))
+    settings = frame(spark, "site_settings", [site()])
+    run = DailyRun(spark, str(tmp_path / "output"), str(tmp_path / "state"))
+    run.run(log, settings, frame(spark, "sync_marks", [mark(day(2))]))
+    assert rows_read.value == len(stored)
+
+    # The second day only gets events that it has already, so it is looked at but not rebuilt.
+    late = delivery(1, csv_text(events(RETURN) + events(PASS, day(1))) + f"{DAY} 09:00:00,,,,,,\n")
+    log.take_in(lines(late, late))
+    unchanged = file_listing(tmp_path / f"output/positions/report_date={day(1)}")
+    job = Reissue(run, log, settings)
+    job.changed_days()
+    assert rows_read.value == 2 * len(stored)
+    assert tuples(job.overview(), "report_date", "added_rows", "previous_cycles", "cycles", "requeued") == [
+        (DAY, 6, 1, 2, True),
+        (day(1), 0, 1, 1, False),
+    ]
+    assert unchanged and file_listing(tmp_path / f"output/positions/report_date={day(1)}") == unchanged
